@@ -1,9 +1,9 @@
 """Repairs for addresses: missing positions, doorsteps stored twice and misspelt roads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratelake.delivery.postcodes import postcode_centres, postcode_key, postcode_positions
+from cratelake.delivery.postcodes import postcode_centres, postcode_key
 from cratelake.functions.geo import is_located
 from cratelake.functions.text import normalized
 from cratelake.operators.grouping import first_per_key
@@ -19,30 +19,22 @@ DOORSTEP = ("postcode", "road", "house_number")
 
 def best_positions(addresses: DataFrame) -> DataFrame:
     """Each address's own position, or else the point looked up, or else its postcode's centre."""
-
-    def position(source, lat, lon):
-        return F.struct(F.lit(source), lat, lon).cast(
-            "struct<source string, latitude double, longitude double>"
-        )
-
     looked_up = looked_up_position()
-    known = F.when(has_position(), position("own", "lat", "lon")).when(
-        is_located(*looked_up), position("coordinates", *looked_up)
-    )
-    placed = with_numeric_position(addresses).select(
-        "client_id", "address_id", postcode_key(), known.alias("position")
+    known = F.when(has_position(), _position("own", "lat", "lon")).when(
+        is_located(*looked_up), _position("coordinates", *looked_up)
     )
-    # Only the few addresses without a position of their own go through the join.
-    unplaced = placed.where(F.col("position").isNull()).drop("position")
-    estimate = F.when(
-        F.col("centre_lat").isNotNull(), position("postcode", "centre_lat", "centre_lon")
-    ).otherwise(position("none", F.lit(None), F.lit(None)))
-    centres = postcode_centres(postcode_positions(addresses))
-    estimated = lookup_join(unplaced, centres, ["postcode"]).withColumn("position", estimate)
+    judged = with_numeric_position(addresses).withColumn("known", known)
+    ids = ["client_id", "address_id"]
+    stored = materialize(judged.select(*ids, postcode_key(), "known.*"), "positions")
 
-    columns = ["client_id", "address_id", "position.*"]
-    own = placed.where(F.col("position").isNotNull())
-    return own.select(*columns).union(estimated.select(*columns))
+    own = stored.where((F.col("source") == "own") & (F.col("postcode") != ""))
+    centres = postcode_centres(own.withColumnsRenamed({"latitude": "lat", "longitude": "lon"}))
+    # Only the few addresses without any position go through the join.
+    unplaced = stored.where(F.isnull("source")).select(*ids, "postcode")
+    source = F.when(F.isnull("centre_lat"), "none").otherwise("postcode")
+    estimated = lookup_join(unplaced, centres, ["postcode"])
+    placed = stored.where(F.isnotnull("source")).drop("postcode")
+    return placed.union(estimated.select(*ids, source, "centre_lat", "centre_lon"))
 
 
 def repeated_doorsteps(addresses: DataFrame) -> DataFrame:
@@ -50,15 +42,21 @@ def repeated_doorsteps(addresses: DataFrame) -> DataFrame:
     doorsteps = addresses.where(F.col("address_id") != "").select(
         *(normalized(name).alias(name) for name in DOORSTEP), "address_id", "client_id"
     )
-    counted = doorsteps.groupBy(*DOORSTEP).agg(
-        # Ids count only at a complete doorstep. A filter would normalise every text a second time.
-        F.count_distinct(F.when(F.concat(*DOORSTEP).isNotNull(), F.col("address_id"))).alias(
-            "address_count"
-        ),
-        F.count_distinct("client_id").alias("client_count"),
-        F.min("address_id").alias("first_address_id"),
+    # Address ids and client ids are made distinct side by side, in a shuffle that the ids spread.
+    # An incomplete doorstep gets no ids; a filter would normalise every text a second time.
+    ids = F.when(F.concat(*DOORSTEP).isNotNull(), F.array("address_id", "client_id"))
+    address_id = F.when(F.col("kind") == 0, F.col("id"))
+    return (
+        doorsteps.select(*DOORSTEP, F.posexplode(ids).alias("kind", "id"))
+        .distinct()
+        .groupBy(*DOORSTEP)
+        .agg(
+            F.count(address_id).alias("address_count"),
+            (F.count("id") - F.count(address_id)).alias("client_count"),
+            F.min(address_id).alias("first_address_id"),
+        )
+        .where(F.col("address_count") > 1)
     )
-    return counted.where(F.col("address_count") > 1)
 
 
 def road_corrections(addresses: DataFrame) -> DataFrame:
@@ -93,3 +91,8 @@ def shared_doorsteps(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest corrections for misspelt roads from the commoner spellings in the same postcode."""
     return road_corrections(load(spark, data_dir, "raw_addresses"))
+
+
+def _position(source: str, lat: Column | str, lon: Column | str) -> Column:
+    fields = "struct<source string, latitude double, longitude double>"
+    return F.struct(F.lit(source), lat, lon).cast(fields)

@@ -29,7 +29,7 @@ def postcode_centres(positions: DataFrame) -> DataFrame:
 
 def extents(addresses: DataFrame, covered_percent: int) -> DataFrame:
     """Per postcode: its centre, the radius that covers most addresses, and the farthest one."""
-    positions = postcode_positions(addresses)
+    positions = materialize(postcode_positions(addresses), "postcode-positions")
     centres = materialize(postcode_centres(positions), "postcode-centres")
     from_centre = distance_m(*map(F.col, ("centre_lat", "centre_lon", "lat", "lon")))
     distances = lookup_join(positions, centres, ["postcode"]).withColumn("distance", from_centre)

@@ -6,28 +6,26 @@ from cratelake.operators.profiles import describe_leaves, infer_text_columns
 from cratelake.schemas import ADDRESSES, CLIENTS, FLOAT, PRODUCTS, TEXT, record
 from cratelake.sources import folders
 from cratelake.sources.archive import restore_dataset
-from cratelake.sources.arguments import Options
 from cratelake.sources.quarantine import Quarantine
-from cratelake.sources.readers import CORRUPT_LINE, read_files, read_json_lines
+from cratelake.sources.readers import CORRUPT_LINE, infer_json_schema, read_files, read_json_lines
 from cratelake.sources.tables import output_folder
 
 # The geocoding service's flat files: their columns and their dialect.
 FLAT_ADDRESSES = record(**{name: TEXT for name in ADDRESSES.names if name != "coordinates"})
 GEOCODER_DIALECT = {"sep": ";", "header": False, "nullValue": "NULL"}
 
-# The column in which schema inference would report files that it could not parse.
-MALFORMED_FILE = "_malformed_file"
-
 
 def describe_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The name, position, kind, filled values and numeric range of each column of unknown CSV files."""
-    return infer_text_columns(_read_unknown(spark, path, "csv", {"inferSchema": False}))
+    """The position, kind, filled values and numeric range of each column of unknown CSV files."""
+    # Spark refuses to take a header from an empty folder, which simply has no columns.
+    if folders.is_empty(spark, path):
+        return infer_text_columns(spark.range(0).select())
+    return infer_text_columns(read_files(spark, path, "csv", options={"inferSchema": False}))
 
 
 def describe_json(spark: SparkSession, path: str) -> DataFrame:
     """The path, type and number of values of each scalar field of unknown JSON documents."""
-    records = _read_unknown(spark, path, "json", {"columnNameOfCorruptRecord": MALFORMED_FILE})
-    return describe_leaves(records.drop(MALFORMED_FILE))
+    return describe_leaves(read_files(spark, path, "json", infer_json_schema(spark, path)))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +67,3 @@ def json_lines_scan(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = restore_dataset(spark, data_dir, "json", "address_lines")
     tables.write(read_json_lines(spark, folder, ADDRESSES))
     return tables.read_all(spark)
-
-
-def _read_unknown(spark: SparkSession, path: str, file_format: str, options: Options) -> DataFrame:
-    """Read without a schema. An empty folder has no columns, where Spark would refuse it."""
-    if folders.is_empty(spark, path):
-        return spark.range(0).select()
-    return read_files(spark, path, file_format, options=options)

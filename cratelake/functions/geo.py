@@ -7,8 +7,8 @@ EARTH_RADIUS_M = 6_371_000.0
 
 
 def on_globe(lat: Column, lon: Column) -> Column:
-    """True if both angles are in range; false for null and NaN."""
-    return lat.isNotNull() & lon.isNotNull() & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    """True if both angles are in range, which null and NaN are not."""
+    return ((F.abs(lat) <= 90) & (F.abs(lon) <= 180)).eqNullSafe(True)
 
 
 def is_located(lat: Column, lon: Column) -> Column:

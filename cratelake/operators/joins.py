@@ -1,53 +1,20 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and only on
-the preserved side of an outer join. Joins with an aggregate or with repeated keys on both sides fall
-outside that. These joins count the keys first, reading nothing but the key columns, and deal the
-rows of each hot key over several tasks. Without hot keys they are plain joins. Either way it is left
-to Spark to broadcast a side that it has measured to be small.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and only
+on the preserved side of an outer join. Joins with an aggregate, or with repeated keys on both
+sides, fall outside that. These joins count the keys first and deal the rows of each hot key over
+several tasks; all other keys are joined as they are. They never force a broadcast, and Spark stays
+free to broadcast a side that it has measured to be small.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratelake.session import parallelism
-
-# A key is hot when it has more rows than this session setting allows.
-HOT_KEY_ROWS_SETTING = "spark.cratelake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-# Only this many keys are split. Each of the others holds under a thousandth of the rows and is
-# joined as it is.
-MAX_SPLIT_KEYS = 1000
-
-# The hash of each hot key, with the number of slices that its rows are dealt into.
-Slices = dict[int, int]
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Slices]:
-    """Find the keys that are too large for one task in each of ``sides``, in a single Spark job."""
-    spark = sides[0].sparkSession
-    limit = hot_key_rows(spark)
-    hashes = (
-        side.select(F.lit(number).alias("side"), F.xxhash64(*keys).alias("key"))
-        for number, side in enumerate(sides)
-    )
-    counts = reduce(DataFrame.union, hashes).groupBy("side", "key").count()
-    largest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_SPLIT_KEYS)
-    # Slices fall on tasks by hash, so a few per task even out better than exactly one.
-    most_slices = 4 * parallelism(spark)
-    found: list[Slices] = [{} for _ in sides]
-    for side, key, count in largest:
-        found[side][key] = min(math.ceil(count / limit), most_slices)
-    return found
+from cratelake.operators.skew import HotKeys, hot_keys, slice_count
 
 
 def balanced_join(
@@ -69,13 +36,13 @@ def balanced_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a ``lookup`` that has one row per key.
+    """Join ``rows``, whose keys may be hot, with a ``lookup`` that has one or a few rows per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Look up as inner, left, semi or anti, not {how!r}.")
-    return _sliced_join(rows, lookup, keys, how, *hot_keys([rows], keys), {})
+    return _sliced_join(rows, lookup, keys, how, *hot_keys([rows], keys), hot_right={})
 
 
 def _sliced_join(
@@ -83,34 +50,27 @@ def _sliced_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: Slices,
-    hot_right: Slices,
+    hot_left: HotKeys,
+    hot_right: HotKeys,
 ) -> DataFrame:
     on = list(keys)
     if hot_left:
-        left, right = _deal(left, right, _slice_count(keys, hot_left), "_left_slice")
+        left, right = _deal(left, right, slice_count(keys, hot_left), "_left_slice")
         on.append("_left_slice")
     if hot_right:
-        right, left = _deal(right, left, _slice_count(keys, hot_right), "_right_slice")
+        right, left = _deal(right, left, slice_count(keys, hot_right), "_right_slice")
         right = right.withColumn("_matched", F.lit(True))
         on.append("_right_slice")
     joined = left.join(right, on, how)
     if hot_right and how == "left":
-        # A key that is hot on the right does have partners, so a copy that met an empty slice is not
-        # an unmatched row. Null keys match nothing, and keep their first copy.
-        null_key = reduce(Column.__or__, (F.col(key).isNull() for key in keys))
-        unmatched = (_slice_count(keys, hot_right) == 1) | (null_key & (F.col("_right_slice") == 0))
+        # A key that is hot on the right has partners, so a copy that met an empty slice is not an
+        # unmatched row. Only null keys match nothing there, and they keep their first copy.
+        has_null = reduce(or_, map(F.isnull, keys))
+        unmatched = (slice_count(keys, hot_right) == 1) | (has_null & (F.col("_right_slice") == 0))
         joined = joined.where(F.col("_matched").isNotNull() | unmatched)
     return joined.drop("_left_slice", "_right_slice", "_matched")
 
 
-def _slice_count(keys: Sequence[str], hot: Slices) -> Column:
-    key = F.xxhash64(*keys)
-    slices = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
-    # The set test spares ordinary keys the scan of the map.
-    return F.when(key.isin(*hot), slices[key]).otherwise(1)
-
-
 def _deal(
     dealt: DataFrame, copied: DataFrame, slices: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +79,7 @@ def _deal(
     The slice follows from a row's content and input partition, not from chance or row order, so a
     retried task deals the same way. The partition is what spreads identical rows.
     """
-    hashable = [field.name for field in dealt.schema if "map<" not in field.dataType.simpleString()]
+    hashable = [name for name, data_type in dealt.dtypes if "map<" not in data_type]
     chosen = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
     return (
         dealt.withColumn(name, F.when(slices > 1, chosen).otherwise(0)),

@@ -16,8 +16,10 @@ from cratelake.workspace import materialize
 
 AXES = ("x", "y", "z")
 
-# Each grid level halves the cell width of the one before.
-FINEST_LEVEL = 20
+# The cells of each grid level are 2^LEVEL_BITS times narrower than those of the level before. Every
+# level in use costs a shuffled copy of the points, which is far dearer than a comparison.
+LEVEL_BITS = 3
+FINEST_LEVEL = 7
 
 # Added to every reach, so that floating-point error cannot hide a neighbour at its very edge.
 SLACK_M = 1e-6
@@ -75,7 +77,7 @@ def _with_reach(points: DataFrame, k: int, radius_m: float) -> DataFrame:
     steps = [step for step in range(-k, k + 1) if step]
     chords = [_chord([F.lag(axis, step).over(along) for axis in AXES]) for step in steps]
     capped = F.sort_array(F.array(*(F.least(chord, F.lit(float(radius_m))) for chord in chords)))
-    level = F.floor(F.log2(radius_m / F.col("reach"))).cast("int")
+    level = F.floor(F.log2(radius_m / F.col("reach")) / LEVEL_BITS).cast("int")
     return ranged.select("lat", "lon", (capped[k - 1] + SLACK_M).alias("reach")).withColumn(
         "level", F.greatest(F.least(level, F.lit(FINEST_LEVEL)), F.lit(0))
     )
@@ -107,7 +109,7 @@ def _residents(points: DataFrame, levels: list[int], radius_m: float) -> DataFra
 
 
 def _searchers(points: DataFrame, radius_m: float) -> DataFrame:
-    """Each point in the cells that its reach touches, on its own level: about two per axis."""
+    """Each point in the cells that its reach touches, on its own level: one or two per axis."""
     searching = _with_axes(points)
     width, reach = _cell_width(radius_m), F.col("reach")
     for axis in AXES:
@@ -122,7 +124,7 @@ def _with_axes(points: DataFrame) -> DataFrame:
 
 
 def _cell_width(radius_m: float) -> Column:
-    return 2.0 * radius_m / F.expr("shiftleft(1, level)")
+    return 2.0 * radius_m / F.expr(f"shiftleft(1, level * {LEVEL_BITS})")
 
 
 def _chord(other: list[Column]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, FractionalType, StructType
 
+from cratelake.functions.names import all_columns, quoted
 from cratelake.operators.rows import literal_rows
 from cratelake.schemas import TEXT
 
@@ -27,7 +28,7 @@ def filled_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
-                F.count(column).alias("filled_count"),
+                F.count(quoted(column)).alias("filled_count"),
             )
             for column in rows.columns
         ]
@@ -43,10 +44,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     fields = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
     # Adding zero makes -0.0 and 0.0 one value before they become text.
-    values = [
-        rows[field.name] + 0 if isinstance(field.dataType, FractionalType) else rows[field.name]
-        for field in fields
-    ]
+    columns = [(F.col(quoted(field.name)), field.dataType) for field in fields]
+    values = [value + 0 if isinstance(kind, FractionalType) else value for value, kind in columns]
     stacked = F.posexplode(F.array(*(value.cast("string") for value in values)))
     counted = rows.select(stacked.alias("position", "value")).groupBy("position", "value").count()
     # Keeps the columns of an empty table in the report.
@@ -79,7 +78,7 @@ def infer_text_columns(rows: DataFrame) -> DataFrame:
     """
 
     def describe(position: int, name: str) -> Column:
-        text = rows[position]
+        text = F.col(quoted(name))
         is_integer = text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
         is_date = text.rlike(DATE_PATTERN) & text.try_cast("date").isNotNull()
         number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
@@ -115,11 +114,11 @@ def describe_leaves(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(path),
             F.lit(leaf_type.simpleString()),
-            F.zeroifnull(F.sum(count_values(rows[position]))),
+            F.zeroifnull(F.sum(count_values(column))),
             # Spark also infers an element type for arrays that never held an element.
-            F.sum(count_slots(rows[position])) > 0 if path.endswith("[]") else F.lit(True),
+            F.sum(count_slots(column)) > 0 if path.endswith("[]") else F.lit(True),
         )
-        for position, field in enumerate(rows.schema)
+        for field, column in zip(rows.schema, all_columns(rows))
         for path, leaf_type, count_values, count_slots in _leaves(field.name, field.dataType)
     ]
     schema = "path string, data_type string, filled_count bigint, occurs boolean"

@@ -1,7 +1,7 @@
 """Exact medians and percentiles for groups of any size.
 
-Spark's exact percentile holds all of a group's values in one task's memory. That is done here only
-after checking that every group is small. Otherwise equal values are counted, the counts are summed
+Spark's exact percentile holds all of a group's values in one task's memory. Here that is done only
+for groups that are known to be small. In the others equal values are counted, the counts are summed
 up in value order across tasks, and the values at the wanted ranks are picked out.
 """
 
@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratelake.operators.joins import hot_keys
 from cratelake.operators.ranking import running_totals
+from cratelake.operators.skew import by_group_size
 
 
 class Quantile(NamedTuple):
@@ -44,48 +44,40 @@ def exact_quantiles(
 
     Quantiles are doubles. They ignore nulls, and are null in a group without values.
     """
-    columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    if not any(hot_keys([rows], keys)):
-        return _from_sorted_lists(rows, keys, columns, quantiles, aggregates)
-    # As one struct, null keys equal each other in the join.
-    grouped = rows.withColumn("_key", F.struct(*keys))
-    groups = grouped.groupBy("_key").agg(F.count("*").alias("_rows"), *aggregates).drop("_rows")
-    joined = groups.join(_from_ranks(grouped, columns, quantiles), "_key", "left")
-    return joined.select("_key.*", *joined.columns[1:])
 
+    def from_lists(groups: DataFrame) -> DataFrame:
+        lists = {column: f"_sorted_{column}" for column in _columns(quantiles)}
+        collected = [
+            F.sort_array(F.collect_list(F.col(column).cast("double"))).alias(name)
+            for column, name in lists.items()
+        ]
+        picked = {name: _pick(lists[wanted.column], wanted) for name, wanted in quantiles.items()}
+        summary = groups.groupBy(*keys).agg(*aggregates, *collected)
+        return summary.withColumns(picked).drop(*lists.values())
 
-def _from_sorted_lists(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: list[str],
-    quantiles: Mapping[str, Quantile],
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    lists = {column: f"_sorted_{column}" for column in columns}
-    collected = [
-        F.sort_array(F.collect_list(F.col(column).cast("double"))).alias(name)
-        for column, name in lists.items()
-    ]
+    def from_ranks(groups: DataFrame) -> DataFrame:
+        # As one struct, null keys equal each other in the join.
+        keyed = groups.withColumn("_key", F.struct(*keys))
+        summary = _ranked_quantiles(keyed, quantiles)
+        if aggregates:
+            summary = keyed.groupBy("_key").agg(*aggregates).join(summary, "_key")
+        return summary.select("_key.*", *summary.columns[1:])
 
-    def pick(quantile: Quantile) -> Column:
-        values = lists[quantile.column]
-        ranks = quantile.ranks(F.size(values).cast("bigint"))
-        return _mean([F.get(values, (rank - 1).cast("int")) for rank in ranks])
+    return by_group_size(rows, keys, from_lists, from_ranks)
 
-    groups = rows.groupBy(*keys).agg(*aggregates, *collected)
-    picked = {name: pick(quantile) for name, quantile in quantiles.items()}
-    return groups.withColumns(picked).drop(*lists.values())
 
+def _pick(values: str, quantile: Quantile) -> Column:
+    ranks = quantile.ranks(F.size(values).cast("bigint"))
+    return _mean([F.get(values, (rank - 1).cast("int")) for rank in ranks])
 
-def _from_ranks(
-    rows: DataFrame, columns: list[str], quantiles: Mapping[str, Quantile]
-) -> DataFrame:
+
+def _ranked_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    columns = _columns(quantiles)
     values = F.array(*(F.col(column).cast("double") for column in columns))
     counts = (
         rows.select("_key", F.posexplode(values).alias("column", "value"))
-        .where(F.col("value").isNotNull())
         .groupBy("_key", "column", "value")
-        .count()
+        .agg(F.count("value").alias("count"))
     )
     ranked = running_totals(counts, ["_key", "column"], ["value"], F.col("count"))
     last_rank = F.col("running_total")
@@ -100,6 +92,10 @@ def _from_ranks(
     return ranked.groupBy("_key").agg(*picked)
 
 
+def _columns(quantiles: Mapping[str, Quantile]) -> list[str]:
+    return sorted({quantile.column for quantile in quantiles.values()})
+
+
 def _divide(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -1,15 +1,17 @@
-"""Running totals, row numbers and pages within groups of any size.
+"""Running totals, row numbers, predecessors and pages within groups of any size.
 
-A window sorts a whole group in one task. When a group is too large for that, the rows are cut into
-ordered ranges, each range is summed on its own, and the totals of the earlier ranges are added.
+A window sorts a whole group in one task. A group that is too large for that is cut into ordered
+ranges instead; each range is summed on its own, and the totals of the earlier ranges are added.
+Orders are ascending with nulls first, and must tell the rows of a group apart.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratelake.operators.joins import hot_keys
+from cratelake.operators.skew import by_group_size
 from cratelake.session import parallelism
 from cratelake.workspace import materialize
 
@@ -17,30 +19,31 @@ from cratelake.workspace import materialize
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
-    Without keys the whole table is one group. ``order`` is ascending with nulls first and must tell
-    the rows of a group apart.
+    Without keys the whole table is one group.
     """
-    one = F.lit(1).cast("bigint")
-    if keys and not any(hot_keys([rows], keys)):
-        totals = _window_totals(rows, keys, order, one)
-    else:
-        totals = running_totals(rows, keys, order, one)
+    in_windows = partial(_window_totals, keys=keys, order=order, weight=F.lit(1))
+    in_ranges = partial(running_totals, keys=keys, order=order, weight=F.lit(1))
+    totals = by_group_size(rows, keys, in_windows, in_ranges) if keys else in_ranges(rows)
     return totals.withColumnsRenamed({"running_total": "position", "group_total": "group_size"})
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
-    """Add the ``previous`` row's ``value``, or null on a group's first row. No key may be null."""
-    if not any(hot_keys([rows], keys)):
+    """Add the ``previous`` row's ``value``, which is null on a group's first row."""
+
+    def in_windows(groups: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn("previous", F.lag(value).over(group))
-    numbered = running_totals(rows, keys, order, F.lit(1))
-    shifted = numbered.select(
-        *keys, (F.col("running_total") + 1).alias("running_total"), value.alias("previous")
-    )
-    joined = numbered.join(shifted, [*keys, "running_total"], "left")
-    return joined.select(*rows.columns, "previous")
+        return groups.withColumn("previous", F.lag(value).over(group))
+
+    def in_ranges(groups: DataFrame) -> DataFrame:
+        numbered = running_totals(groups, keys, order, F.lit(1)).withColumn("_group", _group(keys))
+        following = (F.col("running_total") + 1).alias("running_total")
+        shifted = numbered.select("_group", following, value.alias("previous"))
+        joined = numbered.join(shifted, ["_group", "running_total"], "left")
+        return joined.select(*groups.columns, "previous")
+
+    return by_group_size(rows, keys, in_windows, in_ranges)
 
 
 def paginate(rows: DataFrame, keys: Sequence[str], value: str, page_size: int) -> DataFrame:
@@ -56,26 +59,31 @@ def paginate(rows: DataFrame, keys: Sequence[str], value: str, page_size: int) -
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
-    """Add the ``running_total`` of ``weight`` up to each row of a group, and the ``group_total``."""
-    ranges = rows.repartitionByRange(parallelism(rows.sparkSession), *keys, *order)
+    """Add the ``running_total`` of ``weight`` up to each row of a group, and its ``group_total``."""
+    tasks = parallelism(rows.sparkSession)
+    ranges = rows.repartitionByRange(tasks, *keys, *order)
     # Spark draws the range borders anew for every use, so both readers need one stored copy.
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
-    ranged = ranged.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    ranged = ranged.withColumn("_group", _group(keys))
 
-    range_totals = ranged.groupBy("_range", "_group").agg(F.sum(weight).alias("_weight"))
     # Only the first and the last group of a range can continue in another one. That bounds what is
     # carried between ranges, and broadcast, at two rows per range.
     entry = F.struct("_group", "_weight")
-    edges = range_totals.groupBy("_range").agg(F.array(F.min(entry), F.max(entry)).alias("_ends"))
-    edges = edges.select("_range", F.inline(F.array_distinct("_ends")))
-    carried = _window_totals(edges, ["_group"], ["_range"], F.col("_weight")).select(
+    ends = (
+        ranged.groupBy("_range", "_group")
+        .agg(F.sum(weight).alias("_weight"))
+        .groupBy("_range")
+        .agg(F.array(F.min(entry), F.max(entry)).alias("_ends"))
+        .select("_range", F.inline(F.array_distinct("_ends")))
+    )
+    carried = _window_totals(ends, ["_group"], ["_range"], F.col("_weight")).select(
         "_range",
         "_group",
         (F.col("running_total") - F.col("_weight")).alias("_before"),
         (F.col("group_total") - F.col("_weight")).alias("_elsewhere"),
     )
 
-    local = _window_totals(ranged, ["_range", *keys], order, weight)
+    local = _window_totals(ranged.repartitionById(tasks, "_range"), ["_range", *keys], order, weight)
     return local.join(F.broadcast(carried), ["_range", "_group"], "left").select(
         *rows.columns,
         (F.col("running_total") + F.zeroifnull("_before")).alias("running_total"),
@@ -83,6 +91,11 @@ def running_totals(
     )
 
 
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value, in which nulls equal each other in a join."""
+    return F.struct(*keys) if keys else F.lit(0)
+
+
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A value that does not fit its column becomes null. A file that is not a JSON obj
 objects becomes a single all-null row; :mod:`cratelake.quality.landed_json` finds such files.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +17,13 @@ from cratelake.workspace import new_folder
 DATASETS = tuple(LAYER_SCHEMAS["bronze"])
 
 
-def run_bronze(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> None:
+def run_bronze(spark: SparkSession, lake: Lake, names: Sequence[str] = DATASETS) -> None:
     """Overwrite the bronze tables from the raw folders, stopping at the first failure."""
-    for name in names:
-        with lake.building("bronze", name) as table:
-            table.write(lake.table("raw", name).read(spark))
+    lake.write_layer(spark, "bronze", names, lambda name: lake.table("raw", name).read(spark))
 
 
 def lake_over_archive(
-    spark: SparkSession, data_dir: str, output: str | None, names: Iterable[str] = DATASETS
+    spark: SparkSession, data_dir: str, output: str | None, names: Sequence[str] = DATASETS
 ) -> Lake:
     """A lake whose raw folders hold the files archived in a data folder's ``json_files``."""
     landing = new_folder(spark, "landing")

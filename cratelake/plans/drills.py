@@ -31,7 +31,9 @@ PLANNED_FAILURE = "planned failure of a recovery drill"
 def full_refresh_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop a refresh halfway through silver, restart it there, and count all nine tables."""
     lake = lake_over_archive(spark, data_dir, output)
-    misconfigured = replace(lake, options={"silver.clients": {"compression": PLANNED_FAILURE}})
+    # Written one at a time, the silver addresses are stored before the clients' unknown codec fails.
+    unknown_codec = {"silver.clients": {"compression": PLANNED_FAILURE}}
+    misconfigured = replace(lake, options=unknown_codec, parallel_writes=1)
     try:
         refresh(spark, misconfigured)
     except LayerError as error:

@@ -12,7 +12,6 @@ from cratelake.operators.rows import drop_null_keys
 from cratelake.plans.lake import LAYER_SCHEMAS, Lake, lake_over_bronze
 from cratelake.plans.silver import active_clients, flatten_products, run_silver
 from cratelake.schemas import PACKAGE_DESCRIPTION, PACKAGE_KEY, PRODUCT_LINEAGE
-from cratelake.sources.arguments import require_format
 from cratelake.views import with_numeric_position
 
 OPENING_STOCK = 1000
@@ -73,13 +72,7 @@ def run_gold(
         "products": lambda: product_catalog(silver("products")),
         "packages": lambda: package_inventory(silver("products"), stock),
     }
-    # A missing connector is found before any published table is overwritten.
-    for name in names:
-        with lake.building("gold", name) as table:
-            require_format(spark, table.file_format)
-    for name in names:
-        with lake.building("gold", name) as table:
-            table.write(builders[name]())
+    lake.write_layer(spark, "gold", names, lambda name: builders[name]())
 
 
 def control_totals(spark: SparkSession, lake: Lake) -> DataFrame:

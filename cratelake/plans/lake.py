@@ -1,15 +1,17 @@
 """Where the tables of each layer live, and how a layer job reports failure."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import permutations
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cratelake import schemas
-from cratelake.sources.arguments import Options, require_text
+from cratelake.sources.arguments import Options, require_format, require_text
 from cratelake.sources.folders import absolute
 from cratelake.sources.tables import Table, input_table, output_folder
 
@@ -50,16 +52,20 @@ class Lake:
 
     A table lies at ``<root>/<layer>/<name>``, as JSON in the raw layer and as Parquet in the others.
     The three mappings change that for single tables, named as in ``gold.packages``. A location is
-    taken from the root unless it is an absolute path or a URI.
+    taken from the root unless it is an absolute path or a URI. The tables of a layer do not depend
+    on each other, so ``parallel_writes`` of them are written at a time.
     """
 
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     formats: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, Options] = field(default_factory=dict)
+    parallel_writes: int = 3
 
     def __post_init__(self) -> None:
         require_text(self.root, "root path")
+        if self.parallel_writes < 1:
+            raise ValueError("At least one table must be written at a time.")
         paths = {
             f"{layer}.{name}": table.path.rstrip("/") + "/"
             for layer in LAYER_SCHEMAS
@@ -85,9 +91,40 @@ class Lake:
     def read_layer(self, spark: SparkSession, layer: str) -> dict[str, DataFrame]:
         return {name: table.read(spark) for name, table in self.tables(layer).items()}
 
+    def write_layer(
+        self,
+        spark: SparkSession,
+        layer: str,
+        names: Sequence[str],
+        build: Callable[[str], DataFrame],
+    ) -> None:
+        """Overwrite the named tables of a layer, each with the rows that ``build`` gives for it.
+
+        Every format and input is checked before the first table is touched. After a failed write no
+        further one starts, while those under way finish so that they leave whole tables.
+        """
+        rows = {}
+        for name in names:
+            with self._reporting(layer, name) as table:
+                require_format(spark, table.file_format)
+                rows[name] = build(name)
+
+        def write(name: str) -> None:
+            with self._reporting(layer, name) as table:
+                table.write(rows[name])
+
+        for start in range(0, len(names), self.parallel_writes):
+            with ThreadPoolExecutor() as pool:
+                writes = [
+                    pool.submit(inheritable_thread_target(spark)(write), name)
+                    for name in names[start : start + self.parallel_writes]
+                ]
+            for finished in writes:
+                finished.result()
+
     @contextmanager
-    def building(self, layer: str, name: str) -> Iterator[Table]:
-        """Hand out a table to write, and turn any failure into a :class:`LayerError` that names it."""
+    def _reporting(self, layer: str, name: str) -> Iterator[Table]:
+        """Turn any failure while working on a table into a :class:`LayerError` that names it."""
         table = self.table(layer, name)
         try:
             yield table

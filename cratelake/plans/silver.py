@@ -1,6 +1,6 @@
 """The silver layer: active clients, numeric positions and one row per package. It never shuffles."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cratelake import schemas
 from cratelake.functions.keys import random_key
 from cratelake.operators.profiles import filled_counts
+from cratelake.operators.rows import explode_array
 from cratelake.plans.lake import LAYER_SCHEMAS, Lake, lake_over_bronze
-from cratelake.views import is_active, package_rows, with_numeric_position
+from cratelake.views import is_active, package_list, with_numeric_position
 
 PRODUCT_KEY_PREFIX = "prod-"
 
@@ -27,14 +28,16 @@ def flatten_products(products: DataFrame) -> DataFrame:
     The shop's product number may repeat or be missing, so every input row gets a random key of its
     own. Store the result before using it further. Units are dropped, not converted.
     """
-    keyed = products.withColumn("product_id", random_key(PRODUCT_KEY_PREFIX))
-    packages = package_rows(
-        keyed,
-        ["name", "type_name", *schemas.MEASUREMENTS.names, *schemas.COMPONENT.names],
-        keep=["product_id", "category", "price", "currency", "url", F.col("id").alias("source_id")],
+    fields = ["name", "type_name", *schemas.MEASUREMENTS.names, *schemas.COMPONENT.names]
+    keyed = products.withColumns(
+        {"product_id": random_key(PRODUCT_KEY_PREFIX), "packages": package_list(fields)}
+    )
+    return (
+        explode_array(keyed.drop("name"), "packages", "package", "package_pos")
+        .select("*", "package.*", F.col("id").alias("source_id"))
+        .withColumn("product_components", F.struct(*schemas.COMPONENT.names))
+        .select(*schemas.SILVER_PRODUCTS.names)
     )
-    with_component = packages.withColumn("product_components", F.struct(*schemas.COMPONENT.names))
-    return with_component.select(*schemas.SILVER_PRODUCTS.names)
 
 
 REFINEMENTS = {
@@ -44,11 +47,13 @@ REFINEMENTS = {
 }
 
 
-def run_silver(spark: SparkSession, lake: Lake, names: Iterable[str] = TABLES) -> None:
+def run_silver(spark: SparkSession, lake: Lake, names: Sequence[str] = TABLES) -> None:
     """Overwrite the silver tables from stored bronze, stopping at the first failure."""
-    for name in names:
-        with lake.building("silver", name) as table:
-            table.write(REFINEMENTS[name](lake.table("bronze", name).read(spark)))
+
+    def refined(name: str) -> DataFrame:
+        return REFINEMENTS[name](lake.table("bronze", name).read(spark))
+
+    lake.write_layer(spark, "silver", names, refined)
 
 
 def silver_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cratelake.functions.names import quoted
 from cratelake.sources.arguments import Options, format_name, partition_columns, require_text
 from cratelake.sources.writers import configured_writer, logged_write
 
@@ -36,11 +37,11 @@ def register_table(
 ) -> None:
     """Give a name to files that already exist, without rewriting them."""
     arguments = {"name": require_text(name, "table name"), "path": require_text(path, "path")}
-    partitions = ", ".join(map(_quoted, partition_columns(partition_by)))
+    partitions = ", ".join(map(quoted, partition_columns(partition_by)))
     layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) "
-        f"USING {_quoted(format_name(file_format))} {layout} LOCATION :path",
+        f"USING {quoted(format_name(file_format))} {layout} LOCATION :path",
         arguments,
     )
     if partitions:
@@ -52,7 +53,3 @@ def unregister_table(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(require_text(name, "table name")).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table: dropping it would delete its files.")
     spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

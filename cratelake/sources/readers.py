@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratelake.functions.names import all_columns
 from cratelake.schemas import TEXT, record
 from cratelake.sources.arguments import Options, format_name, require_text
 
@@ -56,13 +57,26 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return lines.withColumn(CORRUPT_LINE, F.when(unparsable, F.col(CORRUPT_LINE)))
 
 
+def infer_json_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema that fits all well-formed UTF-8 JSON documents at a path.
+
+    Spark's inference gets the documents as a column of texts, which PySpark has no wrapper for.
+    Given the files themselves, it opens small ones one after another, at some 40 ms each.
+    """
+    texts = read_files(spark, path, "text", options={"wholeText": True})
+    unmarked = texts.select(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")))
+    documents = getattr(unmarked._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.option("columnNameOfCorruptRecord", "_malformed_file")
+    return DataFrame(reader._jreader.json(documents), spark).drop("_malformed_file").schema
+
+
 def _without_carriage_returns(rows: DataFrame, null_marker: str) -> DataFrame:
     """Remove the carriage returns that a wrong guess of the line ending leaves in text columns.
 
     Spark takes a file's first line break for its line ending, even a quoted one. When that is an LF
     in a CRLF file, each record's last field keeps the CR and each empty line becomes a record.
     """
-    columns = [rows[position] for position in range(len(rows.columns))]
+    columns = all_columns(rows)
     ends_record = [following.isNull() for following in columns[1:]] + [F.lit(True)]
     repaired = {}
     for field, value, is_last in zip(rows.schema, columns, ends_record):

@@ -1,5 +1,7 @@
 """The bronze, silver and gold steps as streams, by the same rules as their batch counterparts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,8 @@ from cratelake.sources.archive import restore_files
 from cratelake.sources.readers import READ_DEFAULTS
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.streaming.batch_log import BatchLog
-from cratelake.streaming.runner import DELIVERIES, once_per_record, periods, replay, start
+from cratelake.streaming.replay import DELIVERIES, periods, replay
+from cratelake.streaming.runner import once_per_record, start
 from cratelake.views import with_numeric_position
 
 
@@ -89,7 +92,7 @@ def stream_silver_clients(
     """Keep the active clients current from their stream, despite late, stale and repeated records."""
     root = output_folder(spark, output, "silver-stream")
     feed = load(spark, data_dir, "client_feed")
-    replay([feed], root, lambda stream: start_silver_clients(stream, root), deliveries)
+    replay([feed], root, start_silver_clients, deliveries)
     return read_silver_clients(spark, root)
 
 
@@ -100,7 +103,7 @@ def stream_gold_client_addresses(
     root = output_folder(spark, output, "gold-stream")
     feed = load(spark, data_dir, "address_feed")
     clients = active_clients(load(spark, data_dir, "raw_clients"))
-    replay([feed], root, lambda stream: start_gold_client_addresses(stream, clients, root), deliveries)
+    replay([feed], root, partial(start_gold_client_addresses, clients=clients), deliveries)
     return read_gold_client_addresses(spark, root)
 
 

@@ -5,6 +5,7 @@ however late it comes, and the newest hours are visible at once.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from cratelake.operators.rows import drop_null_keys
 from cratelake.schemas import BIGINT, INT, PACKAGE_KEY, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import load, output_folder
 from cratelake.streaming.batch_log import BatchLog
-from cratelake.streaming.runner import DELIVERIES, once_per_record, replay, start
+from cratelake.streaming.replay import DELIVERIES, replay
+from cratelake.streaming.runner import once_per_record, start
 from cratelake.views import has_position, package_list, package_rows
 from cratelake.workspace import materialize
 
@@ -86,7 +88,7 @@ def stream_address_activity(
     """Monitor the address stream by hour and state for volume, lateness and missing positions."""
     root = output_folder(spark, output, "address-activity")
     feed = load(spark, data_dir, "address_feed").select("seq", "sent_at", "arrived_at", "state", "lat", "lon")
-    replay([feed], root, lambda stream: start_address_activity(stream, root), deliveries)
+    replay([feed], root, start_address_activity, deliveries)
     return read_address_activity(spark, root)
 
 
@@ -98,7 +100,7 @@ def stream_new_packages(
     known = package_rows(load(spark, data_dir, "raw_products"), PACKAGE_KEY).select(*PACKAGE_KEY)
     inventory = materialize(known.distinct(), "known-packages")
     feed = load(spark, data_dir, "product_feed").select("seq", "arrived_at", "packages")
-    replay([feed], root, lambda stream: start_new_packages(stream, inventory, root), deliveries)
+    replay([feed], root, partial(start_new_packages, inventory=inventory), deliveries)
     return read_new_packages(spark, root)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cratelake.functions.times import arrived_within, utc_hour
 from cratelake.schemas import BIGINT, ENVELOPE, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import Table, load, output_folder
-from cratelake.streaming.runner import DELIVERIES, replay, start
+from cratelake.streaming.replay import DELIVERIES, replay
+from cratelake.streaming.runner import start
 from cratelake.views import is_active
 
 PAIRING_PERIOD = timedelta(hours=1)
@@ -73,7 +74,7 @@ def stream_client_address_pairs(
         load(spark, data_dir, "client_feed").select(*ENVELOPE.names, "client_id", "status"),
         load(spark, data_dir, "address_feed").select(*ENVELOPE.names, "client_id", "address_id"),
     ]
-    replay(feeds, root, lambda clients, addresses: start_pairs(clients, addresses, root), deliveries)
+    replay(feeds, root, start_pairs, deliveries)
     return read_pairs(spark, root)
 
 

@@ -21,7 +21,8 @@ from cratelake.operators.rows import drop_null_keys
 from cratelake.schemas import BIGINT, ENVELOPE, FLOAT, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import load, output_folder
 from cratelake.streaming.batch_log import BatchLog
-from cratelake.streaming.runner import DELIVERIES, replay, start
+from cratelake.streaming.replay import DELIVERIES, replay
+from cratelake.streaming.runner import start
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -85,7 +86,7 @@ def stream_price_changes(
     """Detect each product's price changes in the extraction stream, in the order they were sent."""
     root = output_folder(spark, output, "price-changes")
     feed = load(spark, data_dir, "product_feed").select(*OBSERVATIONS.names)
-    replay([feed], root, lambda stream: start_price_changes(stream, root), deliveries)
+    replay([feed], root, start_price_changes, deliveries)
     return PriceTracker(root).read(spark)
 
 

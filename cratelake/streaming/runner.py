@@ -1,34 +1,33 @@
-"""Starting streaming queries, and feeding them from stored tables.
+"""Starting streaming queries.
 
-Each streaming job keeps its table and its progress below one root folder. Started again on the same
-root, it resumes where it stopped.
+Each streaming job keeps its table and its progress below one root folder. Started again on the
+same root, it resumes where it stopped.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cratelake.session import parallelism
-from cratelake.sources import folders
 
-# State lives on the executors' disks instead of their heaps, and each batch uploads only its changes.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State lives on the executors' disks rather than their heaps, each batch uploads only its changes,
+# and a join keeps both of its sides in one store.
+ROCKSDB_STATE = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job here has output that waits for the watermark, so an empty batch would do nothing useful.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-DELIVERIES = 3
+_starting = threading.Lock()
 
 
 def once_per_record(feed: DataFrame) -> DataFrame:
-    """Drop redelivered records, however late they come again. The state is one ``seq`` per record."""
+    """Drop redelivered records, however late they come. The state is one ``seq`` per record."""
     return feed.dropDuplicates(["seq"])
 
 
@@ -37,49 +36,18 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs a batch every ``interval``, or without one catches up and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    defaults = {
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+        # No output here waits for a watermark, so a batch without data would achieve nothing.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        defaults |= ROCKSDB_STATE
     # A query copies the session's settings when it starts.
-    with _session_defaults(spark, defaults):
+    with _starting, _session_defaults(spark, defaults):
         return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
 
 
-def replay(
-    feeds: Sequence[DataFrame],
-    root: str,
-    start_job: Callable[..., StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Run a streaming job over stored feeds in the order of their arrival, as for a backfill.
-
-    The feeds are copied to watched folders one period at a time. After each delivery ``start_job`` is
-    called with one stream per feed; it resumes from its saved progress, catches up and stops.
-    """
-    spark = feeds[0].sparkSession
-    inboxes = [f"{root}/inbox-{number}" for number in range(len(feeds))]
-    for number, period in enumerate(periods(feeds, "arrived_at", deliveries)):
-        streams = []
-        for feed, inbox in zip(feeds, inboxes):
-            delivery = folders.numbered_folder(inbox, "delivery", number)
-            if not folders.is_complete(spark, delivery):
-                feed.where(period).write.parquet(delivery, mode="overwrite")
-                folders.mark_complete(spark, delivery)
-            reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
-            streams.append(reader.parquet(inbox))
-        start_job(*streams).awaitTermination()
-
-
-def periods(tables: Sequence[DataFrame], time: str, count: int) -> list[Column]:
-    """Conditions that cut the span of the tables' ``time`` column into equal, consecutive periods."""
-    instants = tables[0].select(time)
-    for table in tables[1:]:
-        instants = instants.union(table.select(time))
-    span = instants.agg(*(F.zeroifnull(F.unix_micros(end(time))) for end in (F.min, F.max)))
-    first, last = span.first()
-    borders = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    instant = [F.timestamp_micros(F.lit(border)) for border in borders]
-    return [(F.col(time) >= start) & (F.col(time) < end) for start, end in zip(instant, instant[1:])]
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a moment, those settings that the session has not chosen itself."""

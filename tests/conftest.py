@@ -5,16 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from cratelake.operators.joins import HOT_KEY_ROWS_SETTING
 from cratelake.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import session_settings, write_data_folder
+from tests.support import AS_IF_LARGE, session_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Many short queries finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -41,23 +42,20 @@ def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each kind of data folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: three rows are a hot key, none is broadcast."""
-    settings = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request):
+    """Run a test once as it is, and once along the paths that large tables take."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """Each kind of data folder in turn. The awkward rows also go the ways of large tables."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")

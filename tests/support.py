@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cratelake.operators.skew import HOT_KEY_ROWS_SETTING
 from cratelake.sources.tables import INPUT_SCHEMAS
 
 UUID_PATTERN = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
+# Makes small tables take the paths of large ones: three rows are a hot key, and none is broadcast.
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
     """Rows are tuples in column order, or mappings in which a missing column is null."""
@@ -59,14 +64,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
-    """Compare two bags of rows by position. NaN equals NaN, and floats may differ in the last digits."""
-    found, wanted = (
-        sorted(map(_plain, rows_of(rows) if isinstance(rows, DataFrame) else rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
-    for found_row, wanted_row in zip(found, wanted):
+    """Compare two bags of rows. NaN equals NaN, and floats may differ in their last digits."""
+    found, wanted = _in_order(actual), _in_order(expected)
+    for found_row, wanted_row in zip_longest(found, wanted):
         assert _close(found_row, wanted_row), f"found {found_row}\nwanted {wanted_row}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
@@ -99,6 +100,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
+    plain = map(_plain, rows_of(rows) if isinstance(rows, DataFrame) else rows)
+    return sorted(plain, key=lambda row: (_sort_key(row), repr(row)))
+
+
 def _plain(value):
     if isinstance(value, Mapping):
         return _plain(list(value.values()))

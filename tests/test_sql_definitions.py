@@ -1,13 +1,38 @@
 """Every job that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cratelake.jobs import find_jobs, sql_definition
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan
 
 DEFINED_JOBS = {name: job for name, job in find_jobs().items() if sql_definition(job)}
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Start the selected comparisons side by side, since each alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, kind: str) -> None:
+        session = spark.newSession()
+        for key, value in AS_IF_LARGE.items() if kind == "awkward" else ():
+            session.conf.set(key, value)
+        result = DEFINED_JOBS[name](session, folders[kind])
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_sql(result, sql_definition(DEFINED_JOBS[name]), folders[kind])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["kind"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("job", DEFINED_JOBS.values(), ids=DEFINED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job_matches_its_sql(comparisons, name, kind):
+    comparisons[name, kind].result()
