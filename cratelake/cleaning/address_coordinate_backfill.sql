@@ -16,6 +16,8 @@ SELECT client_id, address_id,
             WHEN abs(coordinates[1]) <= 90 AND abs(coordinates[2]) <= 180
                  AND NOT (coordinates[1] = 0 AND coordinates[2] = 0) THEN 'coordinates'
             WHEN code IS NOT NULL THEN 'postcode' ELSE 'none' END AS source,
-       CASE source WHEN 'own' THEN lat WHEN 'coordinates' THEN coordinates[1] ELSE y END AS latitude,
-       CASE source WHEN 'own' THEN lon WHEN 'coordinates' THEN coordinates[2] ELSE x END AS longitude
+       CASE source WHEN 'own' THEN lat WHEN 'coordinates' THEN coordinates[1]
+            ELSE y END AS latitude,
+       CASE source WHEN 'own' THEN lon WHEN 'coordinates' THEN coordinates[2]
+            ELSE x END AS longitude
 FROM typed LEFT JOIN centres ON code = trim(postcode, ' ')

@@ -38,7 +38,7 @@ def best_positions(addresses: DataFrame) -> DataFrame:
 
 
 def repeated_doorsteps(addresses: DataFrame) -> DataFrame:
-    """The doorsteps that several address ids describe, apart from case, spacing and Unicode form."""
+    """The doorsteps that several address ids describe, in any case, spacing or Unicode form."""
     doorsteps = addresses.where(F.col("address_id") != "").select(
         *(normalized(name).alias(name) for name in DOORSTEP), "address_id", "client_id"
     )
@@ -60,7 +60,7 @@ def repeated_doorsteps(addresses: DataFrame) -> DataFrame:
 
 
 def road_corrections(addresses: DataFrame) -> DataFrame:
-    """For each road spelling, the closest more frequent one in its postcode, up to two edits away."""
+    """For each road spelling, the closest commoner one in its postcode, up to two edits away."""
     spelling = ["postcode", "road"]
     counted = addresses.groupBy(*(normalized(name).alias(name) for name in spelling)).agg(
         F.count("*").alias("row_count")
@@ -84,7 +84,7 @@ def address_coordinate_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def shared_doorsteps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find doorsteps that are stored under several address ids, so that deliveries can be combined."""
+    """Find doorsteps stored under several address ids, so that deliveries can be combined."""
     return repeated_doorsteps(load(spark, data_dir, "raw_addresses"))
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratelake.operators.components import label_components, link_members
+from cratelake.operators.components import link_members, with_component_totals
 from cratelake.operators.grouping import sortable_row
-from cratelake.operators.joins import lookup_join
 from cratelake.operators.rows import drop_null_keys
 from cratelake.sources.tables import load
 
@@ -39,14 +38,11 @@ def contact_details(clients: DataFrame) -> DataFrame:
 
 
 def identity_clusters(clients: DataFrame) -> DataFrame:
-    """For each client id, the least id and the size of the cluster that shared contacts put it in."""
+    """For each client id, the least id and the size of the cluster that shared contacts form."""
     ids = drop_null_keys(clients, ["client_id"]).select("client_id").distinct()
     links = link_members(contact_details(clients), "client_id", ["contact"])
-    labelled = label_components(ids, "client_id", links)
-    clusters = labelled.groupBy("component").agg(
-        F.min("client_id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return lookup_join(labelled, clusters, ["component"]).drop("component")
+    totals = {"cluster_id": F.min("client_id"), "cluster_size": F.count("*")}
+    return with_component_totals(ids, "client_id", links, totals)
 
 
 def client_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

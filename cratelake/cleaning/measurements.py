@@ -17,7 +17,7 @@ SIZE_PATTERN = rf"(?i)\A *+{NUMBER}(?: *+[x×] *+{NUMBER}){{0,2}} *+({'|'.join(C
 
 
 def metric_packages(products: DataFrame) -> DataFrame:
-    """One row per package element in centimetres, kilograms and litres; unusable values are null."""
+    """Each package element in centimetres, kilograms and litres; unusable values are null."""
     fields = [*PACKAGE_KEY, *MEASUREMENTS.names, "dimension_unit", "weight_unit", "volume_unit"]
     return package_rows(products, fields, keep=["id"]).select(
         F.col("id").alias("source_id"),
@@ -33,7 +33,7 @@ def metric_packages(products: DataFrame) -> DataFrame:
 
 
 def assembled_sizes(products: DataFrame) -> DataFrame:
-    """Each product's assembled size in centimetres. Ranges, diameters and the like stay unparsed."""
+    """Each product's assembled size in centimetres. Ranges and diameters stay unparsed."""
     unit = F.regexp_extract(SIZE_TEXT, SIZE_PATTERN, 1)
     numbers = F.regexp_extract_all(F.translate(SIZE_TEXT, ",", "."), F.lit(NUMBER), 0)
     read = products.withColumns({"factor": unit_factor(unit, CENTIMETRES), "numbers": numbers})

@@ -4,7 +4,8 @@ WITH elements AS (
     FROM raw_products
 ),
 factors AS (
-    SELECT *, p.measurements.dimensions AS d, p.measurements.weight AS w, p.measurements.volume AS v,
+    SELECT *, p.measurements.dimensions AS d, p.measurements.weight AS w,
+           p.measurements.volume AS v,
            CASE lower(trim(p.measurements.dimensions.unit, ' '))
                WHEN 'mm' THEN 0.1 WHEN 'cm' THEN 1 WHEN 'm' THEN 100 WHEN 'in' THEN 2.54
            END::DOUBLE AS cm,

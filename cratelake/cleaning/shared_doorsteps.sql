@@ -3,7 +3,8 @@ WITH normalised AS (
     SELECT address_id, client_id,
         regexp_replace(trim(lower(nfc_normalize(postcode)), ' '), ' +', ' ', 'g') AS postcode,
         regexp_replace(trim(lower(nfc_normalize(road)), ' '), ' +', ' ', 'g') AS road,
-        regexp_replace(trim(lower(nfc_normalize(house_number)), ' '), ' +', ' ', 'g') AS house_number
+        regexp_replace(trim(lower(nfc_normalize(house_number)), ' '), ' +', ' ', 'g')
+            AS house_number
     FROM raw_addresses
 )
 SELECT postcode, road, house_number, count(DISTINCT address_id) AS address_count,

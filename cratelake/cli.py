@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from cratelake.jobs import Job, find_jobs, summary
 from cratelake.plans.gold import OPENING_STOCK
@@ -41,12 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     layers = commands.add_parser("refresh", help="rebuild the layers from the raw JSON folders")
     layers.set_defaults(command=_refresh)
     layers.add_argument("root", help="the folder or URI that holds raw, bronze, silver and gold")
-    layers.add_argument("--first", choices=LAYERS, default=LAYERS[0], help="the layer to start at")
-    layers.add_argument("--last", choices=LAYERS, default=LAYERS[-1], help="the layer to stop after")
-    layers.add_argument("--stock", type=int, default=OPENING_STOCK, help="the stock of each package")
-    per_table = {"action": "append", "type": _assignment, "default": []}
-    layers.add_argument("--location", metavar="LAYER.TABLE=PATH", **per_table)
-    layers.add_argument("--format", metavar="LAYER.TABLE=FORMAT", **per_table)
+    layers.add_argument("--first", choices=LAYERS, default="bronze", help="the layer to start at")
+    layers.add_argument("--last", choices=LAYERS, default="gold", help="the layer to stop after")
+    layers.add_argument("--stock", type=int, default=OPENING_STOCK, help="each package's stock")
+    per_table = partial(layers.add_argument, action="append", default=[])
+    per_table("--location", type=_assignment, metavar="LAYER.TABLE=PATH", help="move a table")
+    per_table("--format", type=_assignment, metavar="LAYER.TABLE=FORMAT", help="such as delta")
+    per_table("--atomic", metavar="LAYER.TABLE", help="replace a table all or nothing")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
@@ -69,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    lake = Lake(options.root, dict(options.location), dict(options.format))
+    lake = Lake(options.root, dict(options.location), dict(options.format), atomic=options.atomic)
     refresh(build_session(options.master), lake, options.first, options.last, options.stock)
 
 

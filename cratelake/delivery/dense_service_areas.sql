@@ -13,7 +13,8 @@ cells AS (
 ),
 edges AS (
     SELECT cell AS src,
-           unnest([[cell[1] + step // 3 - 1, cell[2] + step % 3 - 1] FOR step IN range(9)])::INT[] AS dst
+           unnest([[cell[1] + step // 3 - 1, cell[2] + step % 3 - 1]
+                   FOR step IN range(9)])::INT[] AS dst
     FROM cells
 ),
 labels(node, label) USING KEY (node) AS (

@@ -1,4 +1,4 @@
-"""Where each postcode lies and how far it reaches, by statistics that stray geocodes cannot move."""
+"""Where each postcode lies and how far it reaches, by statistics that stray points cannot move."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.functions.geo import grid_cell
-from cratelake.operators.components import label_components
-from cratelake.operators.joins import lookup_join
+from cratelake.operators.components import with_component_totals
 from cratelake.operators.kmeans import cluster_groups
 from cratelake.operators.neighbors import nearest_neighbors
 from cratelake.sources.tables import load
@@ -39,23 +38,19 @@ def dense_areas(addresses: DataFrame, min_addresses: int) -> DataFrame:
     touching = cells.select(F.col("cell").alias("src"), adjacent.alias("dst")).join(
         cells.select(F.col("cell").alias("dst")), "dst", "semi"
     )
-    labelled = label_components(cells, "cell", touching)
-    areas = labelled.groupBy("component").agg(
-        F.min_by("cell_y", "cell").alias("area_y"),
-        F.min_by("cell_x", "cell").alias("area_x"),
-        F.count("*").alias("area_cells"),
-        F.sum("address_count").alias("area_addresses"),
-    )
-    return lookup_join(labelled.drop("cell"), areas, ["component"]).drop("component")
+    totals = {
+        "area_y": F.min_by("cell_y", "cell"),
+        "area_x": F.min_by("cell_x", "cell"),
+        "area_cells": F.count("*"),
+        "area_addresses": F.sum("address_count"),
+    }
+    return with_component_totals(cells, "cell", touching, totals).drop("cell")
 
 
 def zone_stops(addresses: DataFrame, zones: int) -> DataFrame:
     """Each stop of each state with its zone and that zone's centre, by k-means on degrees."""
-    stops = (
-        located_addresses(addresses)
-        .where(F.col("state") != "")
-        .select("state", F.col("lon").cast("double").alias("x"), F.col("lat").cast("double").alias("y"))
-    )
+    in_a_state = located_addresses(addresses).where(F.col("state") != "")
+    stops = in_a_state.selectExpr("state", "double(lon) AS x", "double(lat) AS y")
     return cluster_groups(stops, "state", zones).select(
         "state",
         F.col("y").cast("float").alias("lat"),

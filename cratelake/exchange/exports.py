@@ -25,7 +25,7 @@ STOCKTAKING_LIST = record(position=BIGINT, package_id=TEXT, subpackage_id=INT)
 
 
 def stocktaking_list(products: DataFrame, files: int) -> DataFrame:
-    """The distinct package keys, numbered in key order and cut into ``files`` equal, ordered parts."""
+    """The distinct package keys, numbered in order and cut into ``files`` equal, ordered parts."""
     keys = package_rows(products, PACKAGE_KEY).select(*PACKAGE_KEY).distinct()
     part = F.floor((F.col("position") - 1) * files / F.col("group_size")).cast("int")
     return (
@@ -54,12 +54,13 @@ def csv_export(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the addresses in the geocoder's own dialect, which tells null from empty text."""
-    table = Table(output_folder(spark, output, "addresses"), FLAT_ADDRESSES, "csv", GEOCODER_DIALECT)
+    folder = output_folder(spark, output, "addresses")
+    table = Table(folder, FLAT_ADDRESSES, "csv", GEOCODER_DIALECT)
     return table.replace(load(spark, data_dir, "raw_addresses"))
 
 
 def json_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the nested products as JSON Lines, which unlike whole documents can be read in splits."""
+    """Export the nested products as JSON Lines, which unlike documents can be read in splits."""
     table = Table(output_folder(spark, output, "products"), PRODUCTS, "json", {"multiLine": False})
     return table.replace(load(spark, data_dir, "raw_products"))
 

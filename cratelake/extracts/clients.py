@@ -44,14 +44,14 @@ def keyed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the addresses with full-precision positions and whole house numbers, where they are such."""
+    """List each address's house number and position as numbers, or null where they are none."""
     types = {"house_number": "int", "lat": "double", "lon": "double"}
     return cast_columns(load(spark, data_dir, "raw_addresses").select("address_id", *types), types)
 
 
 def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the lines of each address's shipping label into one nested column."""
-    lines = {"street": "road", "number": "house_number", "postcode": "postcode", "country": "country"}
+    lines = {"street": "road", "number": "house_number", "postcode": "postcode", "region": "state"}
     label = F.struct(*renamed(lines)).alias("label")
     return load(spark, data_dir, "raw_addresses").select("address_id", label)
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cratelake.operators.grouping import collect_in_order
 from cratelake.operators.ranking import paginate
 from cratelake.operators.rows import drop_null_keys, explode_array, renamed
+from cratelake.plans.silver import flatten_products
 from cratelake.schemas import BIGINT, INT, TEXT, record
 from cratelake.sources.readers import read_files
 from cratelake.sources.tables import input_table, load
 from cratelake.views import PACKAGE_FIELDS
+from cratelake.workspace import materialize
 
 PACKING_LISTS = record(
     id=BIGINT, packages=ArrayType(record(itemNo=TEXT, subitemNo=INT, quantity=INT))
@@ -27,6 +30,13 @@ def product_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_array(products, "packages", "package", "package_pos")
 
 
+def product_package_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the known types of each silver product's packages, in order and with repeats."""
+    silver = materialize(flatten_products(load(spark, data_dir, "raw_products")), "products")
+    types = collect_in_order("type_name", "package_pos").alias("type_names")
+    return silver.groupBy("product_id", "source_id").agg(types).drop("product_id")
+
+
 def main_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's first package in flat columns, which are null if it has none."""
     products = load(spark, data_dir, "raw_products").withColumn("main", F.get("packages", 0))

@@ -24,5 +24,5 @@ def micros(duration: timedelta) -> int:
 
 
 def arrived_within(delay: timedelta) -> Column:
-    """True for feed records that arrived at most ``delay`` after they were sent; null if unknown."""
+    """True for feed records that arrived at most ``delay`` after sending; null if unknown."""
     return F.unix_micros("arrived_at") - F.unix_micros("sent_at") <= micros(delay)

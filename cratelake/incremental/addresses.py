@@ -67,16 +67,15 @@ def append_new_records(table: Table, records: DataFrame, load_number: int) -> No
 def gold_client_addresses_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge both feeds into the stored gold client addresses, which a first run builds from bronze."""
+    """Merge both feeds into the gold client addresses, which a first run builds from bronze."""
     table = SnapshotTable(output_folder(spark, output, "client-addresses"), GOLD_CLIENT_ADDRESSES)
     clients, addresses, *feeds = (
         load(spark, data_dir, name)
         for name in ("raw_clients", "raw_addresses", "client_feed", "address_feed")
     )
     if not table.exists(spark):
-        table.publish(client_addresses(active_clients(clients), with_numeric_position(addresses)))
-    table.publish(merge_client_addresses(table.read(spark), clients, addresses, *feeds))
-    return table.read(spark)
+        table.write(client_addresses(active_clients(clients), with_numeric_position(addresses)))
+    return table.replace(merge_client_addresses(table.read(spark), clients, addresses, *feeds))
 
 
 def address_partition_reload(
@@ -85,7 +84,7 @@ def address_partition_reload(
     output: str | None = None,
     cutoff: str = "2025-01-15T00:00:00Z",
 ) -> DataFrame:
-    """Load the address feed by day, up to a cut-off and then the rest; shows which days reopened."""
+    """Load the address feed by day, before and after a cut-off, and show which days reopened."""
     table = daily_address_table(output_folder(spark, output, "daily-addresses"))
     feed = load(spark, data_dir, "address_feed")
     before_cutoff = F.col("arrived_at") < F.lit(cutoff).cast("timestamp")

@@ -38,13 +38,14 @@ def merge_clients(silver: DataFrame, bronze: DataFrame, feed: DataFrame) -> Data
 def status_periods(feed: DataFrame) -> DataFrame:
     """Each client's statuses as gapless periods; ``valid_to`` is exclusive and null for the last.
 
-    The feed is first reduced to the last record per client and day, so the calendar bounds a client's
-    window, however many records it has.
+    The feed is first reduced to the last record per client and day, so the calendar bounds a
+    client's window, however many records it has.
     """
     day = ["client_id", "updated_at"]
     daily = last_per_key(drop_null_keys(feed, day).select(*day, "seq", "status"), day, ["seq"])
     by_day = Window.partitionBy("client_id").orderBy("updated_at")
-    continues = (F.row_number().over(by_day) > 1) & F.lag("status").over(by_day).eqNullSafe(daily.status)
+    same_status = F.lag("status").over(by_day).eqNullSafe(F.col("status"))
+    continues = same_status & (F.row_number().over(by_day) > 1)
     return (
         daily.withColumn("continues", continues)
         .where(~F.col("continues"))
@@ -62,13 +63,12 @@ def status_periods(feed: DataFrame) -> DataFrame:
 def silver_clients_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the client feed into the stored silver clients, which a first run builds from bronze."""
+    """Merge the client feed into the silver clients, which a first run builds from bronze."""
     table = SnapshotTable(output_folder(spark, output, "clients"), MERGED_CLIENTS)
-    bronze = load(spark, data_dir, "raw_clients")
+    bronze, feed = load(spark, data_dir, "raw_clients"), load(spark, data_dir, "client_feed")
     if not table.exists(spark):
-        table.publish(never_merged(active_clients(bronze)))
-    table.publish(merge_clients(table.read(spark), bronze, load(spark, data_dir, "client_feed")))
-    return table.read(spark)
+        table.write(never_merged(active_clients(bronze)))
+    return table.replace(merge_clients(table.read(spark), bronze, feed))
 
 
 def client_status_history(

@@ -32,24 +32,20 @@ MERGED_PACKAGES = record(GOLD_PACKAGES, last_seq=BIGINT)
 def merge_products(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     """The catalogue after the ``feed``, which holds the records sent since bronze was landed.
 
-    A product's last record replaces its rows, or removes them if it has no packages. A known product
-    keeps one of its keys. A new one gets a key derived from its number, so a repeated merge agrees.
+    A product's last record replaces its rows, or removes them if it has no packages. A known
+    product keeps one of its keys. A new one gets a key derived from its number, so that a repeated
+    merge agrees with the first.
     """
-    changes = last_sent(
-        feed.select(
-            F.col("id").alias("source_id"),
-            *("sent_at", "seq", "category", "url", "price", "currency"),
-            F.get("packages.name", 0).alias("name"),
-            package_list(COMPONENT.names).alias("product_components"),
-        ),
-        "source_id",
+    records = feed.withColumnsRenamed({"id": "source_id"}).withColumns(
+        {"name": F.get("packages.name", 0), "product_components": package_list(COMPONENT.names)}
     )
+    changes = last_sent(records.drop("packages"), "source_id")
     known_keys = catalog.groupBy("source_id").agg(F.min("product_id").alias("product_id"))
+    product_id = F.coalesce("product_id", derived_key(PRODUCT_KEY_PREFIX, "source_id"))
     inserts = (
         changes.where(F.array_size("product_components") > 0)
         .join(known_keys, "source_id", "left")
-        .withColumn("product_id", F.coalesce("product_id", derived_key(PRODUCT_KEY_PREFIX, "source_id")))
-        .withColumnRenamed("seq", "last_seq")
+        .withColumns({"product_id": product_id, "last_seq": F.col("seq")})
     )
     return replace_keys(catalog, changes, ["source_id"], inserts)
 
@@ -101,14 +97,15 @@ def extraction_changes(products: DataFrame, feed: DataFrame) -> DataFrame:
     return compared.select("id", change.alias("change"), *offers).where(F.col("change").isNotNull())
 
 
-def gold_products_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gold_products_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the product feed into the stored catalogue, in which known products keep their keys."""
     table = SnapshotTable(output_folder(spark, output, "products"), MERGED_PRODUCTS)
     if not table.exists(spark):
         silver = materialize(flatten_products(load(spark, data_dir, "raw_products")), "products")
-        table.publish(never_merged(product_catalog(silver)))
-    table.publish(merge_products(table.read(spark), load(spark, data_dir, "product_feed")))
-    return table.read(spark)
+        table.write(never_merged(product_catalog(silver)))
+    return table.replace(merge_products(table.read(spark), load(spark, data_dir, "product_feed")))
 
 
 def gold_packages_merge(
@@ -118,9 +115,9 @@ def gold_packages_merge(
     table = SnapshotTable(output_folder(spark, output, "packages"), MERGED_PACKAGES)
     if not table.exists(spark):
         silver = flatten_products(load(spark, data_dir, "raw_products"))
-        table.publish(never_merged(package_inventory(silver)))
-    table.publish(merge_packages(table.read(spark), load(spark, data_dir, "product_feed"), stock))
-    return table.read(spark).where(F.col("last_seq").isNotNull())
+        table.write(never_merged(package_inventory(silver)))
+    merged = merge_packages(table.read(spark), load(spark, data_dir, "product_feed"), stock)
+    return table.replace(merged).where(F.col("last_seq").isNotNull())
 
 
 def product_extraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:

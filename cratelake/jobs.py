@@ -1,7 +1,7 @@
 """Finding the library's jobs, and the SQL that states what each one returns.
 
-A job is a public function that takes ``(spark, data_dir)``, perhaps further parameters with defaults,
-and returns a DataFrame. Writing such a function in any module is all it takes to add one.
+A job is a public function that takes ``(spark, data_dir)`` and returns a DataFrame; any further
+parameters have defaults. Writing such a function in any module is all it takes to add one.
 """
 
 import importlib

@@ -17,6 +17,7 @@ from cratelake.models.holdout import held_out_by_number, may_train
 from cratelake.sources.tables import load
 
 HASHED_FEATURES = 2**13
+SMOOTHING = 0.05
 
 # Bounds the model, which every task receives, at 64 MB.
 MAX_CATEGORIES = 1000
@@ -34,16 +35,14 @@ class CategoryModel:
         """Learn from bronze products that all have a ``category``."""
         found = training.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
         if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories; merge some first.")
+            raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories.")
         categories = [row.category for row in found]
         if len(categories) < 2:
             return cls(categories, None)
         label = F.array_position(F.lit(categories), F.col("category")) - 1
         examples = training.select(_terms().alias("terms"), label.cast("double").alias("label"))
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-            NaiveBayes(smoothing=0.05),
-        ]
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
+        stages = [hashing.setBinary(True), NaiveBayes(smoothing=SMOOTHING)]
         return cls(categories, Pipeline(stages=stages).fit(examples))
 
     def predict(self, products: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ class CategoryModel:
             scored = products.withColumn("prediction", F.lit(0))
         else:
             scored = self.classifier.transform(products.withColumn("terms", _terms()))
-        category = F.get(F.lit(self.categories).cast("array<string>"), F.col("prediction").cast("int"))
+        category = F.get(F.lit(self.categories), F.col("prediction").cast("int")).cast("string")
         return scored.select(*products.columns, category.alias("predicted_category"))
 
 

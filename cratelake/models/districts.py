@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cratelake.functions.geo import grid_cell
 from cratelake.functions.text import empty_to_null
+from cratelake.models.holdout import held_out_by_text, may_train
 from cratelake.operators.grouping import last_per_key
 from cratelake.operators.joins import lookup_join
-from cratelake.models.holdout import held_out_by_text, may_train
 from cratelake.sources.tables import load
 from cratelake.views import located_addresses
 
@@ -20,6 +20,9 @@ from cratelake.views import located_addresses
 FINEST_CELLS_PER_DEGREE = 4096
 LEVELS = 8
 
+# A coarse cell's majority says less about one spot, so it must be surer to overrule a finer one.
+LEVEL_DISCOUNT = 0.8
+
 FINEST_CELL = ["y", "x"]
 CELL = ["level", "cell_y", "cell_x"]
 
@@ -27,7 +30,8 @@ CELL = ["level", "cell_y", "cell_x"]
 def fit_districts(training: DataFrame) -> DataFrame:
     """The winning ``district`` of each cell that holds training rows, and its ``confidence``."""
     finest = _in_finest_cell(training).groupBy(*FINEST_CELL, "city_district").count()
-    votes = _on_every_level(finest).groupBy(*CELL, "city_district").agg(F.sum("count").alias("votes"))
+    ballots = _on_every_level(finest)
+    votes = ballots.groupBy(*CELL, "city_district").agg(F.sum("count").alias("votes"))
     return votes.groupBy(*CELL).agg(
         F.max(F.struct("votes", "city_district"))["city_district"].alias("district"),
         # The added dissenting vote makes a cell of few rows less sure than a full one.
@@ -38,10 +42,9 @@ def fit_districts(training: DataFrame) -> DataFrame:
 def predict_districts(model: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the ``predicted_district`` of each position; null if no training row is anywhere near."""
     placed = _in_finest_cell(addresses)
-    # Distinct finest cells are looked up, not addresses, which bounds the partners of a coarse cell.
+    # Looking up distinct finest cells, not addresses, bounds the partners of a coarse cell.
     cells = _on_every_level(placed.select(*FINEST_CELL).distinct())
-    # A coarse cell's majority says less about one spot, so it must be surer to overrule a finer one.
-    weight = F.col("confidence") * F.pow(F.lit(0.8), "level")
+    weight = F.col("confidence") * F.pow(F.lit(LEVEL_DISCOUNT), "level")
     opinions = cells.join(model, CELL).select(
         *FINEST_CELL, weight.alias("weight"), F.col("district").alias("predicted_district")
     )

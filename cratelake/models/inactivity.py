@@ -19,7 +19,7 @@ from cratelake.views import ACTIVE
 INACTIVE = "inactive"
 
 DATES = ("created_at", "date_of_birth")
-OCCUPATION_FEATURES = 1024
+OCCUPATION_SLOTS = 1024
 
 # The strength of the ridge penalty, in examples. It keeps rare occupations near the average.
 PRIOR_EXAMPLES = 5.0
@@ -40,14 +40,15 @@ class InactivityModel:
     def fit(cls, training: DataFrame) -> "InactivityModel":
         """Learn from client rows with a boolean ``inactive``."""
         percentiles = [F.percentile_approx(F.unix_date(name), [0.01, 0.5, 0.99]) for name in DATES]
-        count, inactive, *days = training.agg(F.count("*"), F.count_if("inactive"), *percentiles).first()
+        summary = training.agg(F.count("*"), F.count_if("inactive"), *percentiles)
+        count, inactive, *days = summary.first()
         ranges = {name: found or [0, 0, 0] for name, found in zip(DATES, days)}
         base_rate = (inactive + 1) / (count + 2)
         if inactive in (0, count):
             return cls(ranges, None, base_rate)
         numbers = _numeric_features(ranges)
         stages = [
-            FeatureHasher(inputCols=["occupation"], outputCol="job", numFeatures=OCCUPATION_FEATURES),
+            FeatureHasher(inputCols=["occupation"], outputCol="job", numFeatures=OCCUPATION_SLOTS),
             VectorAssembler(inputCols=[*numbers, "job"], outputCol="features"),
             LogisticRegression(
                 regParam=PRIOR_EXAMPLES / count, standardization=False, maxIter=30, tol=1e-4
@@ -65,7 +66,7 @@ class InactivityModel:
 
 
 def client_inactivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the risk that a client is, or becomes, inactive and so drops out of the silver table."""
+    """Score the risk that a client becomes inactive and so drops out of the silver table."""
     clients = (
         load(spark, data_dir, "raw_clients")
         .where(F.col("client_id").isNotNull() & F.col("status").isin(ACTIVE, INACTIVE))

@@ -28,7 +28,7 @@ DEFAULT_LOG_DENSITY = -8.1
 
 @dataclass(frozen=True)
 class WeightModel:
-    """A stored table of log densities by package type, and the log density of all types together."""
+    """A stored table of log densities by package type, and the log density over all types."""
 
     by_type: DataFrame
     overall: float

@@ -1,19 +1,20 @@
 """Connected components by repeated contraction.
 
 Each pass cuts the edges into ranges of bounded size, which also splits the edges of a hub. Every
-task contracts the part of the graph that it sees to one root per local component. A node that
-several tasks saw ties their roots together, and those ties are the edges of the next pass. Edges
-never grow in number, and because roots are drawn afresh in each pass, long chains lose a constant
-share of their nodes each time. Every pass is stored, so a lost executor repeats one task.
+task shrinks the part of the graph that it sees to one root per local component. A node that several
+tasks saw ties their roots together, and those ties are the edges of the next pass. Edges never grow
+in number, and because roots are drawn afresh in each pass, long chains lose a constant share of
+their nodes each time. Every pass is stored, so losing an executor never repeats an earlier one.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratelake.operators.joins import lookup_join
@@ -35,26 +36,26 @@ def link_members(members: DataFrame, node: str, group: Sequence[str]) -> DataFra
     return spokes.where(F.col("src") != F.col("dst"))
 
 
-def label_components(
-    nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+def with_component_totals(
+    nodes: DataFrame,
+    node: str,
+    edges: DataFrame,
+    totals: Mapping[str, Column],
+    edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
-    """Add a ``component`` to each of the distinct ``nodes``, connected by ``edges`` (src, dst).
+    """Add to each of the distinct ``nodes`` some aggregates over its whole component.
 
-    The label is one of the component's nodes, though not a particular one. The result is stored, so
-    every use of it sees the same labels.
+    ``edges`` has the columns ``src`` and ``dst``, in either direction and with any repeats.
     """
-    passes = list(_contract(edges, edges_per_task))
     labelled = nodes.withColumn("component", F.col(node))
-    if passes:
+    if passes := list(_contract(edges, edges_per_task)):
         # From the smallest graph back to the largest, so each pass is joined once at its own size.
-        labels = passes.pop()
-        while passes:
-            labels = _follow(passes.pop(), labels)
-        labels = labels.withColumnRenamed("node", node)
-        labelled = nodes.join(labels, node, "left").withColumn(
-            "component", F.coalesce("component", node)
-        )
-    return materialize(labelled, "components")
+        labels = reduce(_hand_down, reversed(passes)).withColumnRenamed("node", node)
+        component = F.coalesce("component", node)
+        labelled = nodes.join(labels, node, "left").withColumn("component", component)
+    labelled = materialize(labelled, "components")
+    summary = labelled.groupBy("component").agg(*(totals[name].alias(name) for name in totals))
+    return lookup_join(labelled, summary, ["component"]).select(*nodes.columns, *totals)
 
 
 def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
@@ -84,7 +85,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
         edges, least_tasks = ties.where(F.col("src") != F.col("dst")), 1
 
 
-def _follow(roots: DataFrame, later: DataFrame) -> DataFrame:
+def _hand_down(later: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each root by the label that later passes gave it, if they saw it."""
     joined = lookup_join(roots, later.toDF("component", "later"), ["component"])
     return joined.select("node", F.coalesce("later", "component").alias("component"))
@@ -103,7 +104,8 @@ def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     by_draw = np.argsort(draws, kind="stable")
     src, dst = np.split(np.argsort(by_draw)[codes], 2)
     nodes = ends.dictionary.take(by_draw)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(_least_reachable(src, dst, len(nodes)))})
+    roots = nodes.take(_least_reachable(src, dst, len(nodes)))
+    yield pa.record_batch({"node": nodes, "root": roots})
 
 
 def _least_reachable(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cratelake.operators.grouping import collect_in_order
 from cratelake.schemas import DOUBLE, record
 from cratelake.workspace import materialize
 
@@ -29,29 +30,27 @@ def cluster_groups(points: DataFrame, group: str, k: int, tolerance: float = 0.0
     points = materialize(points.select(group, "x", "y").distinct(), "points")
     moving = materialize(_starting_centres(points, group, k), "centres")
     settled = moving.limit(0)
-    # A step either fills an empty cluster or lowers the error by more than the tolerance, so this ends.
+    # Each step fills an empty cluster or lowers the error by more than the tolerance, so this ends.
     while True:
-        stepped = materialize(_step(_assign(points, moving, group, k), group, k, tolerance), "centres")
-        done = stepped.where("settled").select(group)
-        settled = settled.union(moving.join(done, group, "semi"))
-        moving = stepped.where(~F.col("settled")).select(group, "centres")
+        assigned = _assign(points, moving, group, k)
+        verdicts = materialize(_step(assigned, group, k, tolerance), "centres")
+        settled = settled.union(verdicts.where("settled").drop("settled"))
+        moving = verdicts.where("NOT settled").drop("settled")
         if moving.isEmpty():
-            return _assign(points, materialize(settled, "centres"), group, k).drop("error")
+            return _assign(points, settled, group, k).drop("error")
 
 
 def _assign(points: DataFrame, centres: DataFrame, group: str, k: int) -> DataFrame:
-    """Give each point its nearest centre.
+    """Give each point its nearest centre, and the squared distance to it as its ``error``.
 
-    Both sides are stored tables, so Spark broadcasts the centres if they measure small and otherwise
-    splits the partitions of large groups.
+    Both sides are stored tables, so Spark broadcasts the centres if they measure small, and
+    otherwise splits the partitions of large groups.
     """
     errors = {
-        f"error_{index}": _squared_distance(F.col("x"), F.col("y"), F.get("centres", index))
+        f"error_{index}": _squared_distance("x", "y", f"get(centres, {index})")
         for index in range(k)
     }
-    nearest = F.coalesce(
-        *(F.when(F.col(name) == F.col("error"), index) for index, name in enumerate(errors))
-    )
+    nearest = F.array_position(F.array(*errors), F.col("error")).cast("int") - 1
     return (
         points.join(centres, group)
         .withColumns(errors)
@@ -62,27 +61,26 @@ def _assign(points: DataFrame, centres: DataFrame, group: str, k: int) -> DataFr
 
 
 def _step(assigned: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
-    """Per group: whether it has ``settled``, and the ``centres`` to try next if it has not."""
-    clusters = assigned.groupBy(group, "centre").agg(
+    """Per group: whether it has ``settled``, and its final ``centres`` or the next ones to try."""
+    clusters = assigned.groupBy(group, "cluster", "centre").agg(
         F.count("*").alias("size"),
         F.sum("error").alias("error"),
         F.struct(F.avg("x").alias("x"), F.avg("y").alias("y")).alias("mean"),
         F.max(F.struct("error", "x", "y")).alias("farthest"),
     )
-    gain = F.col("size") * _squared_distance(F.col("mean.x"), F.col("mean.y"), F.col("centre"))
+    gain = F.col("size") * _squared_distance("mean.x", "mean.y", "centre")
     groups = clusters.groupBy(group).agg(
         (F.sum(gain) <= tolerance * F.sum("error")).alias("steady"),
-        F.sort_array(F.collect_list("mean")).alias("means"),
+        collect_in_order("centre", "cluster").alias("centres"),
+        collect_in_order("mean", "cluster").alias("means"),
         F.collect_list(F.when(F.col("size") > 1, F.col("farthest"))).alias("spare"),
     )
     # Missing clusters are started at the points that lie farthest from their centres.
     spare = F.transform(F.sort_array("spare", asc=False), lambda point: point.dropFields("error"))
-    filled = (F.size("means") == k) | (F.size("spare") == 0)
-    return groups.select(
-        group,
-        (F.col("steady") & filled).alias("settled"),
-        F.slice(F.concat("means", spare), 1, k).alias("centres"),
-    )
+    moved = F.slice(F.concat("means", spare), 1, k)
+    settled = F.col("steady") & ((F.size("means") == k) | (F.size("spare") == 0))
+    centres = F.when(settled, F.col("centres")).otherwise(moved)
+    return groups.select(group, centres.alias("centres"), settled.alias("settled"))
 
 
 def _starting_centres(points: DataFrame, group: str, k: int) -> DataFrame:
@@ -120,6 +118,5 @@ def _weighted_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.nda
     return centres
 
 
-def _squared_distance(x: Column, y: Column, centre: Column) -> Column:
-    across, along = x - centre["x"], y - centre["y"]
-    return across * across + along * along
+def _squared_distance(x: str, y: str, centre: str) -> Column:
+    return F.expr(f"pow({x} - {centre}.x, 2) + pow({y} - {centre}.y, 2)")

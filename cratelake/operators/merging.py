@@ -8,7 +8,7 @@ from cratelake.operators.joins import lookup_join
 
 
 def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``changes``, which has one row per key. Null keys always stay."""
+    """The rows whose key is not in ``changes``, which has one row per key. Null keys stay."""
     return lookup_join(rows, changes.select(*keys), keys, "anti").select(*rows.columns)
 
 

@@ -1,9 +1,9 @@
 """Exact nearest neighbours on the globe, at any density.
 
-A fixed grid would compare all pairs in a crowded cell. Here every point first learns how far it has
-to look, from the points next to it on a space-filling curve, and then searches a grid whose cells are
-about that wide. Crowded places are searched in small cells and empty ones in large cells, so the
-number of comparisons grows with the number of points rather than with its square.
+A fixed grid would compare all pairs in a crowded cell. Here every point first learns how far it
+has to look, from the points next to it on a space-filling curve, and then searches a grid whose
+cells suit that distance. Crowded places are searched in small cells and empty ones in large cells,
+so the number of comparisons grows with the number of points rather than with its square.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,10 +66,10 @@ def nearest_neighbors(points: DataFrame, k: int, radius_m: float) -> DataFrame:
 
 
 def _with_reach(points: DataFrame, k: int, radius_m: float) -> DataFrame:
-    """Add a straight-line ``reach`` that holds the point's neighbours, and the grid ``level`` for it.
+    """Add a straight-line ``reach`` that holds the point's neighbours, and its grid ``level``.
 
-    The k-th nearest of any other points bounds the true k-th nearest. The curve only makes the bound
-    tight, so the borders between its ranges cost a little work and no correctness.
+    The k-th nearest of any other points bounds the true k-th nearest. The curve only makes that
+    bound tight, so the borders between its ranges cost a little work and no correctness.
     """
     ranges = _with_curve(points).repartitionByRange(parallelism(points.sparkSession), "curve")
     ranged = _with_axes(ranges.withColumn("range", F.spark_partition_id()))
@@ -92,9 +92,8 @@ def _with_curve(points: DataFrame) -> DataFrame:
     }
     spread = points.withColumns(bits)
     for shift, mask in BIT_SPREAD:
-        spread = spread.withColumns(
-            {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in bits}
-        )
+        doubled = {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)) for name in bits}
+        spread = spread.withColumns({name: doubled[name].bitwiseAND(mask) for name in bits})
     curve = F.shiftleft("lat_bits", 1).bitwiseOR(F.col("lon_bits"))
     return spread.select("lat", "lon", curve.alias("curve"))
 

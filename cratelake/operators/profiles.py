@@ -1,6 +1,6 @@
 """Per-column summaries of tables of any schema. Each reads its table once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,58 +8,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, FractionalType, StructType
 
 from cratelake.functions.names import all_columns, quoted
-from cratelake.operators.rows import literal_rows
 from cratelake.schemas import TEXT
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Given a value, the number of leaf values that it holds at one path.
-Counter = Callable[[Column], Column]
+# The way from a column down to a nested value: field names, and None for an array's elements.
+Steps = tuple[str | None, ...]
 
 
 def filled_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each top-level column of each table, the rows and how many of them are not null."""
 
     def count_table(name: str, rows: DataFrame) -> DataFrame:
-        counts = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count(quoted(column)).alias("filled_count"),
-            )
-            for column in rows.columns
-        ]
-        return _one_row_each(rows, counts)
+        counts = F.array(*(F.count(quoted(column)) for column in rows.columns))
+        by_column = F.map_from_arrays(F.lit(rows.columns), counts)
+        return (
+            rows.agg(F.count("*").alias("row_count"), by_column.alias("filled"))
+            .select("row_count", F.explode("filled").alias("column_name", "filled_count"))
+            .select(F.lit(name).alias("table_name"), "column_name", "row_count", "filled_count")
+        )
 
     return reduce(DataFrame.union, (count_table(name, rows) for name, rows in tables.items()))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """For each scalar column, its nulls, blanks, exact distinct values and longest text.
-
-    All columns are stacked into one, so a single shuffle of counted values serves them all.
-    """
+    """For each scalar column, its nulls, blanks, exact distinct values and longest text."""
     fields = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
     # Adding zero makes -0.0 and 0.0 one value before they become text.
-    columns = [(F.col(quoted(field.name)), field.dataType) for field in fields]
-    values = [value + 0 if isinstance(kind, FractionalType) else value for value, kind in columns]
-    stacked = F.posexplode(F.array(*(value.cast("string") for value in values)))
-    counted = rows.select(stacked.alias("position", "value")).groupBy("position", "value").count()
-    # Keeps the columns of an empty table in the report.
-    headings = literal_rows(
-        rows.sparkSession,
-        [(position, None, 0) for position in range(len(fields))],
-        "position int, value string, count bigint",
+    scalars = rows.select(*(quoted(field.name) for field in fields)).withColumns(
+        {
+            field.name: F.col(quoted(field.name)) + 0
+            for field in fields
+            if isinstance(field.dataType, FractionalType)
+        }
     )
-
-    position, value, count = F.col("position"), F.col("value"), F.col("count")
-    text = F.when(F.lit([field.dataType == TEXT for field in fields])[position], value)
+    value, count = F.col("value"), F.col("count")
+    text = F.when(F.lit([field.dataType == TEXT for field in fields])[F.col("position")], value)
     return (
-        counted.union(headings)
-        .groupBy(F.lit([field.name for field in fields])[position].alias("column_name"))
+        _stacked(scalars)
+        .groupBy("position", "value")
+        .agg(F.sum(count).alias("count"))
+        .groupBy(_column_name(scalars))
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
@@ -73,93 +64,81 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def infer_text_columns(rows: DataFrame) -> DataFrame:
     """For each text column, the narrowest kind that fits all its values, and its numeric range.
 
-    This is stricter than Spark's own inference, which takes ``12d`` for a number and ``2024-1`` for a
-    date, and it finds the ranges in the same pass.
+    This is stricter than Spark's own inference, which takes ``12d`` for a number and ``2024-1`` for
+    a time, and it finds the ranges in the same pass.
     """
-
-    def describe(position: int, name: str) -> Column:
-        text = F.col(quoted(name))
-        is_integer = text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
-        is_date = text.rlike(DATE_PATTERN) & text.try_cast("date").isNotNull()
-        number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-        filled = F.count_if(text != "")
-        all_numbers = F.count(number) == filled
-        kind = (
-            F.when(filled == 0, "string")
-            .when(F.count_if(is_integer) == filled, "integer")
-            .when(all_numbers, "number")
-            .when(F.count_if(is_date) == filled, "date")
-            .otherwise("string")
-        )
-        return F.struct(
-            F.lit(name),
-            F.lit(position),
-            kind,
-            filled,
-            F.when(all_numbers, F.min(number)),
-            F.when(all_numbers, F.max(number)),
+    text, number = F.col("value"), F.col("number")
+    is_integer = text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
+    is_date = text.rlike(DATE_PATTERN) & text.try_cast("date").isNotNull()
+    filled = F.count_if(text != "")
+    all_numbers = F.count(number) == filled
+    kind = (
+        F.when(filled == 0, "string")
+        .when(F.count_if(is_integer) == filled, "integer")
+        .when(all_numbers, "number")
+        .when(F.count_if(is_date) == filled, "date")
+        .otherwise("string")
+    )
+    return (
+        _stacked(rows)
+        .withColumn("number", F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+        .groupBy(_column_name(rows), "position")
+        .agg(
+            kind.alias("kind"),
+            filled.alias("filled_count"),
+            F.when(all_numbers, F.min(number)).alias("min_value"),
+            F.when(all_numbers, F.max(number)).alias("max_value"),
         )
-
-    return _one_row_each(
-        rows,
-        [describe(position, name) for position, name in enumerate(rows.columns)],
-        "column_name string, position int, kind string, filled_count bigint, "
-        "min_value double, max_value double",
     )
 
 
 def describe_leaves(rows: DataFrame) -> DataFrame:
     """For each scalar field at any depth, its path, its type and its number of non-empty values."""
-    leaves = [
-        F.struct(
-            F.lit(path),
-            F.lit(leaf_type.simpleString()),
-            F.zeroifnull(F.sum(count_values(column))),
+    leaves = []
+    for field, column in zip(rows.schema, all_columns(rows)):
+        for steps, leaf_type in _leaves(field.dataType):
+            path = field.name + "".join("[]" if step is None else f".{step}" for step in steps)
+            slots = _values_at(column, steps)
+            values = F.array_compact(F.array_remove(slots, "") if leaf_type == TEXT else slots)
             # Spark also infers an element type for arrays that never held an element.
-            F.sum(count_slots(column)) > 0 if path.endswith("[]") else F.lit(True),
-        )
-        for field, column in zip(rows.schema, all_columns(rows))
-        for path, leaf_type, count_values, count_slots in _leaves(field.name, field.dataType)
-    ]
-    schema = "path string, data_type string, filled_count bigint, occurs boolean"
-    return _one_row_each(rows, leaves, schema).where("occurs").drop("occurs")
+            occurs = F.sum(F.size(slots)) > 0 if path.endswith("[]") else F.lit(True)
+            described = F.lit(path), F.lit(leaf_type.simpleString()), F.sum(F.size(values))
+            leaves.append(F.struct(*described, occurs))
+    report = "array<struct<path string, data_type string, filled_count bigint, occurs boolean>>"
+    summary = rows.agg(F.count("*"), F.array(*leaves).cast(report).alias("leaves"))
+    return summary.select(F.inline("leaves")).where("occurs").drop("occurs")
 
 
-def _leaves(path: str, data_type: DataType) -> Iterator[tuple[str, DataType, Counter, Counter]]:
-    """Each leaf's path and type, with counters of its values and of its slots, filled or not."""
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            for leaf, leaf_type, *counters in _leaves(f"{path}.{field.name}", field.dataType):
-                yield leaf, leaf_type, *(_in_field(field.name, counter) for counter in counters)
-    elif isinstance(data_type, ArrayType):
-        for leaf, leaf_type, *counters in _leaves(f"{path}[]", data_type.elementType):
-            yield leaf, leaf_type, *map(_over_elements, counters)
-    else:
-        yield path, data_type, _count_text if data_type == TEXT else _count_value, lambda _: F.lit(1)
-
+def _stacked(rows: DataFrame) -> DataFrame:
+    """Every cell as a row: its column's ``position``, its text ``value`` and a ``count`` of 1.
 
-def _count_value(value: Column) -> Column:
-    return value.isNotNull().cast("int")
-
-
-def _count_text(text: Column) -> Column:
-    return F.when(text != "", 1).otherwise(0)
+    One aggregation then serves any number of columns. Each column also gets a null that counts 0,
+    which keeps the columns of an empty table in a report.
+    """
+    cells = F.array(*(column.cast(TEXT) for column in all_columns(rows))).cast("array<string>")
+    headings = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).selectExpr(
+        "int(id) AS position", "string(NULL) AS value", "0 AS count"
+    )
+    return headings.union(rows.select(F.posexplode(cells), F.lit(1)))
 
 
-def _in_field(name: str, counter: Counter) -> Counter:
-    return lambda struct: counter(struct.getField(name))
+def _column_name(rows: DataFrame) -> Column:
+    return F.lit(rows.columns).cast("array<string>")[F.col("position")].alias("column_name")
 
 
-def _over_elements(counter: Counter) -> Counter:
-    return lambda array: F.zeroifnull(
-        F.aggregate(array, F.lit(0), lambda total, element: total + counter(element))
-    )
+def _leaves(data_type: DataType, steps: Steps = ()) -> Iterator[tuple[Steps, DataType]]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _leaves(field.dataType, (*steps, field.name))
+    elif isinstance(data_type, ArrayType):
+        yield from _leaves(data_type.elementType, (*steps, None))
+    else:
+        yield steps, data_type
 
 
-def _one_row_each(rows: DataFrame, structs: list[Column], schema: str | None = None) -> DataFrame:
-    """Evaluate structs of aggregates in one pass, and return each struct as a row."""
-    if not structs:
-        return literal_rows(rows.sparkSession, [], schema)
-    if schema:
-        structs = [struct.cast(f"struct<{schema}>") for struct in structs]
-    return rows.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+def _values_at(column: Column, steps: Steps) -> Column:
+    """All values that a row holds at the end of ``steps``, as one flat array."""
+    values = F.array(column)
+    for step in steps:
+        values = F.flatten(F.array_compact(values)) if step is None else values.getField(step)
+    return values

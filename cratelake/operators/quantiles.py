@@ -16,7 +16,7 @@ from cratelake.operators.skew import by_group_size
 
 
 class Quantile(NamedTuple):
-    """The mean of a column's sorted values at some ranks, which follow from the number of values."""
+    """The mean of a column's sorted values at some ranks, which follow from their number."""
 
     column: str
     ranks: Callable[[Column], list[Column]]

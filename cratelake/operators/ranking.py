@@ -59,7 +59,7 @@ def paginate(rows: DataFrame, keys: Sequence[str], value: str, page_size: int) -
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
-    """Add the ``running_total`` of ``weight`` up to each row of a group, and its ``group_total``."""
+    """Add the ``running_total`` of ``weight`` up to each row, and its ``group_total``."""
     tasks = parallelism(rows.sparkSession)
     ranges = rows.repartitionByRange(tasks, *keys, *order)
     # Spark draws the range borders anew for every use, so both readers need one stored copy.
@@ -83,7 +83,8 @@ def running_totals(
         (F.col("group_total") - F.col("_weight")).alias("_elsewhere"),
     )
 
-    local = _window_totals(ranged.repartitionById(tasks, "_range"), ["_range", *keys], order, weight)
+    one_range_per_task = ranged.repartitionById(tasks, "_range")
+    local = _window_totals(one_range_per_task, ["_range", *keys], order, weight)
     return local.join(F.broadcast(carried), ["_range", "_group"], "left").select(
         *rows.columns,
         (F.col("running_total") + F.zeroifnull("_before")).alias("running_total"),

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows in which no key is null. Unlike ``dropna``, this keeps NaN and is pushed down."""
+    """Keep the rows in which no key is null. Unlike ``dropna``, this reaches the file scan."""
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     return rows
@@ -41,6 +41,4 @@ def failed_checks(checks: Mapping[str, Column]) -> Column:
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A handful of constant rows, such as the headings of a report, without a Python worker."""
     values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.range(0, 1, numPartitions=1).select(
-        F.inline(values.cast(f"array<struct<{schema}>>"))
-    )
+    return spark.range(0, 1, numPartitions=1).select(F.inline(values))

@@ -15,7 +15,8 @@ from cratelake.session import parallelism
 MAX_EDITS = 2
 SEGMENT_LENGTH = 3
 
-# Longer texts get longer segments instead of more of them. All of a text is always covered.
+# Beyond these counts the segments get shorter or longer instead. They always cover the whole text.
+MIN_SEGMENTS = 4
 MAX_SEGMENTS = 24
 
 
@@ -30,7 +31,7 @@ def join_within_two_edits(
     """
     signed_left = _with_signatures(left, keys, left_text, shifts=[0])
     signed_right = _with_signatures(right, keys, right_text, shifts=[-1, 0, 1])
-    # Spark estimates a side's size from before the signatures multiply it, so it must not broadcast.
+    # Spark would judge a broadcast by a side's size before the signatures multiplied it.
     pairs = signed_left.join(signed_right.hint("merge"), ["_signature", *keys])
     distance = F.levenshtein(left_text, right_text, MAX_EDITS)
     return pairs.drop("_signature").withColumn("distance", distance).where(F.col("distance") >= 0)
@@ -47,13 +48,13 @@ def _with_signatures(
     length, segments = F.col("_length"), F.col("_segments")
     first, second = F.col("_first"), F.col("_second")
     first_shift, second_shift = F.col("_first_shift"), F.col("_second_shift")
-    wanted_segments = F.ceil(length / SEGMENT_LENGTH).cast("int")
+    wanted_segments = F.greatest(F.ceil(length / SEGMENT_LENGTH).cast("int"), F.lit(MIN_SEGMENTS))
     choices = (
         rows.repartition(parallelism(rows.sparkSession), *keys, text)
         .withColumn("_first_shift", F.explode(F.lit(shifts)))
         .withColumn("_second_shift", F.explode(F.lit(shifts)))
         .withColumn("_length", F.length(text).cast("bigint") - first_shift - second_shift)
-        .withColumn("_segments", F.least(F.greatest(wanted_segments, F.lit(4)), F.lit(MAX_SEGMENTS)))
+        .withColumn("_segments", F.least(wanted_segments, F.lit(MAX_SEGMENTS)))
         .withColumn("_first", F.explode(F.sequence(F.lit(0), segments - 2)))
         .withColumn("_second", F.explode(F.sequence(first + 1, segments - 1)))
     )

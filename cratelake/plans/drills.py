@@ -1,97 +1,68 @@
-"""Recovery drills: break a write on purpose and report what readers find afterwards.
+"""Recovery drills: have a write fail on purpose, and report what readers find afterwards.
 
-What survives a failed or refused write depends on the file system and its commit protocol. Run these
-against a spare location on new storage before trusting it with the real tables.
+What survives a failed or refused write depends on the file system and its commit protocol. Run
+these against a spare location on new storage before trusting it with the real tables.
 """
 
 import logging
 from dataclasses import replace
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratelake import schemas
 from cratelake.operators.rows import literal_rows
 from cratelake.plans.bronze import lake_over_archive
-from cratelake.plans.gold import OPENING_STOCK, package_inventory
 from cratelake.plans.lake import LayerError
 from cratelake.plans.refresh import refresh, table_counts
-from cratelake.plans.silver import flatten_products
-from cratelake.sources.snapshots import SnapshotTable
+from cratelake.schemas import CLIENTS
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.views import is_active
 
 logger = logging.getLogger(__name__)
 
-PLANNED_FAILURE = "planned failure of a recovery drill"
+UNKNOWN_CODEC = "recovery-drill"
 
 
-def full_refresh_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_refresh_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stop a refresh halfway through silver, restart it there, and count all nine tables."""
     lake = lake_over_archive(spark, data_dir, output)
-    # Written one at a time, the silver addresses are stored before the clients' unknown codec fails.
-    unknown_codec = {"silver.clients": {"compression": PLANNED_FAILURE}}
-    misconfigured = replace(lake, options=unknown_codec, parallel_writes=1)
+    # With one write at a time, the silver addresses are stored before the clients fail.
+    options = {"silver.clients": {"compression": UNKNOWN_CODEC}}
     try:
-        refresh(spark, misconfigured)
+        refresh(spark, replace(lake, options=options, parallel_writes=1))
     except LayerError as error:
-        if PLANNED_FAILURE not in str(error):
+        if UNKNOWN_CODEC not in str(error):
             raise
         logger.warning("Restarting the refresh at the %s layer", error.layer)
         refresh(spark, lake, first=error.layer)
     return table_counts(spark, lake)
 
 
-def gold_safe_overwrite(
-    spark: SparkSession, data_dir: str, output: str | None = None, new_stock: int = 500
-) -> DataFrame:
-    """Publish the inventory, fail while replacing it, then retry; shows what readers see each time."""
-    table = SnapshotTable(output_folder(spark, output, "packages"), schemas.GOLD_PACKAGES)
-    products = flatten_products(load(spark, data_dir, "raw_products"))
-    replacement = package_inventory(products, new_stock)
-    attempts = [package_inventory(products, OPENING_STOCK), _failing(replacement), replacement]
-    report = []
-    for attempt, inventory in enumerate(attempts, start=1):
-        try:
-            table.publish(inventory)
-            outcome = "published"
-        except (PySparkException, Py4JJavaError) as error:
-            if PLANNED_FAILURE not in str(error):
-                raise
-            outcome = "failed"
-        stored = table.read(spark).agg(F.count("*"), F.min("stock_quantity"), F.max("stock_quantity"))
-        report.append((attempt, outcome, *stored.first()))
-    columns = "attempt int, outcome string, row_count bigint, min_stock int, max_stock int"
-    return literal_rows(spark, report, columns)
-
-
 def save_modes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one new client table under each save mode in turn, and count what each write leaves."""
-    table = Table(output_folder(spark, output, "clients"), schemas.CLIENTS)
+    table = Table(output_folder(spark, output, "clients"), CLIENTS)
     clients, feed = load(spark, data_dir, "raw_clients"), load(spark, data_dir, "client_feed")
-    writes = [("error", clients), *((mode, feed) for mode in ("append", "ignore", "error", "overwrite"))]
     report, files = [], None
-    for step, (mode, rows) in enumerate(writes, start=1):
-        refused = False
-        try:
-            table.write(rows, mode)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-            refused = True
+    for step, mode in enumerate(("error", "append", "ignore", "error", "overwrite"), start=1):
+        accepted = _offer(table, clients if step == 1 else feed, mode)
         stored = table.read(spark)
         files_before, files = files, set(stored.inputFiles())
-        outcome = "failed" if refused else "skipped" if files == files_before else "written"
+        outcome = "skipped" if files == files_before else "written"
         counts = stored.agg(F.count("*"), F.count_if(is_active())).first()
-        report.append((step, mode, outcome, *counts))
+        report.append((step, mode, outcome if accepted else "failed", *counts))
     columns = "step int, mode string, outcome string, row_count bigint, active_count bigint"
     return literal_rows(spark, report, columns)
 
 
-def _failing(rows: DataFrame) -> DataFrame:
-    """The same rows with one more task at the end, which fails once the write is under way."""
-    fault = F.raise_error(F.concat(F.lit(f"{PLANNED_FAILURE} #"), F.col("id").cast("string")))
-    last_task = rows.sparkSession.range(1, 2, numPartitions=1)
-    return rows.union(last_task.select(*(fault.cast(field.dataType) for field in rows.schema)))
+def _offer(table: Table, rows: DataFrame, mode: str) -> bool:
+    """Write the rows; false if the mode refuses because the table exists."""
+    try:
+        table.write(rows, mode)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        return False
+    return True

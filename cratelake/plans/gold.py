@@ -1,4 +1,4 @@
-"""The gold layer: delivery addresses with their clients, the catalogue and the package inventory."""
+"""The gold layer: delivery addresses with their clients, the catalogue and the inventory."""
 
 from collections.abc import Sequence
 
@@ -54,7 +54,8 @@ def package_inventory(products: DataFrame, stock: int = OPENING_STOCK) -> DataFr
     )
     return (
         first_per_key(described, PACKAGE_KEY, PRODUCT_LINEAGE.names)
-        .select(*PACKAGE_KEY, *PACKAGE_DESCRIPTION, F.lit(stock).cast("int").alias("stock_quantity"))
+        .select(*PACKAGE_KEY, *PACKAGE_DESCRIPTION)
+        .withColumn("stock_quantity", F.lit(stock).cast("int"))
         .orderBy(*PACKAGE_KEY)
     )
 
@@ -95,10 +96,14 @@ def control_totals(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def gold_layer(
-    spark: SparkSession, data_dir: str, output: str | None = None, stock: int = OPENING_STOCK
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+    stock: int = OPENING_STOCK,
 ) -> DataFrame:
     """Store silver, publish all three gold tables from it, and report their control totals."""
-    lake = lake_over_bronze(spark, data_dir, output)
+    lake = lake_over_bronze(spark, data_dir, output).with_catalog_format(file_format)
     run_silver(spark, lake)
     run_gold(spark, lake, stock=stock)
     return control_totals(spark, lake)
@@ -118,7 +123,7 @@ def gold_products(
     spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish the catalogue: one row per product with the packages that it ships in."""
-    lake = lake_over_bronze(spark, data_dir, output, {"gold.products": file_format})
+    lake = lake_over_bronze(spark, data_dir, output).with_catalog_format(file_format)
     run_silver(spark, lake, ["products"])
     run_gold(spark, lake, ["products"])
     return lake.table("gold", "products").read(spark)
@@ -132,7 +137,7 @@ def gold_packages(
     stock: int = OPENING_STOCK,
 ) -> DataFrame:
     """Publish the inventory: each distinct package with its measurements and an opening stock."""
-    lake = lake_over_bronze(spark, data_dir, output, {"gold.packages": file_format})
+    lake = lake_over_bronze(spark, data_dir, output).with_catalog_format(file_format)
     # The inventory does not use the product keys, so the silver rows need not be stored first.
     silver = flatten_products(lake.table("bronze", "products").read(spark))
     return lake.table("gold", "packages").replace(package_inventory(silver, stock))

@@ -1,10 +1,10 @@
 """Where the tables of each layer live, and how a layer job reports failure."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import permutations
 
 from pyspark import inheritable_thread_target
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratelake import schemas
 from cratelake.sources.arguments import Options, require_format, require_text
 from cratelake.sources.folders import absolute
+from cratelake.sources.snapshots import SnapshotTable
 from cratelake.sources.tables import Table, input_table, output_folder
 
 logger = logging.getLogger(__name__)
@@ -50,16 +51,21 @@ class LayerError(RuntimeError):
 class Lake:
     """The raw folders and the nine tables below one root.
 
-    A table lies at ``<root>/<layer>/<name>``, as JSON in the raw layer and as Parquet in the others.
-    The three mappings change that for single tables, named as in ``gold.packages``. A location is
-    taken from the root unless it is an absolute path or a URI. The tables of a layer do not depend
-    on each other, so ``parallel_writes`` of them are written at a time.
+    A table lies at ``<root>/<layer>/<name>``, as JSON in the raw layer and as Parquet in the
+    others. The other fields change single tables, which they name as in ``gold.packages``:
+
+    - ``locations``: another path, taken from the root unless it is absolute or a URI.
+    - ``formats`` and ``options``: another file format, and options for its reader and writer.
+    - ``atomic``: the tables to replace all or nothing, as a :class:`SnapshotTable`.
+
+    The tables of a layer do not depend on each other, so ``parallel_writes`` are written at a time.
     """
 
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     formats: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, Options] = field(default_factory=dict)
+    atomic: Collection[str] = ()
     parallel_writes: int = 3
 
     def __post_init__(self) -> None:
@@ -71,11 +77,11 @@ class Lake:
             for layer in LAYER_SCHEMAS
             for name, table in self.tables(layer).items()
         }
-        if unknown := {*self.locations, *self.formats, *self.options} - paths.keys():
+        if unknown := {*self.locations, *self.formats, *self.options, *self.atomic} - paths.keys():
             raise ValueError(f"Unknown tables {sorted(unknown)}; the tables are {list(paths)}.")
         for outer, inner in permutations(paths, 2):
             if paths[inner].startswith(paths[outer]):
-                raise ValueError(f"{inner} lies within {outer}; an overwrite would lose one of them.")
+                raise ValueError(f"{inner} lies within {outer}, so an overwrite would lose one.")
 
     def table(self, layer: str, name: str) -> Table:
         key = f"{layer}.{name}"
@@ -83,11 +89,17 @@ class Lake:
         if not location.startswith("/") and ":/" not in location:
             location = f"{self.root.rstrip('/')}/{location}"
         file_format = self.formats.get(key, "json" if layer == "raw" else "parquet")
-        return Table(location, LAYER_SCHEMAS[layer][name], file_format, self.options.get(key, {}))
+        kind = SnapshotTable if key in self.atomic else Table
+        return kind(location, LAYER_SCHEMAS[layer][name], file_format, self.options.get(key, {}))
 
     def tables(self, layer: str) -> dict[str, Table]:
         return {name: self.table(layer, name) for name in LAYER_SCHEMAS[layer]}
 
+    def with_catalog_format(self, file_format: str) -> "Lake":
+        """The same lake with the gold products and packages in another format, such as Delta."""
+        formats = dict.fromkeys(("gold.products", "gold.packages"), file_format)
+        return replace(self, formats={**self.formats, **formats})
+
     def read_layer(self, spark: SparkSession, layer: str) -> dict[str, DataFrame]:
         return {name: table.read(spark) for name, table in self.tables(layer).items()}
 
@@ -134,12 +146,10 @@ class Lake:
             raise error from cause
 
 
-def lake_over_bronze(
-    spark: SparkSession, data_dir: str, output: str | None, formats: Mapping[str, str] | None = None
-) -> Lake:
+def lake_over_bronze(spark: SparkSession, data_dir: str, output: str | None) -> Lake:
     """A lake whose bronze layer is the ``raw_`` tables of a data folder, read where they are."""
     bronze = {
         f"bronze.{name}": absolute(spark, input_table(data_dir, f"raw_{name}").path)
         for name in _LANDED
     }
-    return Lake(output_folder(spark, output, "lake"), bronze, formats or {})
+    return Lake(output_folder(spark, output, "lake"), locations=bronze)

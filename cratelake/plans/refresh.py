@@ -72,8 +72,13 @@ def table_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild all nine tables from the archived JSON files; returns the gold client addresses."""
-    lake = lake_over_archive(spark, data_dir, output)
+def full_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Rebuild all nine tables from the archived JSON files; returns the gold client addresses.
+
+    To choose every table's name and format, pass a lake of your own to :func:`refresh`.
+    """
+    lake = lake_over_archive(spark, data_dir, output).with_catalog_format(file_format)
     refresh(spark, lake)
     return lake.table("gold", "clients_address").read(spark)

@@ -1,4 +1,4 @@
-"""The silver layer: active clients, numeric positions and one row per package. It never shuffles."""
+"""The silver layer: active clients, numeric positions and a row per package. It never shuffles."""
 
 from collections.abc import Sequence
 

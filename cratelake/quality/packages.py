@@ -48,8 +48,8 @@ def measurement_flaws(products: DataFrame) -> DataFrame:
 
 def conflicting_descriptions(products: DataFrame) -> DataFrame:
     """The packages that have more than one description, with the fields in which these differ."""
-    elements = drop_null_keys(package_rows(products, [*PACKAGE_KEY, *PACKAGE_DESCRIPTION]), PACKAGE_KEY)
-    variants = elements.groupBy(*PACKAGE_KEY, *PACKAGE_DESCRIPTION).count()
+    variant = [*PACKAGE_KEY, *PACKAGE_DESCRIPTION]
+    variants = drop_null_keys(package_rows(products, variant), PACKAGE_KEY).groupBy(variant).count()
 
     def varies(field: str) -> Column:
         sometimes_null = F.count(field).between(1, F.count("*") - 1)
@@ -73,5 +73,5 @@ def package_measurement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find packages that products describe differently, of which the inventory shows one version."""
+    """Find packages with several descriptions, of which the inventory shows only one."""
     return conflicting_descriptions(load(spark, data_dir, "raw_products"))

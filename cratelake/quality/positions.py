@@ -11,7 +11,7 @@ from cratelake.views import located_addresses, looked_up_position
 def misplaced_addresses(addresses: DataFrame, tolerance_m: float) -> DataFrame:
     """The located addresses that lie more than ``tolerance_m`` from the point that was looked up.
 
-    The verdict is ``swapped`` if exchanging that point's axes explains the distance, else ``apart``.
+    The verdict is ``swapped`` if exchanging that point's axes explains this, and else ``apart``.
     """
     lat, lon = F.col("lat"), F.col("lon")
     first, second = looked_up_position()
@@ -29,6 +29,8 @@ def misplaced_addresses(addresses: DataFrame, tolerance_m: float) -> DataFrame:
     )
 
 
-def coordinate_mismatches(spark: SparkSession, data_dir: str, tolerance_m: float = 250.0) -> DataFrame:
+def coordinate_mismatches(
+    spark: SparkSession, data_dir: str, tolerance_m: float = 250.0
+) -> DataFrame:
     """Find addresses geocoded far from the point that was looked up, and tell swapped axes."""
     return misplaced_addresses(load(spark, data_dir, "raw_addresses"), tolerance_m)

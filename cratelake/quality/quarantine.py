@@ -1,4 +1,4 @@
-"""Row checks on clients and addresses. Failing rows are set aside with their reasons, never dropped."""
+"""Row checks on clients and addresses. Failing rows are set aside with their reasons."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

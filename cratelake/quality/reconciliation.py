@@ -16,7 +16,7 @@ BRONZE_TABLES = ("raw_clients", "raw_addresses", "raw_products")
 
 
 def row_fates(clients: DataFrame, addresses: DataFrame, products: DataFrame) -> DataFrame:
-    """For each dataset and fate, the bronze rows that meet it and the gold rows that they appear in."""
+    """Per dataset and fate: the bronze rows that meet it, and the gold rows they appear in."""
     keyed = F.col("client_id").isNotNull()
     active, owned, none = F.col("active_rows"), F.col("address_rows"), F.lit(0)
     joined_fates = [
@@ -59,7 +59,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the client ids that spoil the gold join: unknown, inactive, repeated or without address."""
+    """List the client ids that spoil the gold join: unknown, inactive, repeated or unused."""
     return key_issues(load(spark, data_dir, "raw_clients"), load(spark, data_dir, "raw_addresses"))
 
 
@@ -72,10 +72,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def _fate(dataset: str, fate: str, applies: Column, input_rows: Column, gold_rows: Column) -> Column:
+def _fate(dataset: str, fate: str, applies: Column, bronze: Column, gold: Column) -> Column:
+    """One row of the report, which adds up the bronze and gold rows wherever the fate applies."""
     return F.struct(
         F.lit(dataset).alias("dataset"),
         F.lit(fate).alias("fate"),
-        F.zeroifnull(F.sum(F.when(applies, input_rows))).alias("input_rows"),
-        F.zeroifnull(F.sum(F.when(applies, gold_rows))).alias("gold_rows"),
+        F.zeroifnull(F.sum(F.when(applies, bronze))).alias("input_rows"),
+        F.zeroifnull(F.sum(F.when(applies, gold))).alias("gold_rows"),
     )

@@ -1,4 +1,4 @@
-"""Reports on clients and their addresses. A client is active if any of its rows is, as in silver."""
+"""Reports on clients and addresses. As in silver, a client is active if any of its rows is."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,23 +23,23 @@ def area_coverage(clients: DataFrame, addresses: DataFrame) -> DataFrame:
     active = active_client_ids(clients).withColumn("active_id", F.col("client_id"))
     # Each row names an address and perhaps an active client; the two are counted side by side.
     ids = F.posexplode(F.array("address_id", "active_id")).alias("kind", "id")
-    is_address = F.col("kind") == 0
+    levels = [["kind", "id", *AREA[:depth]] for depth in range(len(AREA) + 1)]
     distinct_ids = (
         lookup_join(owned, active, ["client_id"])
-        .select(*AREA, ids, F.col("active_id").isNull().alias("unserved"))
-        .where(F.col("id").isNotNull())
-        .groupingSets([["kind", "id", *AREA[:depth]] for depth in range(4)], "kind", "id", *AREA)
+        .select(*AREA, ids, F.isnull("active_id").alias("unserved"))
+        .groupingSets(levels, *levels[-1])
         .agg(rollup_level(AREA).alias("level"), F.bool_or("unserved").alias("unserved"))
     )
     # Keeps the overall row when there is nothing to count.
     overall = literal_rows(addresses.sparkSession, [(0,)], "level int")
+    known, is_address = F.isnotnull("id"), F.col("kind") == 0
     return (
         distinct_ids.unionByName(overall, allowMissingColumns=True)
         .groupBy("level", *AREA)
         .agg(
-            F.count_if(is_address).alias("address_count"),
-            F.count_if(~is_address).alias("active_client_count"),
-            F.count_if("unserved").alias("unserved_address_count"),
+            F.count_if(known & is_address).alias("address_count"),
+            F.count_if(known & ~is_address).alias("active_client_count"),
+            F.count_if(known & F.col("unserved")).alias("unserved_address_count"),
         )
     )
 

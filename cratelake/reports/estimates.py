@@ -20,7 +20,7 @@ CLIENT_SKETCH_BITS = 15
 
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2000
-WEIGHT_PERCENTS = (50, 90, 99)
+WEIGHT_QUANTILES = {"p50_kg": 0.5, "p90_kg": 0.9, "p99_kg": 0.99}
 
 
 def sketch_clients(addresses: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def estimate_clients(sketches: DataFrame) -> DataFrame:
     # Keeps the overall row when there is nothing to count.
     overall = literal_rows(sketches.sparkSession, [(0,)], "level int")
     totals = [F.zeroifnull(F.max(name)).alias(name) for name in ("address_rows", "client_estimate")]
-    return estimates.unionByName(overall, allowMissingColumns=True).groupBy("level", *area).agg(*totals)
+    padded = estimates.unionByName(overall, allowMissingColumns=True)
+    return padded.groupBy("level", *area).agg(*totals)
 
 
 def weight_quantiles(products: DataFrame) -> DataFrame:
@@ -56,19 +57,18 @@ def weight_quantiles(products: DataFrame) -> DataFrame:
     weighed = package_rows(products, ["type_name", "weight", "weight_unit"]).where(
         (F.col("weight_unit") == "kg") & is_positive(F.col("weight"))
     )
-    shares = [percent / 100 for percent in WEIGHT_PERCENTS]
-    quantiles = F.percentile_approx("weight", shares, QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("weight", list(WEIGHT_QUANTILES.values()), QUANTILE_ACCURACY)
     return weighed.groupBy("type_name").agg(
         F.count("*").alias("package_count"),
-        *(quantiles[index].alias(f"p{percent}_kg") for index, percent in enumerate(WEIGHT_PERCENTS)),
+        *(quantiles[index].alias(name) for index, name in enumerate(WEIGHT_QUANTILES)),
     )
 
 
 def dominant_values(values: DataFrame, share: float) -> DataFrame:
     """Per ``key_name``, each non-null ``key_value`` that makes up at least ``share`` of its rows.
 
-    None below half that share is reported. The frequent-items sketch is sized so that a count is off
-    by less than a tenth of the share, and the cut lies midway between the two.
+    None below half that share is reported. The frequent-items sketch is sized so that a count is
+    off by less than a tenth of the share, and the cut lies midway between the two.
     """
     cut = 0.75 * share
     most_reported, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(30 / share))
@@ -77,7 +77,8 @@ def dominant_values(values: DataFrame, share: float) -> DataFrame:
         drop_null_keys(values, ["key_value"])
         .groupBy("key_name")
         .agg(frequent.alias("frequent"), F.count("*").alias("total_count"))
-        .select("key_name", F.inline("frequent").alias("key_value", "estimated_count"), "total_count")
+        .select("key_name", F.inline("frequent"), "total_count")
+        .withColumnsRenamed({"item": "key_value", "count": "estimated_count"})
         .where(F.col("estimated_count") >= cut * F.col("total_count"))
     )
 
@@ -97,6 +98,8 @@ def approx_package_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Spot the catch-all client accounts and the ubiquitous item numbers that dominate the data."""
-    owners = load(spark, data_dir, "raw_addresses").select(F.lit("client_id"), "client_id")
-    items = load(spark, data_dir, "raw_products").select(F.lit("item_no"), F.explode("packages.itemNo"))
+    addresses = load(spark, data_dir, "raw_addresses")
+    products = load(spark, data_dir, "raw_products")
+    owners = addresses.select(F.lit("client_id"), "client_id")
+    items = products.select(F.lit("item_no"), F.explode("packages.itemNo"))
     return dominant_values(owners.toDF("key_name", "key_value").union(items), share)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratelake.functions.text import empty_to_null
 from cratelake.functions.units import KILOGRAMS, LITRES, converted, is_positive
-from cratelake.operators.components import label_components
+from cratelake.operators.components import link_members, with_component_totals
 from cratelake.operators.grouping import first_per_key
 from cratelake.operators.joins import lookup_join
 from cratelake.operators.quantiles import exact_quantiles, median
@@ -40,7 +40,7 @@ def shipping_totals(products: DataFrame) -> DataFrame:
 
     packages = package_list(["package_quantity", "weight", "weight_unit", "volume", "volume_unit"])
     unknown = F.lit(None).cast("double")
-    loads = products.where(has_packages()).select("id", F.transform(packages, load_of).alias("loads"))
+    loads = products.where(has_packages()).withColumn("loads", F.transform(packages, load_of))
     return loads.select(
         F.col("id").alias("source_id"),
         total("boxes", F.lit(0).cast("bigint")).alias("parcel_count"),
@@ -60,8 +60,8 @@ def package_usage(products: DataFrame) -> DataFrame:
         same_id, same_part = (package[key].eqNullSafe(previous[key]) for key in PACKAGE_KEY)
         return package.withField("is_first", ~(same_id & same_part))
 
-    mentions = products.select("category", F.sort_array(package_list(COMPONENT.names)).alias("listed"))
-    mentions = mentions.select("category", F.inline(F.transform(listed, mention)))
+    in_order = products.withColumn("listed", F.sort_array(package_list(COMPONENT.names)))
+    mentions = in_order.select("category", F.inline(F.transform(listed, mention)))
     return (
         drop_null_keys(mentions, PACKAGE_KEY)
         .groupBy(*PACKAGE_KEY)
@@ -114,22 +114,24 @@ def price_summary(products: DataFrame) -> DataFrame:
 
 
 def families(products: DataFrame) -> DataFrame:
-    """For each product number, the family that shared packages tie it to, named by its least number."""
+    """For each product number, the family that shared packages tie it to, named by its least."""
     numbered = drop_null_keys(products, ["id"])
-    uses = package_rows(numbered, PACKAGE_KEY, keep=["id"]).drop("package_pos")
-    uses = uses.where((F.col("package_id") != "") & F.col("subpackage_id").isNotNull())
-    # Each package is credited to its first user, so a family's credits add up to its distinct packages.
-    first_users = uses.groupBy(*PACKAGE_KEY).agg(F.min("id").alias("src"))
-    credits = first_users.select(F.col("src").alias("id"), F.lit(1).alias("packages"))
-    nodes = credits.union(numbered.select("id", F.lit(0))).groupBy("id").agg(F.sum("packages").alias("packages"))
-    links = lookup_join(uses, first_users, PACKAGE_KEY, "inner").select("src", F.col("id").alias("dst"))
-    labelled = label_components(nodes, "id", links.where(F.col("src") != F.col("dst")))
-    totals = labelled.groupBy("component").agg(
-        F.min("id").alias("family_id"),
-        F.count("*").alias("family_size"),
-        F.sum("packages").alias("package_count"),
+    elements = package_rows(numbered, PACKAGE_KEY, keep=["id"]).drop("package_pos")
+    uses = elements.where((F.col("package_id") != "") & F.isnotnull("subpackage_id"))
+    # Each package is credited to one of its users, so a family's credits count its packages.
+    credited = uses.groupBy(*PACKAGE_KEY).agg(F.min("id").alias("id")).select("id", "package_id")
+    nodes = (
+        credited.unionByName(numbered.select("id"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.count("package_id").alias("credits"))
     )
-    return lookup_join(labelled.drop("packages"), totals, ["component"]).drop("component")
+    totals = {
+        "family_id": F.min("id"),
+        "family_size": F.count("*"),
+        "package_count": F.sum("credits"),
+    }
+    links = link_members(uses, "id", PACKAGE_KEY)
+    return with_component_totals(nodes, "id", links, totals).drop("credits")
 
 
 def product_shipping_totals(spark: SparkSession, data_dir: str) -> DataFrame:

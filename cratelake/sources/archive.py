@@ -19,8 +19,8 @@ def restore_files(archive: DataFrame, targets: Mapping[str, str], extension: str
     """Write the files of each dataset in ``targets`` to its folder, and return how many there were.
 
     The executors write each body byte for byte as ``<file_id>.<extension>``. Senders' names are not
-    used, because Spark would skip some and take others for globs or compressed files. A retried task
-    or a second run writes the same bytes to the same names.
+    used, because Spark would skip some and take others for globs or compressed files. A retried
+    task or a second run writes the same bytes to the same names.
     """
     spark = archive.sparkSession
     uris = {dataset: absolute(spark, folder) for dataset, folder in targets.items()}

@@ -1,5 +1,8 @@
 """Folder listings and completion marks on any Hadoop file system."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files whose names start with an underscore.
@@ -53,7 +56,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE_MARK}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> Iterator[int]:
+    """The numbers of the complete subfolders, newest first. Marks are looked up only as needed."""
+    for number in folder_numbers(spark, parent, prefix):
+        if is_complete(spark, numbered_folder(parent, prefix, number)):
+            yield number
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, which PySpark has no wrapper for."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -37,7 +37,8 @@ class Quarantine:
         One write fills both, so the checks run once and every row lands in exactly one table.
         """
         outcome = F.when(F.col(self.reason).isNull(), "accepted").otherwise("quarantined")
-        writer = rows.withColumn("outcome", outcome).write.option("partitionOverwriteMode", "static")
+        # Static, so that an outcome which no longer occurs does not keep its old rows.
+        writer = rows.withColumn("outcome", outcome).write.options(partitionOverwriteMode="static")
         with logged_write(self.path, "parquet", "overwrite"):
             writer.parquet(self.path, mode="overwrite", partitionBy="outcome")
         # An outcome without rows has no folder yet, but must read as an empty table.

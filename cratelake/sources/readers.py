@@ -15,6 +15,9 @@ READ_DEFAULTS: dict[str, Options] = {
     "json": {"multiline": True},
 }
 
+# These connectors keep their own schema and refuse another, so a declared one is applied later.
+SELF_DESCRIBING_FORMATS = {"delta"}
+
 CORRUPT_LINE = "corrupt_line"
 
 
@@ -40,6 +43,9 @@ def read_files(
     given = {key.lower(): value for key, value in (options or {}).items()}
     reader = spark.read.options(**{**READ_DEFAULTS.get(name, {}), **given})
     try:
+        if schema and name in SELF_DESCRIBING_FORMATS:
+            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            return reader.load(path, name).to(declared)
         rows = reader.load(path, name, schema)
     except Exception as error:
         raise ReadError(f"Cannot read {path} as {name}: {error}") from error

@@ -1,27 +1,19 @@
 """Replacing a table all or nothing."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cratelake.sources import folders
 from cratelake.sources.readers import ReadError
 from cratelake.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class SnapshotTable:
+class SnapshotTable(Table):
     """A table whose every version has a folder of its own; readers take the newest complete one.
 
     A plain overwrite deletes the old rows first, so a failure leaves nothing, and a job cannot read
-    the table that it replaces. Here the old version is never touched. One job publishes at a time.
+    the table that it replaces. Here the old version is never touched. One job writes at a time.
     """
 
-    path: str
-    schema: StructType
-    file_format: str = "parquet"
-
     def exists(self, spark: SparkSession) -> bool:
         return self._current(spark) is not None
 
@@ -31,8 +23,10 @@ class SnapshotTable:
             raise ReadError(f"No version of {self.path} has been published.")
         return self._version(current).read(spark)
 
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content. They may be derived from its current content."""
+    def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Publish ``rows`` as the next version. They may be derived from the current one."""
+        if mode != "overwrite":
+            raise ValueError(f"A snapshot table is only ever overwritten, not written as {mode!r}.")
         spark = rows.sparkSession
         version = self._version(max(self._numbers(spark), default=0) + 1)
         version.write(rows, mode="error")
@@ -47,11 +41,8 @@ class SnapshotTable:
         return folders.folder_numbers(spark, self.path, "version")
 
     def _current(self, spark: SparkSession) -> int | None:
-        for number in self._numbers(spark):
-            if folders.is_complete(spark, self._version(number).path):
-                return number
-        return None
+        return next(folders.complete_numbers(spark, self.path, "version"), None)
 
     def _version(self, number: int) -> Table:
         folder = folders.numbered_folder(self.path, "version", number)
-        return Table(folder, self.schema, self.file_format)
+        return Table(folder, self.schema, self.file_format, self.options, self.partition_by)

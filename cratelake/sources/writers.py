@@ -82,8 +82,7 @@ def logged_write(target: str, file_format: str, mode: str) -> Iterator[None]:
 
 
 def _require_flat(schema: StructType) -> None:
-    nested = [
-        field.name for field in schema if isinstance(field.dataType, (ArrayType, MapType, StructType))
-    ]
+    containers = (ArrayType, MapType, StructType)
+    nested = [field.name for field in schema if isinstance(field.dataType, containers)]
     if nested:
         raise ValueError(f"CSV cannot hold nested columns: flatten or drop {', '.join(nested)}.")

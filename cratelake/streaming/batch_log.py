@@ -1,7 +1,8 @@
 """A table that a stream keeps current at the cost of each batch rather than of the whole table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql.types import StructType
 from cratelake.sources import folders
 from cratelake.sources.tables import Table
 
+COMPACT_EVERY = 25
+
 
 @dataclass(frozen=True)
 class BatchLog:
     """One Parquet folder per micro-batch; a reader combines them into the table's current rows.
 
-    ``combine`` reduces the entries of any number of batches, for example to the latest row or the sum
-    per key, and must accept its own output among them. Every ``compact_every`` batches that output is
-    stored, and readers start from it. Without ``combine`` the table is append-only.
+    ``combine`` reduces the entries of any number of batches, for example to the latest row or the
+    sum per key, and must accept its own output among them. Every ``compact_every`` batches that
+    output is stored, and readers start from it. Without ``combine`` the table is append-only.
 
     A batch that Spark runs again after a failure overwrites its own folder, so it counts once.
     """
@@ -25,34 +28,34 @@ class BatchLog:
     path: str
     schema: StructType
     combine: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 50
+    compact_every: int = COMPACT_EVERY
 
     def append(self, entries: DataFrame, batch_id: int) -> None:
         self._store("batch", batch_id, entries)
         if self.combine and (batch_id + 1) % self.compact_every == 0:
             spark = entries.sparkSession
-            paths = [*self._folders(spark, before=batch_id), self._folder("batch", batch_id)]
+            paths = [*self._paths(spark, before=batch_id), self._folder("batch", batch_id)]
             self._store("through", batch_id, self.combine(self._read(spark, paths)))
 
     def entries(self, spark: SparkSession, before: float = inf) -> DataFrame:
         """What the batches below number ``before`` stored, not yet combined."""
-        return self._read(spark, self._folders(spark, before))
+        return self._read(spark, self._paths(spark, before))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
         entries = self.entries(spark)
         return self.combine(entries).select(*self.schema.names) if self.combine else entries
 
-    def _folders(self, spark: SparkSession, before: float) -> list[str]:
+    def _paths(self, spark: SparkSession, before: float) -> list[str]:
         """The newest compacted folder and the batches after it, as far as they are complete."""
 
-        def complete(prefix: str, after: int):
-            for number in folders.folder_numbers(spark, self.path, prefix):
-                if after < number < before and folders.is_complete(spark, self._folder(prefix, number)):
-                    yield number
+        def newest_first(prefix: str) -> Iterator[int]:
+            numbers = folders.complete_numbers(spark, self.path, prefix)
+            return (number for number in numbers if number < before)
 
-        compacted = next(complete("through", after=-1), -1)
-        paths = [self._folder("batch", number) for number in complete("batch", after=compacted)]
+        compacted = next(newest_first("through"), -1)
+        later = takewhile(lambda number: number > compacted, newest_first("batch"))
+        paths = [self._folder("batch", number) for number in later]
         return paths if compacted < 0 else [*paths, self._folder("through", compacted)]
 
     def _folder(self, prefix: str, number: int) -> str:

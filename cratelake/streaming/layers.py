@@ -16,7 +16,7 @@ from cratelake.sources.readers import READ_DEFAULTS
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.streaming.batch_log import BatchLog
 from cratelake.streaming.replay import DELIVERIES, periods, replay
-from cratelake.streaming.runner import once_per_record, start
+from cratelake.streaming.runner import once_per_record, start_appending, start_batches, table_folder
 from cratelake.views import with_numeric_position
 
 
@@ -29,22 +29,20 @@ def start_bronze_files(
     """
     documents = spark.readStream.schema(schema).options(**READ_DEFAULTS["json"]).json(folder)
     file_id = F.regexp_extract("_metadata.file_name", "^-?[0-9]+", 0).try_cast(BIGINT)
-    rows = documents.select(file_id.alias("file_id"), "*")
-    return start(spark, rows.writeStream.format("parquet").option("path", f"{root}/table"), root, interval)
+    return start_appending(documents.select(file_id.alias("file_id"), "*"), root, interval)
 
 
 def read_bronze_files(spark: SparkSession, schema: StructType, root: str) -> DataFrame:
-    return Table(f"{root}/table", record(record(file_id=BIGINT), schema)).read(spark)
+    return Table(table_folder(root), record(record(file_id=BIGINT), schema)).read(spark)
 
 
 def start_silver_clients(feed: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each client's newest record. Inactive ones stay stored, so no stale record revives them."""
+    """Keep each client's newest record. Inactive ones stay, so no stale record revives them."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _client_log(root).append(last_updated(batch), batch_id)
 
-    records = feed.select(*CLIENTS.names, "seq")
-    return start(feed.sparkSession, records.writeStream.foreachBatch(apply), root, interval)
+    return start_batches(feed.select(*CLIENTS.names, "seq"), apply, root, interval)
 
 
 def read_silver_clients(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +64,7 @@ def start_gold_client_addresses(
             batch.unpersist()
 
     records = with_numeric_position(once_per_record(feed.select("seq", *ADDRESSES.names)))
-    return start(feed.sparkSession, records.writeStream.foreachBatch(apply), root, interval)
+    return start_batches(records, apply, root, interval)
 
 
 def read_gold_client_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +87,7 @@ def stream_bronze_files(
 def stream_silver_clients(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep the active clients current from their stream, despite late, stale and repeated records."""
+    """Keep the active clients current from their stream, despite late and stale records."""
     root = output_folder(spark, output, "silver-stream")
     feed = load(spark, data_dir, "client_feed")
     replay([feed], root, start_silver_clients, deliveries)
@@ -108,8 +106,8 @@ def stream_gold_client_addresses(
 
 
 def _client_log(root: str) -> BatchLog:
-    return BatchLog(f"{root}/table", record(CLIENTS, seq=BIGINT), combine=last_updated)
+    return BatchLog(table_folder(root), record(CLIENTS, seq=BIGINT), combine=last_updated)
 
 
 def _address_log(root: str) -> BatchLog:
-    return BatchLog(f"{root}/table", record(record(seq=BIGINT), GOLD_CLIENT_ADDRESSES))
+    return BatchLog(table_folder(root), record(record(seq=BIGINT), GOLD_CLIENT_ADDRESSES))

@@ -1,7 +1,7 @@
 """Running counts on the feeds.
 
-Each batch stores its own counts, and readers add them up. No window is ever closed, so a record counts
-however late it comes, and the newest hours are visible at once.
+Each batch stores its own counts, and readers add them up. No window is ever closed, so a record
+counts however late it comes, and the newest hours are visible at once.
 """
 
 from datetime import timedelta
@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cratelake.functions.times import arrived_within, utc_hour
 from cratelake.operators.rows import drop_null_keys
-from cratelake.schemas import BIGINT, INT, PACKAGE_KEY, TEXT, TIMESTAMP, record
+from cratelake.schemas import BIGINT, ENVELOPE, INT, PACKAGE_KEY, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import load, output_folder
 from cratelake.streaming.batch_log import BatchLog
 from cratelake.streaming.replay import DELIVERIES, replay
-from cratelake.streaming.runner import once_per_record, start
+from cratelake.streaming.runner import once_per_record, start_batches, table_folder
 from cratelake.views import has_position, package_list, package_rows
 from cratelake.workspace import materialize
 
@@ -35,7 +35,9 @@ NEW_PACKAGES = record(
 )
 
 
-def start_address_activity(feed: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def start_address_activity(
+    feed: DataFrame, root: str, interval: str | None = None
+) -> StreamingQuery:
     """Count the address records per UTC hour of sending and state: all, late and unlocated ones."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -49,8 +51,7 @@ def start_address_activity(feed: DataFrame, root: str, interval: str | None = No
         (~arrived_within(LATE_AFTER)).cast("int").alias("late_count"),
         (~has_position()).cast("int").alias("unlocated_count"),
     )
-    writer = once_per_record(records).writeStream.foreachBatch(apply)
-    return start(feed.sparkSession, writer, root, interval)
+    return start_batches(once_per_record(records), apply, root, interval)
 
 
 def read_address_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -69,13 +70,13 @@ def start_new_packages(
             F.col("arrived_at").alias("last_seen_at"),
             F.lit(1).alias("record_count"),
         )
-        # Adding up first leaves one row per package for the join, even for one that is in every record.
+        # Adding up first leaves one row per package for the join, however common it is.
         seen = _add_up_sightings(drop_null_keys(sightings, PACKAGE_KEY))
         _package_log(root).append(seen.join(inventory, PACKAGE_KEY, "anti"), batch_id)
 
     packages = F.array_distinct(package_list(PACKAGE_KEY)).alias("packages")
     records = once_per_record(feed.select("seq", "arrived_at", packages))
-    return start(feed.sparkSession, records.writeStream.foreachBatch(apply), root, interval)
+    return start_batches(records, apply, root, interval)
 
 
 def read_new_packages(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +88,7 @@ def stream_address_activity(
 ) -> DataFrame:
     """Monitor the address stream by hour and state for volume, lateness and missing positions."""
     root = output_folder(spark, output, "address-activity")
-    feed = load(spark, data_dir, "address_feed").select("seq", "sent_at", "arrived_at", "state", "lat", "lon")
+    feed = load(spark, data_dir, "address_feed").select(*ENVELOPE.names, "state", "lat", "lon")
     replay([feed], root, start_address_activity, deliveries)
     return read_address_activity(spark, root)
 
@@ -118,8 +119,8 @@ def _add_up_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _activity_log(root: str) -> BatchLog:
-    return BatchLog(f"{root}/table", ADDRESS_ACTIVITY, combine=_add_up_activity)
+    return BatchLog(table_folder(root), ADDRESS_ACTIVITY, combine=_add_up_activity)
 
 
 def _package_log(root: str) -> BatchLog:
-    return BatchLog(f"{root}/table", NEW_PACKAGES, combine=_add_up_sightings)
+    return BatchLog(table_folder(root), NEW_PACKAGES, combine=_add_up_sightings)

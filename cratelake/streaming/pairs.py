@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from cratelake.functions.times import arrived_within, utc_hour
 from cratelake.schemas import BIGINT, ENVELOPE, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.streaming.replay import DELIVERIES, replay
-from cratelake.streaming.runner import start
+from cratelake.streaming.runner import start_appending, table_folder
 from cratelake.views import is_active
 
 PAIRING_PERIOD = timedelta(hours=1)
@@ -26,21 +26,17 @@ PAIRS = record(
 )
 
 
-def pair_streams(client_feed: DataFrame, address_feed: DataFrame, slices: int = 4) -> DataFrame:
+def pair_streams(client_feed: DataFrame, address_feed: DataFrame, slices: int) -> DataFrame:
     """Pair each active client record with the client's addresses sent within the following hour.
 
     Each feed must come in the order of its arrival. Records more than a day late are left out.
 
     The join key also holds the address's hour and one of ``slices`` slices, and a client record is
-    copied to every key that it can match. That spreads a dominant client over many tasks, and compares
-    a record only with those of its own time.
+    copied to every key that it can match. That spreads a dominant client over many tasks, and
+    compares a record only with those of its own time.
     """
-    clients = _on_time(client_feed, wanted=is_active(), columns=[]).select(
-        F.col("seq").alias("client_seq"), "client_id", F.col("sent_at").alias("client_sent_at")
-    )
-    addresses = _on_time(address_feed, wanted=F.lit(True), columns=["address_id"]).withColumnsRenamed(
-        {"seq": "address_seq", "sent_at": "address_sent_at"}
-    )
+    clients = _on_time(client_feed.where(is_active()), "client", ["client_id"])
+    addresses = _on_time(address_feed, "address", ["client_id", "address_id"])
     opens, sent = F.col("client_sent_at"), F.col("address_sent_at")
     closes = opens + F.lit(PAIRING_PERIOD)
     clients = clients.withColumn("hour", F.explode(F.array(utc_hour(opens), utc_hour(closes))))
@@ -54,15 +50,18 @@ def pair_streams(client_feed: DataFrame, address_feed: DataFrame, slices: int =
 
 
 def start_pairs(
-    client_feed: DataFrame, address_feed: DataFrame, root: str, interval: str | None = None
+    client_feed: DataFrame,
+    address_feed: DataFrame,
+    root: str,
+    interval: str | None = None,
+    slices: int = 4,
 ) -> StreamingQuery:
-    """Append each pair of :func:`pair_streams` once to the Parquet table below ``root``."""
-    writer = pair_streams(client_feed, address_feed).writeStream.format("parquet")
-    return start(client_feed.sparkSession, writer.option("path", f"{root}/table"), root, interval)
+    """Append each pair once to the table below ``root``. Keep ``slices`` the same on restarts."""
+    return start_appending(pair_streams(client_feed, address_feed, slices), root, interval)
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return Table(f"{root}/table", PAIRS).read(spark)
+    return Table(table_folder(root), PAIRS).read(spark)
 
 
 def stream_client_address_pairs(
@@ -78,18 +77,20 @@ def stream_client_address_pairs(
     return read_pairs(spark, root)
 
 
-def _on_time(feed: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
-    """The ``wanted`` records that name a client and came in time, each once, under a watermark.
+def _on_time(feed: DataFrame, side: str, columns: list[str]) -> DataFrame:
+    """The records that name a client and came in time, each once and under a watermark.
 
-    A sender whose clock runs ahead would push a watermark on ``sent_at`` past other senders' records.
-    Spark follows the slowest watermark of a query, so a second branch, which yields no rows, sets one
-    by the arrival times and so holds the first to the receiver's own clock.
+    A sender whose clock runs ahead would push a watermark on ``sent_at`` past the records of other
+    senders. Spark follows the slowest watermark of a query, so a second branch, which yields no
+    rows, sets one by the arrival times and thereby holds the first to the receiver's own clock.
     """
     # Spark also drops what lies exactly on the watermark.
     delay = f"{MAX_DELAY.total_seconds() + 1:.0f} seconds"
-    kept = ["seq", "client_id", *columns]
-    records = feed.where(wanted & F.col("client_id").isNotNull() & arrived_within(MAX_DELAY))
-    by_sender = records.select(*kept, "sent_at").withWatermark("sent_at", delay)
-    by_receiver = records.select(*kept, "arrived_at").withWatermark("arrived_at", delay)
-    clock_only = by_receiver.where(F.col("arrived_at").isNull())
-    return by_sender.union(clock_only).dropDuplicates(["seq", "sent_at"])
+    records = feed.where(F.isnotnull("client_id") & arrived_within(MAX_DELAY))
+    by_sender = records.select("seq", *columns, "sent_at").withWatermark("sent_at", delay)
+    by_receiver = records.select("seq", *columns, "arrived_at").withWatermark("arrived_at", delay)
+    return (
+        by_sender.union(by_receiver.where(F.isnull("arrived_at")))
+        .dropDuplicates(["seq", "sent_at"])
+        .withColumnsRenamed({"seq": f"{side}_seq", "sent_at": f"{side}_sent_at"})
+    )

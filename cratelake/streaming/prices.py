@@ -1,14 +1,14 @@
 """Price changes in event-time order, from a stream that delivers records out of order.
 
-A change is written as soon as it is seen. A late observation slots in between two known ones, so it
-revises the verdict on the one after it; nothing waits for a watermark, and the last changes of a stream
-that falls silent are not held back. To place new observations the job remembers the last day of them,
-and one older price per product.
+A change is written as soon as it is seen. A late observation slots in between two known ones, and
+so revises the verdict on the one after it. Nothing waits for a watermark, so the last changes of a
+stream that falls silent are not held back. To place new observations, the job remembers those of
+the last day and one older price per product.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,9 +20,9 @@ from cratelake.operators.ranking import with_previous
 from cratelake.operators.rows import drop_null_keys
 from cratelake.schemas import BIGINT, ENVELOPE, FLOAT, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import load, output_folder
-from cratelake.streaming.batch_log import BatchLog
+from cratelake.streaming.batch_log import COMPACT_EVERY, BatchLog
 from cratelake.streaming.replay import DELIVERIES, replay
-from cratelake.streaming.runner import start
+from cratelake.streaming.runner import start_batches, table_folder
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -33,35 +33,35 @@ OBSERVATIONS = record(ENVELOPE, id=BIGINT, currency=TEXT, price=FLOAT)
 PRICE_CHANGES = record(
     seq=BIGINT, id=BIGINT, currency=TEXT, sent_at=TIMESTAMP, old_price=FLOAT, new_price=FLOAT
 )
+VERDICTS = record(PRICE_CHANGES, batch_id=BIGINT)
 
 
 class PriceTracker:
-    """The stored price changes below a root folder, and the observations that they are judged by."""
+    """The stored price changes below a root folder, and the observations they are judged by."""
 
-    def __init__(self, root: str, compact_every: int = BatchLog.compact_every) -> None:
-        self._observations = BatchLog(f"{root}/observations", OBSERVATIONS, _still_needed, compact_every)
-        verdicts = record(PRICE_CHANGES, batch_id=BIGINT)
-        self._changes = BatchLog(f"{root}/table", verdicts, _standing_changes, compact_every)
+    def __init__(self, root: str, compact_every: int = COMPACT_EVERY) -> None:
+        self._known = BatchLog(f"{root}/observations", OBSERVATIONS, _still_needed, compact_every)
+        self._changes = BatchLog(table_folder(root), VERDICTS, _standing_changes, compact_every)
 
     def apply(self, observations: DataFrame, batch_id: int) -> None:
         """Judge a batch's observations, and again those that now have a new one before them."""
-        spark = observations.sparkSession
-        self._observations.append(observations, batch_id)
-        known = self._observations.entries(spark, before=batch_id)
+        self._known.append(observations, batch_id)
+        known = self._known.entries(observations.sparkSession, before=batch_id)
         related = lookup_join(known, observations.select(*SERIES).distinct(), SERIES, "semi")
         series = (
             observations.withColumn("is_new", F.lit(True))
             .unionByName(related.withColumn("is_new", F.lit(False)))
-            .groupBy(*SERIES, *EVENT_ORDER, "price")
+            .groupBy(*SERIES, *EVENT_ORDER, F.col("price").alias("new_price"))
             .agg(F.bool_and("is_new").alias("is_new"))
         )
+        # A known observation's verdict is written even if it is no change, to retract the old one.
+        worth_writing = F.when(F.col("is_new"), _is_change()).otherwise(F.col("previous.is_new"))
         verdicts = (
-            with_previous(series, SERIES, EVENT_ORDER, F.struct("price", "is_new"))
-            .withColumns({"old_price": F.col("previous.price"), "new_price": F.col("price")})
-            # A known observation's verdict is written even if it is "no change", to retract the old one.
-            .where(F.when(F.col("is_new"), _is_change()).otherwise(F.col("previous.is_new")))
+            with_previous(series, SERIES, EVENT_ORDER, F.struct("new_price", "is_new"))
+            .withColumn("old_price", F.col("previous.new_price"))
+            .withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
         )
-        self._changes.append(verdicts.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)), batch_id)
+        self._changes.append(verdicts.where(worth_writing), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each observation whose price differs from the one just before it."""
@@ -75,9 +75,8 @@ def price_observations(feed: DataFrame) -> DataFrame:
 
 
 def start_price_changes(feed: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the price changes per product and currency current. The feed must come in arrival order."""
-    writer = price_observations(feed).writeStream.foreachBatch(PriceTracker(root).apply)
-    return start(feed.sparkSession, writer, root, interval)
+    """Keep the price changes per product and currency current, from a feed in arrival order."""
+    return start_batches(price_observations(feed), PriceTracker(root).apply, root, interval)
 
 
 def stream_price_changes(
@@ -90,7 +89,7 @@ def stream_price_changes(
     return PriceTracker(root).read(spark)
 
 
-def _is_change():
+def _is_change() -> Column:
     return F.col("old_price") != F.col("new_price")
 
 
@@ -99,7 +98,7 @@ def _standing_changes(verdicts: DataFrame) -> DataFrame:
 
 
 def _still_needed(observations: DataFrame) -> DataFrame:
-    """The observations that a future one can come before, and the last earlier one of each series."""
+    """The observations that a future one can precede, and the last earlier one of each series."""
     now = observations.agg(F.zeroifnull(F.unix_micros(F.max("arrived_at")))).first()[0]
     settled = F.unix_micros("sent_at") < now - micros(MAX_DELAY)
     last_settled = last_per_key(observations.where(settled), SERIES, EVENT_ORDER)

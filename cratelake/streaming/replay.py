@@ -47,7 +47,7 @@ def periods(tables: Sequence[DataFrame], time: str, count: int) -> list[Column]:
 
 
 def _deliver(records: DataFrame, inbox: str, number: int) -> DataFrame:
-    """Put one delivery into a watched folder, unless it is there, and return the folder's stream."""
+    """Put a delivery into a watched folder, unless it is there, and return the folder's stream."""
     spark = records.sparkSession
     delivery = folders.numbered_folder(inbox, "delivery", number)
     if not folders.is_complete(spark, delivery):

@@ -1,11 +1,12 @@
 """Starting streaming queries.
 
 Each streaming job keeps its table and its progress below one root folder. Started again on the
-same root, it resumes where it stopped.
+same root, it resumes where it stopped. With an ``interval`` such as "1 minute" it runs until it is
+stopped; without one it catches up with its input and ends.
 """
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,26 @@ def once_per_record(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def start(
+def table_folder(root: str) -> str:
+    return f"{root}/table"
+
+
+def start_appending(rows: DataFrame, root: str, interval: str | None) -> StreamingQuery:
+    """Append a stream to the job's Parquet table, each row exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", table_folder(root))
+    return _start(rows.sparkSession, writer, root, interval)
+
+
+def start_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], root: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch of a stream and its number to ``apply``; after a failure, perhaps twice."""
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(apply), root, interval)
+
+
+def _start(
     spark: SparkSession, writer: DataStreamWriter, root: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that runs a batch every ``interval``, or without one catches up and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     defaults = {
         "spark.sql.shuffle.partitions": str(parallelism(spark)),

@@ -36,13 +36,13 @@ def is_active() -> Column:
 
 def active_client_ids(clients: DataFrame) -> DataFrame:
     """Each client id that has an active row, once."""
-    return clients.where(is_active() & F.col("client_id").isNotNull()).select("client_id").distinct()
+    return clients.where(is_active() & F.isnotnull("client_id")).select("client_id").distinct()
 
 
 def client_key_usage(clients: DataFrame, addresses: DataFrame) -> DataFrame:
     """Per client id, null included: its client, active and address rows, and its first sign-up.
 
-    Both tables are counted in one aggregation, which a dominant id cannot unbalance as it would a join.
+    Both tables are counted in one aggregation, which unlike a join no dominant id can unbalance.
     """
     stacked = clients.select("client_id", "status", "created_at", F.lit(True).alias("is_client"))
     stacked = stacked.unionByName(addresses.select("client_id"), allowMissingColumns=True)
@@ -70,7 +70,7 @@ def located_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def looked_up_position() -> tuple[Column, Column]:
-    """The latitude and longitude that were sent to the geocoder; null where the array is too short."""
+    """The latitude and longitude that were sent to the geocoder; null if they are missing."""
     return F.get("coordinates", 0), F.get("coordinates", 1)
 
 
@@ -91,6 +91,6 @@ def package_list(fields: Sequence[str]) -> Column:
 def package_rows(
     products: DataFrame, fields: Sequence[str], keep: Sequence[str | Column] = ()
 ) -> DataFrame:
-    """One row per package element: the product's ``keep`` columns, ``package_pos`` and ``fields``."""
+    """A row per package element: the product's ``keep`` columns, ``package_pos``, ``fields``."""
     elements = F.posexplode(package_list(fields)).alias("package_pos", "_package")
     return products.select(*keep, elements).select("*", "_package.*").drop("_package")

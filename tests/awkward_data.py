@@ -12,15 +12,24 @@ from random import Random
 START = datetime(2025, 1, 13, tzinfo=UTC)
 
 CLIENT_IDS = [None, "", " ", "C1", "c1 ", *["c1"] * 8, *(f"c{number}" for number in range(30))]
-TEXTS = [None, "", "  ", "Ana", " Ana ", 'say "hi", twice', "back\\slash\\", "two\nlines", "𝒵oë", "#1"]
+TEXTS = [
+    *[None, "", "  ", "Ana", " Ana "],
+    *['say "hi", twice', "back\\slash\\", "two\nlines", "𝒵oë", "#1"],
+]
 DATES = [None, date(1990, 5, 1), date(2021, 12, 31), date(2022, 1, 1), date(2024, 2, 29)]
 
 CLIENT_VALUES = {
     "client_id": CLIENT_IDS,
     "first_name": TEXTS,
     "last_name": TEXTS,
-    "email": [*[None, "", "n/a"] * 10, " A@x.example", *(f"{name}@x.example" for name in "abcdefg")],
-    "phone_number": [*[None, "-", "000000000", "123 456"] * 8, "+999 123-4567", "9991234567", "٣٣٣٣٣٣٣"],
+    "email": [
+        *[None, "", "n/a"] * 10,
+        *[" A@x.example", *(f"{name}@x.example" for name in "abcdefg")],
+    ],
+    "phone_number": [
+        *[None, "-", "000000000", "123 456"] * 8,
+        *["+999 123-4567", "9991234567", "٣٣٣٣٣٣٣"],
+    ],
     "date_of_birth": [*DATES, date(2100, 1, 1)],
     "gender": [None, "", "F", "M"],
     "occupation": [*TEXTS, "long " * 2000],
@@ -31,7 +40,7 @@ CLIENT_VALUES = {
 
 # Around a town, across the date line, over a pole, and not positions at all.
 POSITIONS = [
-    *((f"{40.5 + north / 1500}", f"{-3.75 + east / 1100}") for north in range(6) for east in range(5)),
+    *((f"{40.5 + y / 1500}", f"{-3.75 + x / 1100}") for y in range(6) for x in range(5)),
     *[("10", "179.9995"), ("10", "-179.9995"), ("10.001", "180")] * 2,
     *[("89.9995", "0"), ("89.9994", "179"), ("90", "45"), ("0", "0.0004"), ("-0.0003", "0")],
     *[(" 40.5 ", "-3.75\t"), ("4.05e1", "-375E-2"), ("+40.5", "-3.75"), ("0.0", "0"), ("999", "1")],
@@ -59,6 +68,9 @@ ADDRESS_VALUES = {
     "country": [None, "", "Velm", "Velm", "VELM", "007"],
 }
 
+# The only address of its area, with nothing that a report could count.
+OUTPOST = {"client_id": "stranger", "country": "Outland", "postcode": "999"}
+
 AMOUNTS = [None, 0.0, -1.0, math.nan, math.inf, *[1.0, 10.0, 10.0, 2.5] * 4]
 
 PACKAGE_VALUES = {
@@ -75,8 +87,9 @@ PRODUCT_VALUES = {
     "price": [*AMOUNTS, 19.99],
     "currency": [None, "", "eur", *["EUR"] * 6],
     "measurement_ensembled_text": [
-        *[None, "", "  ", "120x60x75 cm", " 1,5 X 2.25m ", "20×30 IN", "7mm", "0x0 cm", "1x2x3x4 cm"],
-        *["40x15", "Ø 150 cm", "70/130x150 cm", "1. cm", "10 cm\n", "10\tcm", "٣ cm", "1 0 cm"],
+        *[None, "", "  ", "120x60x75 cm", " 1,5 X 2.25m ", "20×30 IN", "7mm", "0x0 cm"],
+        *["1x2x3x4 cm", "40x15", "Ø 150 cm", "70/130x150 cm"],
+        *["1. cm", "10 cm\n", "10\tcm", "٣ cm", "1 0 cm"],
     ],
     "url": [None, "https://shop.example/p"],
     "name": TEXTS,
@@ -90,17 +103,21 @@ DELAYS = [
     *[timedelta(days=4), timedelta(minutes=-2), timedelta(days=-3)],
 ]
 
-BROKEN_DOCUMENTS = ["", " \r\n\t", "[]", "{}", "null", "12", "plain text", "[1, 2]", "[{}, null]", "[[{}]]"]
+EMPTY_DOCUMENTS = ["", " \r\n\t", "[]", "{}"]
+BROKEN_DOCUMENTS = ["null", "12", "plain text", "[1, 2]", "[{}, null]", "[[{}]]"]
 
 ODD_RECORDS = {
     "clients": [
         '{"client_id": 7, "Email": "a@x.example", "gender": true, "phone_number": 1.50}',
-        '{"first_name": "\\u00e9\\ud835\\udcb5", "created_at": "2020-01-02T10:11:12", "extra": {"a": 1}}',
-        '{"date_of_birth": "2021-02-30", "created_at": "01/05/1990", "updated_at": "", "status": "x"}',
+        '{"first_name": "\\u00e9\\ud835\\udcb5", "created_at": "2020-01-02T10:11:12", '
+        '"extra": {"a": 1}}',
+        '{"date_of_birth": "2021-02-30", "created_at": "01/05/1990", "updated_at": "", '
+        '"status": "x"}',
         '{"created_at": "unknown", "updated_at": 20200102, "status": null, "extra": null}',
     ],
     "addresses": [
-        '{"coordinates": "40.5,-3.75", "lat": 40.50, "lon": -3e0, "postcode": 1, "client_id": "c1"}',
+        '{"coordinates": "40.5,-3.75", "lat": 40.50, "lon": -3e0, "postcode": 1, '
+        '"client_id": "c1"}',
         '{"coordinates": {"road": "inner"}, "road": "outer", "Road": "other", "state": false}',
         '{"coordinates": [1, null, 2.5], "house_number": "", "suburb": null}',
     ],
@@ -117,14 +134,16 @@ CSV_BODIES = {
     "clients": [
         "",
         CLIENT_HEADER,
-        f'{CLIENT_HEADER}\nc1,"a,""b""\nc", x ,"",\\,1990-05-01,,"d\\",2021-02-30,01/05/1990,active\n\n',
+        f'{CLIENT_HEADER}\nc1,"a,""b""\nc", x ,"",\\,1990-05-01,,"d\\",'
+        "2021-02-30,01/05/1990,active\n\n",
         "Id,Name\r\n#c2,Bo\r\n\r\nc3,,,,,,,,2020-01-02T10:11:12,unknown,active,extra\r\n,,\r\nc4,𝒵",
         '"Client\nid",Name\r\nc5,Cy\r\n\r\nc6,,,,,1990-05-01\r\nc7,,,,,,,,,,active\r\n',
     ],
     "addresses": [
         "",
         "\n",
-        'c1;a1;"x;""y""\nz";"";NULL;;s; t ;007;V;40.5;-3.75\r\nc2;NULL\r\n\r\n;;;;;;;;;;n/a;NULL\r\n',
+        'c1;a1;"x;""y""\nz";"";NULL;;s; t ;007;V;40.5;-3.75\r\n'
+        "c2;NULL\r\n\r\n;;;;;;;;;;n/a;NULL\r\n",
         'c3;a3;n;r;1;s;d;s;001;V;1e1;40,5;extra\n\n"c4";"a\\"\nnull',
     ],
     "product_packages": [
@@ -143,7 +162,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     documents = {name: _documents(random, make, ODD_RECORDS[name]) for name, make in makers.items()}
     return {
         "raw_clients": _with_repeats(random, [_client(random) for _ in range(90)]),
-        "raw_addresses": _with_repeats(random, [_address(random) for _ in range(300)]),
+        "raw_addresses": _with_repeats(random, [*(_address(random) for _ in range(300)), OUTPOST]),
         "raw_products": _with_repeats(random, [_product(random) for _ in range(70)]),
         "client_feed": _feed(random, _client),
         "address_feed": _feed(random, _address),
@@ -171,7 +190,7 @@ def _product(random: Random) -> dict:
         return value if random.random() < 0.9 else None
 
     def measure(amounts: list[str], units: list[str]):
-        values = {amount: AMOUNTS for amount in amounts} | {"unit": [None, "?", *units, *units[:1] * 9]}
+        values = dict.fromkeys(amounts, AMOUNTS) | {"unit": [None, "?", *units, *units[:1] * 9]}
         return mostly(_draw(random, values))
 
     def package():
@@ -197,7 +216,8 @@ def _feed(random: Random, make) -> list[dict]:
         sent_at = START + timedelta(days=random.randrange(4), minutes=30 * random.randrange(-2, 3))
         arrived_at = sent_at + random.choice(DELAYS)
         known_sent_at = sent_at if random.random() < 0.9 else None
-        records.append({"seq": seq, "sent_at": known_sent_at, "arrived_at": arrived_at} | make(random))
+        envelope = {"seq": seq, "sent_at": known_sent_at, "arrived_at": arrived_at}
+        records.append(envelope | make(random))
     return records + random.choices(records, k=20)
 
 
@@ -207,6 +227,7 @@ def _documents(random: Random, make, odd_records: list[str]) -> list[str]:
         return json.dumps(records, indent=indent, ensure_ascii=bool(indent))
 
     return [
+        *EMPTY_DOCUMENTS,
         *BROKEN_DOCUMENTS,
         document(),
         document(indent=2) + "\n",
@@ -234,7 +255,8 @@ def _standard(value):
 
 def _address_lines(random: Random) -> list[str]:
     lines = [json.dumps(_standard(_address(random))) for _ in range(8)]
-    broken = ["", "  ", "plain text", lines[0][:-1], lines[1][:50], ODD_RECORDS["addresses"][0][:-9]]
+    cut = [lines[0][:-1], lines[1][:50], ODD_RECORDS["addresses"][0][:-9]]
+    broken = ["", "  ", "plain text", *cut]
     return ["", "\n".join(lines + broken), "\r\n".join(broken + ODD_RECORDS["addresses"]) + "\r\n"]
 
 

@@ -80,9 +80,8 @@ def test_dominant_keys_are_all_found_and_rare_ones_are_not(spark, data_dir):
 
 def test_dominant_keys_stand_out_among_more_values_than_the_sketch_holds(spark):
     number = F.col("id")
-    value = (
-        F.when(number % 100 == 0, "").when(number % 250 == 1, "rare").otherwise(number.cast("string"))
-    )
+    repeated = F.when(number % 100 == 0, "").when(number % 250 == 1, "rare")
+    value = F.coalesce(repeated, number.cast("string"))
     values = spark.range(400_000).select(F.lit("key"), value).toDF("key_name", "key_value")
     [(_, key, estimate, total)] = tuples_of(estimates.dominant_values(values, 0.01))
     assert (key, total) == ("", 400_000)

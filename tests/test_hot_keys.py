@@ -23,7 +23,7 @@ NULL_KEYS = {(None, 1): 5, ("a", None): 1, (None, None): 4}
 
 
 def keyed_rows(spark, counts, value):
-    rows = [(*key, copy % 3) for key, count in (counts | NULL_KEYS).items() for copy in range(count)]
+    rows = [(*key, copy % 3) for key, size in (counts | NULL_KEYS).items() for copy in range(size)]
     return frame(spark, rows, f"key string, part int, {value} int")
 
 
@@ -137,4 +137,5 @@ def test_quantiles_are_exact_with_repeats_and_nulls(spark, any_size):
     wanted = {"middle": median("value"), "high": percentile("value", 90)}
     found = exact_quantiles(value_rows(spark, groups), ["key"], wanted, [F.count("*").alias("n")])
     assert found.columns == ["key", "n", "middle", "high"]
-    assert_same_rows(found, [(key, len(values), *summary(values)) for key, values in groups.items()])
+    expected = [(key, len(values), *summary(values)) for key, values in groups.items()]
+    assert_same_rows(found, expected)

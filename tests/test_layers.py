@@ -149,6 +149,19 @@ def test_failure_among_parallel_writes_stops_the_refresh(spark, lake):
     assert not Path(lake.root, "silver").exists()
 
 
+def test_atomic_table_survives_a_refresh_that_fails_while_writing(spark, lake):
+    lake = replace(lake, atomic={"silver.clients"})
+    refresh(spark, lake, last="silver")
+    # Spoilt on purpose, so that a task of the silver write fails.
+    Path(lake.table("bronze", "clients").path, "spoilt.parquet").write_bytes(b"not Parquet")
+    with pytest.raises(LayerError, match="silver layer stopped at clients"):
+        refresh(spark, lake, first="silver")
+    assert lake.table("silver", "clients").read(spark).count() == 3
+
+    refresh(spark, lake)
+    assert_same_rows(table_counts(spark, lake), SMALL_SHOP_COUNTS)
+
+
 def test_missing_input_is_named_before_anything_is_written(spark, lake):
     with pytest.raises(LayerError, match="bronze layer.*nowhere"):
         refresh(spark, replace(lake, locations={"raw.products": "nowhere"}))

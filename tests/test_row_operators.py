@@ -13,7 +13,14 @@ from cratelake.functions.text import normalized
 from cratelake.jobs import sql_definition
 from cratelake.operators.grouping import collect_in_order, first_per_key, last_per_key
 from cratelake.operators.rows import cast_columns, drop_null_keys, explode_array
-from tests.support import UUID_PATTERN, assert_same_rows, frame, run_sql, session_settings, tuples_of
+from tests.support import (
+    UUID_PATTERN,
+    assert_same_rows,
+    frame,
+    run_sql,
+    session_settings,
+    tuples_of,
+)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -1,32 +1,24 @@
 """Components, neighbours and close texts against brute force."""
 
 import math
-from collections import defaultdict
 from itertools import pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cratelake.operators.components import label_components, link_members
+from cratelake.operators.components import link_members, with_component_totals
 from cratelake.operators.neighbors import nearest_neighbors
 from cratelake.operators.similarity import join_within_two_edits
 from tests.support import assert_same_rows, frame, tuples_of
 
 
-def connected_sets(nodes, edges) -> set[frozenset]:
-    found = {node: frozenset([node]) for node in nodes}
+def component_of_each(nodes, edges) -> dict[int, set[int]]:
+    found = {node: {node} for node in nodes}
     for first, second in edges:
         merged = found[first] | found[second]
         found.update(dict.fromkeys(merged, merged))
-    return set(found.values())
-
-
-def labelled_sets(labelled) -> set[frozenset]:
-    members = defaultdict(set)
-    for node, component in tuples_of(labelled):
-        assert node not in members[component]
-        members[component].add(node)
-    return set(map(frozenset, members.values()))
+    return found
 
 
 def great_circle_m(first, second) -> float:
@@ -55,13 +47,15 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, edges_per_task):
         *((hub[0], spoke) for spoke in hub),
         *(tuple(random.choices(tangle, k=2)) for _ in range(120)),
     ]
-    labelled = label_components(
+    labelled = with_component_totals(
         frame(spark, [(node,) for node in nodes], "id bigint"),
         "id",
         frame(spark, edges + edges[:50], "src bigint, dst bigint"),
+        {"least": F.min("id"), "size": F.count("*")},
         edges_per_task,
     )
-    assert labelled_sets(labelled) == connected_sets(nodes, edges)
+    components = component_of_each(nodes, edges).items()
+    assert_same_rows(labelled, [(node, min(members), len(members)) for node, members in components])
 
 
 def test_a_shared_group_makes_a_star_rather_than_all_pairs(spark, any_size):
@@ -117,4 +111,5 @@ def test_every_pair_within_two_edits_is_found_at_any_length(spark):
     }
     rows = [(group, text) for group, texts in groups.items() for text in texts]
     left, right = (frame(spark, rows, f"key int, {name} string") for name in ("first", "second"))
-    assert set(tuples_of(join_within_two_edits(left, right, ["key"], "first", "second"))) == expected
+    pairs = join_within_two_edits(left, right, ["key"], "first", "second")
+    assert set(tuples_of(pairs)) == expected

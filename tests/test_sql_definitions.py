@@ -26,7 +26,8 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         assert_matches_sql(result, sql_definition(DEFINED_JOBS[name]), folders[kind])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["kind"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
