@@ -7,6 +7,7 @@ from cratelake.operators.components import link_members, with_component_totals
 from cratelake.operators.grouping import sortable_row
 from cratelake.operators.rows import drop_null_keys
 from cratelake.sources.tables import load
+from cratelake.views import client_key_usage
 
 MIN_PHONE_DIGITS = 7
 
@@ -45,6 +46,20 @@ def identity_clusters(clients: DataFrame) -> DataFrame:
     return with_component_totals(ids, "client_id", links, totals)
 
 
+def owner_corrections(clients: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The unknown owner ids that equal exactly one client's id, apart from case and padding."""
+    usage = client_key_usage(clients, addresses).withColumn("plain", F.lower(F.trim("client_id")))
+    ids = usage.where(F.col("plain") != "")
+    unambiguous = (
+        ids.where(F.col("client_rows") > 0)
+        .groupBy("plain")
+        .agg(F.min("client_id").alias("suggested_id"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") == 1)
+    )
+    repairs = ids.where(F.col("client_rows") == 0).join(unambiguous, "plain")
+    return repairs.select("client_id", "suggested_id", "address_rows")
+
+
 def client_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the client records to one current row per client, so that joins stop multiplying."""
     return latest_versions(load(spark, data_dir, "raw_clients"))
@@ -53,3 +68,9 @@ def client_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the client ids that share an email or phone, directly or through other accounts."""
     return identity_clusters(load(spark, data_dir, "raw_clients"))
+
+
+def client_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the clients of addresses that gold leaves ownerless over a padded or upper-case id."""
+    clients = load(spark, data_dir, "raw_clients")
+    return owner_corrections(clients, load(spark, data_dir, "raw_addresses"))

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
+
+from cratelake.errors import FormatUnavailableError, LayerError, ReadError, brief
 from cratelake.jobs import Job, find_jobs, summary
 from cratelake.plans.gold import OPENING_STOCK
-from cratelake.plans.lake import Lake, LayerError
+from cratelake.plans.lake import Lake
 from cratelake.plans.refresh import LAYERS, refresh
 from cratelake.session import build_session
-from cratelake.sources.arguments import FormatUnavailableError
-from cratelake.sources.readers import ReadError
 from cratelake.sources.writers import write_files
 
 logger = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LayerError as error:
         logger.error("Once the cause is fixed, restart with --first %s", error.layer)
         return 1
-    except (ValueError, ReadError, FormatUnavailableError) as error:
-        logger.error("%s", error)
+    except (ValueError, ReadError, FormatUnavailableError, AnalysisException) as error:
+        logger.error("%s", brief(error))
         return 1
     return 0
 

@@ -21,8 +21,3 @@ def utc_hour(instant: Column) -> Column:
 
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
-
-
-def arrived_within(delay: timedelta) -> Column:
-    """True for feed records that arrived at most ``delay`` after sending; null if unknown."""
-    return F.unix_micros("arrived_at") - F.unix_micros("sent_at") <= micros(delay)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratelake.functions.times import utc_day
 from cratelake.incremental.feeds import client_changes, last_sent
 from cratelake.operators.joins import lookup_join
-from cratelake.operators.merging import replace_keys, without_keys
+from cratelake.operators.merging import apply_changes
 from cratelake.plans.gold import client_addresses
 from cratelake.plans.silver import active_clients
 from cratelake.schemas import ADDRESS_FEED, DATE, GOLD_CLIENT_ADDRESSES, INT, record
@@ -31,16 +31,17 @@ def merge_client_addresses(
     ``clients`` and ``addresses`` are the bronze tables, and the feeds hold the records sent since
     those were landed. A gold row is joined anew if its address or its client has changed.
     """
-    client, address = ["client_id"], ["address_id"]
     new_clients = materialize(client_changes(clients, client_feed), "client-changes")
     new_addresses = materialize(last_sent(address_feed, "address_id"), "address-changes")
+    client_ids, address_ids = new_clients.select("client_id"), new_addresses.select("address_id")
 
-    of_changed_clients = lookup_join(addresses, new_clients.select(*client), client, "semi")
-    affected = replace_keys(of_changed_clients, new_addresses, address, inserts=new_addresses)
-    current_clients = replace_keys(clients, new_clients, client, inserts=new_clients)
-    rejoined = client_addresses(active_clients(current_clients), with_numeric_position(affected))
-
-    return replace_keys(without_keys(gold, new_clients, client), new_addresses, address, rejoined)
+    of_changed_clients = lookup_join(addresses, client_ids, ["client_id"], "semi")
+    affected = apply_changes(of_changed_clients, [address_ids], inserts=new_addresses)
+    current_clients = apply_changes(clients, [client_ids], inserts=new_clients)
+    rejoined = client_addresses(
+        active_clients(current_clients), materialize(with_numeric_position(affected), "affected")
+    )
+    return apply_changes(gold, [client_ids, address_ids], inserts=rejoined)
 
 
 def daily_address_table(path: str) -> Table:

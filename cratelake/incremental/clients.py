@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from cratelake.incremental.feeds import client_changes, never_merged
 from cratelake.operators.grouping import last_per_key
-from cratelake.operators.merging import replace_keys
+from cratelake.operators.merging import apply_changes
 from cratelake.operators.rows import drop_null_keys
 from cratelake.plans.silver import active_clients
 from cratelake.schemas import BIGINT, CLIENTS, DATE, INT, TEXT, record
@@ -32,7 +32,7 @@ def merge_clients(silver: DataFrame, bronze: DataFrame, feed: DataFrame) -> Data
     decides whether a record is stale, because silver has forgotten the inactive versions.
     """
     changes = client_changes(bronze, feed).withColumnRenamed("seq", "last_seq")
-    return replace_keys(silver, changes, ["client_id"], inserts=active_clients(changes))
+    return apply_changes(silver, [changes.select("client_id")], inserts=active_clients(changes))
 
 
 def status_periods(feed: DataFrame) -> DataFrame:

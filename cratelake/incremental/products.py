@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from cratelake.functions.keys import derived_key
 from cratelake.incremental.feeds import last_sent, never_merged
-from cratelake.operators.grouping import last_per_key
 from cratelake.operators.joins import balanced_join
-from cratelake.operators.merging import replace_keys
+from cratelake.operators.merging import apply_changes
 from cratelake.operators.rows import drop_null_keys
 from cratelake.plans.gold import package_inventory, product_catalog
 from cratelake.plans.silver import PRODUCT_KEY_PREFIX, flatten_products
@@ -47,27 +46,30 @@ def merge_products(catalog: DataFrame, feed: DataFrame) -> DataFrame:
         .join(known_keys, "source_id", "left")
         .withColumns({"product_id": product_id, "last_seq": F.col("seq")})
     )
-    return replace_keys(catalog, changes, ["source_id"], inserts)
+    return apply_changes(catalog, [changes.select("source_id")], inserts)
 
 
 def merge_packages(inventory: DataFrame, feed: DataFrame, stock: int) -> DataFrame:
     """The inventory with each package as the ``feed`` last described it.
 
-    Known packages keep their stock, and new ones open with ``stock``.
+    Known packages keep their stock, and new ones open with ``stock``. Stored rows and feed elements
+    compete in one aggregation, in which keys with nulls meet like any others.
     """
-    # As one struct, keys that hold nulls match each other.
-    key = F.struct(*PACKAGE_KEY).alias("key")
-    stored = inventory.select("*", key)
-    sent = package_rows(feed, [*PACKAGE_KEY, *PACKAGE_DESCRIPTION], keep=["sent_at", "seq"])
-    # Within a record, the first mention of a package wins.
-    ranked = sent.withColumn("precedence", -F.col("package_pos"))
-    changes = last_per_key(ranked, PACKAGE_KEY, ["sent_at", "seq", "precedence"]).select("*", key)
-    inserts = (
-        changes.join(stored.select("key", "stock_quantity"), "key", "left")
-        .fillna({"stock_quantity": stock})
-        .withColumnRenamed("seq", "last_seq")
+    # Within a record the first mention wins. A stored row has no rank, and so loses to any mention.
+    rank = F.struct("sent_at", "last_seq", -F.col("package_pos"))
+    keep = ["sent_at", F.col("seq").alias("last_seq")]
+    mentions = package_rows(feed, [*PACKAGE_KEY, *PACKAGE_DESCRIPTION], keep)
+    return (
+        inventory.unionByName(mentions.withColumn("rank", rank), allowMissingColumns=True)
+        .groupBy(*PACKAGE_KEY)
+        .agg(
+            F.max(F.struct("rank", "last_seq", *PACKAGE_DESCRIPTION)).alias("winner"),
+            F.coalesce(F.max("stock_quantity"), F.lit(stock).cast("int")).alias("stock_quantity"),
+        )
+        .select("*", "winner.*")
+        .select(*MERGED_PACKAGES.names)
+        .orderBy(*PACKAGE_KEY)
     )
-    return replace_keys(stored, changes, ["key"], inserts).drop("key").orderBy(*PACKAGE_KEY)
 
 
 def extraction_changes(products: DataFrame, feed: DataFrame) -> DataFrame:

@@ -34,15 +34,22 @@ def balanced_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` that has one or a few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass ``hot`` to save counting the keys of
+    rows that are dear to compute; it affects the balance of the join and never its result.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Look up as inner, left, semi or anti, not {how!r}.")
-    return _sliced_join(rows, lookup, keys, how, *hot_keys([rows], keys), hot_right={})
+    if hot is None:
+        [hot] = hot_keys([rows], keys)
+    return _sliced_join(rows, lookup, keys, how, hot, hot_right={})
 
 
 def _sliced_join(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cratelake.operators.grouping import collect_in_order
+from cratelake.operators.joins import lookup_join
+from cratelake.operators.skew import hot_keys
 from cratelake.schemas import DOUBLE, record
 from cratelake.workspace import materialize
 
@@ -27,36 +29,36 @@ def cluster_groups(points: DataFrame, group: str, k: int, tolerance: float = 0.0
     cluster is empty; a group with fewer than ``k`` points has one cluster for each. Moving the
     centres to their clusters' means would lower a group's squared error by at most ``tolerance``.
     """
+    if k < 1 or tolerance <= 0:
+        raise ValueError(f"Cannot settle {k} clusters to a tolerance of {tolerance}.")
     points = materialize(points.select(group, "x", "y").distinct(), "points")
+    [hot] = hot_keys([points], [group])
+
+    def assign(centres: DataFrame) -> DataFrame:
+        return _with_nearest_centre(lookup_join(points, centres, [group], "inner", hot), group, k)
+
     moving = materialize(_starting_centres(points, group, k), "centres")
     settled = moving.limit(0)
     # Each step fills an empty cluster or lowers the error by more than the tolerance, so this ends.
-    while True:
-        assigned = _assign(points, moving, group, k)
-        verdicts = materialize(_step(assigned, group, k, tolerance), "centres")
+    while not moving.isEmpty():
+        verdicts = materialize(_step(assign(moving), group, k, tolerance), "centres")
         settled = settled.union(verdicts.where("settled").drop("settled"))
         moving = verdicts.where("NOT settled").drop("settled")
-        if moving.isEmpty():
-            return _assign(points, settled, group, k).drop("error")
+    return assign(settled).drop("error")
 
 
-def _assign(points: DataFrame, centres: DataFrame, group: str, k: int) -> DataFrame:
-    """Give each point its nearest centre, and the squared distance to it as its ``error``.
-
-    Both sides are stored tables, so Spark broadcasts the centres if they measure small, and
-    otherwise splits the partitions of large groups.
-    """
+def _with_nearest_centre(points: DataFrame, group: str, k: int) -> DataFrame:
+    """Pick the nearest of each point's ``centres``; its squared distance is the ``error``."""
     errors = {
         f"error_{index}": _squared_distance("x", "y", f"get(centres, {index})")
         for index in range(k)
     }
     nearest = F.array_position(F.array(*errors), F.col("error")).cast("int") - 1
     return (
-        points.join(centres, group)
-        .withColumns(errors)
+        points.withColumns(errors)
         .withColumn("error", F.array_min(F.array(*errors)))
         .withColumn("cluster", nearest)
-        .select(*points.columns, "cluster", F.get("centres", "cluster").alias("centre"), "error")
+        .select(group, "x", "y", "cluster", F.get("centres", "cluster").alias("centre"), "error")
     )
 
 

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cratelake.operators.joins import lookup_join
+from cratelake.operators.skew import hot_keys
 
 
-def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``changes``, which has one row per key. Null keys stay."""
-    return lookup_join(rows, changes.select(*keys), keys, "anti").select(*rows.columns)
+def apply_changes(rows: DataFrame, deletes: Sequence[DataFrame], inserts: DataFrame) -> DataFrame:
+    """Remove every row that has a key listed in one of ``deletes``, then add ``inserts``.
 
-
-def replace_keys(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], inserts: DataFrame
-) -> DataFrame:
-    """Remove every row whose key is in ``changes``, then add ``inserts``.
-
-    A changed key without an insert is a delete. When the changes measure small, Spark broadcasts
-    their keys and the table streams through without a shuffle.
+    Each of ``deletes`` holds distinct keys and nothing else; a null key removes no row. When they
+    measure small, Spark broadcasts them and the table streams through without a shuffle.
     """
-    return without_keys(rows, changes, keys).union(inserts.select(*rows.columns))
+    kept = rows
+    for keys in deletes:
+        [hot] = hot_keys([rows], keys.columns)
+        kept = lookup_join(kept, keys, keys.columns, "anti", hot)
+    return kept.select(*rows.columns).union(inserts.select(*rows.columns))

@@ -40,6 +40,8 @@ def nearest_neighbors(points: DataFrame, k: int, radius_m: float) -> DataFrame:
     Returns lat, lon, neighbor_rank, neighbor_lat, neighbor_lon and distance_m. Equally distant
     neighbours are ranked by their position.
     """
+    if k < 1 or radius_m <= 0:
+        raise ValueError(f"Cannot look for {k} neighbours within {radius_m} metres.")
     distinct = points.select("lat", "lon").distinct()
     bounded = materialize(_with_reach(distinct, k, radius_m), "reach")
     levels = bounded.agg(F.collect_set("level")).first()[0] or [0]

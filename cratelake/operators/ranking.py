@@ -48,6 +48,8 @@ def with_previous(
 
 def paginate(rows: DataFrame, keys: Sequence[str], value: str, page_size: int) -> DataFrame:
     """Cut each group's distinct values into sorted lists: ``page``, ``values``, ``group_size``."""
+    if page_size < 1:
+        raise ValueError(f"A page holds at least one value, not {page_size}.")
     numbered = number_rows(rows.select(*keys, value).distinct(), keys, [value])
     page = F.ceil(F.col("position") / page_size).cast("int")
     return numbered.groupBy(*keys, page.alias("page")).agg(

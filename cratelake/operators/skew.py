@@ -19,6 +19,9 @@ BYTES_PER_KEY = 16
 # Only this many keys are reported. Each of the others holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# Slices fall on tasks by hash, so several small ones per task even out better than one large one.
+SLICES_PER_TASK = 4
+
 # The hash of each hot key, with the number of slices that its rows should be dealt into.
 HotKeys = dict[int, int]
 
@@ -38,10 +41,9 @@ def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
     if hashes:
         counts = reduce(DataFrame.union, hashes).groupBy("number", "key").count()
         largest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        # Slices fall on tasks by hash, so a few per task even out better than exactly one.
-        most_slices = 4 * parallelism(spark)
+        tasks = parallelism(spark)
         for number, key, count in largest:
-            found[number][key] = min(math.ceil(count / limit), most_slices)
+            found[number][key] = SLICES_PER_TASK * min(math.ceil(count / limit), tasks)
     return found
 
 

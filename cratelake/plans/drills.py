@@ -11,9 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratelake.errors import LayerError
 from cratelake.operators.rows import literal_rows
 from cratelake.plans.bronze import lake_over_archive
-from cratelake.plans.lake import LayerError
 from cratelake.plans.refresh import refresh, table_counts
 from cratelake.schemas import CLIENTS
 from cratelake.sources.tables import Table, load, output_folder

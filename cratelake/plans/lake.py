@@ -11,8 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cratelake import schemas
+from cratelake.errors import LayerError
 from cratelake.sources.arguments import Options, require_format, require_text
-from cratelake.sources.folders import absolute
+from cratelake.sources.folders import absolute, lies_within
 from cratelake.sources.snapshots import SnapshotTable
 from cratelake.sources.tables import Table, input_table, output_folder
 
@@ -37,16 +38,6 @@ LAYER_SCHEMAS = {
 }
 
 
-class LayerError(RuntimeError):
-    """A layer job stopped. The tables that it had finished stay readable."""
-
-    def __init__(self, layer: str, table_name: str, path: str, cause: Exception) -> None:
-        reason = str(cause).partition("\n")[0]
-        super().__init__(f"The {layer} layer stopped at {table_name} ({path}): {reason}")
-        self.layer = layer
-        self.table_name = table_name
-
-
 @dataclass(frozen=True)
 class Lake:
     """The raw folders and the nine tables below one root.
@@ -72,16 +63,9 @@ class Lake:
         require_text(self.root, "root path")
         if self.parallel_writes < 1:
             raise ValueError("At least one table must be written at a time.")
-        paths = {
-            f"{layer}.{name}": table.path.rstrip("/") + "/"
-            for layer in LAYER_SCHEMAS
-            for name, table in self.tables(layer).items()
-        }
-        if unknown := {*self.locations, *self.formats, *self.options, *self.atomic} - paths.keys():
-            raise ValueError(f"Unknown tables {sorted(unknown)}; the tables are {list(paths)}.")
-        for outer, inner in permutations(paths, 2):
-            if paths[inner].startswith(paths[outer]):
-                raise ValueError(f"{inner} lies within {outer}, so an overwrite would lose one.")
+        known = [f"{layer}.{name}" for layer in LAYER_SCHEMAS for name in self.tables(layer)]
+        if unknown := {*self.locations, *self.formats, *self.options, *self.atomic} - {*known}:
+            raise ValueError(f"Unknown tables {sorted(unknown)}; the tables are {known}.")
 
     def table(self, layer: str, name: str) -> Table:
         key = f"{layer}.{name}"
@@ -112,9 +96,10 @@ class Lake:
     ) -> None:
         """Overwrite the named tables of a layer, each with the rows that ``build`` gives for it.
 
-        Every format and input is checked before the first table is touched. After a failed write no
-        further one starts, while those under way finish so that they leave whole tables.
+        Paths, formats and inputs are checked before the first table is touched. After a failed
+        write no further one starts, while those under way finish so that they leave whole tables.
         """
+        self._require_separate_paths(spark)
         rows = {}
         for name in names:
             with self._reporting(layer, name) as table:
@@ -134,6 +119,16 @@ class Lake:
             for finished in writes:
                 finished.result()
 
+    def _require_separate_paths(self, spark: SparkSession) -> None:
+        uris = {
+            f"{layer}.{name}": absolute(spark, table.path)
+            for layer in LAYER_SCHEMAS
+            for name, table in self.tables(layer).items()
+        }
+        for inner, outer in permutations(uris, 2):
+            if lies_within(uris[inner], uris[outer]):
+                raise ValueError(f"{inner} lies within {outer}, so an overwrite would lose one.")
+
     @contextmanager
     def _reporting(self, layer: str, name: str) -> Iterator[Table]:
         """Turn any failure while working on a table into a :class:`LayerError` that names it."""

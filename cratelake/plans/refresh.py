@@ -40,7 +40,7 @@ def refresh(
 ) -> None:
     """Overwrite the layers from ``first`` to ``last``, each from the stored layer before it.
 
-    The first failure raises a :class:`~cratelake.plans.lake.LayerError`. Pass its ``layer`` as
+    The first failure raises a :class:`~cratelake.errors.LayerError`. Pass its ``layer`` as
     ``first`` to restart without repeating the layers that were finished.
     """
     if first not in LAYERS or last not in LAYERS[LAYERS.index(first) :]:

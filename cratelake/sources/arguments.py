@@ -2,18 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from cratelake.errors import FormatUnavailableError, brief
+
 Options = Mapping[str, str | int | bool]
 
 BUILT_IN_FORMATS = frozenset({"csv", "json", "orc", "parquet"})
 
 
-class FormatUnavailableError(RuntimeError):
-    """The session has no connector for a file format."""
-
-
 def require_text(value: object, what: str) -> str:
     """Return ``value`` if it is text that is not blank."""
     if not isinstance(value, str) or not value.strip():
@@ -45,8 +42,7 @@ def require_format(spark: SparkSession, file_format: str) -> None:
         spark.read.format(name).load()
     except Exception as error:
         # An installed connector refuses this probe too, but only for its missing path.
-        condition = error.getCondition() if isinstance(error, PySparkException) else str(error)
-        if "DATA_SOURCE_NOT_FOUND" in (condition or ""):
+        if "DATA_SOURCE_NOT_FOUND" in brief(error):
             raise FormatUnavailableError(
                 f"The format {name!r} is not available: add its connector to the Spark session "
                 f"or choose one of {', '.join(sorted(BUILT_IN_FORMATS))}."

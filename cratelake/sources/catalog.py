@@ -20,9 +20,8 @@ def publish_table(
     options: Options | None = None,
 ) -> None:
     """Write ``rows`` to ``path`` and register them as ``name``. Partition columns come last."""
-    require_text(path, "path")
     require_text(name, "table name")
-    writer = configured_writer(rows, file_format, mode, options, partition_by)
+    writer = configured_writer(rows, path, file_format, mode, options, partition_by)
     with logged_write(f"{name} at {path}", file_format, mode):
         writer.saveAsTable(name, path=path)
 

@@ -26,6 +26,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def lies_within(uri: str, folder_uri: str) -> bool:
+    """True if one :func:`absolute` URI is the other or lies below it."""
+    return f"{uri}/".startswith(f"{folder_uri.rstrip('/')}/")
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _resolve(spark, path)
     filesystem.mkdirs(location)

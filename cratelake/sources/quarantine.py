@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cratelake.schemas import TEXT, record
 from cratelake.sources.folders import create_folder
 from cratelake.sources.tables import Table
-from cratelake.sources.writers import logged_write
+from cratelake.sources.writers import logged_write, require_unread
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Quarantine:
 
         One write fills both, so the checks run once and every row lands in exactly one table.
         """
+        require_unread(rows, self.path)
         outcome = F.when(F.col(self.reason).isNull(), "accepted").otherwise("quarantined")
         # Static, so that an outcome which no longer occurs does not keep its old rows.
         writer = rows.withColumn("outcome", outcome).write.options(partitionOverwriteMode="static")

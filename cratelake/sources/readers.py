@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratelake.errors import ReadError, brief
 from cratelake.functions.names import all_columns
 from cratelake.schemas import TEXT, record
 from cratelake.sources.arguments import Options, format_name, require_text
@@ -21,10 +22,6 @@ SELF_DESCRIBING_FORMATS = {"delta"}
 CORRUPT_LINE = "corrupt_line"
 
 
-class ReadError(OSError):
-    """A location could not be opened as a table."""
-
-
 def read_files(
     spark: SparkSession,
     path: str,
@@ -48,7 +45,7 @@ def read_files(
             return reader.load(path, name).to(declared)
         rows = reader.load(path, name, schema)
     except Exception as error:
-        raise ReadError(f"Cannot read {path} as {name}: {error}") from error
+        raise ReadError(f"Cannot read {path} as {name}: {brief(error)}") from error
     if name == "csv" and "linesep" not in given and rows.columns:
         return _without_carriage_returns(rows, str(given.get("nullvalue", "")))
     return rows

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratelake.errors import ReadError
 from cratelake.sources import folders
-from cratelake.sources.readers import ReadError
 from cratelake.sources.tables import Table
 
 

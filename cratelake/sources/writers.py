@@ -3,10 +3,13 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from cratelake.errors import brief
+from cratelake.sources import folders
 from cratelake.sources.arguments import (
     Options,
     format_name,
@@ -42,25 +45,28 @@ def write_files(
     If the folder exists, ``overwrite`` replaces it, ``append`` adds to it, ``ignore`` leaves it
     alone and ``error`` fails. A failure is logged and passed on.
     """
-    require_text(path, "path")
-    writer = configured_writer(rows, file_format, mode, options, partition_by)
+    writer = configured_writer(rows, path, file_format, mode, options, partition_by)
     with logged_write(path, file_format, mode):
         writer.save(path)
 
 
 def configured_writer(
     rows: DataFrame,
+    path: str,
     file_format: str,
     mode: str,
     options: Options | None,
     partition_by: str | Sequence[str] | None,
 ) -> DataFrameWriter:
     """Check the arguments and set up a writer with the caller's options over the defaults."""
+    require_text(path, "path")
     name = format_name(file_format)
     partitions = partition_columns(partition_by)
     require_format(rows.sparkSession, name)
     if name == "csv":
         _require_flat(rows.schema)
+    if mode.lower() == "overwrite":
+        require_unread(rows, path)
     if partitions:
         # Gathers small partitions into one file each and spreads large ones over many tasks.
         rows = rows.hint("rebalance", *partitions)
@@ -69,14 +75,23 @@ def configured_writer(
     return writer.partitionBy(*partitions) if partitions else writer
 
 
+def require_unread(rows: DataFrame, path: str) -> None:
+    """Refuse to overwrite a folder that ``rows`` come from; Spark would delete it first."""
+    spark = rows.sparkSession
+    if folders.exists(spark, path):
+        target = folders.absolute(spark, path)
+        sources = (unquote(file).replace(":///", ":/", 1) for file in rows.inputFiles())
+        if any(folders.lies_within(source, target) for source in sources):
+            raise ValueError(f"Cannot overwrite {path}, because the new rows are read from it.")
+
+
 @contextmanager
 def logged_write(target: str, file_format: str, mode: str) -> Iterator[None]:
     """Log how the enclosed write ended."""
     try:
         yield
     except Exception as error:
-        reason = str(error).partition("\n")[0]
-        logger.error("Writing %s (%s, %s) failed: %s", target, file_format, mode, reason)
+        logger.error("Writing %s (%s, %s) failed: %s", target, file_format, mode, brief(error))
         raise
     logger.info("Wrote %s (%s, %s)", target, file_format, mode)
 

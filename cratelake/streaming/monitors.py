@@ -4,25 +4,22 @@ Each batch stores its own counts, and readers add them up. No window is ever clo
 counts however late it comes, and the newest hours are visible at once.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratelake.functions.times import arrived_within, utc_hour
+from cratelake.functions.times import utc_hour
 from cratelake.operators.rows import drop_null_keys
 from cratelake.schemas import BIGINT, ENVELOPE, INT, PACKAGE_KEY, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import load, output_folder
 from cratelake.streaming.batch_log import BatchLog
 from cratelake.streaming.replay import DELIVERIES, replay
 from cratelake.streaming.runner import once_per_record, start_batches, table_folder
-from cratelake.views import has_position, package_list, package_rows
+from cratelake.views import LATE_AFTER, arrived_within, has_position, package_list, package_rows
 from cratelake.workspace import materialize
 
-LATE_AFTER = timedelta(hours=1)
-
 ACTIVITY_COUNTS = record(record_count=BIGINT, late_count=BIGINT, unlocated_count=BIGINT)
 ADDRESS_ACTIVITY = record(record(window_start=TIMESTAMP, state=TEXT), ACTIVITY_COUNTS)
 

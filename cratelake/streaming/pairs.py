@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratelake.functions.times import arrived_within, utc_hour
+from cratelake.functions.times import utc_hour
 from cratelake.schemas import BIGINT, ENVELOPE, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.streaming.replay import DELIVERIES, replay
 from cratelake.streaming.runner import start_appending, table_folder
-from cratelake.views import is_active
+from cratelake.views import MAX_DELAY, arrived_within, is_active
 
 PAIRING_PERIOD = timedelta(hours=1)
-MAX_DELAY = timedelta(hours=24)
 
 PAIRS = record(
     client_seq=BIGINT,

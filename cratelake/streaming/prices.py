@@ -6,13 +6,11 @@ stream that falls silent are not held back. To place new observations, the job r
 the last day and one older price per product.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratelake.functions.times import arrived_within, micros
+from cratelake.functions.times import micros
 from cratelake.functions.units import is_positive
 from cratelake.operators.grouping import last_per_key
 from cratelake.operators.joins import lookup_join
@@ -23,8 +21,7 @@ from cratelake.sources.tables import load, output_folder
 from cratelake.streaming.batch_log import COMPACT_EVERY, BatchLog
 from cratelake.streaming.replay import DELIVERIES, replay
 from cratelake.streaming.runner import start_batches, table_folder
-
-MAX_DELAY = timedelta(hours=24)
+from cratelake.views import MAX_DELAY, arrived_within
 
 SERIES = ["id", "currency"]
 EVENT_ORDER = ["sent_at", "seq"]

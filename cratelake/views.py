@@ -1,16 +1,22 @@
-"""The ways of looking at bronze records that many jobs share, each defined once."""
+"""The ways of looking at records that many jobs share, each defined once."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratelake.functions.geo import is_located
+from cratelake.functions.times import micros
 from cratelake.operators.rows import cast_columns, renamed
 from cratelake.schemas import FLOAT
 
 ACTIVE = "active"
 
+# A feed record is late after an hour. The streams that work in event time wait for it for a day.
+LATE_AFTER = timedelta(hours=1)
+MAX_DELAY = timedelta(hours=24)
+
 # The flat name of each package field, and where it lies in an element of ``packages``.
 PACKAGE_FIELDS = {
     "package_id": "itemNo",
@@ -94,3 +100,8 @@ def package_rows(
     """A row per package element: the product's ``keep`` columns, ``package_pos``, ``fields``."""
     elements = F.posexplode(package_list(fields)).alias("package_pos", "_package")
     return products.select(*keep, elements).select("*", "_package.*").drop("_package")
+
+
+def arrived_within(delay: timedelta) -> Column:
+    """True for feed records that arrived at most ``delay`` after sending; null if unknown."""
+    return F.unix_micros("arrived_at") - F.unix_micros("sent_at") <= micros(delay)

@@ -48,7 +48,7 @@ POSITIONS = [
 ]
 
 ADDRESS_VALUES = {
-    "client_id": [*CLIENT_IDS[:-6], "stranger"],
+    "client_id": [*CLIENT_IDS[:-6], "stranger", " C1", " C2", "C3"],
     "address_id": [None, None, "", " ", *(f"a{number}" for number in range(90))],
     "neighborhood": TEXTS,
     "coordinates": [

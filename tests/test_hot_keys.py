@@ -53,6 +53,12 @@ def test_lookup_join_equals_a_plain_join(spark, any_size, how):
     assert_same_rows(lookup_join(rows, lookup, KEYS, how), rows.join(lookup, KEYS, how))
 
 
+def test_lookup_join_is_right_even_with_the_hot_keys_of_another_table(spark, as_if_large):
+    rows, other = keyed_rows(spark, LEFT_KEYS, "x"), keyed_rows(spark, RIGHT_KEYS, "y")
+    [hot] = skew.hot_keys([other], KEYS)
+    assert_same_rows(lookup_join(rows, other, KEYS, hot=hot), rows.join(other, KEYS, "left"))
+
+
 @pytest.mark.parametrize("join", [balanced_join, lookup_join])
 def test_joins_refuse_kinds_that_slicing_would_get_wrong(spark, join):
     with pytest.raises(ValueError, match="not 'full'"):

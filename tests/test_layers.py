@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cratelake import schemas
+from cratelake.errors import FormatUnavailableError, LayerError
 from cratelake.plans import bronze, gold, silver
 from cratelake.plans.drills import full_refresh_restart
-from cratelake.plans.lake import LAYER_SCHEMAS, Lake, LayerError
+from cratelake.plans.lake import LAYER_SCHEMAS, Lake
 from cratelake.plans.refresh import full_refresh, refresh, table_counts
-from cratelake.sources.arguments import FormatUnavailableError, require_format
+from cratelake.sources.arguments import require_format
 from tests.plain_python import catalog_entry, components_of, field_of, landed_dataset, to_float
 from tests.support import (
     UUID_PATTERN,
@@ -154,7 +155,7 @@ def test_atomic_table_survives_a_refresh_that_fails_while_writing(spark, lake):
     refresh(spark, lake, last="silver")
     # Spoilt on purpose, so that a task of the silver write fails.
     Path(lake.table("bronze", "clients").path, "spoilt.parquet").write_bytes(b"not Parquet")
-    with pytest.raises(LayerError, match="silver layer stopped at clients"):
+    with pytest.raises(LayerError, match="silver layer stopped at clients.*spoilt.parquet"):
         refresh(spark, lake, first="silver")
     assert lake.table("silver", "clients").read(spark).count() == 3
 
@@ -192,8 +193,6 @@ def test_gold_names_and_formats_are_parameters(spark, lake, file_format):
         {"root": None},
         {"root": "lake", "locations": {"raw.clients": ""}},
         {"root": "lake", "formats": {"gold.orders": "orc"}},
-        {"root": "lake", "locations": {"silver.clients": "bronze/clients"}},
-        {"root": "lake", "locations": {"gold.products": "raw"}},
         {"root": "lake", "parallel_writes": 0},
     ],
 )
@@ -202,6 +201,13 @@ def test_lake_rejects_layouts_that_cannot_work(arguments):
         Lake(**arguments)
 
 
+@pytest.mark.parametrize("path", ["raw", "gold/../bronze/clients/", "file://{root}/silver/clients"])
+def test_refresh_rejects_tables_that_share_a_folder(spark, lake, path):
+    with pytest.raises(ValueError, match="lies within"):
+        refresh(spark, replace(lake, locations={"gold.packages": path.format(root=lake.root)}))
+    assert not Path(lake.root, "bronze").exists()
+
+
 @pytest.mark.parametrize("first, last", [("gold", "silver"), ("raw", "gold"), ("bronze", "")])
 def test_refresh_rejects_unknown_or_reversed_layers(spark, lake, first, last):
     with pytest.raises(ValueError, match="Cannot refresh"):

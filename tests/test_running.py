@@ -47,6 +47,19 @@ def test_run_command_names_a_missing_table(spark, tmp_path, caplog):
     assert f"Cannot read {tmp_path}/raw_clients.parquet" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "job, option",
+    [
+        ("nearest_stops", "--neighbors"),
+        ("delivery_zones", "--zones"),
+        ("client_address_book", "--page-size"),
+        ("stream_silver_clients", "--deliveries"),
+    ],
+)
+def test_run_command_refuses_a_count_of_zero(spark, awkward_dir, job, option):
+    assert main(["run", job, awkward_dir, option, "0"]) == 1
+
+
 def test_every_job_is_listed_and_documented(capsys):
     assert main(["jobs"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
