@@ -19,7 +19,8 @@ from cratelake.sources.tables import load
 HASHED_FEATURES = 2**13
 SMOOTHING = 0.05
 
-# Bounds the model, which every task receives, at 64 MB.
+# The model predicts at most this many categories, the commonest ones. Every task receives it, and
+# this keeps it within 64 MB.
 MAX_CATEGORIES = 1000
 
 
@@ -33,17 +34,15 @@ class CategoryModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "CategoryModel":
         """Learn from bronze products that all have a ``category``."""
-        found = training.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories.")
-        categories = [row.category for row in found]
+        commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category")
+        categories = [row.category for row in commonest.take(MAX_CATEGORIES)]
         if len(categories) < 2:
             return cls(categories, None)
         label = F.array_position(F.lit(categories), F.col("category")) - 1
         examples = training.select(_terms().alias("terms"), label.cast("double").alias("label"))
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
         stages = [hashing.setBinary(True), NaiveBayes(smoothing=SMOOTHING)]
-        return cls(categories, Pipeline(stages=stages).fit(examples))
+        return cls(categories, Pipeline(stages=stages).fit(examples.where("label >= 0")))
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add each product's ``predicted_category``; null only if nothing was learned."""

@@ -45,7 +45,8 @@ def predict_districts(model: DataFrame, addresses: DataFrame) -> DataFrame:
     # Looking up distinct finest cells, not addresses, bounds the partners of a coarse cell.
     cells = _on_every_level(placed.select(*FINEST_CELL).distinct())
     weight = F.col("confidence") * F.pow(F.lit(LEVEL_DISCOUNT), "level")
-    opinions = cells.join(model, CELL).select(
+    # Spark would judge a broadcast by the cells' size before the levels multiplied it.
+    opinions = cells.join(model.hint("merge"), CELL).select(
         *FINEST_CELL, weight.alias("weight"), F.col("district").alias("predicted_district")
     )
     surest = last_per_key(opinions, FINEST_CELL, ["weight"])

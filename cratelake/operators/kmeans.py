@@ -64,11 +64,13 @@ def _with_nearest_centre(points: DataFrame, group: str, k: int) -> DataFrame:
 
 def _step(assigned: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
     """Per group: whether it has ``settled``, and its final ``centres`` or the next ones to try."""
+    # Aggregates on plain numbers, unlike those on a struct, need no sort of the points.
+    farthest = [F.max_by(name, "error").alias(name) for name in ("error", "x", "y")]
     clusters = assigned.groupBy(group, "cluster", "centre").agg(
         F.count("*").alias("size"),
         F.sum("error").alias("error"),
         F.struct(F.avg("x").alias("x"), F.avg("y").alias("y")).alias("mean"),
-        F.max(F.struct("error", "x", "y")).alias("farthest"),
+        F.struct(*farthest).alias("farthest"),
     )
     gain = F.col("size") * _squared_distance("mean.x", "mean.y", "centre")
     groups = clusters.groupBy(group).agg(

@@ -46,11 +46,10 @@ def nearest_neighbors(points: DataFrame, k: int, radius_m: float) -> DataFrame:
     bounded = materialize(_with_reach(distinct, k, radius_m), "reach")
     levels = bounded.agg(F.collect_set("level")).first()[0] or [0]
 
-    # A cell has few searchers: points that crowd it have a short reach and search finer cells. Its
-    # residents may be many.
-    met = lookup_join(
-        _residents(bounded, levels, radius_m), _searchers(bounded, radius_m), ["cell"], "inner"
-    )
+    # Spark would judge a broadcast by a side's size before the points were copied to their cells.
+    searchers = _searchers(bounded, radius_m).hint("merge")
+    # A cell may have many residents but has few searchers: a crowd searches in finer cells.
+    met = lookup_join(_residents(bounded, levels, radius_m), searchers, ["cell"], "inner")
     lat, lon, other_lat, other_lon = map(F.col, ("lat", "lon", "neighbor_lat", "neighbor_lon"))
     in_reach = _chord([F.col(f"neighbor_{axis}") for axis in AXES]) <= F.col("reach")
     candidates = (

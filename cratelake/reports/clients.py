@@ -9,6 +9,7 @@ from cratelake.operators.ranking import paginate
 from cratelake.operators.rows import drop_null_keys, literal_rows
 from cratelake.sources.tables import load
 from cratelake.views import active_client_ids, client_key_usage
+from cratelake.workspace import materialize
 
 AREA = ("country", "state", "city_district")
 
@@ -49,7 +50,8 @@ def address_book(clients: DataFrame, addresses: DataFrame, page_size: int) -> Da
     key = ["client_id"]
     active = active_client_ids(clients)
     owned = drop_null_keys(addresses, [*key, "address_id"]).select(*key, "address_id")
-    pages = paginate(lookup_join(owned, active, key, "semi"), key, "address_id", page_size)
+    listed = materialize(lookup_join(owned, active, key, "semi"), "address-ids")
+    pages = paginate(listed, key, "address_id", page_size)
     empty_pages = active.join(owned.select(*key).distinct(), key, "anti").select(
         *key, F.lit(1), F.array(), F.lit(0)
     )

@@ -10,6 +10,7 @@ from cratelake.functions.units import is_positive
 from cratelake.operators.grouping import rollup_level
 from cratelake.operators.rows import drop_null_keys, literal_rows
 from cratelake.schemas import BIGINT, TEXT, record
+from cratelake.session import parallelism
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.views import package_rows
 
@@ -28,7 +29,7 @@ def sketch_clients(addresses: DataFrame) -> DataFrame:
     # Hashed first, because the sketch would ignore an empty id.
     clients = F.hll_sketch_agg(F.xxhash64("client_id"), CLIENT_SKETCH_BITS)
     return (
-        drop_null_keys(addresses, ["client_id"])
+        _in_few_partitions(drop_null_keys(addresses, ["client_id"]))
         .groupBy("country", "state")
         .agg(F.count("*").alias("address_rows"), clients.alias("clients"))
     )
@@ -58,7 +59,8 @@ def weight_quantiles(products: DataFrame) -> DataFrame:
         (F.col("weight_unit") == "kg") & is_positive(F.col("weight"))
     )
     quantiles = F.percentile_approx("weight", list(WEIGHT_QUANTILES.values()), QUANTILE_ACCURACY)
-    return weighed.groupBy("type_name").agg(
+    by_type = _in_few_partitions(weighed).groupBy("type_name")
+    return by_type.agg(
         F.count("*").alias("package_count"),
         *(quantiles[index].alias(name) for index, name in enumerate(WEIGHT_QUANTILES)),
     )
@@ -74,7 +76,7 @@ def dominant_values(values: DataFrame, share: float) -> DataFrame:
     most_reported, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(30 / share))
     frequent = F.call_function("approx_top_k", F.col("key_value"), most_reported, counters)
     return (
-        drop_null_keys(values, ["key_value"])
+        _in_few_partitions(drop_null_keys(values, ["key_value"]))
         .groupBy("key_name")
         .agg(frequent.alias("frequent"), F.count("*").alias("total_count"))
         .select("key_name", F.inline("frequent"), "total_count")
@@ -103,3 +105,8 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str, share: float = 0.01
     owners = addresses.select(F.lit("client_id"), "client_id")
     items = products.select(F.lit("item_no"), F.explode("packages.itemNo"))
     return dominant_values(owners.toDF("key_name", "key_value").union(items), share)
+
+
+def _in_few_partitions(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so their number follows the cluster and not the input."""
+    return rows.coalesce(parallelism(rows.sparkSession))

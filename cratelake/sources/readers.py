@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratelake.errors import ReadError, brief
-from cratelake.functions.names import all_columns
+from cratelake.functions.names import all_columns, quoted
 from cratelake.schemas import TEXT, record
 from cratelake.sources.arguments import Options, format_name, require_text
 
@@ -57,7 +57,10 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     lines = read_files(spark, path, "json", record(schema, **{CORRUPT_LINE: TEXT}), options)
     # Spark also flags well-formed records in which a single value has the wrong type.
     unparsable = F.json_object_keys(CORRUPT_LINE).isNull()
-    return lines.withColumn(CORRUPT_LINE, F.when(unparsable, F.col(CORRUPT_LINE)))
+    flagged = lines.withColumn(CORRUPT_LINE, F.when(unparsable, F.col(CORRUPT_LINE)))
+    # And it keeps the first values of some lines that are cut within a nested field.
+    whole = {name: F.when(F.isnull(CORRUPT_LINE), F.col(quoted(name))) for name in schema.names}
+    return flagged.withColumns(whole)
 
 
 def infer_json_schema(spark: SparkSession, path: str) -> StructType:
@@ -67,7 +70,7 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     Given the files themselves, it opens small ones one after another, at some 40 ms each.
     """
     texts = read_files(spark, path, "text", options={"wholeText": True})
-    unmarked = texts.select(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")))
+    unmarked = texts.select(F.regexp_replace("value", "^\N{BYTE ORDER MARK}", ""))
     documents = getattr(unmarked._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     reader = spark.read.option("columnNameOfCorruptRecord", "_malformed_file")
     return DataFrame(reader._jreader.json(documents), spark).drop("_malformed_file").schema

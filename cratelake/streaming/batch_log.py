@@ -46,6 +46,17 @@ class BatchLog:
         entries = self.entries(spark)
         return self.combine(entries).select(*self.schema.names) if self.combine else entries
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that neither a reader nor a repeated batch needs, for a retention rule."""
+        compactions = list(folders.complete_numbers(spark, self.path, "through"))
+        fallback = compactions[1] if len(compactions) > 1 else -1
+        return [
+            self._folder(prefix, number)
+            for prefix in ("batch", "through")
+            for number in folders.folder_numbers(spark, self.path, prefix)
+            if number < fallback
+        ]
+
     def _paths(self, spark: SparkSession, before: float) -> list[str]:
         """The newest compacted folder and the batches after it, as far as they are complete."""
 
@@ -62,6 +73,8 @@ class BatchLog:
         return folders.numbered_folder(self.path, prefix, number)
 
     def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.range(0).select().to(self.schema)
         return spark.read.schema(self.schema).parquet(*paths)
 
     def _store(self, prefix: str, number: int, rows: DataFrame) -> None:

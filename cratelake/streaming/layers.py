@@ -63,7 +63,7 @@ def start_gold_client_addresses(
         finally:
             batch.unpersist()
 
-    records = with_numeric_position(once_per_record(feed.select("seq", *ADDRESSES.names)))
+    records = with_numeric_position(once_per_record(feed))
     return start_batches(records, apply, root, interval)
 
 

@@ -42,6 +42,7 @@ def start_address_activity(
 
     records = drop_null_keys(feed, ["sent_at"]).select(
         "seq",
+        "arrived_at",
         utc_hour(F.col("sent_at")).alias("window_start"),
         "state",
         F.lit(1).alias("record_count"),

@@ -28,8 +28,12 @@ _starting = threading.Lock()
 
 
 def once_per_record(feed: DataFrame) -> DataFrame:
-    """Drop redelivered records, however late they come. The state is one ``seq`` per record."""
-    return feed.dropDuplicates(["seq"])
+    """Drop redelivered records, however late they come. Two numbers per record stay in the state.
+
+    If a feed is known to repeat records only for so long, give it a watermark on ``arrived_at``
+    before starting the job. Older state is then freed, and older records are left out.
+    """
+    return feed.dropDuplicates(["seq", "arrived_at"])
 
 
 def table_folder(root: str) -> str:

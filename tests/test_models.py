@@ -70,6 +70,16 @@ def test_categories_with_one_label_or_none(spark, tmp_path, category):
     assert_same_rows(scored.select("predicted_category"), [(category,)] * 3)
 
 
+def test_all_products_are_scored_when_the_model_cannot_hold_all_categories(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr("cratelake.models.categories.MAX_CATEGORIES", 2)
+    scored = rows_of(product_category_model(spark, sample_dir))
+    trained = Counter(row["category"] for row in scored if row["category"] and not row["held_out"])
+    assert len(scored) == len(input_rows(sample_dir, "raw_products"))
+    assert {row["predicted_category"] for row in scored} == dict(trained.most_common(2)).keys()
+
+
 def test_districts_are_mostly_right(spark, sample_dir):
     scored = address_district_model(spark, sample_dir)
     tested = rows_of(scored.where("held_out AND city_district IS NOT NULL"))

@@ -1,5 +1,6 @@
 """Every job that SQL can state returns what DuckDB computes from that SQL."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,8 +20,9 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
 
     def compare(name: str, kind: str) -> None:
         session = spark.newSession()
-        for key, value in AS_IF_LARGE.items() if kind == "awkward" else ():
-            session.conf.set(key, value)
+        if kind == "awkward":
+            for key, value in AS_IF_LARGE.items():
+                session.conf.set(key, value)
         result = DEFINED_JOBS[name](session, folders[kind])
         plan = physical_plan(result)
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
@@ -28,7 +30,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=min(os.cpu_count(), 8))
     yield {(case["name"], case["kind"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -125,6 +125,17 @@ def test_batch_that_crashes_after_writing_counts_once(spark, tmp_path, root, mon
     assert_same_rows(monitors.read_address_activity(spark, root), [(at(0), "East", 2, 1, 1)])
 
 
+def test_watermark_on_the_feed_bounds_the_memory_of_records(spark, tmp_path, root):
+    inbox = Inbox(spark, tmp_path / "inbox", ADDRESS_FEED)
+    feed = inbox.stream.withWatermark("arrived_at", "1 day")
+    for records in ([sent(1, 1), sent(2, 100)], [sent(2, 100), sent(3, 101)]):
+        inbox.deliver(records)
+        query = monitors.start_address_activity(feed, root)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_same_rows(monitors.read_address_activity(spark, root).select("record_count"), [(1,)] * 3)
+
+
 def test_query_with_an_interval_keeps_running_and_leaves_the_session_alone(spark, tmp_path, root):
     inbox = Inbox(spark, tmp_path / "inbox", ADDRESS_FEED)
     query = monitors.start_address_activity(inbox.stream, root, interval="100 milliseconds")
@@ -206,3 +217,5 @@ def test_batch_log_compacts_and_takes_a_repeated_batch_once(spark, root):
     assert_same_rows(log.read(spark), [("a", 11111)])
     assert_same_rows(log.entries(spark), [("a", 1111), ("a", 10000)])
     assert_same_rows(log.entries(spark, before=3), [("a", 11), ("a", 100)])
+    expired = sorted(Path(folder).name for folder in log.superseded(spark))
+    assert expired == ["batch-0000000000"]
