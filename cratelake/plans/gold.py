@@ -30,7 +30,7 @@ def client_addresses(clients: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def product_catalog(products: DataFrame) -> DataFrame:
-    """Regroup stored silver rows into one row per product, with its packages in their first order.
+    """Regroup stored silver rows into one row per product, with its packages in array order.
 
     The ``name`` is that of the first package, since silver does not keep the product's own. A group
     is the packages of one bronze record, so it cannot outgrow a task.

@@ -66,7 +66,7 @@ def silver_layer(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def silver_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the active clients."""
+    """Store the client rows whose status is exactly ``active``, unchanged and with any repeats."""
     return _refine(spark, data_dir, output, "clients")
 
 

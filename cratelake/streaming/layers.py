@@ -33,6 +33,7 @@ def start_bronze_files(
 
 
 def read_bronze_files(spark: SparkSession, schema: StructType, root: str) -> DataFrame:
+    """The rows of all files landed so far."""
     return Table(table_folder(root), record(record(file_id=BIGINT), schema)).read(spark)
 
 
@@ -68,6 +69,7 @@ def start_gold_client_addresses(
 
 
 def read_gold_client_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched address records of all finished batches."""
     return _address_log(root).read(spark)
 
 

@@ -53,6 +53,7 @@ def start_address_activity(
 
 
 def read_address_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The counts so far, one row per hour and state."""
     return _activity_log(root).read(spark)
 
 
@@ -78,6 +79,7 @@ def start_new_packages(
 
 
 def read_new_packages(spark: SparkSession, root: str) -> DataFrame:
+    """The unknown packages seen so far, one row for each."""
     return _package_log(root).read(spark)
 
 

@@ -60,6 +60,7 @@ def start_pairs(
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The pairs found so far."""
     return Table(table_folder(root), PAIRS).read(spark)
 
 

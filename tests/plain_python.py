@@ -128,6 +128,26 @@ def components_of(product: dict) -> list[tuple]:
     return [tuple(field_of(package, path) for path in paths) for package in packages]
 
 
+def silver_rows_of(product: dict) -> Iterator[tuple]:
+    """A product's silver rows without their key."""
+    for position, component in enumerate(components_of(product)):
+        package = product["packages"][position]
+        sizes = field_of(package, "measurements")
+        yield (
+            field_of(package, "name"),
+            product["category"],
+            field_of(package, "typeName"),
+            *(field_of(sizes, f"dimensions.{side}") for side in ("width", "height", "length")),
+            field_of(sizes, "weight.value"),
+            field_of(sizes, "volume.value"),
+            field_of(package, "quantity"),
+            *(product[name] for name in ("price", "currency", "url")),
+            component,
+            product["id"],
+            position,
+        )
+
+
 def catalog_entry(product: dict) -> tuple:
     """A product's gold row without its key."""
     attributes = (product[name] for name in ("category", "url", "price", "currency"))

@@ -20,8 +20,9 @@ def test_client_estimates_at_every_level(spark, data_dir):
     clients = defaultdict(list, {(0, None, None): []})
     for row in input_rows(data_dir, "raw_addresses"):
         areas = [(0, None, None), (1, row["country"], None), (2, row["country"], row["state"])]
-        for area in areas if row["client_id"] is not None else []:
-            clients[area].append(row["client_id"])
+        if row["client_id"] is not None:
+            for area in areas:
+                clients[area].append(row["client_id"])
 
     found = tuples_of(estimates.approx_clients_by_area(spark, data_dir))
     assert Counter(row[:3] for row in found) == Counter(clients.keys())

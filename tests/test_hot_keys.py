@@ -2,7 +2,6 @@
 
 import math
 import statistics
-from collections import defaultdict
 from random import Random
 
 import pytest
@@ -129,10 +128,8 @@ def test_pages_hold_every_value_once(spark, any_size):
 
 
 def test_quantiles_are_exact_with_repeats_and_nulls(spark, any_size):
-    groups = defaultdict(list, grouped_values())
+    groups = grouped_values() | {"unknown": [None] * 4, "lone unknown": [None]}
     groups["hot"] += [7] * 50 + [None] * 5
-    groups["unknown"] += [None] * 4
-    groups["lone unknown"] += [None]
 
     def summary(values):
         known = sorted(float(value) for value in values if value is not None)

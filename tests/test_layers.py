@@ -3,7 +3,7 @@
 import json
 import logging
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,7 +17,13 @@ from cratelake.plans.drills import full_refresh_restart
 from cratelake.plans.lake import LAYER_SCHEMAS, Lake
 from cratelake.plans.refresh import full_refresh, refresh, table_counts
 from cratelake.sources.arguments import require_format
-from tests.plain_python import catalog_entry, components_of, field_of, landed_dataset, to_float
+from tests.plain_python import (
+    catalog_entry,
+    components_of,
+    landed_dataset,
+    silver_rows_of,
+    to_float,
+)
 from tests.support import (
     UUID_PATTERN,
     assert_same_rows,
@@ -85,12 +91,15 @@ def expected_layers(data_dir: str) -> dict[str, list]:
     raw = LAYER_SCHEMAS["raw"]
     tables = {name: landed_dataset(data_dir, name, schema) for name, schema in raw.items()}
     active = [client for client in tables["clients"] if client["status"] == "active"]
+    by_id = defaultdict(list)
+    for client in active:
+        by_id[client["client_id"]].append(client)
     nobody = dict.fromkeys(schemas.CLIENTS.names)
     joined = [
         client | address | {"lat": to_float(address["lat"]), "lon": to_float(address["lon"])}
         for address in tables["addresses"]
         if address["client_id"] is not None
-        for client in [c for c in active if c["client_id"] == address["client_id"]] or [nobody]
+        for client in by_id.get(address["client_id"], [nobody])
     ]
     return tables | {"active": active, "joined": joined}
 
@@ -257,27 +266,10 @@ def test_restart_drill_ends_with_the_tables_of_an_unbroken_run(spark, data_dir,
 
 
 def test_silver_products_has_a_row_per_package_and_a_key_per_product(spark, data_dir):
-    sides = [f"measurements.dimensions.{side}" for side in ("width", "height", "length")]
-    amounts = [f"measurements.{amount}.value" for amount in ("weight", "volume")]
     products = [product for product in input_rows(data_dir, "raw_products") if product["packages"]]
-    expected = [
-        (
-            *(field_of(package, path) for path in ("name", "typeName", *sides, *amounts)),
-            component[2],
-            *(product[name] for name in ("category", "price", "currency", "url")),
-            component,
-            product["id"],
-            position,
-        )
-        for product in products
-        for position, (package, component) in enumerate(
-            zip(product["packages"], components_of(product))
-        )
-    ]
     stored = silver.silver_products(spark, data_dir)
-    columns = [name for name in stored.columns if name not in ("product_id", "category")]
-    columns.insert(columns.index("price"), "category")
-    assert_same_rows(stored.select(*columns), expected)
+    expected = [row for product in products for row in silver_rows_of(product)]
+    assert_same_rows(stored.drop("product_id"), expected)
 
     keys = Counter(key for (key,) in tuples_of(stored.select("product_id")))
     assert sorted(keys.values()) == sorted(len(product["packages"]) for product in products)

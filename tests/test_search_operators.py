@@ -83,7 +83,8 @@ def test_neighbors_at_any_density_and_over_the_edges_of_the_map(spark, k, radius
     for point in points:
         others = sorted((great_circle_m(point, other), other) for other in points if other != point)
         for rank, (metres, other) in enumerate(others[:k], start=1):
-            expected += [(*point, rank, *other, metres)] if metres <= radius_m else []
+            if metres <= radius_m:
+                expected.append((*point, rank, *other, metres))
     rows = frame(spark, points + points[:9], "lat double, lon double")
     assert_same_rows(nearest_neighbors(rows, k, radius_m), expected)
 
