@@ -149,7 +149,7 @@ def test_reading_one_country_touches_only_its_folders(spark, awkward_dir, tmp_pa
     table = publishing.partitioned_table_sink(spark, awkward_dir, str(tmp_path))
     expected = [row for row in rows_of(table) if row["country"] == "007"]
     for file in set(data_files(tmp_path)) - set(data_files(tmp_path / "country=007")):
-        # Spoilt on purpose, so that opening any other country's file fails the test.
+        # Broken content, made up so that opening any other country's file fails the test.
         file.write_bytes(b"not Parquet")
     assert expected
     assert_same_rows(table.where("country = '007'"), expected)

@@ -162,7 +162,7 @@ def test_failure_among_parallel_writes_stops_the_refresh(spark, lake):
 def test_atomic_table_survives_a_refresh_that_fails_while_writing(spark, lake):
     lake = replace(lake, atomic={"silver.clients"})
     refresh(spark, lake, last="silver")
-    # Spoilt on purpose, so that a task of the silver write fails.
+    # A broken file, made up so that a task of the silver write fails.
     Path(lake.table("bronze", "clients").path, "spoilt.parquet").write_bytes(b"not Parquet")
     with pytest.raises(LayerError, match="silver layer stopped at clients.*spoilt.parquet"):
         refresh(spark, lake, first="silver")
