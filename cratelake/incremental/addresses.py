@@ -1,10 +1,12 @@
 """Bringing the address tables up to date from the feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.functions.times import utc_day
-from cratelake.incremental.feeds import client_changes, last_sent
+from cratelake.incremental.feeds import accumulate, last_sent, last_updated, without_stale
 from cratelake.operators.joins import lookup_join
 from cratelake.operators.merging import apply_changes
 from cratelake.plans.gold import client_addresses
@@ -23,16 +25,15 @@ def merge_client_addresses(
     gold: DataFrame,
     clients: DataFrame,
     addresses: DataFrame,
-    client_feed: DataFrame,
-    address_feed: DataFrame,
+    newest_clients: DataFrame,
+    new_addresses: DataFrame,
 ) -> DataFrame:
-    """The gold client addresses as a rebuild would give them, joining only what the feeds touch.
+    """The gold client addresses as a rebuild would give them, joining only what has changed.
 
-    ``clients`` and ``addresses`` are the bronze tables, and the feeds hold the records sent since
-    those were landed. A gold row is joined anew if its address or its client has changed.
+    ``clients`` and ``addresses`` are the bronze tables. The other two hold the winning feed record
+    of each key since those were landed. A row is joined anew if its address or client has changed.
     """
-    new_clients = materialize(client_changes(clients, client_feed), "client-changes")
-    new_addresses = materialize(last_sent(address_feed, "address_id"), "address-changes")
+    new_clients = materialize(without_stale(newest_clients, clients), "client-changes")
     client_ids, address_ids = new_clients.select("client_id"), new_addresses.select("address_id")
 
     of_changed_clients = lookup_join(addresses, client_ids, ["client_id"], "semi")
@@ -70,12 +71,17 @@ def gold_client_addresses_incremental(
 ) -> DataFrame:
     """Merge both feeds into the gold client addresses, which a first run builds from bronze."""
     table = SnapshotTable(output_folder(spark, output, "client-addresses"), GOLD_CLIENT_ADDRESSES)
-    clients, addresses, *feeds = (
+    clients, addresses, client_feed, address_feed = (
         load(spark, data_dir, name)
         for name in ("raw_clients", "raw_addresses", "client_feed", "address_feed")
     )
     if not table.exists(spark):
         table.write(client_addresses(active_clients(clients), with_numeric_position(addresses)))
+    by_address = partial(last_sent, key="address_id")
+    feeds = (
+        accumulate(client_feed, f"{table.path}/client-feed", last_updated),
+        accumulate(address_feed, f"{table.path}/address-feed", by_address),
+    )
     return table.replace(merge_client_addresses(table.read(spark), clients, addresses, *feeds))
 
 

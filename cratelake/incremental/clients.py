@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from cratelake.incremental.feeds import client_changes, never_merged
+from cratelake.incremental.feeds import accumulate, last_updated, without_stale
 from cratelake.operators.grouping import last_per_key
 from cratelake.operators.merging import apply_changes
 from cratelake.operators.rows import drop_null_keys
@@ -13,6 +13,7 @@ from cratelake.schemas import BIGINT, CLIENTS, DATE, INT, TEXT, record
 from cratelake.sources.snapshots import SnapshotTable
 from cratelake.sources.tables import Table, load, output_folder
 
+# The number of the feed record that a row came from is null on rows that came from bronze.
 MERGED_CLIENTS = record(CLIENTS, last_seq=BIGINT)
 
 STATUS_HISTORY = record(
@@ -25,13 +26,13 @@ STATUS_HISTORY = record(
 )
 
 
-def merge_clients(silver: DataFrame, bronze: DataFrame, feed: DataFrame) -> DataFrame:
-    """The silver clients after the ``feed``, which holds the records sent since bronze was landed.
+def merge_clients(silver: DataFrame, bronze: DataFrame, newest: DataFrame) -> DataFrame:
+    """The silver clients after the ``newest`` feed record of each client since bronze was landed.
 
     A client's newest record replaces all of its rows, or removes them if it is not active. Bronze
     decides whether a record is stale, because silver has forgotten the inactive versions.
     """
-    changes = client_changes(bronze, feed).withColumnRenamed("seq", "last_seq")
+    changes = without_stale(newest, bronze).withColumnRenamed("seq", "last_seq")
     return apply_changes(silver, [changes.select("client_id")], inserts=active_clients(changes))
 
 
@@ -67,8 +68,9 @@ def silver_clients_upsert(
     table = SnapshotTable(output_folder(spark, output, "clients"), MERGED_CLIENTS)
     bronze, feed = load(spark, data_dir, "raw_clients"), load(spark, data_dir, "client_feed")
     if not table.exists(spark):
-        table.write(never_merged(active_clients(bronze)))
-    return table.replace(merge_clients(table.read(spark), bronze, feed))
+        table.write(active_clients(bronze).to(MERGED_CLIENTS))
+    newest = accumulate(feed, f"{table.path}/client-feed", last_updated)
+    return table.replace(merge_clients(table.read(spark), bronze, newest))
 
 
 def client_status_history(

@@ -1,10 +1,13 @@
 """Which record of a feed speaks for its key. Arrival order and redelivery play no part."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratelake.operators.grouping import last_per_key
 from cratelake.operators.rows import drop_null_keys
+from cratelake.sources.snapshots import SnapshotTable
 
 
 def last_sent(feed: DataFrame, key: str) -> DataFrame:
@@ -18,17 +21,22 @@ def last_updated(client_feed: DataFrame) -> DataFrame:
     return last_per_key(drop_null_keys(client_feed, key), key, ["updated_at", "seq"])
 
 
-def client_changes(clients: DataFrame, client_feed: DataFrame) -> DataFrame:
-    """Each client's newest feed record, unless ``clients`` already holds a later version."""
+def without_stale(newest: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each client's ``newest`` feed record, unless ``clients`` already holds a later version."""
     known = clients.groupBy("client_id").agg(F.max("updated_at").alias("known_at"))
     return (
-        last_updated(client_feed)
-        .join(known, "client_id", "left")
+        newest.join(known, "client_id", "left")
         .where(F.col("known_at").isNull() | (F.col("updated_at") >= F.col("known_at")))
         .drop("known_at")
     )
 
 
-def never_merged(rows: DataFrame) -> DataFrame:
-    """Add the ``last_seq`` of rows that no feed record has touched."""
-    return rows.withColumn("last_seq", F.lit(None).cast("bigint"))
+def accumulate(feed: DataFrame, path: str, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store and return the ``winners`` among this feed and all that were merged before it.
+
+    A merged table forgets its deleted keys and the age of its rows. With this memory beside it, it
+    can take a feed in any portions and any order, and an old record never undoes a newer one.
+    """
+    spark = feed.sparkSession
+    memory = SnapshotTable(path, feed.schema)
+    return memory.replace(winners(feed.union(memory.read(spark)) if memory.exists(spark) else feed))

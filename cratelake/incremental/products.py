@@ -1,10 +1,12 @@
 """Bringing the catalogue and the inventory up to date from the product feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.functions.keys import derived_key
-from cratelake.incremental.feeds import last_sent, never_merged
+from cratelake.incremental.feeds import accumulate, last_sent
 from cratelake.operators.joins import balanced_join
 from cratelake.operators.merging import apply_changes
 from cratelake.operators.rows import drop_null_keys
@@ -17,6 +19,7 @@ from cratelake.schemas import (
     GOLD_PRODUCTS,
     PACKAGE_DESCRIPTION,
     PACKAGE_KEY,
+    TIMESTAMP,
     record,
 )
 from cratelake.sources.snapshots import SnapshotTable
@@ -24,21 +27,21 @@ from cratelake.sources.tables import load, output_folder
 from cratelake.views import package_list, package_rows
 from cratelake.workspace import materialize
 
+# The number and time of the feed record that a row came from are null on rows from bronze.
 MERGED_PRODUCTS = record(GOLD_PRODUCTS, source_id=BIGINT, last_seq=BIGINT)
-MERGED_PACKAGES = record(GOLD_PACKAGES, last_seq=BIGINT)
+MERGED_PACKAGES = record(GOLD_PACKAGES, last_seq=BIGINT, sent_at=TIMESTAMP)
 
 
-def merge_products(catalog: DataFrame, feed: DataFrame) -> DataFrame:
-    """The catalogue after the ``feed``, which holds the records sent since bronze was landed.
+def merge_products(catalog: DataFrame, newest: DataFrame) -> DataFrame:
+    """The catalogue after the ``newest`` feed record of each product since bronze was landed.
 
     A product's last record replaces its rows, or removes them if it has no packages. A known
     product keeps one of its keys. A new one gets a key derived from its number, so that a repeated
     merge agrees with the first.
     """
-    records = feed.withColumnsRenamed({"id": "source_id"}).withColumns(
+    changes = newest.withColumnsRenamed({"id": "source_id"}).withColumns(
         {"name": F.get("packages.name", 0), "product_components": package_list(COMPONENT.names)}
     )
-    changes = last_sent(records.drop("packages"), "source_id")
     known_keys = catalog.groupBy("source_id").agg(F.min("product_id").alias("product_id"))
     product_id = F.coalesce("product_id", derived_key(PRODUCT_KEY_PREFIX, "source_id"))
     inserts = (
@@ -55,15 +58,15 @@ def merge_packages(inventory: DataFrame, feed: DataFrame, stock: int) -> DataFra
     Known packages keep their stock, and new ones open with ``stock``. Stored rows and feed elements
     compete in one aggregation, in which keys with nulls meet like any others.
     """
-    # Within a record the first mention wins. A stored row has no rank, and so loses to any mention.
-    rank = F.struct("sent_at", "last_seq", -F.col("package_pos"))
     keep = ["sent_at", F.col("seq").alias("last_seq")]
     mentions = package_rows(feed, [*PACKAGE_KEY, *PACKAGE_DESCRIPTION], keep)
+    # The last record wins, and within it the first mention. Rows that no feed has touched lose.
+    ranked = F.struct("sent_at", "last_seq", -F.col("package_pos"), *PACKAGE_DESCRIPTION)
     return (
-        inventory.unionByName(mentions.withColumn("rank", rank), allowMissingColumns=True)
+        inventory.unionByName(mentions, allowMissingColumns=True)
         .groupBy(*PACKAGE_KEY)
         .agg(
-            F.max(F.struct("rank", "last_seq", *PACKAGE_DESCRIPTION)).alias("winner"),
+            F.max(ranked).alias("winner"),
             F.coalesce(F.max("stock_quantity"), F.lit(stock).cast("int")).alias("stock_quantity"),
         )
         .select("*", "winner.*")
@@ -106,8 +109,10 @@ def gold_products_upsert(
     table = SnapshotTable(output_folder(spark, output, "products"), MERGED_PRODUCTS)
     if not table.exists(spark):
         silver = materialize(flatten_products(load(spark, data_dir, "raw_products")), "products")
-        table.write(never_merged(product_catalog(silver)))
-    return table.replace(merge_products(table.read(spark), load(spark, data_dir, "product_feed")))
+        table.write(product_catalog(silver).to(MERGED_PRODUCTS))
+    feed = load(spark, data_dir, "product_feed")
+    newest = accumulate(feed, f"{table.path}/product-feed", partial(last_sent, key="id"))
+    return table.replace(merge_products(table.read(spark), newest))
 
 
 def gold_packages_merge(
@@ -117,9 +122,9 @@ def gold_packages_merge(
     table = SnapshotTable(output_folder(spark, output, "packages"), MERGED_PACKAGES)
     if not table.exists(spark):
         silver = flatten_products(load(spark, data_dir, "raw_products"))
-        table.write(never_merged(package_inventory(silver)))
+        table.write(package_inventory(silver).to(MERGED_PACKAGES))
     merged = merge_packages(table.read(spark), load(spark, data_dir, "product_feed"), stock)
-    return table.replace(merged).where(F.col("last_seq").isNotNull())
+    return table.replace(merged).where(F.col("last_seq").isNotNull()).drop("sent_at")
 
 
 def product_extraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def read_files(
         rows = reader.load(path, name, schema)
     except Exception as error:
         raise ReadError(f"Cannot read {path} as {name}: {brief(error)}") from error
-    if name == "csv" and "linesep" not in given and rows.columns:
+    if name == "csv" and given.get("linesep", "\n") == "\n" and rows.columns:
         return _without_carriage_returns(rows, str(given.get("nullvalue", "")))
     return rows
 
@@ -77,10 +77,11 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def _without_carriage_returns(rows: DataFrame, null_marker: str) -> DataFrame:
-    """Remove the carriage returns that a wrong guess of the line ending leaves in text columns.
+    """Remove the carriage returns that remain in text columns when CRLF lines are split at the LF.
 
-    Spark takes a file's first line break for its line ending, even a quoted one. When that is an LF
-    in a CRLF file, each record's last field keeps the CR and each empty line becomes a record.
+    Each record's last field then keeps the CR, and each empty line becomes a record. It happens
+    with ``lineSep`` set to LF, which lets a file mix both endings, but also without: Spark takes a
+    file's first line break for its line ending, even a quoted one.
     """
     columns = all_columns(rows)
     ends_record = [following.isNull() for following in columns[1:]] + [F.lit(True)]

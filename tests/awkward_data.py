@@ -134,6 +134,7 @@ CSV_BODIES = {
     "clients": [
         "",
         CLIENT_HEADER,
+        "Id,Name\r\nc8,mixed\nc9,endings\r\n\r\n\nc10\n",
         f'{CLIENT_HEADER}\nc1,"a,""b""\nc", x ,"",\\,1990-05-01,,"d\\",'
         "2021-02-30,01/05/1990,active\n\n",
         "Id,Name\r\n#c2,Bo\r\n\r\nc3,,,,,,,,2020-01-02T10:11:12,unknown,active,extra\r\n,,\r\nc4,𝒵",
@@ -142,6 +143,7 @@ CSV_BODIES = {
     "addresses": [
         "",
         "\n",
+        "c5;mixed\r\nc6;endings\nc7;NULL\r\n",
         'c1;a1;"x;""y""\nz";"";NULL;;s; t ;007;V;40.5;-3.75\r\n'
         "c2;NULL\r\n\r\n;;;;;;;;;;n/a;NULL\r\n",
         'c3;a3;n;r;1;s;d;s;001;V;1e1;40,5;extra\n\n"c4";"a\\"\nnull',

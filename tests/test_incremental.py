@@ -10,27 +10,45 @@ from cratelake.incremental import addresses, clients, products
 from cratelake.schemas import ADDRESS_FEED, PACKAGE_KEY
 from cratelake.sources import folders
 from cratelake.sources.snapshots import SnapshotTable
+from tests.awkward_data import awkward_tables
 from tests.plain_python import catalog_entry, components_of
-from tests.support import UUID_PATTERN, assert_same_rows, data_files, frame, input_rows, rows_of
+from tests.support import (
+    UUID_PATTERN,
+    assert_same_rows,
+    data_files,
+    frame,
+    input_rows,
+    rows_of,
+    write_data_folder,
+)
 
 EARLIEST = datetime.min.replace(tzinfo=UTC)
 
+MERGES = [
+    clients.silver_clients_upsert,
+    addresses.gold_client_addresses_incremental,
+    addresses.address_partition_reload,
+    products.gold_products_upsert,
+    products.gold_packages_merge,
+]
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        clients.silver_clients_upsert,
-        addresses.gold_client_addresses_incremental,
-        addresses.address_partition_reload,
-        products.gold_products_upsert,
-        products.gold_packages_merge,
-    ],
-)
+
+@pytest.mark.parametrize("job", MERGES)
 def test_merging_twice_changes_nothing(spark, awkward_dir, tmp_path, job):
     once = rows_of(job(spark, awkward_dir, str(tmp_path)))
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), once)
 
 
+@pytest.mark.parametrize("job", MERGES)
+def test_feeds_can_be_merged_in_portions_and_out_of_order(spark, awkward_dir, tmp_path, job):
+    tables = awkward_tables()
+    for half in (0, 1):
+        feeds = {name: rows[half::2] for name, rows in tables.items() if name.endswith("_feed")}
+        portion = write_data_folder(tmp_path / f"portion-{half}", **tables | feeds)
+        merged = job(spark, portion, str(tmp_path / "table"))
+    assert_same_rows(merged.drop("product_id"), job(spark, awkward_dir).drop("product_id"))
+
+
 def test_merge_that_stops_before_publishing_can_be_run_again(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
