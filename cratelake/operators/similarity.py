@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cratelake.session import parallelism
 
 MAX_EDITS = 2
-SEGMENT_LENGTH = 3
+
+# Shorter segments mean more signatures, but far fewer chance partners in a large group.
+SEGMENT_LENGTH = 2
 
 # Beyond these counts the segments get shorter or longer instead. They always cover the whole text.
 MIN_SEGMENTS = 4
@@ -27,7 +29,7 @@ def join_within_two_edits(
 
     Each side has one row per key and text, and no null in either. A pair appears once for every
     signature that it shares, so reduce the result with an aggregate that ignores repeats. The right
-    side gets nine times as many signatures and should be the smaller one.
+    side gets up to nine times as many signatures and should be the smaller one.
     """
     signed_left = _with_signatures(left, keys, left_text, shifts=[0])
     signed_right = _with_signatures(right, keys, right_text, shifts=[-1, 0, 1])
@@ -57,6 +59,8 @@ def _with_signatures(
         .withColumn("_segments", F.least(wanted_segments, F.lit(MAX_SEGMENTS)))
         .withColumn("_first", F.explode(F.sequence(F.lit(0), segments - 2)))
         .withColumn("_second", F.explode(F.sequence(first + 1, segments - 1)))
+        # With nothing between the two segments, only the sum of their shifts matters.
+        .where((second > first + 1) | (first_shift - second_shift).between(0, 1))
     )
 
     def start(segment: Column) -> Column:

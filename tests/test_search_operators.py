@@ -98,7 +98,7 @@ def test_every_pair_within_two_edits_is_found_at_any_length(spark):
 
     short = {"".join(letters) for size in range(5) for letters in product("ab", repeat=size)}
     groups = {0: short}
-    for length in (5, 8, 12, 13, 19, 40, 71, 73, 150):
+    for length in (5, 8, 9, 12, 13, 19, 40, 47, 49, 71, 73, 150):
         texts = ["".join(random.choices("abc𝒵", k=length))]
         for _ in range(14):
             texts.append(edited(random.choice(texts)))
