@@ -11,7 +11,7 @@ from cratelake.sources.tables import load
 
 
 def clients_with_status(spark: SparkSession, data_dir: str, status: str = "inactive") -> DataFrame:
-    """List the client rows that have exactly one status; by default those to win back."""
+    """List the client rows with a given status; by default the inactive ones, to win them back."""
     return load(spark, data_dir, "raw_clients").where(F.col("status") == status)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cratelake.incremental.feeds import last_updated
+from cratelake.operators.joins import lookup_join
+from cratelake.operators.skew import hot_keys
 from cratelake.plans.gold import client_addresses
 from cratelake.plans.silver import active_clients
 from cratelake.schemas import ADDRESSES, BIGINT, CLIENTS, GOLD_CLIENT_ADDRESSES, record
@@ -55,12 +57,16 @@ def start_gold_client_addresses(
     feed: DataFrame, clients: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each address record once, joined to the silver ``clients`` as in the gold layer."""
+    key = ["client_id"]
+    [hot_clients] = hot_keys([clients], key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The join reads the batch twice, and the second read should not go through the state again.
-        batch.persist()
+        # Cached and counted, the batch passes through the state once and has a known size. If its
+        # ids are few, Spark picks their clients in a plain scan instead of shuffling all of them.
         try:
-            _address_log(root).append(client_addresses(clients, batch), batch_id)
+            batch.persist().count()
+            owners = lookup_join(clients, batch.select(*key).distinct(), key, "semi", hot_clients)
+            _address_log(root).append(client_addresses(owners, batch), batch_id)
         finally:
             batch.unpersist()
 

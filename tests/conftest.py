@@ -44,7 +44,9 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
-    """Each kind of data folder in turn."""
+    """Each kind of data folder in turn. The awkward rows also take the paths of large tables."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
