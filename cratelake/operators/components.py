@@ -36,6 +36,14 @@ def link_members(members: DataFrame, node: str, group: Sequence[str]) -> DataFra
     return spokes.where(F.col("src") != F.col("dst"))
 
 
+def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``node`` that has an edge, with the one node that stands for its ``component``."""
+    if passes := list(_contract(edges, edges_per_task)):
+        # From the smallest graph back to the largest, so each pass is joined once at its own size.
+        return reduce(_hand_down, reversed(passes))
+    return edges.select("src", "dst").toDF("node", "component").limit(0)
+
+
 def with_component_totals(
     nodes: DataFrame,
     node: str,
@@ -47,12 +55,9 @@ def with_component_totals(
 
     ``edges`` has the columns ``src`` and ``dst``, in either direction and with any repeats.
     """
-    labelled = nodes.withColumn("component", F.col(node))
-    if passes := list(_contract(edges, edges_per_task)):
-        # From the smallest graph back to the largest, so each pass is joined once at its own size.
-        labels = reduce(_hand_down, reversed(passes)).withColumnRenamed("node", node)
-        component = F.coalesce("component", node)
-        labelled = nodes.join(labels, node, "left").withColumn("component", component)
+    labels = component_labels(edges, edges_per_task).withColumnRenamed("node", node)
+    component = F.coalesce("component", node)
+    labelled = nodes.join(labels, node, "left").withColumn("component", component)
     labelled = materialize(labelled, "components")
     summary = labelled.groupBy("component").agg(*(totals[name].alias(name) for name in totals))
     return lookup_join(labelled, summary, ["component"]).select(*nodes.columns, *totals)
@@ -69,10 +74,9 @@ def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
             return
         tasks = max(math.ceil(edge_count / edges_per_task), least_tasks)
         draws = [F.xxhash64(F.lit(number), end).alias(f"{end}_draw") for end in ("src", "dst")]
-        local_roots = (
-            edges.repartitionByRange(tasks, "src", "dst")
-            .select("src", "dst", *draws)
-            .mapInArrow(_contract_locally, record(node=node_type, root=node_type))
+        dealt = edges.repartitionByRange(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
+        local_roots = dealt.select("src", "dst", *draws).mapInArrow(
+            _contract_locally, record(node=node_type, root=node_type)
         )
         if tasks == 1:
             yield materialize(local_roots.toDF("node", "component"), "roots")
@@ -104,11 +108,11 @@ def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     by_draw = np.argsort(draws, kind="stable")
     src, dst = np.split(np.argsort(by_draw)[codes], 2)
     nodes = ends.dictionary.take(by_draw)
-    roots = nodes.take(_least_reachable(src, dst, len(nodes)))
+    roots = nodes.take(least_reachable(src, dst, len(nodes)))
     yield pa.record_batch({"node": nodes, "root": roots})
 
 
-def _least_reachable(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+def least_reachable(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
     """Union-find on arrays: hang each root under its least neighbour, then flatten the trees."""
     root = np.arange(size)
     while len(src):
