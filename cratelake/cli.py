@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 from functools import partial
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 
+import cratelake
 from cratelake.errors import FormatUnavailableError, LayerError, ReadError, brief
 from cratelake.jobs import Job, find_jobs, summary
 from cratelake.plans.gold import OPENING_STOCK
@@ -19,9 +21,9 @@ from cratelake.sources.writers import write_files
 logger = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, package: ModuleType = cratelake) -> int:
+    """Run one command, with the jobs of ``package``, and return its exit status."""
+    options = _parser(package).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cratelake").setLevel(logging.INFO)
     try:
@@ -35,8 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cratelake")
+def _parser(package: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True)
 
@@ -51,11 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     per_table("--format", type=_assignment, metavar="LAYER.TABLE=FORMAT", help="such as delta")
     per_table("--atomic", metavar="LAYER.TABLE", help="replace a table all or nothing")
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    jobs = find_jobs(package)
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs, jobs=jobs)
 
     run = commands.add_parser("run", help="run one job on a data folder")
     names = run.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         command = names.add_parser(name, description=inspect.getdoc(job))
         command.set_defaults(command=_run, job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -85,8 +88,8 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in options.jobs.items():
         print(f"{name:34} {summary(job)}")
 
 

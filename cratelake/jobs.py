@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +18,21 @@ import cratelake
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name, in the order of their modules."""
+def find_jobs(package: ModuleType = cratelake) -> dict[str, Job]:
+    """A package's jobs by name, in the order of their modules.
+
+    A subpackage with a command line of its own is not imported.
+    """
     jobs = {}
-    for found in pkgutil.walk_packages(cratelake.__path__, "cratelake."):
-        module = importlib.import_module(found.name)
+    for found in pkgutil.iter_modules(package.__path__):
+        if resources.files(package).joinpath(found.name, "__main__.py").is_file():
+            continue
+        module = importlib.import_module(f"{package.__name__}.{found.name}")
         for name, member in vars(module).items():
             if _is_job(member) and member.__module__ == module.__name__:
                 jobs[name] = member
+        if found.ispkg:
+            jobs |= find_jobs(module)
     return jobs
 
 

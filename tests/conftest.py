@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         # Half an hour off the full hours of UTC, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
