@@ -2,19 +2,20 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and only
 on the preserved side of an outer join. Joins with an aggregate, or with repeated keys on both
-sides, fall outside that. These joins count the keys first and deal the rows of each hot key over
-several tasks; all other keys are joined as they are. They never force a broadcast, and Spark stays
-free to broadcast a side that it has measured to be small.
+sides, fall outside that. These joins sample the keys first and deal the rows of each hot key over
+several tasks; all other keys are joined as they are. They force no broadcast of either side, and
+Spark stays free to broadcast one that it has measured to be small.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from types import EllipsisType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratelake.operators.skew import HotKeys, hot_keys, slice_count
+from cratelake.operators.skew import HotKeys, hot_keys, with_slice_count
 
 
 def balanced_join(
@@ -38,18 +39,18 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys | None = None,
+    hot: HotKeys | EllipsisType = ...,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` that has one or a few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass ``hot`` to save counting the keys of
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass ``hot`` to save sampling the keys of
     rows that are dear to compute; it affects the balance of the join and never its result.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Look up as inner, left, semi or anti, not {how!r}.")
-    if hot is None:
+    if hot is ...:
         [hot] = hot_keys([rows], keys)
-    return _sliced_join(rows, lookup, keys, how, hot, hot_right={})
+    return _sliced_join(rows, lookup, keys, how, hot, hot_right=None)
 
 
 def _sliced_join(
@@ -61,34 +62,36 @@ def _sliced_join(
     hot_right: HotKeys,
 ) -> DataFrame:
     on = list(keys)
-    if hot_left:
-        left, right = _deal(left, right, slice_count(keys, hot_left), "_left_slice")
+    if hot_left is not None:
+        left, right = _deal(left, right, keys, hot_left, "_left_slice")
         on.append("_left_slice")
-    if hot_right:
-        right, left = _deal(right, left, slice_count(keys, hot_right), "_right_slice")
+    if hot_right is not None:
+        right, left = _deal(right, left, keys, hot_right, "_right_slice")
         right = right.withColumn("_matched", F.lit(True))
         on.append("_right_slice")
     joined = left.join(right, on, how)
-    if hot_right and how == "left":
+    if hot_right is not None and how == "left":
         # A key that is hot on the right has partners, so a copy that met an empty slice is not an
         # unmatched row. Only null keys match nothing there, and they keep their first copy.
         has_null = reduce(or_, map(F.isnull, keys))
-        unmatched = (slice_count(keys, hot_right) == 1) | (has_null & (F.col("_right_slice") == 0))
+        unmatched = (F.col("_right_slices") == 1) | (has_null & (F.col("_right_slice") == 0))
         joined = joined.where(F.col("_matched").isNotNull() | unmatched)
-    return joined.drop("_left_slice", "_right_slice", "_matched")
+    return joined.drop("_left_slice", "_left_slices", "_right_slice", "_right_slices", "_matched")
 
 
 def _deal(
-    dealt: DataFrame, copied: DataFrame, slices: Column, name: str
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row of ``dealt`` in one slice of its key, and each row of ``copied`` in all of them.
 
     The slice follows from a row's content and input partition, not from chance or row order, so a
     retried task deals the same way. The partition is what spreads identical rows.
     """
-    hashable = [name for name, data_type in dealt.dtypes if "map<" not in data_type]
-    chosen = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
+    count = f"{name}s"
+    hashable = [column for column, data_type in dealt.dtypes if "map<" not in data_type]
+    drawn = dealt.withColumn(name, F.hash(F.spark_partition_id(), *hashable))
+    drawn, copied = (with_slice_count(rows, keys, hot, count) for rows in (drawn, copied))
     return (
-        dealt.withColumn(name, F.when(slices > 1, chosen).otherwise(0)),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1))),
+        drawn.withColumn(name, F.pmod(name, count)).drop(count),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(count) - 1))),
     )

@@ -15,7 +15,6 @@ def apply_changes(rows: DataFrame, deletes: Sequence[DataFrame], inserts: DataFr
     measure small, Spark broadcasts them and the table streams through without a shuffle.
     """
     kept = rows
-    for keys in deletes:
-        [hot] = hot_keys([rows], keys.columns)
+    for keys, hot in zip(deletes, hot_keys([rows.select(keys.columns) for keys in deletes])):
         kept = lookup_join(kept, keys, keys.columns, "anti", hot)
     return kept.select(*rows.columns).union(inserts.select(*rows.columns))

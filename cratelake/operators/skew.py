@@ -1,58 +1,77 @@
-"""Finding the keys that have too many rows for one task."""
+"""Finding the keys that have too many rows for one task.
 
-import math
+A key with that many rows cannot hide from a thin random sample, so only the sample is counted:
+under a thousandth of the rows is shuffled, whatever the number of distinct keys. Which keys are
+found decides how work is dealt out, and never a result.
+"""
+
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratelake.operators.rows import literal_rows
 from cratelake.session import parallelism
+from cratelake.workspace import materialize
 
 # A key is hot when it has more rows than this session setting allows.
 HOT_KEY_ROWS_SETTING = "spark.cratelake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Keys are not counted if all of them together take no more than this many bytes per allowed row.
-BYTES_PER_KEY = 16
+# A key at the limit is sampled this often. One of twice the size is missed once in 100,000 times.
+SAMPLES_AT_LIMIT = 32
 
-# Only this many keys are reported. Each of the others holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# Up to so many hot keys are written into the plan, and up to so many broadcast from a stored
+# table. Beyond that the table is joined like any other.
+INLINE_KEYS = 200
+BROADCAST_KEYS = 2_000_000
 
 # Slices fall on tasks by hash, so several small ones per task even out better than one large one.
 SLICES_PER_TASK = 4
 
-# The hash of each hot key, with the number of slices that its rows should be dealt into.
-HotKeys = dict[int, int]
+# The hash of each hot key with the number of slices to deal its rows into, or None without any.
+HotKeys = DataFrame | None
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """The hot keys of each table, from one Spark job that reads nothing but the key columns."""
+def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str] | None = None) -> list[HotKeys]:
+    """All hot keys of each table, from one scan of the ``keys``, which default to its columns."""
     spark = tables[0].sparkSession
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hashes = [
-        rows.select(F.lit(number), F.xxhash64(*keys)).toDF("number", "key")
+    rate = min(SAMPLES_AT_LIMIT / limit, 1.0)
+    samples = [
+        rows.select(F.lit(number), F.xxhash64(*(keys or rows.columns))).sample(rate, seed=number)
         for number, rows in enumerate(tables)
-        if _estimated_bytes(rows.select(*keys)) > limit * BYTES_PER_KEY
     ]
-    found: list[HotKeys] = [{} for _ in tables]
-    if hashes:
-        counts = reduce(DataFrame.union, hashes).groupBy("number", "key").count()
-        largest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        tasks = parallelism(spark)
-        for number, key, count in largest:
-            found[number][key] = SLICES_PER_TASK * min(math.ceil(count / limit), tasks)
-    return found
+    counts = reduce(DataFrame.union, samples).toDF("table", "key").groupBy("table", "key").count()
+    tasks = F.ceil(F.col("count") / (rate * limit))
+    slices = SLICES_PER_TASK * F.least(tasks, F.lit(parallelism(spark))).cast("int")
+    found = counts.where(tasks > 1).select("table", "key", slices.alias("slices"))
+
+    listed = found.take(INLINE_KEYS + 1)
+    if not listed:
+        return [None] * len(tables)
+    if len(listed) <= INLINE_KEYS:
+        found = literal_rows(spark, listed, "table int, key bigint, slices int")
+        sizes = Counter(row.table for row in listed)
+    else:
+        found = materialize(found, "hot-keys")
+        sizes = Counter(dict(found.groupBy("table").count().collect()))
+
+    def of_table(number: int) -> DataFrame:
+        own = found.where(F.col("table") == number).drop("table")
+        return F.broadcast(own) if sizes[number] <= BROADCAST_KEYS else own
 
+    return [of_table(number) if sizes[number] else None for number in range(len(tables))]
 
-def slice_count(keys: Sequence[str], hot: HotKeys) -> Column:
-    """The number of slices of a row's key, which is 1 unless the key is hot."""
-    key = F.xxhash64(*keys)
-    slices = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    # The set test spares ordinary keys the scan of the map.
-    return F.when(key.isin(*hot), slices[key]).otherwise(1)
+
+def with_slice_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Add the number of slices of each row's key, which is 1 unless the key is hot."""
+    joined = rows.join(hot.toDF("_hot_key", name), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return joined.drop("_hot_key").withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def by_group_size(
@@ -60,17 +79,11 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit into a task and ``large`` to the others.
 
-    Both must compute the same thing. If there are too many hot keys to list, all go to ``large``.
+    Both must compute the same thing.
     """
     [hot] = hot_keys([rows], keys)
-    if not hot:
+    if hot is None:
         return small(rows)
-    if len(hot) == MAX_HOT_KEYS:
-        return large(rows)
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    return small(rows.where(~is_hot)).union(large(rows.where(is_hot)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which Spark derives from the sizes of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    sized, is_hot = with_slice_count(rows, keys, hot, "_slices"), F.col("_slices") > 1
+    fitting, oversized = (sized.where(chosen).drop("_slices") for chosen in (~is_hot, is_hot))
+    return small(fitting).union(large(oversized))

@@ -11,7 +11,7 @@ from cratelake.operators import skew
 from cratelake.operators.joins import balanced_join, lookup_join
 from cratelake.operators.quantiles import exact_quantiles, median, percentile
 from cratelake.operators.ranking import number_rows, paginate, with_previous
-from tests.support import assert_same_rows, frame, session_settings
+from tests.support import assert_same_rows, data_files, frame, session_settings
 
 KEYS = ["key", "part"]
 
@@ -80,12 +80,23 @@ def test_identical_rows_of_a_dominant_key_are_spread_over_tasks(spark, as_if_lar
     assert max(sizes) < 0.12 * sum(sizes)
 
 
-def test_all_groups_count_as_large_when_the_hot_keys_cannot_be_listed(spark, as_if_large):
-    rows = spark.range(3 * (skew.MAX_HOT_KEYS + 5)).select(F.floor(F.col("id") / 3).alias("key"))
-    sized = skew.by_group_size(
-        rows, ["key"], lambda small: small.limit(0), lambda large: large.distinct()
-    )
-    assert sized.count() == skew.MAX_HOT_KEYS + 5
+def test_every_hot_key_of_both_sides_is_split(spark, as_if_large):
+    def tripled(count, name):
+        return spark.range(3 * count + 1).select(F.floor(F.col("id") / 3), "id").toDF("key", name)
+
+    left, right = tripled(1500, "x"), tripled(10, "y")
+    assert [hot.count() for hot in skew.hot_keys([left, right], ["key"])] == [1500, 10]
+    assert_same_rows(balanced_join(left, right, ["key"], "left"), left.join(right, "key", "left"))
+    large = skew.by_group_size(left, ["key"], lambda small: small.limit(0), lambda large: large)
+    assert large.count() == 3 * 1500
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    key = F.when(F.col("id") < 1000, F.col("id")).otherwise(-1).alias("key")
+    spark.range(2_000_000).select(key).write.parquet(str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 100_000
+    [hot] = skew.hot_keys([spark.read.parquet(str(tmp_path / "rows"))], ["key"])
+    assert_same_rows(hot.select("key"), spark.range(-1, 0).select(F.xxhash64("id")))
 
 
 def test_rows_are_numbered_within_their_groups(spark, any_size):
