@@ -1,57 +1,91 @@
 """Learning product categories from names, prices and packages, with naive Bayes.
 
-Features are hashed, so the model's size depends on the number of categories and not on the data.
+The model is two tables, one with a row per category and one with a row per term and category that
+occur together, so it holds any number of either. Products are scored by joining to them.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.functions.text import empty_to_null
 from cratelake.functions.units import is_positive
 from cratelake.models.holdout import held_out_by_number, may_train
+from cratelake.operators.grouping import last_per_key
+from cratelake.operators.joins import lookup_join
 from cratelake.sources.tables import load
+from cratelake.workspace import materialize
 
-HASHED_FEATURES = 2**13
 SMOOTHING = 0.05
 
-# The model predicts at most this many categories, the commonest ones. Every task receives it, and
-# this keeps it within 64 MB.
-MAX_CATEGORIES = 1000
+# A term that occurs in more categories than this says little about which of them to consider.
+TELLING_BREADTH = 32
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """The categories seen in training, and a classifier that predicts a position among them."""
+    """Log-probabilities: each category's ``prior`` and that of a term ``unseen`` in it, and the
+    ``weight`` that a seen term adds. ``terms`` has the ``breadth`` of each, in categories.
+    """
 
-    categories: list[str]
-    classifier: PipelineModel | None
+    categories: DataFrame
+    weights: DataFrame
+    terms: DataFrame
+    commonest: str | None
 
     @classmethod
     def fit(cls, training: DataFrame) -> "CategoryModel":
-        """Learn from bronze products that all have a ``category``."""
-        commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category")
-        categories = [row.category for row in commonest.take(MAX_CATEGORIES)]
-        if len(categories) < 2:
-            return cls(categories, None)
-        label = F.array_position(F.lit(categories), F.col("category")) - 1
-        examples = training.select(_terms().alias("terms"), label.cast("double").alias("label"))
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
-        stages = [hashing.setBinary(True), NaiveBayes(smoothing=SMOOTHING)]
-        return cls(categories, Pipeline(stages=stages).fit(examples.where("label >= 0")))
+        """Learn from all of these bronze products, which must have a ``category``."""
+        # Every product also gets a null term, whose count is that of the category's products.
+        term = F.explode(F.array_append(_terms(), F.lit(None).cast("string"))).alias("term")
+        counts = training.select("category", term).groupBy("category", "term").count()
+        counts = materialize(counts, "term-counts")
+        seen, count = counts.where(F.isnotnull("term")), F.col("count")
+        terms = seen.groupBy("term").agg(F.count("*").alias("breadth"))
+        mass = F.sum(F.when(F.isnotnull("term"), count)) + SMOOTHING * terms.count()
+        categories = counts.groupBy("category").agg(
+            F.log(F.sum(F.when(F.isnull("term"), count))).alias("prior"),
+            F.log(SMOOTHING / mass).alias("unseen"),
+        )
+        weights = seen.select("term", "category", F.log1p(count / SMOOTHING).alias("weight"))
+        [commonest] = categories.select(F.max(F.struct("prior", "category"))["category"]).first()
+        return cls(categories, weights, terms, commonest)
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add each product's ``predicted_category``; null only if nothing was learned."""
-        if self.classifier is None:
-            scored = products.withColumn("prediction", F.lit(0))
-        else:
-            scored = self.classifier.transform(products.withColumn("terms", _terms()))
-        category = F.get(F.lit(self.categories), F.col("prediction").cast("int")).cast("string")
-        return scored.select(*products.columns, category.alias("predicted_category"))
+        """Add each product's ``predicted_category``; null only if nothing was learned.
+
+        Products with the same known terms are scored once. Those with none get the commonest.
+        """
+        described = products.withColumn("terms", _terms())
+        listed = described.select("terms").distinct().withColumn("term", F.explode("terms"))
+        known = F.sort_array(F.collect_list(F.struct("breadth", "term"))).alias("known")
+        profiles = lookup_join(listed, self.terms, ["term"], "inner").groupBy("terms").agg(known)
+        profiles = materialize(profiles.withColumn("profile", F.xxhash64("known")), "profiles")
+        verdicts = self._likeliest(profiles.select("profile", "known").distinct())
+        by_terms = lookup_join(profiles.select("terms", "profile"), verdicts, ["profile"])
+        predicted = F.coalesce("likeliest", F.lit(self.commonest)).alias("predicted_category")
+        return lookup_join(described, by_terms, ["terms"]).select(*products.columns, predicted)
+
+    def _likeliest(self, profiles: DataFrame) -> DataFrame:
+        """Each profile's best category, among those of its telling terms and its narrowest one.
+
+        All its terms count in the score, but one that every category has brings in no candidates.
+        """
+        telling = F.filter("known", lambda own, at: (at == 0) | (own["breadth"] <= TELLING_BREADTH))
+        leads = profiles.select("profile", "known", F.explode(telling["term"]).alias("term"))
+        candidates = lookup_join(leads, self.weights, ["term"], "inner").drop("term", "weight")
+        candidates = materialize(candidates.distinct(), "candidates")
+        base = (F.col("prior") + F.size("known") * F.col("unseen")).alias("base")
+        evidence = lookup_join(candidates, self.categories, ["category"]).select(
+            "profile", "category", base, F.explode("known.term").alias("term")
+        )
+        # Decimals add up to the same in any order, so reruns break ties alike.
+        score = F.max("base") + F.sum(F.col("weight").cast("decimal(8, 6)"))
+        weighed = lookup_join(evidence, self.weights, ["term", "category"])
+        scores = weighed.groupBy("profile", "category").agg(score.alias("score"))
+        best = last_per_key(scores, ["profile"], ["score"])
+        return best.select("profile", F.col("category").alias("likeliest"))
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +104,4 @@ def _terms() -> Column:
     price_band = F.when(is_positive(F.col("price")), F.floor(F.log2("price")))
     priced_type = F.concat_ws(" ", F.lit("price"), price_band, F.get("packages.typeName", 0))
     lists = [F.coalesce(terms, F.array()) for terms in (words, types, F.array(priced_type))]
-    return F.array_compact(F.concat(*lists))
+    return F.sort_array(F.array_distinct(F.array_compact(F.concat(*lists))))

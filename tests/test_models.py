@@ -70,14 +70,19 @@ def test_categories_with_one_label_or_none(spark, tmp_path, category):
     assert_same_rows(scored.select("predicted_category"), [(category,)] * 3)
 
 
-def test_all_products_are_scored_when_the_model_cannot_hold_all_categories(
-    spark, sample_dir, monkeypatch
-):
-    monkeypatch.setattr("cratelake.models.categories.MAX_CATEGORIES", 2)
-    scored = rows_of(product_category_model(spark, sample_dir))
-    trained = Counter(row["category"] for row in scored if row["category"] and not row["held_out"])
-    assert len(scored) == len(input_rows(sample_dir, "raw_products"))
-    assert {row["predicted_category"] for row in scored} == dict(trained.most_common(2)).keys()
+def test_thousands_of_categories_can_all_be_predicted(spark, tmp_path):
+    def name(number):
+        """Half the categories have a word of their own; the others need two broad words."""
+        return f"kind{number} shelf" if number % 2 else f"row{number // 80} column{number % 80}"
+
+    products = [
+        {"id": 5 * number + copy, "name": name(number), "category": f"Category {number}"}
+        for number in range(3200)
+        for copy in range(3)
+    ]
+    scored = product_category_model(spark, write_data_folder(tmp_path, raw_products=products))
+    expected = [(product["id"], product["category"]) for product in products]
+    assert_same_rows(scored.select("id", "predicted_category"), expected)
 
 
 def test_districts_are_mostly_right(spark, sample_dir):
