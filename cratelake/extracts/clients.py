@@ -27,9 +27,9 @@ def clients_with_origin(spark: SparkSession, data_dir: str, origin: str = "shop"
 
 
 def client_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each client row a key for its version that is the same on every run."""
-    key = derived_key("ver-", "client_id", "updated_at").alias("version_id")
-    return load(spark, data_dir, "raw_clients").select(key, "client_id", "updated_at", "status")
+    """Give each client row a key that is the same on every run, and shared only by its copies."""
+    clients = load(spark, data_dir, "raw_clients")
+    return clients.select(derived_key("ver-", *clients.columns).alias("version_id"), "*")
 
 
 def first_client_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- The distinct offers in order.
-SELECT DISTINCT category, name, id, currency, price FROM raw_products ORDER BY ALL NULLS FIRST
+-- Every product row in order.
+SELECT category, name, id, currency, price FROM raw_products ORDER BY ALL NULLS FIRST

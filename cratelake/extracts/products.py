@@ -47,7 +47,7 @@ def main_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all products by category, name and number; missing values come first."""
     columns = ["category", "name", "id", "currency", "price"]
-    return load(spark, data_dir, "raw_products").select(*columns).distinct().orderBy(*columns)
+    return load(spark, data_dir, "raw_products").select(*columns).orderBy(*columns)
 
 
 def category_pages(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:

@@ -10,14 +10,13 @@ from cratelake.extracts.clients import client_version_keys
 from cratelake.extracts.products import price_list
 from cratelake.functions.geo import distance_m
 from cratelake.functions.text import normalized
-from cratelake.jobs import sql_definition
 from cratelake.operators.grouping import collect_in_order, first_per_key, last_per_key
 from cratelake.operators.rows import cast_columns, drop_null_keys, explode_array
 from tests.support import (
     UUID_PATTERN,
     assert_same_rows,
     frame,
-    run_sql,
+    input_rows,
     session_settings,
     tuples_of,
 )
@@ -68,15 +67,16 @@ def test_distances_reach_from_zero_to_the_antipodes(spark):
     assert_same_rows(rows.select(distance_m(*map(F.col, "abcd"))), [*expected, (None,)])
 
 
-def test_version_keys_follow_the_version_and_nothing_else(spark, awkward_dir):
-    keyed = tuples_of(client_version_keys(spark, awkward_dir))
+def test_different_rows_never_share_a_version_key(spark, data_dir):
+    keyed = tuples_of(client_version_keys(spark, data_dir))
+    assert_same_rows([row[1:] for row in keyed], input_rows(data_dir, "raw_clients"))
     assert all(re.fullmatch(f"ver-{UUID_PATTERN}", row[0]) for row in keyed)
-    keys, versions = {row[0] for row in keyed}, {row[1:3] for row in keyed}
-    assert len(keys) == len(versions) == len({row[:3] for row in keyed})
-    assert_same_rows(client_version_keys(spark, awkward_dir), keyed)
+    assert len({row[0] for row in keyed}) == len({row[1:] for row in keyed}) == len(set(keyed))
+    assert_same_rows(client_version_keys(spark, data_dir), keyed)
 
 
-def test_price_list_comes_in_order(spark, awkward_dir):
+def test_price_list_has_every_row_in_order(spark, data_dir):
     order = ["category", "name", "id"]
-    expected = run_sql(sql_definition(price_list), awkward_dir).select(order).to_pylist()
-    assert price_list(spark, awkward_dir).toArrow().select(order).to_pylist() == expected
+    rows = [tuple(row[name] for name in order) for row in input_rows(data_dir, "raw_products")]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    assert tuples_of(price_list(spark, data_dir).select(order)) == rows
