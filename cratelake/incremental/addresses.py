@@ -1,19 +1,24 @@
 """Bringing the address tables up to date from the feeds."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.functions.times import utc_day
-from cratelake.incremental.feeds import accumulate, last_sent, last_updated, without_stale
+from cratelake.incremental.feeds import (
+    SENDING_ORDER,
+    VERSION_ORDER,
+    FeedPortion,
+    last_sent,
+    last_updated,
+    without_stale,
+)
 from cratelake.operators.joins import lookup_join
 from cratelake.operators.merging import apply_changes
 from cratelake.plans.gold import client_addresses
 from cratelake.plans.silver import active_clients
 from cratelake.schemas import ADDRESS_FEED, DATE, GOLD_CLIENT_ADDRESSES, INT, record
 from cratelake.sources import folders
-from cratelake.sources.snapshots import SnapshotTable
+from cratelake.sources.buckets import BUCKETS, BucketedTable
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.views import with_numeric_position
 from cratelake.workspace import materialize
@@ -21,28 +26,49 @@ from cratelake.workspace import materialize
 DAILY_ADDRESSES = record(ADDRESS_FEED, load_number=INT, sent_day=DATE)
 
 
+def affected_addresses(bronze: DataFrame, moves: FeedPortion, client_ids: DataFrame) -> DataFrame:
+    """The current rows of the addresses that have changed, or ever belonged to these clients.
+
+    A row has a ``seq`` if it comes from the feed, and then stands for all rows with its address id.
+    """
+    key, history = ["address_id"], moves.history()
+    landed = lookup_join(bronze, client_ids, ["client_id"], "semi")
+    sent = lookup_join(history, client_ids, ["client_id"], "semi")
+    ids = landed.select(*key).union(sent.select(*key)).union(moves.changes.select(*key)).distinct()
+    latest = last_sent(history.join(ids, key, "semi"), "address_id")
+    unnumbered = landed.withColumn("seq", F.lit(None).cast("bigint"))
+    return apply_changes(unnumbered, [latest.select(*key)], inserts=latest)
+
+
+def current_clients(bronze: DataFrame, versions: FeedPortion, client_ids: DataFrame) -> DataFrame:
+    """The rows of some clients after all their feed records so far."""
+    landed = lookup_join(bronze, client_ids, ["client_id"], "semi")
+    newest = last_updated(versions.history().join(client_ids, "client_id", "semi"))
+    changes = without_stale(newest, landed)
+    return apply_changes(landed, [changes.select("client_id")], inserts=changes)
+
+
 def merge_client_addresses(
-    gold: DataFrame,
+    table: BucketedTable,
     clients: DataFrame,
     addresses: DataFrame,
-    newest_clients: DataFrame,
-    new_addresses: DataFrame,
-) -> DataFrame:
-    """The gold client addresses as a rebuild would give them, joining only what has changed.
+    versions: FeedPortion,
+    moves: FeedPortion,
+) -> None:
+    """Make the stored gold table what a rebuild would give, joining only what has changed.
 
-    ``clients`` and ``addresses`` are the bronze tables. The other two hold the winning feed record
-    of each key since those were landed. A row is joined anew if its address or client has changed.
+    ``clients`` and ``addresses`` are the bronze tables. They are scanned for the rows concerned,
+    but few changes shuffle neither of them.
     """
-    new_clients = materialize(without_stale(newest_clients, clients), "client-changes")
-    client_ids, address_ids = new_clients.select("client_id"), new_addresses.select("address_id")
-
-    of_changed_clients = lookup_join(addresses, client_ids, ["client_id"], "semi")
-    affected = apply_changes(of_changed_clients, [address_ids], inserts=new_addresses)
-    current_clients = apply_changes(clients, [client_ids], inserts=new_clients)
-    rejoined = client_addresses(
-        active_clients(current_clients), materialize(with_numeric_position(affected), "affected")
-    )
-    return apply_changes(gold, [client_ids, address_ids], inserts=rejoined)
+    changed = versions.changes.select("client_id")
+    affected = with_numeric_position(affected_addresses(addresses, moves, changed))
+    affected = materialize(affected, "affected")
+    if touched := table.buckets_of(affected):
+        owners = current_clients(clients, versions, affected.select("client_id").distinct())
+        rejoined = client_addresses(materialize(active_clients(owners), "owners"), affected)
+        outdated = [changed, affected.where(F.isnotnull("seq")).select("address_id")]
+        stored = table.read(clients.sparkSession, touched)
+        table.replace_buckets(apply_changes(stored, outdated, inserts=rejoined), touched)
 
 
 def daily_address_table(path: str) -> Table:
@@ -67,22 +93,25 @@ def append_new_records(table: Table, records: DataFrame, load_number: int) -> No
 
 
 def gold_client_addresses_incremental(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge both feeds into the gold client addresses, which a first run builds from bronze."""
-    table = SnapshotTable(output_folder(spark, output, "client-addresses"), GOLD_CLIENT_ADDRESSES)
+    folder = output_folder(spark, output, "client-addresses")
+    table = BucketedTable(folder, GOLD_CLIENT_ADDRESSES, ["address_id"], buckets)
     clients, addresses, client_feed, address_feed = (
         load(spark, data_dir, name)
         for name in ("raw_clients", "raw_addresses", "client_feed", "address_feed")
     )
     if not table.exists(spark):
-        table.write(client_addresses(active_clients(clients), with_numeric_position(addresses)))
-    by_address = partial(last_sent, key="address_id")
-    feeds = (
-        accumulate(client_feed, f"{table.path}/client-feed", last_updated),
-        accumulate(address_feed, f"{table.path}/address-feed", by_address),
-    )
-    return table.replace(merge_client_addresses(table.read(spark), clients, addresses, *feeds))
+        table.create(client_addresses(active_clients(clients), with_numeric_position(addresses)))
+    table = table.opened(spark)
+    versions = FeedPortion(client_feed, "client_id", VERSION_ORDER, table)
+    moves = FeedPortion(address_feed, "address_id", SENDING_ORDER, table)
+    if news := [portion for portion in (versions, moves) if not portion.changes.isEmpty()]:
+        merge_client_addresses(table, clients, addresses, versions, moves)
+        for portion in news:
+            portion.remember()
+    return table.read(spark)
 
 
 def address_partition_reload(

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from cratelake.incremental.feeds import accumulate, last_updated, without_stale
+from cratelake.incremental.feeds import VERSION_ORDER, FeedPortion, without_stale
 from cratelake.operators.grouping import last_per_key
 from cratelake.operators.merging import apply_changes
 from cratelake.operators.rows import drop_null_keys
 from cratelake.plans.silver import active_clients
 from cratelake.schemas import BIGINT, CLIENTS, DATE, INT, TEXT, record
-from cratelake.sources.snapshots import SnapshotTable
+from cratelake.sources.buckets import BUCKETS, BucketedTable
 from cratelake.sources.tables import Table, load, output_folder
 
 # The number of the feed record that a row came from is null on rows that came from bronze.
@@ -27,7 +27,7 @@ STATUS_HISTORY = record(
 
 
 def merge_clients(silver: DataFrame, bronze: DataFrame, newest: DataFrame) -> DataFrame:
-    """The silver clients after the ``newest`` feed record of each client since bronze was landed.
+    """The silver clients after the ``newest`` feed record of each client that has changed.
 
     A client's newest record replaces all of its rows, or removes them if it is not active. Bronze
     decides whether a record is stale, because silver has forgotten the inactive versions.
@@ -62,15 +62,21 @@ def status_periods(feed: DataFrame) -> DataFrame:
 
 
 def silver_clients_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge the client feed into the silver clients, which a first run builds from bronze."""
-    table = SnapshotTable(output_folder(spark, output, "clients"), MERGED_CLIENTS)
-    bronze, feed = load(spark, data_dir, "raw_clients"), load(spark, data_dir, "client_feed")
+    folder = output_folder(spark, output, "clients")
+    table = BucketedTable(folder, MERGED_CLIENTS, ["client_id"], buckets)
+    bronze = load(spark, data_dir, "raw_clients")
     if not table.exists(spark):
-        table.write(active_clients(bronze).to(MERGED_CLIENTS))
-    newest = accumulate(feed, f"{table.path}/client-feed", last_updated)
-    return table.replace(merge_clients(table.read(spark), bronze, newest))
+        table.create(active_clients(bronze).to(MERGED_CLIENTS))
+    table = table.opened(spark)
+    portion = FeedPortion(load(spark, data_dir, "client_feed"), "client_id", VERSION_ORDER, table)
+    if touched := table.buckets_of(portion.changes):
+        stored, landed = table.read(spark, touched), bronze.where(table.bucket().isin(touched))
+        table.replace_buckets(merge_clients(stored, landed, portion.changes), touched)
+        portion.remember()
+    return table.read(spark)
 
 
 def client_status_history(

@@ -1,24 +1,30 @@
 """Which record of a feed speaks for its key. Arrival order and redelivery play no part."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratelake.operators.grouping import last_per_key
 from cratelake.operators.rows import drop_null_keys
-from cratelake.sources.snapshots import SnapshotTable
+from cratelake.sources import folders
+from cratelake.sources.buckets import BucketedTable
+from cratelake.workspace import materialize
+
+# A missing time or date counts as earliest.
+SENDING_ORDER = ["sent_at", "seq"]
+VERSION_ORDER = ["updated_at", "seq"]
 
 
 def last_sent(feed: DataFrame, key: str) -> DataFrame:
-    """For each non-null key, the record that was sent last; a missing time counts as earliest."""
-    return last_per_key(drop_null_keys(feed, [key]), [key], ["sent_at", "seq"])
+    """For each non-null key, the record that was sent last."""
+    return last_per_key(drop_null_keys(feed, [key]), [key], SENDING_ORDER)
 
 
 def last_updated(client_feed: DataFrame) -> DataFrame:
     """For each client, the record of the newest version, which need not be the one sent last."""
     key = ["client_id"]
-    return last_per_key(drop_null_keys(client_feed, key), key, ["updated_at", "seq"])
+    return last_per_key(drop_null_keys(client_feed, key), key, VERSION_ORDER)
 
 
 def without_stale(newest: DataFrame, clients: DataFrame) -> DataFrame:
@@ -31,12 +37,32 @@ def without_stale(newest: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def accumulate(feed: DataFrame, path: str, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Store and return the ``winners`` among this feed and all that were merged before it.
+class FeedPortion:
+    """Part of a feed, set against the winning records of all parts that were merged before it.
 
     A merged table forgets its deleted keys and the age of its rows. With this memory beside it, it
     can take a feed in any portions and any order, and an old record never undoes a newer one.
+    ``changes`` are the records that now win their key, which a repeated portion has none of.
     """
-    spark = feed.sparkSession
-    memory = SnapshotTable(path, feed.schema)
-    return memory.replace(winners(feed.union(memory.read(spark)) if memory.exists(spark) else feed))
+
+    def __init__(self, feed: DataFrame, key: str, order: Sequence[str], table: BucketedTable):
+        spark, path = feed.sparkSession, f"{table.path}/_records_by_{key}"
+        self._memory = BucketedTable(path, feed.schema, [key], table.buckets)
+        records = drop_null_keys(feed, [key]).withColumn("is_known", F.lit(False))
+        if folders.exists(spark, path):
+            nearby = self._memory.read(spark, self._memory.buckets_of(records))
+            known = nearby.join(records.select(key).distinct(), key, "semi")
+            # As the last column, this lets a known record win against a copy of itself.
+            records = records.unionByName(known.withColumn("is_known", F.lit(True)))
+        winners = last_per_key(records, [key], order)
+        self.changes = materialize(winners.where(~F.col("is_known")).drop("is_known"), "changes")
+
+    def history(self) -> DataFrame:
+        """The changes of this portion and of all earlier ones."""
+        spark = self.changes.sparkSession
+        has_memory = folders.exists(spark, self._memory.path)
+        return self.changes.union(self._memory.read(spark)) if has_memory else self.changes
+
+    def remember(self) -> None:
+        """Call this once the changes are stored. Until then, another run applies them again."""
+        self._memory.append(self.changes)

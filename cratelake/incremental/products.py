@@ -1,12 +1,11 @@
 """Bringing the catalogue and the inventory up to date from the product feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.functions.keys import derived_key
-from cratelake.incremental.feeds import accumulate, last_sent
+from cratelake.incremental.feeds import SENDING_ORDER, FeedPortion, last_sent
+from cratelake.operators.grouping import last_per_key
 from cratelake.operators.joins import balanced_join
 from cratelake.operators.merging import apply_changes
 from cratelake.operators.rows import drop_null_keys
@@ -22,7 +21,7 @@ from cratelake.schemas import (
     TIMESTAMP,
     record,
 )
-from cratelake.sources.snapshots import SnapshotTable
+from cratelake.sources.buckets import BUCKETS, BucketedTable
 from cratelake.sources.tables import load, output_folder
 from cratelake.views import package_list, package_rows
 from cratelake.workspace import materialize
@@ -33,7 +32,7 @@ MERGED_PACKAGES = record(GOLD_PACKAGES, last_seq=BIGINT, sent_at=TIMESTAMP)
 
 
 def merge_products(catalog: DataFrame, newest: DataFrame) -> DataFrame:
-    """The catalogue after the ``newest`` feed record of each product since bronze was landed.
+    """The catalogue after the ``newest`` feed record of each product that has changed.
 
     A product's last record replaces its rows, or removes them if it has no packages. A known
     product keeps one of its keys. A new one gets a key derived from its number, so that a repeated
@@ -52,29 +51,35 @@ def merge_products(catalog: DataFrame, newest: DataFrame) -> DataFrame:
     return apply_changes(catalog, [changes.select("source_id")], inserts)
 
 
-def merge_packages(inventory: DataFrame, feed: DataFrame, stock: int) -> DataFrame:
-    """The inventory with each package as the ``feed`` last described it.
-
-    Known packages keep their stock, and new ones open with ``stock``. Stored rows and feed elements
-    compete in one aggregation, in which keys with nulls meet like any others.
-    """
+def last_mentions(feed: DataFrame) -> DataFrame:
+    """Each package as the feed last described it: in the last record, and there at first."""
     keep = ["sent_at", F.col("seq").alias("last_seq")]
     mentions = package_rows(feed, [*PACKAGE_KEY, *PACKAGE_DESCRIPTION], keep)
-    # The last record wins, and within it the first mention. Rows that no feed has touched lose.
-    ranked = F.struct("sent_at", "last_seq", -F.col("package_pos"), *PACKAGE_DESCRIPTION)
+    ranked = mentions.withColumn("package_pos", -F.col("package_pos"))
+    order = ["sent_at", "last_seq", "package_pos"]
+    return last_per_key(ranked, PACKAGE_KEY, order).drop("package_pos")
+
+
+def package_changes(inventory: DataFrame, mentions: DataFrame, stock: int) -> DataFrame:
+    """The mentions that are newer than the inventory. New packages open with ``stock``."""
+    age = F.struct("sent_at", "last_seq")
+    known = _keyed(inventory).select("package", "stock_quantity", age.alias("known"))
+    opening = F.coalesce("stock_quantity", F.lit(stock).cast("int"))
     return (
-        inventory.unionByName(mentions, allowMissingColumns=True)
-        .groupBy(*PACKAGE_KEY)
-        .agg(
-            F.max(ranked).alias("winner"),
-            F.coalesce(F.max("stock_quantity"), F.lit(stock).cast("int")).alias("stock_quantity"),
-        )
-        .select("*", "winner.*")
+        _keyed(mentions)
+        .join(known, "package", "left")
+        .where(F.isnull("known") | (age > F.col("known")))
+        .withColumn("stock_quantity", opening)
         .select(*MERGED_PACKAGES.names)
-        .orderBy(*PACKAGE_KEY)
     )
 
 
+def merge_packages(inventory: DataFrame, changes: DataFrame) -> DataFrame:
+    """The inventory with the changed packages in place of their old rows."""
+    kept = _keyed(inventory).join(_keyed(changes).select("package"), "package", "anti")
+    return kept.drop("package").union(changes)
+
+
 def extraction_changes(products: DataFrame, feed: DataFrame) -> DataFrame:
     """Compare each product's last feed record with each of its bronze rows; keeps the differences.
 
@@ -103,31 +108,50 @@ def extraction_changes(products: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def gold_products_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge the product feed into the stored catalogue, in which known products keep their keys."""
-    table = SnapshotTable(output_folder(spark, output, "products"), MERGED_PRODUCTS)
+    folder = output_folder(spark, output, "products")
+    table = BucketedTable(folder, MERGED_PRODUCTS, ["source_id"], buckets)
     if not table.exists(spark):
         silver = materialize(flatten_products(load(spark, data_dir, "raw_products")), "products")
-        table.write(product_catalog(silver).to(MERGED_PRODUCTS))
-    feed = load(spark, data_dir, "product_feed")
-    newest = accumulate(feed, f"{table.path}/product-feed", partial(last_sent, key="id"))
-    return table.replace(merge_products(table.read(spark), newest))
+        table.create(product_catalog(silver).to(MERGED_PRODUCTS))
+    table = table.opened(spark)
+    portion = FeedPortion(load(spark, data_dir, "product_feed"), "id", SENDING_ORDER, table)
+    if touched := table.buckets_of(portion.changes.withColumnRenamed("id", "source_id")):
+        table.replace_buckets(merge_products(table.read(spark, touched), portion.changes), touched)
+        portion.remember()
+    return table.read(spark)
 
 
 def gold_packages_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, stock: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stock: int = 500,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge the product feed into the stored inventory; returns the packages that it touched."""
-    table = SnapshotTable(output_folder(spark, output, "packages"), MERGED_PACKAGES)
+    folder = output_folder(spark, output, "packages")
+    table = BucketedTable(folder, MERGED_PACKAGES, PACKAGE_KEY, buckets)
     if not table.exists(spark):
         silver = flatten_products(load(spark, data_dir, "raw_products"))
-        table.write(package_inventory(silver).to(MERGED_PACKAGES))
-    merged = merge_packages(table.read(spark), load(spark, data_dir, "product_feed"), stock)
-    return table.replace(merged).where(F.col("last_seq").isNotNull()).drop("sent_at")
+        table.create(package_inventory(silver).to(MERGED_PACKAGES))
+    table = table.opened(spark)
+    mentions = last_mentions(load(spark, data_dir, "product_feed"))
+    mentioned = table.read(spark, table.buckets_of(mentions))
+    changes = materialize(package_changes(mentioned, mentions, stock), "changes")
+    if touched := table.buckets_of(changes):
+        table.replace_buckets(merge_packages(table.read(spark, touched), changes), touched)
+    return table.read(spark).where(F.col("last_seq").isNotNull()).drop("sent_at")
 
 
 def product_extraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products that the latest extraction added, repriced or repacked."""
     products, feed = load(spark, data_dir, "raw_products"), load(spark, data_dir, "product_feed")
     return extraction_changes(products, feed)
+
+
+def _keyed(packages: DataFrame) -> DataFrame:
+    """Add the key as one value, in which nulls equal each other in a join."""
+    return packages.withColumn("package", F.struct(*PACKAGE_KEY))

@@ -41,16 +41,22 @@ def numbered_folder(parent: str, prefix: str, number: int) -> str:
     return f"{parent}/{prefix}-{number:010d}"
 
 
-def folder_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+def folder_numbers(spark: SparkSession, parent: str, prefix: str, joint: str = "-") -> list[int]:
     """The numbers of the subfolders named by :func:`numbered_folder`, newest first."""
     filesystem, location = _resolve(spark, parent)
     if not filesystem.exists(location):
         return []
-    names = (entry.getPath().getName().rpartition("-") for entry in filesystem.listStatus(location))
+    entries = filesystem.listStatus(location)
+    names = (entry.getPath().getName().rpartition(joint) for entry in entries)
     numbers = (int(number) for start, _, number in names if start == prefix and number.isdigit())
     return sorted(numbers, reverse=True)
 
 
+def partition_numbers(spark: SparkSession, table: str, column: str) -> list[int]:
+    """The values of an integer partition column that have a folder."""
+    return folder_numbers(spark, table, column, joint="=")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare a folder fully written. One empty file appears at once, even on object stores."""
     filesystem, location = _resolve(spark, f"{folder}/{COMPLETE_MARK}")

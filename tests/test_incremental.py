@@ -3,13 +3,13 @@
 import re
 from collections import defaultdict
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
 from cratelake.incremental import addresses, clients, products
 from cratelake.schemas import ADDRESS_FEED, PACKAGE_KEY
 from cratelake.sources import folders
-from cratelake.sources.snapshots import SnapshotTable
 from tests.awkward_data import awkward_tables
 from tests.plain_python import catalog_entry, components_of
 from tests.support import (
@@ -33,10 +33,35 @@ MERGES = [
 ]
 
 
+def unfed(data_dir: str, folder: Path) -> str:
+    """A data folder with the same products and no feeds."""
+    return write_data_folder(folder / "unfed", raw_products=input_rows(data_dir, "raw_products"))
+
+
 @pytest.mark.parametrize("job", MERGES)
-def test_merging_twice_changes_nothing(spark, awkward_dir, tmp_path, job):
-    once = rows_of(job(spark, awkward_dir, str(tmp_path)))
-    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), once)
+def test_a_merge_writes_only_what_has_changed(spark, awkward_dir, tmp_path, job):
+    table = tmp_path / "table"
+    once = rows_of(job(spark, awkward_dir, str(table)))
+    files = data_files(table)
+    assert_same_rows(job(spark, awkward_dir, str(table)), once)
+    assert data_files(table) == files
+
+    record = {"seq": 10**9, "arrived_at": datetime(2025, 2, 1, tzinfo=UTC), "status": "active"}
+    record |= {"client_id": "new", "address_id": "new", "id": 10**9, "packages": [{"itemNo": "9"}]}
+    feeds = dict.fromkeys(("client_feed", "address_feed", "product_feed"), [record])
+    portion = write_data_folder(tmp_path / "portion", **awkward_tables() | feeds)
+    assert job(spark, portion, str(table)).count() == len(once) + 1
+    rewritten = {file.parent for file in set(files) ^ set(data_files(table))}
+    assert len([folder for folder in rewritten if folder.parent == table]) == 1
+
+
+def test_a_bucket_can_lose_its_last_row_and_the_bucket_count_stays(spark, tmp_path):
+    bronze = [{"client_id": name, "status": "active"} for name in "ab"]
+    for buckets, leaving, expected in (50, "a", [("b",)]), (3, "b", []):
+        feed = [{"seq": 1, "client_id": leaving, "status": "inactive"}]
+        portion = write_data_folder(tmp_path / leaving, raw_clients=bronze, client_feed=feed)
+        merged = clients.silver_clients_upsert(spark, portion, str(tmp_path / "table"), buckets)
+        assert_same_rows(merged.select("client_id"), expected)
 
 
 @pytest.mark.parametrize("job", MERGES)
@@ -49,24 +74,23 @@ def test_feeds_can_be_merged_in_portions_and_out_of_order(spark, awkward_dir, tm
     assert_same_rows(merged.drop("product_id"), job(spark, awkward_dir).drop("product_id"))
 
 
-def test_merge_that_stops_before_publishing_can_be_run_again(
-    spark, awkward_dir, tmp_path, monkeypatch
-):
-    mark_complete = folders.mark_complete
+@pytest.mark.parametrize("step", ["table", "_staged", "_published"])
+def test_merge_that_stops_midway_can_be_run_again(spark, awkward_dir, tmp_path, monkeypatch, step):
+    mark_complete, table = folders.mark_complete, str(tmp_path / "table")
 
-    def lose_second_version(session, folder):
-        if folder.endswith("2"):
+    def stop_at_step(session, folder):
+        if folder.endswith(step):
             raise ConnectionError("made up for the test")
         mark_complete(session, folder)
 
-    monkeypatch.setattr(folders, "mark_complete", lose_second_version)
+    monkeypatch.setattr(folders, "mark_complete", stop_at_step)
     with pytest.raises(ConnectionError):
-        clients.silver_clients_upsert(spark, awkward_dir, str(tmp_path))
+        clients.silver_clients_upsert(spark, awkward_dir, table)
     monkeypatch.undo()
 
-    unmerged = SnapshotTable(str(tmp_path), clients.MERGED_CLIENTS).read(spark)
-    assert {row["last_seq"] for row in rows_of(unmerged)} == {None}
-    resumed = clients.silver_clients_upsert(spark, awkward_dir, str(tmp_path))
+    merged_rows = spark.read.parquet(table).where("last_seq IS NOT NULL")
+    assert merged_rows.isEmpty() == (step != "_published")
+    resumed = clients.silver_clients_upsert(spark, awkward_dir, table)
     assert_same_rows(resumed, clients.silver_clients_upsert(spark, awkward_dir))
 
 
@@ -80,12 +104,12 @@ def test_product_merge_replaces_rows_and_hands_on_their_keys(spark, data_dir, tm
         for row in [*untouched, *winners.values()]
         if row["packages"]
     ]
-    merged = products.gold_products_upsert(spark, data_dir, str(tmp_path))
+    table, old_keys = str(tmp_path / "table"), defaultdict(set)
+    for row in rows_of(products.gold_products_upsert(spark, unfed(data_dir, tmp_path), table)):
+        old_keys[row["source_id"]].add(row["product_id"])
+    merged = products.gold_products_upsert(spark, data_dir, table)
     assert_same_rows(merged.drop("product_id"), expected)
 
-    old_keys = defaultdict(set)
-    for row in rows_of(spark.read.parquet(str(tmp_path / "version-0000000001"))):
-        old_keys[row["source_id"]].add(row["product_id"])
     new_keys = {row["product_id"]: row["source_id"] for row in rows_of(merged)}
     assert len(new_keys) == len(expected)
     for key, source_id in new_keys.items():
@@ -94,13 +118,14 @@ def test_product_merge_replaces_rows_and_hands_on_their_keys(spark, data_dir, tm
 
 
 def test_package_merge_keeps_untouched_packages(spark, awkward_dir, tmp_path):
-    products.gold_packages_merge(spark, awkward_dir, str(tmp_path))
+    table = str(tmp_path / "table")
+    products.gold_packages_merge(spark, unfed(awkward_dir, tmp_path), table)
+    before = spark.createDataFrame(spark.read.parquet(table).toArrow())
+    products.gold_packages_merge(spark, awkward_dir, table)
     records = input_rows(awkward_dir, "raw_products") + input_rows(awkward_dir, "product_feed")
     keys = {component[:2] for record in records for component in components_of(record)}
-    stored = SnapshotTable(str(tmp_path), products.MERGED_PACKAGES).read(spark)
+    stored = spark.read.parquet(table)
     assert_same_rows(stored.select(PACKAGE_KEY), keys)
-
-    before = spark.read.parquet(str(tmp_path / "version-0000000001"))
     assert stored.where("last_seq IS NULL").exceptAll(before).isEmpty()
 
 
