@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from types import ModuleType
@@ -16,6 +17,7 @@ from cratelake.plans.gold import OPENING_STOCK
 from cratelake.plans.lake import Lake
 from cratelake.plans.refresh import LAYERS, refresh
 from cratelake.session import build_session
+from cratelake.sources.arguments import require_text
 from cratelake.sources.writers import write_files
 
 logger = logging.getLogger(__name__)
@@ -51,6 +53,8 @@ def _parser(package: ModuleType) -> argparse.ArgumentParser:
     per_table = partial(layers.add_argument, action="append", default=[])
     per_table("--location", type=_assignment, metavar="LAYER.TABLE=PATH", help="move a table")
     per_table("--format", type=_assignment, metavar="LAYER.TABLE=FORMAT", help="such as delta")
+    per_table("--option", type=_assignment, metavar="LAYER.TABLE.OPTION=VALUE", help="for Spark")
+    per_table("--partition", type=_assignment, metavar="LAYER.TABLE=COLUMNS", help="such as a,b")
     per_table("--atomic", metavar="LAYER.TABLE", help="replace a table all or nothing")
 
     jobs = find_jobs(package)
@@ -75,7 +79,19 @@ def _parser(package: ModuleType) -> argparse.ArgumentParser:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    lake = Lake(options.root, dict(options.location), dict(options.format), atomic=options.atomic)
+    by_table = defaultdict(dict)
+    for setting, value in options.option:
+        layer, _, rest = setting.partition(".")
+        table, _, option = rest.partition(".")
+        by_table[f"{layer}.{table}"][require_text(option, "option name")] = value
+    lake = Lake(
+        options.root,
+        locations=dict(options.location),
+        formats=dict(options.format),
+        options=dict(by_table),
+        partitions={table: columns.split(",") for table, columns in options.partition},
+        atomic=options.atomic,
+    )
     refresh(build_session(options.master), lake, options.first, options.last, options.stock)
 
 

@@ -61,7 +61,7 @@ def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 def json_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the nested products as JSON Lines, which unlike documents can be read in splits."""
-    table = Table(output_folder(spark, output, "products"), PRODUCTS, "json", {"multiLine": False})
+    table = Table(output_folder(spark, output, "products"), PRODUCTS, "json")
     return table.replace(load(spark, data_dir, "raw_products"))
 
 

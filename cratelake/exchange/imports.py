@@ -10,12 +10,9 @@ from cratelake.sources.quarantine import Quarantine
 from cratelake.sources.readers import CORRUPT_LINE, infer_json_schema, read_files, read_json_lines
 from cratelake.sources.tables import output_folder
 
-# Every record ends at an LF, whether or not a CR comes before it.
-ANY_LINE_ENDING = {"lineSep": "\n"}
-
 # The geocoding service's flat files: their columns and their dialect.
 FLAT_ADDRESSES = record(**{name: TEXT for name in ADDRESSES.names if name != "coordinates"})
-GEOCODER_DIALECT = {"sep": ";", "header": False, "nullValue": "NULL", **ANY_LINE_ENDING}
+GEOCODER_DIALECT = {"sep": ";", "header": False, "nullValue": "NULL"}
 
 
 def describe_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +31,7 @@ def describe_json(spark: SparkSession, path: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the client CSV files by position, whatever their headers say; ragged records survive."""
     folder = restore_dataset(spark, data_dir, "csv", "clients")
-    return read_files(spark, folder, "csv", CLIENTS, ANY_LINE_ENDING)
+    return read_files(spark, folder, "csv", CLIENTS)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def save_modes(spark: SparkSession, data_dir: str, output: str | None = None) ->
     for step, mode in enumerate(("error", "append", "ignore", "error", "overwrite"), start=1):
         accepted = _offer(table, clients if step == 1 else feed, mode)
         stored = table.read(spark)
-        files_before, files = files, set(stored.inputFiles())
+        files_before, files = files, _files_digest(spark, table)
         outcome = "skipped" if files == files_before else "written"
         counts = stored.agg(F.count("*"), F.count_if(is_active())).first()
         report.append((step, mode, outcome if accepted else "failed", *counts))
@@ -57,6 +57,12 @@ def save_modes(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return literal_rows(spark, report, columns)
 
 
+def _files_digest(spark: SparkSession, table: Table) -> int:
+    """A number that changes with the names of a table's files."""
+    files = spark.read.format("binaryFile").load(table.path)
+    return files.agg(F.bit_xor(F.xxhash64("path"))).first()[0]
+
+
 def _offer(table: Table, rows: DataFrame, mode: str) -> bool:
     """Write the rows; false if the mode refuses because the table exists."""
     try:

@@ -47,6 +47,7 @@ class Lake:
 
     - ``locations``: another path, taken from the root unless it is absolute or a URI.
     - ``formats`` and ``options``: another file format, and options for its reader and writer.
+    - ``partitions``: the columns to partition by, so that readers can skip whole folders.
     - ``atomic``: the tables to replace all or nothing, as a :class:`SnapshotTable`.
 
     The tables of a layer do not depend on each other, so ``parallel_writes`` are written at a time.
@@ -58,13 +59,15 @@ class Lake:
     options: Mapping[str, Options] = field(default_factory=dict)
     atomic: Collection[str] = ()
     parallel_writes: int = 3
+    partitions: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_text(self.root, "root path")
         if self.parallel_writes < 1:
             raise ValueError("At least one table must be written at a time.")
         known = [f"{layer}.{name}" for layer in LAYER_SCHEMAS for name in self.tables(layer)]
-        if unknown := {*self.locations, *self.formats, *self.options, *self.atomic} - {*known}:
+        named = {*self.locations, *self.formats, *self.options, *self.partitions, *self.atomic}
+        if unknown := named - {*known}:
             raise ValueError(f"Unknown tables {sorted(unknown)}; the tables are {known}.")
 
     def table(self, layer: str, name: str) -> Table:
@@ -74,7 +77,8 @@ class Lake:
             location = f"{self.root.rstrip('/')}/{location}"
         file_format = self.formats.get(key, "json" if layer == "raw" else "parquet")
         kind = SnapshotTable if key in self.atomic else Table
-        return kind(location, LAYER_SCHEMAS[layer][name], file_format, self.options.get(key, {}))
+        layout = self.options.get(key, {}), self.partitions.get(key), layer == "raw"
+        return kind(location, LAYER_SCHEMAS[layer][name], file_format, *layout)
 
     def tables(self, layer: str) -> dict[str, Table]:
         return {name: self.table(layer, name) for name in LAYER_SCHEMAS[layer]}

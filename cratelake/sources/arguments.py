@@ -23,6 +23,11 @@ def format_name(file_format: str) -> str:
     return require_text(file_format, "format").lower()
 
 
+def merged(*layers: Options | None) -> Options:
+    """Options laid over each other from left to right. Like Spark, this ignores the names' case."""
+    return {key.lower(): value for layer in layers for key, value in (layer or {}).items()}
+
+
 def partition_columns(partition_by: str | Sequence[str] | None) -> list[str]:
     """Turn no column, one column or a list of columns into a list."""
     if partition_by is None:

@@ -6,8 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratelake.functions.names import quoted
-from cratelake.sources.arguments import Options, format_name, partition_columns, require_text
-from cratelake.sources.writers import configured_writer, logged_write
+from cratelake.sources.arguments import (
+    Options,
+    format_name,
+    merged,
+    partition_columns,
+    require_text,
+)
+from cratelake.sources.readers import READ_DEFAULTS
+from cratelake.sources.writers import (
+    WRITE_DEFAULTS,
+    WRITTEN_LAYOUT,
+    configured_writer,
+    logged_write,
+)
+
+# Without a marker for null, CSV cannot tell it from empty text. This is the usual one in catalogs.
+NULL_MARKERS: dict[str, Options] = {"csv": {"nullValue": r"\N"}}
 
 
 def publish_table(
@@ -21,7 +36,8 @@ def publish_table(
 ) -> None:
     """Write ``rows`` to ``path`` and register them as ``name``. Partition columns come last."""
     require_text(name, "table name")
-    writer = configured_writer(rows, path, file_format, mode, options, partition_by)
+    stored = _table_options(file_format, options)
+    writer = configured_writer(rows, path, file_format, mode, stored, partition_by)
     with logged_write(f"{name} at {path}", file_format, mode):
         writer.saveAsTable(name, path=path)
 
@@ -33,11 +49,16 @@ def register_table(
     schema: StructType,
     partition_by: str | Sequence[str] | None = None,
     file_format: str = "parquet",
+    options: Options | None = None,
 ) -> None:
-    """Give a name to files that already exist, without rewriting them."""
+    """Give a name to files that this library wrote, or that ``options`` describe."""
     arguments = {"name": require_text(name, "table name"), "path": require_text(path, "path")}
     partitions = ", ".join(map(quoted, partition_columns(partition_by)))
     layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+    if stored := _table_options(file_format, options):
+        arguments |= {f"option{number}": str(stored[key]) for number, key in enumerate(stored)}
+        listed = ", ".join(f"{quoted(key)} :option{number}" for number, key in enumerate(stored))
+        layout = f"OPTIONS ({listed}) {layout}"
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) "
         f"USING {quoted(format_name(file_format))} {layout} LOCATION :path",
@@ -52,3 +73,10 @@ def unregister_table(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(require_text(name, "table name")).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table: dropping it would delete its files.")
     spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
+def _table_options(file_format: str, options: Options | None) -> Options:
+    """The catalog keeps one set of options, which must serve its readers and its writers."""
+    name = format_name(file_format)
+    defaults = (READ_DEFAULTS, WRITE_DEFAULTS, WRITTEN_LAYOUT, NULL_MARKERS)
+    return merged(*(by_format.get(name) for by_format in defaults), options)

@@ -1,13 +1,17 @@
 """Reading files of any format, with a declared or an inferred schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, StructType
 
 from cratelake.errors import ReadError, brief
-from cratelake.functions.names import all_columns, quoted
-from cratelake.schemas import TEXT, record
-from cratelake.sources.arguments import Options, format_name, require_text
+from cratelake.functions.names import quoted
+from cratelake.schemas import DATE, TEXT, record
+from cratelake.sources.arguments import Options, format_name, merged, require_text
 
 # CSV has a header and may quote line breaks and doubled quotes. JSON is one document per file.
 # In both, a value that does not fit its column becomes null and the rest of the record survives.
@@ -21,6 +25,9 @@ SELF_DESCRIBING_FORMATS = {"delta"}
 
 CORRUPT_LINE = "corrupt_line"
 
+# A date, perhaps followed by a time. Left to itself, Spark also takes bare digits for a date.
+DATE_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(\z|[T ])"
+
 
 def read_files(
     spark: SparkSession,
@@ -34,21 +41,22 @@ def read_files(
     ``options`` are Spark's reader options and are laid over the format's defaults, so that changing
     the separator does not also lose the quoting rules. Without a schema, CSV and JSON cost an extra
     pass over the files to infer one.
+
+    A CSV file may mix LF and CRLF endings, for which a task holds the whole file, as it does a JSON
+    document. Name the ending in ``lineSep`` to stream files of any size instead.
     """
     require_text(path, "path")
     name = format_name(file_format)
-    given = {key.lower(): value for key, value in (options or {}).items()}
-    reader = spark.read.options(**{**READ_DEFAULTS.get(name, {}), **given})
     try:
-        if schema and name in SELF_DESCRIBING_FORMATS:
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            return reader.load(path, name).to(declared)
-        rows = reader.load(path, name, schema)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return _load(spark.read, path, name, declared, options)
     except Exception as error:
         raise ReadError(f"Cannot read {path} as {name}: {brief(error)}") from error
-    if name == "csv" and given.get("linesep", "\n") == "\n" and rows.columns:
-        return _without_carriage_returns(rows, str(given.get("nullvalue", "")))
-    return rows
+
+
+def stream_files(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+    """The files that appear in a folder, as a stream that reads them as :func:`read_files` does."""
+    return _load(spark.readStream, require_text(path, "path"), format_name(file_format), schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -66,32 +74,105 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that fits all well-formed UTF-8 JSON documents at a path.
 
-    Spark's inference gets the documents as a column of texts, which PySpark has no wrapper for.
-    Given the files themselves, it opens small ones one after another, at some 40 ms each.
+    Spark's inference gets the documents as a column of texts. Given the files themselves, it opens
+    small ones one after another, at some 40 ms each.
     """
-    texts = read_files(spark, path, "text", options={"wholeText": True})
-    unmarked = texts.select(F.regexp_replace("value", "^\N{BYTE ORDER MARK}", ""))
-    documents = getattr(unmarked._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    texts = read_files(spark, path, "text", options={"wholeText": True}).select(_body())
     reader = spark.read.option("columnNameOfCorruptRecord", "_malformed_file")
-    return DataFrame(reader._jreader.json(documents), spark).drop("_malformed_file").schema
+    return DataFrame(reader._jreader.json(_as_strings(texts)), spark).drop("_malformed_file").schema
 
 
-def _without_carriage_returns(rows: DataFrame, null_marker: str) -> DataFrame:
-    """Remove the carriage returns that remain in text columns when CRLF lines are split at the LF.
-
-    Each record's last field then keeps the CR, and each empty line becomes a record. It happens
-    with ``lineSep`` set to LF, which lets a file mix both endings, but also without: Spark takes a
-    file's first line break for its line ending, even a quoted one.
+def _load(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    name: str,
+    schema: StructType | None,
+    given: Options | None = None,
+) -> DataFrame:
+    options = merged(READ_DEFAULTS.get(name), given)
+    reader = reader.options(**options)
+    if schema and name in SELF_DESCRIBING_FORMATS:
+        return reader.load(path, name).to(schema)
+    if name not in READ_DEFAULTS:
+        return reader.load(path, name, schema)
+
+    strict_dates = schema is not None and "dateformat" not in options
+    dates = [field.name for field in schema if field.dataType == DATE] if strict_dates else []
+    lenient = record(schema, **dict.fromkeys(dates, TEXT)) if dates else schema
+    by_file = str(options["multiline"]).lower() == "true"
+    as_text = by_file and not options.keys() & {"linesep", "encoding", "charset", "comment"}
+    if as_text and name == "csv":
+        rows = _csv_records(reader.text(path, wholetext=True), lenient, options)
+    elif as_text and any("struct<" in field.dataType.simpleString() for field in schema or []):
+        rows = _nested_documents(reader.text(path, wholetext=True), lenient, options)
+    else:
+        rows = reader.load(path, name, lenient)
+    texts = {column: F.col(quoted(column)) for column in dates}
+    return rows.withColumns(
+        {
+            column: F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10)).try_cast(DATE)
+            for column, text in texts.items()
+        }
+    )
+
+
+def _csv_records(files: DataFrame, schema: StructType | None, options: Options) -> DataFrame:
+    """Cut whole files into records at the line endings outside quotes, and only then into fields.
+
+    Spark's reader takes a file's first line break for the ending of all its lines, even if quoted.
+    """
+    records = F.regexp_extract_all(_body(), F.lit(_record_pattern(options)), 0)
+    if schema is None:
+        spark, lines = files.sparkSession, _as_strings(files.select(F.explode(records)))
+        schema = DataFrame(spark.read.options(**options)._jreader.csv(lines), spark).schema
+    numbered = files.select(*_partitions(files), F.posexplode(records).alias("_number", "_record"))
+    has_header = str(options["header"]).lower() == "true"
+    fields = F.from_csv("_record", _within_files(schema, files).json(), options)
+    body = numbered.where(F.col("_number") >= int(has_header))
+    return body.select(F.inline(F.array(fields)), *_partitions(files, schema))
+
+
+def _record_pattern(options: Options) -> str:
+    """Matches one record that is not empty. A quote counts only where a field starts with it."""
+    separator = str(options.get("sep", options.get("delimiter", ","))).replace(r"\t", "\t")
+    quote, escape = (re.escape(str(options.get(key, '"')) or "\0") for key in ("quote", "escape"))
+    escaped = f"{quote}{quote}" if escape == quote else f"{escape}."
+    in_quotes = f"{quote}(?:[^{quote}{escape}]++|{escaped})*+{quote}"
+    field_start = rf"(?<=\A|\n|{re.escape(separator)})"
+    return rf"(?s)(?:[^{quote}\r\n]++|{field_start}{in_quotes}|{quote}|\r(?!\n))++"
+
+
+def _nested_documents(files: DataFrame, schema: StructType, options: Options) -> DataFrame:
+    """The records of whole JSON files, with one all-null row for each file that does not parse.
+
+    Spark's reader would keep the first values of an object that is cut within a nested one.
     """
-    columns = all_columns(rows)
-    ends_record = [following.isNull() for following in columns[1:]] + [F.lit(True)]
-    repaired = {}
-    for field, value, is_last in zip(rows.schema, columns, ends_record):
-        if field.dataType == TEXT:
-            text = F.left(value, F.length(value) - 1)
-            repaired[field.name] = F.when(
-                value.endswith("\r") & is_last, F.when(~text.isin("", null_marker), text)
-            ).otherwise(value)
-    if rows.schema[0].dataType == TEXT:
-        rows = rows.where(~(columns[0].eqNullSafe("\r") & ends_record[0]))
-    return rows.withColumns(repaired)
+    body, fields = F.col("value"), _within_files(schema, files)
+    is_cut = body.rlike(r"\A[ \t\r\n]*+\{") & F.json_object_keys(body).isNull()
+    parsed = F.when(~is_cut, F.from_json(body, ArrayType(fields), options))
+    records = F.when(F.forall(body, F.isnotnull), body).otherwise(F.array(F.lit(None).cast(fields)))
+    return (
+        files.withColumn("value", _body())
+        .where(body.rlike(r"[^ \t\r\n]"))
+        .withColumn("value", parsed)
+        .select(F.inline(records), *_partitions(files, schema))
+    )
+
+
+def _body() -> Column:
+    return F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "")
+
+
+def _partitions(files: DataFrame, schema: StructType | None = None) -> list[Column]:
+    """The columns that come from the names of the files' folders, in their declared types."""
+    types = {field.name: field.dataType for field in [*files.schema, *(schema or [])]}
+    return [F.col(quoted(name)).cast(types[name]) for name in files.columns[1:]]
+
+
+def _within_files(schema: StructType, files: DataFrame) -> StructType:
+    return StructType([field for field in schema if field.name not in files.columns[1:]])
+
+
+def _as_strings(texts: DataFrame) -> JavaObject:
+    """A column of texts in the form that Spark's inference takes, which PySpark does not wrap."""
+    return getattr(texts._jdf, "as")(texts.sparkSession._jvm.org.apache.spark.sql.Encoders.STRING())

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratelake import schemas
-from cratelake.sources.arguments import Options, require_text
+from cratelake.sources.arguments import Options, format_name, merged, require_text
 from cratelake.sources.readers import read_files
-from cratelake.sources.writers import write_files
+from cratelake.sources.writers import WRITTEN_LAYOUT, write_files
 from cratelake.workspace import new_folder
 
 INPUT_SCHEMAS = {
@@ -26,19 +26,26 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A location with the schema, format and options that its readers and writers agree on."""
+    """A location with the schema, format and options that its readers and writers agree on.
+
+    It is read in the layout that it is written in, unless it is ``landed`` by another system.
+    """
 
     path: str
     schema: StructType
     file_format: str = "parquet"
     options: Options = field(default_factory=dict)
     partition_by: str | Sequence[str] | None = None
+    landed: bool = False
 
     def __post_init__(self) -> None:
         require_text(self.path, "path")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_files(spark, self.path, self.file_format, self.schema, self.options)
+        layout = None if self.landed else WRITTEN_LAYOUT.get(format_name(self.file_format))
+        options = merged(layout, self.options)
+        rows = read_files(spark, self.path, self.file_format, self.schema, options)
+        return rows.select(*self.schema.names) if self.partition_by else rows
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         declared = rows.select(*self.schema.names)

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -13,6 +12,7 @@ from cratelake.sources import folders
 from cratelake.sources.arguments import (
     Options,
     format_name,
+    merged,
     partition_columns,
     require_format,
     require_text,
@@ -31,6 +31,12 @@ WRITE_DEFAULTS: dict[str, Options] = {
     },
 }
 
+# What a reader of these files can rely on, unlike one of files that others send.
+WRITTEN_LAYOUT: dict[str, Options] = {
+    "csv": {"lineSep": "\n", "dateFormat": "yyyy-MM-dd"},
+    "json": {"multiLine": False, "dateFormat": "yyyy-MM-dd"},
+}
+
 
 def write_files(
     rows: DataFrame,
@@ -71,7 +77,7 @@ def configured_writer(
         # Gathers small partitions into one file each and spreads large ones over many tasks.
         rows = rows.hint("rebalance", *partitions)
     writer = rows.write.format(name).mode(mode)
-    writer = writer.options(**WRITE_DEFAULTS.get(name, {})).options(**(options or {}))
+    writer = writer.options(**merged(WRITE_DEFAULTS.get(name), WRITTEN_LAYOUT.get(name), options))
     return writer.partitionBy(*partitions) if partitions else writer
 
 
@@ -80,9 +86,9 @@ def require_unread(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     if folders.exists(spark, path):
         target = folders.absolute(spark, path)
-        sources = (unquote(file).replace(":///", ":/", 1) for file in rows.inputFiles())
-        if any(folders.lies_within(source, target) for source in sources):
-            raise ValueError(f"Cannot overwrite {path}, because the new rows are read from it.")
+        for source in _source_roots(rows):
+            if folders.lies_within(source, target) or folders.lies_within(target, source):
+                raise ValueError(f"Cannot overwrite {path}, because the new rows are read from it.")
 
 
 @contextmanager
@@ -96,6 +102,17 @@ def logged_write(target: str, file_format: str, mode: str) -> Iterator[None]:
     logger.info("Wrote %s (%s, %s)", target, file_format, mode)
 
 
+def _source_roots(rows: DataFrame) -> Iterator[str]:
+    """The paths that the scans of ``rows`` start from. They are few, however many the files."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "HiveTableRelation":
+            yield folders.absolute(rows.sparkSession, leaf.tableMeta().location().toString())
+        elif leaf.nodeName() == "LogicalRelation":
+            if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                yield from leaf.relation().location().rootPaths().mkString("\0").split("\0")
+
+
 def _require_flat(schema: StructType) -> None:
     containers = (ArrayType, MapType, StructType)
     nested = [field.name for field in schema if isinstance(field.dataType, containers)]

@@ -14,7 +14,7 @@ from cratelake.plans.gold import client_addresses
 from cratelake.plans.silver import active_clients
 from cratelake.schemas import ADDRESSES, BIGINT, CLIENTS, GOLD_CLIENT_ADDRESSES, record
 from cratelake.sources.archive import restore_files
-from cratelake.sources.readers import READ_DEFAULTS
+from cratelake.sources.readers import stream_files
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.streaming.batch_log import BatchLog
 from cratelake.streaming.replay import DELIVERIES, periods, replay
@@ -29,7 +29,7 @@ def start_bronze_files(
 
     Each row's ``file_id`` is the number that its file's name starts with.
     """
-    documents = spark.readStream.schema(schema).options(**READ_DEFAULTS["json"]).json(folder)
+    documents = stream_files(spark, folder, "json", schema)
     file_id = F.regexp_extract("_metadata.file_name", "^-?[0-9]+", 0).try_cast(BIGINT)
     return start_appending(documents.select(file_id.alias("file_id"), "*"), root, interval)
 

@@ -15,7 +15,7 @@ from cratelake.errors import FormatUnavailableError, LayerError
 from cratelake.plans import bronze, gold, silver
 from cratelake.plans.drills import full_refresh_restart
 from cratelake.plans.lake import LAYER_SCHEMAS, Lake
-from cratelake.plans.refresh import full_refresh, refresh, table_counts
+from cratelake.plans.refresh import LAYERS, full_refresh, refresh, table_counts
 from cratelake.sources.arguments import require_format
 from tests.plain_python import (
     catalog_entry,
@@ -157,6 +157,21 @@ def test_failure_among_parallel_writes_stops_the_refresh(spark, lake):
     with pytest.raises(LayerError, match="bronze layer stopped at products"):
         refresh(spark, replace(lake, options={"bronze.products": {"compression": "odd"}}))
     assert not Path(lake.root, "silver").exists()
+    # The writes that were under way have left whole tables.
+    assert lake.table("bronze", "addresses").read(spark).count() == len(SMALL_SHOP["addresses"])
+
+
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_a_refresh_in_another_format_equals_the_parquet_one(spark, awkward_dir, file_format):
+    plain = bronze.lake_over_archive(spark, awkward_dir, None)
+    stored = [(layer, name) for layer in LAYERS for name in plain.tables(layer)]
+    formats = dict.fromkeys(map(".".join, stored), file_format)
+    other = replace(plain, root=f"{plain.root}-{file_format}", formats=formats)
+    for lake in plain, other:
+        refresh(spark, lake)
+    for table in stored:
+        found, expected = (lake.table(*table).read(spark) for lake in (other, plain))
+        assert_same_rows(found.drop("product_id"), expected.drop("product_id"))
 
 
 def test_atomic_table_survives_a_refresh_that_fails_while_writing(spark, lake):

@@ -35,6 +35,18 @@ def test_refresh_command_builds_the_layers_and_reports_failure(spark, tmp_path,
     assert pq.read_table(tmp_path / "gold" / "packages")["stock_quantity"].to_pylist() == [3]
 
 
+def test_refresh_command_takes_options_and_partitions(spark, tmp_path):
+    for name in ("clients", "addresses", "products"):
+        (tmp_path / "raw" / name).mkdir(parents=True)
+    lines = [json.dumps({"client_id": "a", "country": country}) for country in ("ES", "PT")]
+    (tmp_path / "raw" / "addresses" / "lines.json").write_text("\n".join(lines))
+    options = ["--option", "raw.addresses.multiLine=false"]
+    options += ["--partition", "gold.clients_address=country"]
+    assert main(["refresh", str(tmp_path), *options]) == 0
+    stored = (tmp_path / "gold" / "clients_address").glob("country=*")
+    assert sorted(folder.name for folder in stored) == ["country=ES", "country=PT"]
+
+
 def test_run_command_passes_a_jobs_own_options(spark, awkward_dir, tmp_path):
     options = ["--output", str(tmp_path / "lake"), "--stock", "5", "--save", str(tmp_path / "copy")]
     assert main(["run", "gold_packages", awkward_dir, *options]) == 0
