@@ -1,13 +1,18 @@
 """Joining the client and address streams in event time, with about a day of state."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cratelake.functions.times import utc_hour
-from cratelake.schemas import BIGINT, ENVELOPE, TEXT, TIMESTAMP, record
+from cratelake.reports.estimates import dominant_values
+from cratelake.schemas import BIGINT, ENVELOPE, INT, TEXT, TIMESTAMP, record
+from cratelake.session import parallelism
+from cratelake.sources.snapshots import SnapshotTable
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.streaming.replay import DELIVERIES, replay
 from cratelake.streaming.runner import start_appending, table_folder
@@ -15,6 +20,10 @@ from cratelake.views import MAX_DELAY, arrived_within, is_active
 
 PAIRING_PERIOD = timedelta(hours=1)
 
+# A client with this share of the address records is spread over several tasks.
+HOT_SHARE = 0.01
+HOT_CLIENTS = record(client_id=TEXT, slices=INT)
+
 PAIRS = record(
     client_seq=BIGINT,
     address_seq=BIGINT,
@@ -25,23 +34,27 @@ PAIRS = record(
 )
 
 
-def pair_streams(client_feed: DataFrame, address_feed: DataFrame, slices: int) -> DataFrame:
+def pair_streams(
+    client_feed: DataFrame, address_feed: DataFrame, slices: Mapping[str, int]
+) -> DataFrame:
     """Pair each active client record with the client's addresses sent within the following hour.
 
     Each feed must come in the order of its arrival. Records more than a day late are left out.
 
-    The join key also holds the address's hour and one of ``slices`` slices, and a client record is
-    copied to every key that it can match. That spreads a dominant client over many tasks, and
-    compares a record only with those of its own time.
+    The join key also holds the address's hour, so a record is compared only with those of its own
+    time. The addresses of the clients named in ``slices`` are dealt into that many keys per hour,
+    and only those clients' records are copied to each.
     """
     clients = _on_time(client_feed.where(is_active()), "client", ["client_id"])
     addresses = _on_time(address_feed, "address", ["client_id", "address_id"])
     opens, sent = F.col("client_sent_at"), F.col("address_sent_at")
     closes = opens + F.lit(PAIRING_PERIOD)
     clients = clients.withColumn("hour", F.explode(F.array(utc_hour(opens), utc_hour(closes))))
-    clients = clients.withColumn("slice", F.explode(F.lit(list(range(slices)))))
+    named = [F.when(F.col("client_id") == client, slices[client]) for client in slices]
+    count = F.coalesce(*named, F.lit(1))
+    clients = clients.withColumn("slice", F.explode(F.sequence(F.lit(0), count - 1)))
     addresses = addresses.withColumns(
-        {"hour": utc_hour(sent), "slice": F.pmod(F.hash("address_seq"), F.lit(slices))}
+        {"hour": utc_hour(sent), "slice": F.pmod(F.hash("address_seq"), count)}
     )
     same_key = [clients[name] == addresses[name] for name in ("client_id", "hour", "slice")]
     paired = clients.join(addresses, [*same_key, sent >= opens, sent <= closes])
@@ -53,10 +66,10 @@ def start_pairs(
     address_feed: DataFrame,
     root: str,
     interval: str | None = None,
-    slices: int = 4,
+    slices: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Append each pair once to the table below ``root``. Keep ``slices`` the same on restarts."""
-    return start_appending(pair_streams(client_feed, address_feed, slices), root, interval)
+    return start_appending(pair_streams(client_feed, address_feed, slices or {}), root, interval)
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +78,12 @@ def read_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_client_address_pairs(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    deliveries: int = DELIVERIES,
+    hot_share: float = HOT_SHARE,
+    slices_per_task: int = 4,
 ) -> DataFrame:
     """Pair active client records with the addresses that followed them within an hour."""
     root = output_folder(spark, output, "pairs")
@@ -73,8 +91,19 @@ def stream_client_address_pairs(
         load(spark, data_dir, "client_feed").select(*ENVELOPE.names, "client_id", "status"),
         load(spark, data_dir, "address_feed").select(*ENVELOPE.names, "client_id", "address_id"),
     ]
-    replay(feeds, root, start_pairs, deliveries)
-    return read_pairs(spark, root)
+    # The stream's state is keyed by slice, so the first run's choice is stored for all later ones.
+    hot = SnapshotTable(f"{root}/hot-clients", HOT_CLIENTS)
+    if not hot.exists(spark):
+        hot.write(_hot_clients(feeds[1], hot_share, slices_per_task * parallelism(spark)))
+    start = partial(start_pairs, slices=dict(hot.read(spark).collect()))
+    return read_pairs(spark, replay(feeds, root, start, deliveries, in_order=True))
+
+
+def _hot_clients(addresses: DataFrame, share: float, all_slices: int) -> DataFrame:
+    """The at most 2 / ``share`` dominant clients, each with its share of ``all_slices``."""
+    owners = addresses.select(F.lit("client_id"), "client_id").toDF("key_name", "key_value")
+    slices = F.ceil(all_slices * F.col("estimated_count") / F.col("total_count")).cast("int")
+    return dominant_values(owners, share).select("key_value", slices).toDF(*HOT_CLIENTS.names)
 
 
 def _on_time(feed: DataFrame, side: str, columns: list[str]) -> DataFrame:

@@ -16,12 +16,13 @@ from cratelake.operators.grouping import last_per_key
 from cratelake.operators.joins import lookup_join
 from cratelake.operators.ranking import with_previous
 from cratelake.operators.rows import drop_null_keys
-from cratelake.schemas import BIGINT, ENVELOPE, FLOAT, TEXT, TIMESTAMP, record
+from cratelake.schemas import BIGINT, ENVELOPE, FLOAT, INT, TEXT, TIMESTAMP, record
 from cratelake.sources.tables import load, output_folder
 from cratelake.streaming.batch_log import COMPACT_EVERY, BatchLog
 from cratelake.streaming.replay import DELIVERIES, replay
 from cratelake.streaming.runner import start_batches, table_folder
 from cratelake.views import MAX_DELAY, arrived_within
+from cratelake.workspace import materialize
 
 SERIES = ["id", "currency"]
 EVENT_ORDER = ["sent_at", "seq"]
@@ -32,19 +33,27 @@ PRICE_CHANGES = record(
 )
 VERDICTS = record(PRICE_CHANGES, batch_id=BIGINT)
 
+# Observations are stored in the order of a hash bucket of their product, so that the scan can
+# skip parts of the files that hold none of a batch's products.
+BUCKETS = 4096
+REMEMBERED = record(OBSERVATIONS, bucket=INT)
+
 
 class PriceTracker:
     """The stored price changes below a root folder, and the observations they are judged by."""
 
     def __init__(self, root: str, compact_every: int = COMPACT_EVERY) -> None:
-        self._known = BatchLog(f"{root}/observations", OBSERVATIONS, _still_needed, compact_every)
+        self._known = BatchLog(f"{root}/observations", REMEMBERED, _still_needed, compact_every)
         self._changes = BatchLog(table_folder(root), VERDICTS, _standing_changes, compact_every)
 
     def apply(self, observations: DataFrame, batch_id: int) -> None:
         """Judge a batch's observations, and again those that now have a new one before them."""
-        self._known.append(observations, batch_id)
+        observations = observations.withColumn("bucket", F.pmod(F.hash("id"), F.lit(BUCKETS)))
+        self._known.append(observations.sortWithinPartitions("bucket"), batch_id)
+        [buckets] = observations.agg(F.collect_set("bucket")).first()
         known = self._known.entries(observations.sparkSession, before=batch_id)
-        related = lookup_join(known, observations.select(*SERIES).distinct(), SERIES, "semi")
+        nearby, wanted = known.where(F.col("bucket").isin(buckets)), observations.select(*SERIES)
+        related = materialize(lookup_join(nearby, wanted.distinct(), SERIES, "semi"), "prices")
         series = (
             observations.withColumn("is_new", F.lit(True))
             .unionByName(related.withColumn("is_new", F.lit(False)))
@@ -82,8 +91,8 @@ def stream_price_changes(
     """Detect each product's price changes in the extraction stream, in the order they were sent."""
     root = output_folder(spark, output, "price-changes")
     feed = load(spark, data_dir, "product_feed").select(*OBSERVATIONS.names)
-    replay([feed], root, start_price_changes, deliveries)
-    return PriceTracker(root).read(spark)
+    finished = replay([feed], root, start_price_changes, deliveries, in_order=True)
+    return PriceTracker(finished).read(spark)
 
 
 def _is_change() -> Column:
@@ -99,4 +108,4 @@ def _still_needed(observations: DataFrame) -> DataFrame:
     now = observations.agg(F.zeroifnull(F.unix_micros(F.max("arrived_at")))).first()[0]
     settled = F.unix_micros("sent_at") < now - micros(MAX_DELAY)
     last_settled = last_per_key(observations.where(settled), SERIES, EVENT_ORDER)
-    return observations.where(~settled).distinct().union(last_settled)
+    return observations.where(~settled).distinct().union(last_settled).orderBy("bucket")

@@ -2,55 +2,92 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cratelake.sources import folders
+from cratelake.workspace import materialize
 
 DELIVERIES = 3
 
+RECORD = ["seq", "arrived_at"]
+
 
 def replay(
     feeds: Sequence[DataFrame],
     root: str,
     start_job: Callable[..., StreamingQuery],
     deliveries: int = DELIVERIES,
-) -> None:
-    """Copy the feeds to watched folders one period of arrival at a time, and run a job on each.
+    in_order: bool = False,
+) -> str:
+    """Copy the records that a job's watched folders lack to them, one period of arrival at a time.
+
+    ``start_job`` is called after each delivery, with one stream per feed and with a root; it
+    resumes from its saved progress, catches up and stops. A replay can be repeated on the same
+    root, after an interruption or once the feeds have grown.
 
-    ``start_job`` is called with one stream per feed and with ``root``; it resumes from its saved
-    progress, catches up and stops. An interrupted replay can be repeated on the same root.
+    A job that needs its records ``in_order`` has let go of its past. If the feeds have grown there,
+    it starts afresh on all records, in a subfolder. Returns the root that holds the result.
     """
-    for number, period in enumerate(periods(feeds, "arrived_at", deliveries)):
-        streams = [
-            _deliver(feed.where(period), f"{root}/inbox-{position}", number)
-            for position, feed in enumerate(feeds)
-        ]
-        start_job(*streams, root=root).awaitTermination()
+    spark = feeds[0].sparkSession
+    rerun = next(folders.complete_numbers(spark, root, "rerun"), 0)
+    current = folders.numbered_folder(root, "rerun", rerun) if rerun else root
+    inboxes = [_Inbox(f"{current}/inbox-{position}", feed) for position, feed in enumerate(feeds)]
+    if in_order and any(inbox.lacks_earlier_records() for inbox in inboxes):
+        attempts = folders.folder_numbers(spark, root, "rerun")
+        current = folders.numbered_folder(root, "rerun", max(attempts, default=0) + 1)
+        replay([inbox.all_records() for inbox in inboxes], current, start_job, deliveries)
+        folders.mark_complete(spark, current)
+        return current
+    for period in periods([inbox.lacking for inbox in inboxes], "arrived_at", deliveries):
+        start_job(*(inbox.deliver(period) for inbox in inboxes), root=current).awaitTermination()
+    return current
 
 
-def periods(tables: Sequence[DataFrame], time: str, count: int) -> list[Column]:
+def periods(tables: Sequence[DataFrame], time: str, number: int) -> list[Column]:
     """Conditions that cut the span of the tables' ``time`` column into equal, ordered periods."""
-    if count < 1:
-        raise ValueError(f"A replay needs at least one delivery, not {count}.")
+    if number < 1:
+        raise ValueError(f"A replay needs at least one delivery, not {number}.")
     instants = reduce(DataFrame.union, (table.select(time) for table in tables))
     ends = [F.zeroifnull(F.unix_micros(end(time))) for end in (F.min, F.max)]
     first, last = instants.agg(*ends).first()
     borders = (
-        F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count))
-        for step in range(count + 1)
+        F.timestamp_micros(F.lit(first + (last + 1 - first) * step // number))
+        for step in range(number + 1)
     )
     return [(F.col(time) >= start) & (F.col(time) < end) for start, end in pairwise(borders)]
 
 
-def _deliver(records: DataFrame, inbox: str, number: int) -> DataFrame:
-    """Put a delivery into a watched folder, unless it is there, and return the folder's stream."""
-    spark = records.sparkSession
-    delivery = folders.numbered_folder(inbox, "delivery", number)
-    if not folders.is_complete(spark, delivery):
-        records.write.parquet(delivery, mode="overwrite")
-        folders.mark_complete(spark, delivery)
-    return spark.readStream.schema(records.schema).parquet(inbox, recursiveFileLookup=True)
+class _Inbox:
+    """A watched folder of numbered deliveries, and the records of a feed that it is ``lacking``."""
+
+    def __init__(self, path: str, feed: DataFrame) -> None:
+        self._spark, self._path = feed.sparkSession, path
+        numbers = list(folders.complete_numbers(self._spark, path, "delivery"))
+        self._numbers = count(max(numbers, default=-1) + 1)
+        self._delivered, self.lacking = None, feed
+        if numbers:
+            paths = [folders.numbered_folder(path, "delivery", number) for number in numbers]
+            self._delivered = self._spark.read.schema(feed.schema).parquet(*paths)
+            new = feed.join(self._delivered.select(*RECORD), RECORD, "anti").select(*feed.columns)
+            self.lacking = materialize(new, "undelivered")
+
+    def lacks_earlier_records(self) -> bool:
+        if self._delivered is None:
+            return False
+        [latest] = self._delivered.agg(F.unix_micros(F.max("arrived_at"))).first()
+        return not self.lacking.where(F.unix_micros("arrived_at") < latest).isEmpty()
+
+    def all_records(self) -> DataFrame:
+        return self.lacking if self._delivered is None else self._delivered.union(self.lacking)
+
+    def deliver(self, period: Column) -> DataFrame:
+        """Add the lacking records of a period, over any unfinished delivery; returns the stream."""
+        delivery = folders.numbered_folder(self._path, "delivery", next(self._numbers))
+        self.lacking.where(period).write.parquet(delivery, mode="overwrite")
+        folders.mark_complete(self._spark, delivery)
+        reader = self._spark.readStream.schema(self.lacking.schema)
+        return reader.parquet(self._path, recursiveFileLookup=True)

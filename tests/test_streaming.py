@@ -24,8 +24,15 @@ from cratelake.streaming import layers, monitors, pairs, prices
 from cratelake.streaming.batch_log import BatchLog
 from cratelake.streaming.replay import periods
 from cratelake.streaming.runner import STATE_PROVIDER
+from tests.awkward_data import awkward_tables
 from tests.plain_python import archived, landed_rows
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    write_data_folder,
+)
 
 
 class Inbox:
@@ -64,6 +71,31 @@ def test_each_file_is_landed_once_across_restarts(spark, data_dir, root):
     assert_same_rows(layers.stream_bronze_files(spark, data_dir, root, deliveries=1), expected)
 
 
+@pytest.mark.parametrize(
+    "job, half",
+    [
+        (layers.stream_silver_clients, "alternate"),
+        (layers.stream_gold_client_addresses, "earlier"),
+        (monitors.stream_address_activity, "alternate"),
+        (monitors.stream_new_packages, "earlier"),
+        (pairs.stream_client_address_pairs, "earlier"),
+        (pairs.stream_client_address_pairs, "alternate"),
+        (prices.stream_price_changes, "earlier"),
+        (prices.stream_price_changes, "alternate"),
+    ],
+)
+def test_a_replay_takes_up_a_feed_that_has_grown(spark, awkward_dir, tmp_path, root, job, half):
+    tables = awkward_tables()
+    feeds = {name: rows for name, rows in tables.items() if name.endswith("_feed")}
+    arrivals = sorted(row["arrived_at"] for rows in feeds.values() for row in rows)
+    for name, rows in feeds.items():
+        earlier = [row for row in rows if row["arrived_at"] < arrivals[len(arrivals) // 2]]
+        feeds[name] = earlier if half == "earlier" else rows[::2]
+    job(spark, write_data_folder(tmp_path / "half", **tables | feeds), root, deliveries=2)
+    assert_matches_sql(job(spark, awkward_dir, root, 1), sql_definition(job), awkward_dir)
+    assert half == "alternate" or not list(Path(root).glob("rerun-*"))
+
+
 def test_stale_record_does_not_revive_a_client(spark, tmp_path, root):
     def version(seq, client_id, day, status):
         return sent(seq, client_id=client_id, updated_at=day and at(24 * day).date(), status=status)
