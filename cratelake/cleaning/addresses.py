@@ -62,8 +62,9 @@ def repeated_doorsteps(addresses: DataFrame) -> DataFrame:
 def road_corrections(addresses: DataFrame) -> DataFrame:
     """For each road spelling, the closest commoner one in its postcode, up to two edits away."""
     spelling = ["postcode", "road"]
-    counted = addresses.groupBy(*(normalized(name).alias(name) for name in spelling)).agg(
-        F.count("*").alias("row_count")
+    as_written = addresses.groupBy(*spelling).count()
+    counted = as_written.groupBy(*(normalized(name).alias(name) for name in spelling)).agg(
+        F.sum("count").alias("row_count")
     )
     spellings = drop_null_keys(materialize(counted, "spellings"), spelling)
     suggestions = spellings.where(F.col("row_count") > 1).withColumnsRenamed(

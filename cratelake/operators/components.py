@@ -25,14 +25,21 @@ from cratelake.workspace import materialize
 EDGES_PER_TASK = 1_000_000
 
 
-def link_members(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
-    """Edges that connect all nodes sharing a group: one from each to the least, not all pairs."""
-    hubs = (
-        members.groupBy(*group)
-        .agg(F.min(node).alias("src"), F.max(node).alias("_last"))
-        .where(F.col("src") != F.col("_last"))
-    )
-    spokes = lookup_join(members, hubs, group, "inner").select("src", F.col(node).alias("dst"))
+def group_ends(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
+    """The ``least`` and the ``greatest`` node of each group."""
+    return members.groupBy(*group).agg(F.min(node).alias("least"), F.max(node).alias("greatest"))
+
+
+def link_members(
+    members: DataFrame, node: str, group: Sequence[str], ends: DataFrame | None = None
+) -> DataFrame:
+    """Edges that connect all nodes sharing a group: one from each to the least, not all pairs.
+
+    Pass the :func:`group_ends` if they are already known.
+    """
+    ends = group_ends(members, node, group) if ends is None else ends
+    hubs = ends.where(F.col("least") != F.col("greatest"))
+    spokes = lookup_join(members, hubs, group, "inner").select("least", node).toDF("src", "dst")
     return spokes.where(F.col("src") != F.col("dst"))
 
 

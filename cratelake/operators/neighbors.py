@@ -72,8 +72,10 @@ def _with_reach(points: DataFrame, k: int, radius_m: float) -> DataFrame:
     The k-th nearest of any other points bounds the true k-th nearest. The curve only makes that
     bound tight, so the borders between its ranges cost a little work and no correctness.
     """
-    ranges = _with_curve(points).repartitionByRange(parallelism(points.sparkSession), "curve")
-    ranged = _with_axes(ranges.withColumn("range", F.spark_partition_id()))
+    tasks = parallelism(points.sparkSession)
+    ranges = _with_curve(points).repartitionByRange(tasks, "curve")
+    numbered = ranges.withColumn("range", F.spark_partition_id())
+    ranged = _with_axes(numbered.repartitionById(tasks, "range"))
     along = Window.partitionBy("range").orderBy("curve", "lat", "lon")
     steps = [step for step in range(-k, k + 1) if step]
     chords = [_chord([F.lag(axis, step).over(along) for axis in AXES]) for step in steps]

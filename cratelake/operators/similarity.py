@@ -1,8 +1,9 @@
 """An exact join on texts that are at most two edits apart, without comparing all pairs.
 
-Cut a text into short segments. Two edits touch at most two of them, so a close text agrees with it
-everywhere outside some two segments. Each text therefore gets one signature per choice of two
-segments to leave out, and only texts that share a signature are compared.
+Two edits leave one of a text's three thirds whole, so only texts of about the same length that
+share a third are compared. Where many texts share one, as when all roads start alike, their group
+takes finer signatures instead: a text is cut into short segments and gets one signature per choice
+of two segments to leave out. That makes many more rows, but hardly any chance partners.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratelake.operators.joins import lookup_join
 from cratelake.session import parallelism
+from cratelake.workspace import materialize
 
 MAX_EDITS = 2
 
+# A group takes the fine signatures if more of its texts than this share a third.
+CROWDED_THIRD = 200
+
 # Shorter segments mean more signatures, but far fewer chance partners in a large group.
 SEGMENT_LENGTH = 2
 
@@ -21,22 +27,64 @@ SEGMENT_LENGTH = 2
 MIN_SEGMENTS = 4
 MAX_SEGMENTS = 24
 
+# A third of a partner: how much shorter the partner is, which third, and how far it has moved. Some
+# whole third has no more edits before it than thirds, and no more after it (Li et al., 2011).
+OWN_THIRDS = [(0, third, 0) for third in range(3)]
+PARTNER_THIRDS = [
+    (shorter, third, moved)
+    for shorter in range(-MAX_EDITS, MAX_EDITS + 1)
+    for third in range(3)
+    for moved in range(-third, third + 1)
+    if abs(shorter - moved) <= MAX_EDITS - third
+]
+
 
 def join_within_two_edits(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str
 ) -> DataFrame:
     """Pair the rows with equal ``keys`` whose texts have a Levenshtein ``distance`` of at most 2.
 
-    Each side has one row per key and text, and no null in either. A pair appears once for every
-    signature that it shares, so reduce the result with an aggregate that ignores repeats. The right
-    side gets up to nine times as many signatures and should be the smaller one.
+    Each side has one row per key and text, and no null in either. The right side gets up to nine
+    times as many signatures and should be the smaller one.
     """
-    signed_left = _with_signatures(left, keys, left_text, shifts=[0])
-    signed_right = _with_signatures(right, keys, right_text, shifts=[-1, 0, 1])
-    # Spark would judge a broadcast by a side's size before the signatures multiplied it.
-    pairs = signed_left.join(signed_right.hint("merge"), ["_signature", *keys])
-    distance = F.levenshtein(left_text, right_text, MAX_EDITS)
-    return pairs.drop("_signature").withColumn("distance", distance).where(F.col("distance") >= 0)
+
+    def meet(signed_left: DataFrame, signed_right: DataFrame) -> DataFrame:
+        # Spark would judge a broadcast by a side's size before the signatures multiplied it.
+        return signed_left.join(signed_right.hint("merge"), ["_signature", *keys])
+
+    def by_thirds(left: DataFrame, right: DataFrame) -> DataFrame:
+        own = _with_thirds(left, left_text, OWN_THIRDS)
+        return meet(own, _with_thirds(right, right_text, PARTNER_THIRDS))
+
+    def by_segments(left: DataFrame, right: DataFrame) -> DataFrame:
+        own = _with_signatures(left, keys, left_text, shifts=[0])
+        return meet(own, _with_signatures(right, keys, right_text, shifts=[-1, 0, 1]))
+
+    sharing = _with_thirds(left, left_text, OWN_THIRDS).groupBy("_signature", *keys).count()
+    crowded = sharing.where(F.col("count") > CROWDED_THIRD).select(*keys).distinct()
+    crowded = materialize(crowded, "crowded-groups")
+    if crowded.isEmpty():
+        pairs = by_thirds(left, right)
+    else:
+        plain, fine = (
+            [lookup_join(side, crowded, keys, how) for side in (left, right)]
+            for how in ("anti", "semi")
+        )
+        pairs = by_thirds(*plain).union(by_segments(*fine))
+    # A filter on a plain column would be pushed down, and measure every repeat of a pair.
+    distance = F.explode_outer(F.array(F.levenshtein(left_text, right_text, MAX_EDITS)))
+    measured = pairs.drop("_signature").distinct().withColumn("distance", distance)
+    return measured.where(F.col("distance") >= 0)
+
+
+def _with_thirds(rows: DataFrame, text: str, thirds: list[tuple[int, int, int]]) -> DataFrame:
+    """One row per signature of a third, cut where a text of the partner's length is cut."""
+    shorter, third, moved = (F.col("_third")[at] for at in range(3))
+    length = F.length(text).cast("bigint") - shorter
+    start, end = (F.floor((third + step) * length / 3).cast("int") for step in range(2))
+    signature = F.xxhash64(length, third, F.substr(text, start + moved + 1, end - start))
+    choices = rows.withColumn("_third", F.explode(F.lit(list(map(list, thirds)))))
+    return choices.select(*rows.columns, signature.alias("_signature"))
 
 
 def _with_signatures(

@@ -10,7 +10,6 @@ from cratelake.functions.units import is_positive
 from cratelake.operators.grouping import rollup_level
 from cratelake.operators.rows import drop_null_keys, literal_rows
 from cratelake.schemas import BIGINT, TEXT, record
-from cratelake.session import parallelism
 from cratelake.sources.tables import Table, load, output_folder
 from cratelake.views import package_rows
 
@@ -19,6 +18,9 @@ CLIENT_SKETCHES = record(country=TEXT, state=TEXT, address_rows=BIGINT, clients=
 # A sketch of 2^15 registers takes at most 32 kB and has a standard error of 0.6%.
 CLIENT_SKETCH_BITS = 15
 
+# A scan of more parts than this reads several per task, so a group's sketches stay under 330 MB.
+MOST_SKETCHES = 10_000
+
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2000
 WEIGHT_QUANTILES = {"p50_kg": 0.5, "p90_kg": 0.9, "p99_kg": 0.99}
@@ -108,5 +110,5 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str, share: float = 0.01
 
 
 def _in_few_partitions(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, so their number follows the cluster and not the input."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+    """One task merges a group's sketches, so their number must not follow the input for ever."""
+    return rows.coalesce(MOST_SKETCHES)

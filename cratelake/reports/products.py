@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratelake.functions.text import empty_to_null
 from cratelake.functions.units import KILOGRAMS, LITRES, converted, is_positive
-from cratelake.operators.components import link_members, with_component_totals
+from cratelake.operators.components import group_ends, link_members, with_component_totals
 from cratelake.operators.grouping import first_per_key
 from cratelake.operators.joins import lookup_join
 from cratelake.operators.quantiles import exact_quantiles, median
@@ -118,8 +118,9 @@ def families(products: DataFrame) -> DataFrame:
     numbered = drop_null_keys(products, ["id"])
     elements = package_rows(numbered, PACKAGE_KEY, keep=["id"]).drop("package_pos")
     uses = elements.where((F.col("package_id") != "") & F.isnotnull("subpackage_id"))
+    ends = materialize(group_ends(uses, "id", PACKAGE_KEY), "package-users")
     # Each package is credited to one of its users, so a family's credits count its packages.
-    credited = uses.groupBy(*PACKAGE_KEY).agg(F.min("id").alias("id")).select("id", "package_id")
+    credited = ends.select(F.col("least").alias("id"), "package_id")
     nodes = (
         credited.unionByName(numbered.select("id"), allowMissingColumns=True)
         .groupBy("id")
@@ -130,7 +131,7 @@ def families(products: DataFrame) -> DataFrame:
         "family_size": F.count("*"),
         "package_count": F.sum("credits"),
     }
-    links = link_members(uses, "id", PACKAGE_KEY)
+    links = link_members(uses, "id", PACKAGE_KEY, ends)
     return with_component_totals(nodes, "id", links, totals).drop("credits")
 
 

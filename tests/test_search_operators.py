@@ -89,7 +89,9 @@ def test_neighbors_at_any_density_and_over_the_edges_of_the_map(spark, k, radius
     assert_same_rows(nearest_neighbors(rows, k, radius_m), expected)
 
 
-def test_every_pair_within_two_edits_is_found_at_any_length(spark):
+@pytest.mark.parametrize("crowded_third", [0, 5, 200])
+def test_every_pair_within_two_edits_is_found_at_any_length(spark, monkeypatch, crowded_third):
+    monkeypatch.setattr("cratelake.operators.similarity.CROWDED_THIRD", crowded_third)
     random = Random(4)
 
     def edited(text):
@@ -113,4 +115,4 @@ def test_every_pair_within_two_edits_is_found_at_any_length(spark):
     rows = [(group, text) for group, texts in groups.items() for text in texts]
     left, right = (frame(spark, rows, f"key int, {name} string") for name in ("first", "second"))
     pairs = join_within_two_edits(left, right, ["key"], "first", "second")
-    assert set(tuples_of(pairs)) == expected
+    assert sorted(tuples_of(pairs)) == sorted(expected)
