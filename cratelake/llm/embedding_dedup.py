@@ -143,7 +143,10 @@ def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
     entries = members.unionByName(searchers.withColumn("is_member", F.lit(False)), True)
 
     roles = {"member": F.col("is_member"), "searcher": ~F.col("is_member")}
-    counts = [F.ceil(F.count_if(roles[role]) / block_rows).alias(role) for role in roles]
+    counts = [
+        F.greatest(F.ceil(F.count_if(has_role) / block_rows), F.lit(1)).alias(role)
+        for role, has_role in roles.items()
+    ]
     crowded = entries.groupBy("space", "list").agg(*counts).where("member * searcher > 1")
     tiles = lookup_join(entries, materialize(crowded, "lists"), ["space", "list"])
     for role, has_role in roles.items():
