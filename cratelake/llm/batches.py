@@ -23,15 +23,20 @@ def portions(sizes: np.ndarray, limit: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit)))
 
 
+def plain_text(text: Column | str) -> Column:
+    """A text as Python can take it: empty for null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
-    """Apply ``function`` to portions of whole texts. A null text arrives as an empty one."""
+    """Apply ``function`` to portions of whole texts, each as :func:`plain_text` gives it."""
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for portion in portions(pc.binary_length(texts).to_numpy()):
                 yield function(texts[portion])
 
-    return F.arrow_udf(in_portions, returns)(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(in_portions, returns)(plain_text(text))
 
 
 def map_groups(

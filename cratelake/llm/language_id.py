@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratelake.llm.batches import bounds_of, map_texts, owners_of, per_worker, portions, structs
+from cratelake.llm.batches import (
+    bounds_of,
+    map_texts,
+    owners_of,
+    per_worker,
+    plain_text,
+    portions,
+    structs,
+)
 from cratelake.llm.words import GOLDEN, Words, scramble, split_words
 from cratelake.workspace import materialize
 
@@ -79,8 +87,9 @@ def fit_language_filters(
 
     Rows with a null language or without letters teach nothing, and repeated rows count each time.
     """
-    labelled = documents.select(F.col(language).cast("string"), text).toDF("language", "text")
-    counted = labelled.dropna().mapInArrow(_count_ngrams, "language string, ngram long, n long")
+    named = documents.select(F.col(language).cast("string"), plain_text(text))
+    labelled = named.toDF("language", "text").where(F.isnotnull("language"))
+    counted = labelled.mapInArrow(_count_ngrams, "language string, ngram long, n long")
     counts = materialize(counted.groupBy("language", "ngram").agg(F.sum("n").alias("n")), "ngrams")
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     most = MAX_FILTER_BYTES // slots * 8

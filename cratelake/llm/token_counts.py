@@ -20,6 +20,7 @@ from cratelake.llm.batches import (
     lists,
     owners_of,
     per_worker,
+    plain_text,
     portions,
     ranges,
     raw_bytes,
@@ -77,7 +78,7 @@ def count_tokens(
 
     fields = [F.col("sections")[name].cast(f"array<{kind}>") for name, kind in SECTION.items()]
     returns = f"struct<n_tokens: long, sections: array<struct<{COUNTED_SECTION}>>>"
-    counted = F.arrow_udf(in_portions, returns)(F.coalesce(text, F.lit("")), *fields)
+    counted = F.arrow_udf(in_portions, returns)(plain_text(text), *fields)
     results = {"n_tokens": F.col("sections.n_tokens"), "sections": F.col("sections.sections")}
     sectioned = documents.withColumn("sections", sections)
     return sectioned.withColumn("sections", counted).withColumns(results)
@@ -87,7 +88,7 @@ def sentences(text: Column | str) -> Column:
     """Sections that tile a text. One ends after a line feed, or after ``.``, ``!`` or ``?`` and a
     space. An empty text is one empty section.
     """
-    ended = F.regexp_replace(F.coalesce(text, F.lit("")), "[.!?] ", ".\n")
+    ended = F.regexp_replace(plain_text(text), "[.!?] ", ".\n")
     lengths = F.transform(F.regexp_extract_all(ended, F.lit(r"[^\n]+\n?|\n|\A\z"), 0), F.length)
     return let(lengths, lambda sizes: _tiles(sizes, lambda _: F.lit("sentence")))
 

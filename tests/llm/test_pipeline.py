@@ -4,12 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cratelake import llm
 from cratelake.jobs import find_jobs
 from cratelake.llm.queries import WORD_TOKENIZER
-from tests.llm.corpora import documents, library_tokenizer, odd_texts, prose, write_tables
+from tests.llm.corpora import documents, library_tokenizer, odd_texts, prose, table, write_tables
 from tests.support import assert_same_rows, rows_of
 
 JOBS = find_jobs(llm)
@@ -52,6 +53,16 @@ def test_stages_take_odd_rows_and_extra_columns(spark, tmp_path, number, survivo
     assert stage is corpus_pipeline.tokenize or result.columns == corpus_pipeline.COLUMNS
 
 
+@pytest.mark.parametrize("job", [job for name, job in JOBS.items() if "embeddings" not in name])
+def test_text_that_is_no_valid_utf8_stops_no_job(spark, tmp_path, job):
+    # The bytes are corrupted for the test.
+    broken = F.lit(b"caf\xe9 \xf0\x9f. token=\xff").cast("string")
+    rows = documents(spark, [(1, "", "en", "web")]).withColumn("text", broken)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, "labels", [(1, 1)]).write.parquet(str(tmp_path / "labels.parquet"))
+    assert {row["doc_id"] for row in job(spark, str(tmp_path)).collect()} == {1}
+
+
 @pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
