@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 
+import duckdb
 import pytest
 
+from cratelake.jobs import sql_definition
 from cratelake.llm.ngram_model import count_ngrams, score_documents
 from cratelake.llm.queries import backoff_scores
 from tests.llm.corpora import documents, odd_texts, prose, words_of
@@ -63,7 +65,10 @@ def test_tables_with_next_to_nothing(spark, rows):
 
 
 def test_sample_corpus_is_scored_with_one_shuffle_of_its_text(spark, sample_dir):
-    rows = [(row["doc_id"], row["text"]) for row in input_rows(sample_dir, "documents")]
     scores = backoff_scores(spark, sample_dir)
-    assert_same_rows(scores.collect(), plain_scores(rows, 3))
+    rows = [(row["doc_id"], row["text"]) for row in input_rows(sample_dir, "documents")]
+    assert_same_rows(found := scores.collect(), plain_scores(rows, 3))
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert_same_rows(found, connection.sql(sql_definition(backoff_scores)).fetchall())
     assert "ReusedExchange" in physical_plan(scores)
