@@ -45,7 +45,7 @@ def sql_definition(job: Job) -> str | None:
 
     It reads the input tables as views and shares no code with the job, so tests compare the two.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
