@@ -71,7 +71,11 @@ def sentence_token_counts(
 def secret_spans(
     spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.01
 ) -> DataFrame:
-    """Where each document holds credentials, by their patterns and by their randomness."""
+    """Where each document holds credentials, by their patterns and by their randomness.
+
+    ``base_sha256`` digests the spans of the secrets that the patterns found, and ``matches_sha256``
+    those of their whole matches, which include the name that a value is assigned to.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -80,11 +84,17 @@ def secret_spans(
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
+    def whole_match(span: Column) -> Column:
+        start, kind, end = span["match_start"], span["kind"], span["end"]
+        return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
+
+    matches = F.sort_array(F.transform(of_kinds(*PATTERNS), whole_match))
     return scan_secrets(read_table(spark, data_dir, "documents"), false_discovery_rate).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.sha2(listed(matches), 256).alias("matches_sha256"),
     )
 
 

@@ -50,6 +50,7 @@ def scan_secrets(
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
     (a cloud access key id), ``hex`` (a long hexadecimal string) and ``random`` (passed the tests).
     Spans of different kinds may overlap; they are ordered by start, then by kind in that order.
+    Each also has the ``match_start`` of its pattern, which for ``assign`` is where the name begins.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Every row is scanned and
     counts in the families, repeated or not. A column named ``secrets`` is replaced.
@@ -123,8 +124,7 @@ def _secrets(documents: DataFrame, text: str, rate: float) -> Column:
         F.sort_array(found),
         lambda span: F.struct(
             F.lit(KINDS)[span["kind"]].alias("kind"),
-            span["start"].alias("start"),
-            span["end"].alias("end"),
+            *(span[name].alias(name) for name in ("start", "end", "match_start")),
         ),
     )
 
@@ -158,8 +158,12 @@ def _spans(
 
     def span(match: Column, end: Column) -> Column:
         def if_accepted(secret: Column) -> Column:
-            start = (end - F.length(secret)).alias("start")
-            found = F.struct(start, F.lit(kind).alias("kind"), end.alias("end"))
+            found = F.struct(
+                (end - F.length(secret)).alias("start"),
+                F.lit(kind).alias("kind"),
+                end.alias("end"),
+                (end - F.length(match)).alias("match_start"),
+            )
             return F.when(accept(secret), found)
 
         return let(F.regexp_extract(match, pattern, group) if group else match, if_accepted)

@@ -4,7 +4,6 @@ Every credential here is made up for the test.
 """
 
 import re
-from collections import Counter
 from hashlib import sha256
 from random import Random
 
@@ -40,22 +39,26 @@ def random_key(random, encoding, length):
     return "".join(random.choices("".join(ENCODINGS[encoding]), k=length))
 
 
-def plain_report(key, text):
+def plain_spans(text, whole_matches):
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_matches else group), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     )
-    counts = Counter(kind for *_, kind in spans)
-    listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
-    return key, *(counts[form[0]] for form in FORMS), sha256(listed.encode()).hexdigest(), listed
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+
+
+def plain_report(key, text):
+    secrets, matches = plain_spans(text, False), plain_spans(text, True)
+    digests = [sha256(listed.encode()).hexdigest() for listed in (secrets, matches)]
+    return key, *(secrets.count(kind) for kind, *_ in FORMS), *digests, secrets
 
 
 def assert_reports_patterns(spark, data_dir):
     found = [
-        (*row, ",".join(span for span in spans.split(",") if not span.startswith("random")))
-        for *row, spans in tuples_of(secret_spans(spark, data_dir))
+        (*row, digest, ",".join(span for span in spans.split(",") if not span.startswith("random")))
+        for *row, spans, digest in tuples_of(secret_spans(spark, data_dir))
     ]
     rows = input_rows(data_dir, "documents")
     assert_same_rows(found, [plain_report(row["doc_id"], row["text"]) for row in rows])
@@ -63,8 +66,8 @@ def assert_reports_patterns(spark, data_dir):
 
 def test_patterns_are_located_in_code_points(spark, tmp_path):
     random = Random(3)
-    parts = ["token", "PassWord", "api_key", "APIKEY", "toKen", *"=:\"' \n🙂é", "abc", "abcdefg"]
-    parts += ["AKIA", "QRSTUVWX", "0123456789ab", "secret:", "passwd = '"]
+    parts = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", *"=:\"' \n🙂é"]
+    parts += ["abc", "abcdefg", "AKIA", "QRSTUVWX", "0123456789ab", "secret:", "passwd = '"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 30))) for _ in range(800)]
     texts += ["token:token:abcdef", "f" * 23, "f" * 24, "🙂 secret=abcdef " * 5000]
     rows = [*enumerate(texts), *odd_texts()]
@@ -81,9 +84,10 @@ def test_sample_corpus_is_scanned_natively_and_clean_texts_are_left_alone(spark,
 def test_p_values_of_random_strings_are_about_uniform(spark):
     random = Random(4)
     shapes = [(name, length) for name in ENCODINGS for length in (24, 100) for _ in range(500)]
-    keys = frame(spark, [(random_key(random, *shape), shape[0]) for shape in shapes], "t string, e string")
-    tested = keys.withColumn("p", randomness_p_value(F.col("t"), F.col("e")))
-    for *_, p_values in tested.groupBy("e", F.length("t")).agg(F.collect_list("p")).collect():
+    rows = [(random_key(random, name, length), name) for name, length in shapes]
+    keys = frame(spark, rows, "key string, name string")
+    tested = keys.withColumn("p", randomness_p_value(F.col("key"), F.col("name")))
+    for *_, p_values in tested.groupBy("name", F.length("key")).agg(F.collect_list("p")).collect():
         assert np.mean(np.array(p_values) < 0.5) == pytest.approx(0.5, abs=0.1)
         assert np.mean(np.array(p_values) < 0.01) < 0.035
 
