@@ -181,8 +181,7 @@ def _search_tile(
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         roots = least_reachable(roots[one], roots[other], len(nodes))[roots]
-    linked = links > 0
-    yield pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]], "links": links[linked]})
+    yield pa.record_batch({"src": nodes, "dst": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _shortlist(

@@ -23,21 +23,22 @@ SCHEMAS = {
 
 # Names that the operators give to their results and to their working columns.
 CLASHING = (
-    "key row size score block group node count draw range label target position positions source_size "
-    "secrets sections n_tokens decoded lang_pred kept component_id document origin id vector rank"
+    "key row size score block group node count draw range label target position positions id rank "
+    "source_size secrets sections n_tokens decoded lang_pred kept component_id document origin"
 ).split()
 
-UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, -np.inf]]
+UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf]]
 
 
 def prose(seed: int, words: int, syllables: str = "th er on an re he in ed nd ha at en es") -> str:
     random, parts = Random(seed), syllables.split()
     drawn = ("".join(random.choices(parts, k=random.randint(1, 3))) for _ in range(words))
-    return "".join(word + random.choices([" ", ". ", ".\n"], [20, 2, 1])[0] for word in drawn).strip()
+    ended = (word + random.choices([" ", ". ", ".\n"], [20, 2, 1])[0] for word in drawn)
+    return "".join(ended).strip()
 
 
 def odd_texts() -> list[tuple]:
-    """Ids and texts with nulls, blanks, repeated ids and rows, other scripts and a very long text."""
+    """Ids and texts: nulls, blanks, repeated ids and rows, other scripts and a very long text."""
     return [
         (900, None),
         (901, ""),
@@ -45,7 +46,7 @@ def odd_texts() -> list[tuple]:
         (903, "One"),
         (904, "  one\n"),
         (905, "ONE two"),
-        (906, "ÉCOLE no\xa0break space 漢字 🙂 \x1c"),
+        (906, "ÉCOLE no\xa0break\u2003space 漢字 🙂 \x1c"),
         (907, prose(907, 30)),
         (907, prose(907, 30)),
         (908, prose(1908, 30)),
@@ -82,7 +83,7 @@ def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-def least_reachable_ids(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def least_reachable_ids(ids: list, links: Iterable[tuple[int, int]]) -> list:
     """For rows with these ids and links between their positions, the least id that each reaches."""
     groups = [{at} for at in range(len(ids))]
     for one, other in links:

@@ -18,9 +18,10 @@ from tests.support import assert_same_rows, frame, input_rows, physical_plan, ro
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
 FRAGMENTS = [
-    *"aAeZ09'.!-_ \t\n\r\x00\x1c\x85\xa0\xad\xb2\xb5\xdf   　​﻿",
-    *"İΣςſǅﬁKẠ̊́漢あ한하🙂",
-    *("'s", "'LL", "the", " the", "  ", "\n\n", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *"aAeZ09'.!-_ \t\n\r\x00\x1c\x85\xa0\xad\xb2\xb5\xdf\u1680\u2003\u2028\u3000\u200b\ufeff",
+    *"İΣςſǅﬁ\u212a\u212b\u0301\u0323漢あ한\u1112\u1161🙂",
+    *("'s", "'LL", "the", " the", "  ", "\n\n"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -33,7 +34,8 @@ def assert_like_library(name, texts):
     ours, theirs = tokenizer.Tokenizer(tokenizer.read_definition(name)), library_tokenizer(name)
     ids = ours.encode(pa.array(texts))
     expected = [found.ids for found in theirs.encode_batch(texts, add_special_tokens=False)]
-    assert [text for text, *pair in zip(texts, ids.to_pylist(), expected) if pair[0] != pair[1]] == []
+    for text, found, wanted in zip(texts, ids.to_pylist(), expected, strict=True):
+        assert found == wanted, ascii(text)
     assert ours.decode(ids).to_pylist() == theirs.decode_batch(expected, skip_special_tokens=False)
 
 
@@ -86,7 +88,8 @@ def test_tokenizers_with_other_rules_are_refused(tmp_path):
 
 
 def test_digests_of_the_sample_corpus(spark, sample_dir):
-    theirs, rows, expected = library_tokenizer(WORD_TOKENIZER), input_rows(sample_dir, "documents"), []
+    theirs, rows = library_tokenizer(WORD_TOKENIZER), input_rows(sample_dir, "documents")
+    expected = []
     for row, found in zip(rows, theirs.encode_batch([row["text"] for row in rows])):
         data = np.array(found.ids, "<u4").tobytes(), theirs.decode(found.ids, False).encode()
         expected.append((row["doc_id"], len(found), *(sha256(part).hexdigest() for part in data)))
@@ -117,13 +120,14 @@ def test_tokens_are_attributed_to_any_sections(spark, rule):
     for text, sections in rows:
         offsets = theirs.encode(text or "").offsets
         parts = [plain_attribution(offsets, own, rule) for own in sections or []]
-        expected.append((text, len(offsets), [part[0] for part in parts], [part[1] for part in parts]))
+        expected.append((text, len(offsets), *([part[at] for part in parts] for at in range(2))))
     shares = F.col("sections.n_tokens").alias("shares")
     assert_same_rows(counted.select("text", "n_tokens", shares, "sections.n_crossing"), expected)
 
 
 def test_sentences_tile_odd_texts_and_add_up(spark):
-    counted = rows_of(count_tokens(documents(spark, odd_texts()), sentences("text"), BYTE_TOKENIZER))
+    rows = documents(spark, odd_texts())
+    counted = rows_of(count_tokens(rows, sentences("text"), BYTE_TOKENIZER))
     assert len(counted) == len(odd_texts())
     for row in counted:
         starts, ends = ([own[name] for own in row["sections"]] for name in ("start", "end"))
@@ -136,7 +140,8 @@ def test_a_token_across_two_fields_is_paid_once(spark, rule, expected):
     row = frame(spark, [("Good morning", None, "world")], "title string, lead string, body string")
     text, sections = joined_fields({name: F.col(name) for name in row.columns}, " ")
     counted = count_tokens(row, sections, BYTE_TOKENIZER, rule, text)
-    assert tuples_of(counted.select("sections.name", "sections.n_tokens")) == [(row.columns, expected)]
+    [(names, counts)] = tuples_of(counted.select("sections.name", "sections.n_tokens"))
+    assert (names, counts) == (row.columns, expected)
 
 
 def test_spans_need_a_tokenizer_that_keeps_the_text(spark):
@@ -149,4 +154,5 @@ def test_sentence_counts_of_the_sample_corpus_add_up(spark, sample_dir):
     encoded = library_tokenizer(BYTE_TOKENIZER).encode_batch([row["text"] for row in rows])
     counts = sentence_token_counts(spark, sample_dir)
     totals = counts.groupBy("doc_id", "document_tokens").sum("n_tokens")
-    assert_same_rows(totals, [(row["doc_id"], len(own), len(own)) for row, own in zip(rows, encoded)])
+    expected = [(row["doc_id"], len(own), len(own)) for row, own in zip(rows, encoded)]
+    assert_same_rows(totals, expected)

@@ -31,10 +31,11 @@ def plain_targets(sizes):
 
 
 def uneven_documents():
-    random, names = Random(11), ["hot", "", "B", "a", "é", "￿", "𐀀", None, "tiny"]
+    random, names = Random(11), ["hot", "", "B", "a", "é", "\uffff", "𐀀", None, "tiny"]
     sources = random.choices(names, [60, 8, 8, 4, 2, 9, 9, 9, 1], k=400)
     rows = [(key, prose(key, random.randint(0, 60)), None, own) for key, own in enumerate(sources)]
-    return [*rows, (500, None, None, "wordless"), *((*row, None, "odd") for row in odd_texts()[:-1])]
+    odd = [(*row, None, "odd") for row in odd_texts()[:-1]]
+    return [*rows, *odd, (500, None, None, "wordless")]
 
 
 def assert_meets_targets(spark, data_dir):
@@ -43,10 +44,9 @@ def assert_meets_targets(spark, data_dir):
         row["size"] = len(words_of(row["text"]))
         sizes[row["source"]] += row["size"]
     targets, mix = plain_targets(sizes), rows_of(source_mix(spark, data_dir))
-    assert_same_rows(
-        [list(row.values())[:4] for row in mix],
-        [(row["doc_id"], row["size"], sizes[row["source"]], targets[row["source"]]) for row in rows],
-    )
+    shares = {source: (sizes[source], targets[source]) for source in sizes}
+    expected = [(row["doc_id"], row["size"], *shares[row["source"]]) for row in rows]
+    assert_same_rows([list(row.values())[:4] for row in mix], expected)
     source_of, by_source = {row["doc_id"]: row["source"] for row in rows}, defaultdict(list)
     for row in mix:
         assert row["taken"] in [row["size"] * times for times in range(4)]

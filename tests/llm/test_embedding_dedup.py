@@ -19,7 +19,8 @@ def clustered(count, dimensions):
     points = (centres[chosen] + 0.14 * random.normal(size=(count, dimensions))).astype(np.float32)
     points *= random.uniform(0.1, 10, (count, 1)).astype(np.float32)
     points[5::40] = points[0]
-    return list(zip(random.permutation(count).tolist(), points.tolist(), [0, 0, 0, 1, None] * count))
+    labels = [0, 0, 0, 1, None] * count
+    return list(zip(random.permutation(count).tolist(), points.tolist(), labels))
 
 
 def plain_duplicates(rows, by_label):

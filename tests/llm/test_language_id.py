@@ -54,8 +54,8 @@ def test_odd_rows_and_ties(spark):
     expected = [*[("und", 0.0)] * 3, ("xx", 0.0), ("yy", 1.0), ("yy", 1.0)]
     found = identify_languages(documents(spark, rows), filters)
     assert_same_rows(found.select("lang_pred", "score"), expected)
-    long_tail = identify_languages(documents(spark, [(1, prose(1, 9000) + " zzz" * 90_000)]), filters)
-    assert long_tail.first()["lang_pred"] == "yy"
+    long_tail = documents(spark, [(1, prose(1, 9000) + " zzz" * 90_000)])
+    assert identify_languages(long_tail, filters).first()["lang_pred"] == "yy"
 
 
 def test_without_training_no_language_is_known(spark):

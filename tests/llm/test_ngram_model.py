@@ -34,12 +34,14 @@ def plain_scores(rows, order, corpus=None):
             ratio = found / context if len(ngram) > 1 else (found + 1) / (context + 1)
             score += math.log10(ratio * 0.4 ** (len(longest) - len(ngram)))
             backoffs, unseen = backoffs + (ngram != longest), unseen + (found == 0)
-        yield key, len(words), backoffs, unseen, score, 10 ** (-score / len(words)) if words else None
+        perplexity = 10 ** (-score / len(words)) if words else None
+        yield key, len(words), backoffs, unseen, score, perplexity
 
 
 def test_a_word_backs_off_to_its_longest_known_ngram(spark):
     model = count_ngrams(documents(spark, [(1, "a b c a b d")]))
-    [(_, *counts, score, _)] = tuples_of(score_documents(documents(spark, [(2, "A b d c x")]), model))
+    scores = score_documents(documents(spark, [(2, "A b d c x")]), model)
+    [(_, *counts, score, _)] = tuples_of(scores)
     assert counts == [5, 2, 1]
     assert 10**score == pytest.approx(3 / 7 * 1 * 0.5 * (0.16 * 2 / 7) * (0.16 / 7))
 

@@ -1,4 +1,4 @@
-"""Each stage's decisions reach the end of the pipeline, and every job takes odd and empty tables."""
+"""Each stage's decisions reach the pipeline's end, and every job takes odd and empty tables."""
 
 from collections import Counter
 
@@ -24,7 +24,8 @@ def test_junk_copies_and_secrets_do_not_reach_the_tokens(spark, tmp_path):
     texts[3] += " password=hunter22"
     rows = [(key, text, "en", "web", len(text)) for key, text in texts.items()]
     labels = [(key, int(key in clean)) for key in [*clean, *junk][::2]]
-    result = rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows, labels=labels)))
+    data_dir = write_tables(tmp_path, documents=rows, labels=labels)
+    result = rows_of(corpus_pipeline.run(spark, data_dir))
 
     clean[3] += " password=[REDACTED]"
     tokenizer = library_tokenizer(WORD_TOKENIZER)

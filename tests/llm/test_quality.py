@@ -1,4 +1,4 @@
-"""The additive model learns shapes and interactions, and tells junk on documents it has not seen."""
+"""The additive model learns shapes and interactions, and tells junk in unseen documents."""
 
 from zlib import crc32
 

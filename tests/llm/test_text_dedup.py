@@ -76,7 +76,7 @@ def test_large_groups_are_connected_in_blocks_without_their_pairs(spark):
         assert len(own) < 200
         return lambda one, others: abs(own[others] - own[one]) <= 3
 
-    rows = frame(spark, [(1, *row) for row in enumerate(values)], "group long, node long, value int")
+    rows = frame(spark, enumerate(values), "node long, value int").withColumn("group", F.lit(1))
     links = spanning_links(rows, are_close, F.lit(1 / 50)).collect()
     nodes = list(range(len(values)))
     pairs = [(a, b) for a, b in combinations(nodes, 2) if abs(values[a] - values[b]) <= 3]

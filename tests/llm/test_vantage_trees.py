@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, input_rows
 
 def plain_neighbours(vectors, queries, k):
     for query in queries:
-        alike = (key for key in vectors if key != query and len(vectors[key]) == len(vectors[query]))
+        alike = {key for key in vectors if len(vectors[key]) == len(vectors[query])} - {query}
         ranked = sorted((math.dist(vectors[query], vectors[key]), key) for key in alike)
         yield from ((query, rank, key, score) for rank, (score, key) in enumerate(ranked[:k], 1))
 
