@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a clean, mixed training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
 ``sf_dir`` the folder of the input tables. All but the last return the columns of ``documents`` and
@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, as its source's weight asks, in training order.
 
     Null is a source like any other, repeated rows are separate documents, and texts without words
-    are never taken. Equal positions are ordered by id.
+    are never taken. Equal positions are ordered by id. Stored, the order is that of the files.
     """
     plan = plan_curriculum(docs.select(COLUMNS), rotating_schedules(SOURCE_SCHEDULES))
     return training_order(plan).select(COLUMNS)
