@@ -16,6 +16,7 @@ scale about one n-gram in a million shares its count with another.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +41,8 @@ LARGE = 255
 
 COUNTS = "counts binary, large_counts array<long>"
 ENTRIES = f"partition long, block long, fingerprints binary, {COUNTS}"
-SCORES = "n_words long, n_backoffs long, n_unseen long, log10_score double"
+PACKED = "block long, text binary, copies long"
+SCORES = "copies long, n_words long, n_backoffs long, n_unseen long, log10_score double"
 
 
 @dataclass(frozen=True)
@@ -112,12 +114,14 @@ def score_documents(
         totals = _read_counts(found.sort_by("partition"))
         counts = _counts_per_word(words, ngrams, totals, in_corpus)
         corpus_words = n_words - words.sizes * in_corpus
-        return pa.table({"key": block["key"], **_back_off(words, counts, corpus_words, backoff)})
+        rows = {name: block[name] for name in ("key", "copies")}
+        return pa.table(rows | _back_off(words, counts, corpus_words, backoff))
 
     schema = StructType([blocks.schema["key"], *StructType.fromDDL(SCORES)]).toNullable()
     scores = blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, schema)
     perplexity = F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words"))
-    return scores.withColumn("perplexity", perplexity).withColumnRenamed("key", key)
+    repeated = scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    return repeated.withColumn("perplexity", perplexity).withColumnRenamed("key", key)
 
 
 def _deal(
@@ -128,12 +132,23 @@ def _deal(
     n_bytes, n_words = rows.select(F.sum(F.octet_length("text")), F.sum(word_count("text"))).first()
     n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), parallelism(documents.sparkSession))
     block = F.pmod(F.xxhash64("key", "text"), F.lit(n_blocks))
-    return rows.withColumn("block", block), n_blocks, n_words or 0
+    schema = StructType([rows.schema["key"], *StructType.fromDDL(PACKED)]).toNullable()
+    return rows.withColumn("block", block).mapInArrow(_pack, schema), n_blocks, n_words or 0
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge a batch's repeated rows, which would otherwise all gather in one block."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["key", "block", "text"], use_threads=False)
+        key, block, texts, copies = groups.aggregate([([], "count_all")]).columns
+        packed = texts.cast(pa.binary())
+        rows = pa.table({"key": key, "block": block, "text": packed, "copies": copies})
+        yield from rows.to_batches()
 
 
 def _ngrams(block: pa.Table, order: int, partitions: int) -> tuple[Words, list[np.ndarray]]:
     """For each length, the whole n-grams in text order: the partition above the fingerprint."""
-    words = split_words(pc.utf8_lower(block["text"].combine_chunks()))
+    words = split_words(pc.utf8_lower(block["text"].combine_chunks().cast(pa.string())))
     places = words.places()
     space = np.uint64(min(partitions << FINGERPRINT_BITS, 2**64 - 1))
     hashes = enumerate(words.ngram_hashes(order))
@@ -146,9 +161,12 @@ def _explode(blocks: DataFrame, order: int, partitions: int, counted: bool) -> D
         raise ValueError(f"The order must be at least 1, not {order}.")
 
     def explode(block: pa.Table) -> pa.Table:
-        _, ngrams = _ngrams(block, order, partitions)
-        distinct, counts = np.unique(np.concatenate(ngrams), return_counts=True)
-        return _write_entries(distinct, counts * counted, block["block"][0])
+        words, ngrams = _ngrams(block, order, partitions)
+        distinct, matches = np.unique(np.concatenate(ngrams), return_inverse=True)
+        copies = block["copies"].to_numpy() * counted
+        weights = [np.repeat(copies, (words.sizes - context).clip(0)) for context in range(order)]
+        counts = np.bincount(matches, np.concatenate(weights)).astype(np.int64)
+        return _write_entries(distinct, counts, block["block"][0])
 
     return blocks.groupBy("block").applyInArrow(explode, ENTRIES)
 

@@ -49,7 +49,7 @@ def test_a_word_backs_off_to_its_longest_known_ngram(spark):
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_documents_are_scored_against_all_the_others(spark, order):
     common = [(number, "of the " * 200 + prose(number, 40)) for number in range(40)]
-    rows = common + odd_texts()
+    rows = common + odd_texts() + [(None, "the same row again")] * 300
     scores = score_documents(documents(spark, rows), order=order, block_bytes=10_000)
     assert_same_rows(scores, plain_scores(rows, order))
 
