@@ -32,19 +32,20 @@ class MinHashScheme:
     Texts are linked when their sets of ``shingle_words`` words have at least this Jaccard
     ``similarity``. A signature has ``length`` positions of ``bits`` bits. The distance threshold is
     set so that a pair right at the similarity exceeds it with probability ``miss_rate`` at most.
-    More ``chunk_errors`` give longer and more selective keys, but more of them.
+    More ``chunk_errors`` give longer and more selective keys, but more of them. The default keys
+    have 48 bits or more, so unrelated texts rarely meet even among tens of billions.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     length: int = 128
-    bits: int = 8
+    bits: int = 12
     chunk_errors: int = 1
     miss_rate: float = 1e-6
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 1 <= self.bits <= 8:
-            raise ValueError("Use one word or more, a similarity in (0, 1] and 1 to 8 bits.")
+        if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 1 <= self.bits <= 16:
+            raise ValueError("Use one word or more, a similarity in (0, 1] and 1 to 16 bits.")
         if not 0 <= self.chunk_errors < min(map(len, self._chunks())):
             raise ValueError("The signature is too short for this similarity and these errors.")
 
@@ -79,7 +80,7 @@ class MinHashScheme:
             values = scramble(np.concatenate([sets[at] for at in chosen])).astype(np.uint32)
             starts = bounds_of(sizes[chosen])[:-1]
             minima[:, chosen] = [np.minimum.reduceat(values * odd, starts) for odd in multipliers]
-        return (scramble(minima.T.astype(np.uint64)) % 2**self.bits).astype(np.uint8)
+        return (scramble(minima.T.astype(np.uint64)) % 2**self.bits).astype(self._symbol)
 
     def index_keys(self, signatures: pa.Array) -> np.ndarray:
         """A row of keys for each signature. Any two within ``max_distance`` share a key."""
@@ -88,7 +89,7 @@ class MinHashScheme:
             for chunk in self._chunks()
             for positions in combinations(chunk, len(chunk) - self.chunk_errors)
         ]
-        places = np.arange(self.length, dtype=np.uint64) << 8
+        places = np.arange(self.length, dtype=np.uint64) << self.bits
         symbols = np.ascontiguousarray(scramble(self._matrix(signatures) + places).T)
         return np.stack([symbols[positions].sum(0) for positions in kept], 1).view(np.int64)
 
@@ -119,9 +120,13 @@ class MinHashScheme:
 
         return matches
 
+    @property
+    def _symbol(self) -> np.dtype:
+        return np.min_scalar_type(2**self.bits - 1)
+
     def _chunks(self) -> list[np.ndarray]:
         count = self.max_distance // (max(self.chunk_errors, 0) + 1) + 1
         return np.array_split(np.arange(self.length), count)
 
     def _matrix(self, signatures: pa.Array) -> np.ndarray:
-        return raw_bytes(signatures)[0].reshape(-1, self.length)
+        return raw_bytes(signatures)[0].view(self._symbol).reshape(-1, self.length)

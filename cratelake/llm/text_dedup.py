@@ -105,10 +105,11 @@ def _grouped(
 def _sign(text: str, scheme: MinHashScheme) -> Column:
     def sign(texts: pa.Array) -> pa.Array:
         sets = scheme.shingle_sets(texts)
+        matrix = scheme.signatures(sets)
         return structs(
             n_shingles=np.array([len(shingles) for shingles in sets]),
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            signature=binaries(scheme.signatures(sets), np.arange(len(sets) + 1) * scheme.length),
+            signature=binaries(matrix, np.arange(len(sets) + 1) * matrix[0].nbytes),
         )
 
     return map_texts(sign, text, "struct<n_shingles: long, digest: binary, signature: binary>")

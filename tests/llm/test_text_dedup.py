@@ -45,10 +45,10 @@ def families():
     return list(zip(random.sample(range(len(texts)), len(texts)), texts))
 
 
-@pytest.mark.parametrize("errors, bits", [(0, 8), (1, 8), (2, 4), (2, 1)])
+@pytest.mark.parametrize("errors, bits", [(0, 8), (1, 12), (2, 4), (2, 1)])
 def test_signatures_within_the_threshold_always_share_a_key(errors, bits):
     scheme, random = MinHashScheme(chunk_errors=errors, bits=bits), np.random.default_rng(5)
-    signatures = np.tile(random.integers(2**bits, size=scheme.length, dtype=np.uint8), (400, 1))
+    signatures = np.tile(scheme.signatures([np.arange(50, dtype=np.uint64)]), (400, 1))
     # Errors at even steps leave no chunk clean for longest.
     steps = np.arange(scheme.max_distance) * scheme.length // scheme.max_distance
     for number, signature in enumerate(signatures[1:]):
