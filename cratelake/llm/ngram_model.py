@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -137,18 +138,23 @@ def _deal(
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge a batch's repeated rows, which would otherwise all gather in one block."""
+    """Merge a batch's repeated rows, which would otherwise all gather in one block.
+
+    The texts are compressed here, because the shuffle's default codec has no entropy coding.
+    """
+    compress = zstandard.ZstdCompressor().compress
     for batch in batches:
         groups = pa.table(batch).group_by(["key", "block", "text"], use_threads=False)
         key, block, texts, copies = groups.aggregate([([], "count_all")]).columns
-        packed = texts.cast(pa.binary())
+        packed = pa.array(map(compress, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
         rows = pa.table({"key": key, "block": block, "text": packed, "copies": copies})
         yield from rows.to_batches()
 
 
 def _ngrams(block: pa.Table, order: int, partitions: int) -> tuple[Words, list[np.ndarray]]:
     """For each length, the whole n-grams in text order: the partition above the fingerprint."""
-    words = split_words(pc.utf8_lower(block["text"].combine_chunks().cast(pa.string())))
+    texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
+    words = split_words(pc.utf8_lower(pa.array(texts, pa.large_string())))
     places = words.places()
     space = np.uint64(min(partitions << FINGERPRINT_BITS, 2**64 - 1))
     hashes = enumerate(words.ngram_hashes(order))
