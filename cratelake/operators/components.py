@@ -22,7 +22,9 @@ from cratelake.schemas import record
 from cratelake.session import parallelism
 from cratelake.workspace import materialize
 
+# A task takes at most the first number of edges, and is not worth starting for under the second.
 EDGES_PER_TASK = 1_000_000
+FEWEST_EDGES_PER_TASK = 25_000
 
 
 def group_ends(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
@@ -79,7 +81,8 @@ def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
         edge_count = edges.count()
         if edge_count == 0:
             return
-        tasks = max(math.ceil(edge_count / edges_per_task), least_tasks)
+        worthwhile = min(least_tasks, edge_count // FEWEST_EDGES_PER_TASK)
+        tasks = max(math.ceil(edge_count / edges_per_task), worthwhile)
         draws = [F.xxhash64(F.lit(number), end).alias(f"{end}_draw") for end in ("src", "dst")]
         dealt = edges.repartitionByRange(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
         local_roots = dealt.select("src", "dst", *draws).mapInArrow(
