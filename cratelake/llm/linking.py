@@ -85,7 +85,7 @@ def _draw(purpose: str, choices: Column) -> Column:
 def _link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     link = partial(_link_tile, matcher=matcher)
     links = map_groups(tiles, ["group", "low", "high"], link, "src long, dst long")
-    return materialize(links.distinct(), "links")
+    return materialize(links, "links")
 
 
 def _link_tile(tile: pa.RecordBatch, matcher: Matcher) -> Iterator[pa.RecordBatch]:
