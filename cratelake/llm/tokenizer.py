@@ -6,6 +6,7 @@ from array import array
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from cratelake.llm.batches import binaries, bounds_of, lists, raw_bytes
 # How byte-level tokenizers cut text into pieces; their files do not spell the pattern out.
 BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# How tokenizers over words cut it.
+WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 # The normalising steps that leave Latin-1 text as it is, but for its case and its white space.
 COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 LOWERCASE = {"type": "Lowercase"}
@@ -38,7 +42,8 @@ def read_definition(path: str) -> dict:
     definition = json.loads(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes())
     model, cutters = definition["model"], _steps(definition, "pre_tokenizer")
     kinds = [step["type"] for step in cutters]
-    over_words = kinds == ["Split", "ByteLevel"] and cutters[0]["behavior"] == "Removed"
+    splitter = {"pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True}
+    over_words = kinds == ["Split", "ByteLevel"] and cutters[0] | splitter == cutters[0]
     normalizers = [COMPOSE, COLLAPSE_SPACE, LOWERCASE] if over_words else []
     options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     options += [step.get("add_prefix_space") for step in cutters]
@@ -99,15 +104,16 @@ class Tokenizer:
         letters, word_end = _byte_letters(), model["end_of_word_suffix"] or ""
         self._inner = [ids[letter] for letter in letters]
         self._final = [ids[letter + word_end] for letter in letters]
-        self._cache: dict[str, bytes] = {}
+        self._cache: dict[str | bytes, bytes] = {}
 
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._unusual = regex.compile(rf"[^\x00-\xff]|{self._specials.pattern}").search
         self._lowercase = LOWERCASE in _steps(definition, "normalizer")
-        cutter = _steps(definition, "pre_tokenizer")[0]
-        pieces = cutter["pattern"]["Regex"] if "pattern" in cutter else BYTE_LEVEL_PIECES
+        self._drops_space = _steps(definition, "pre_tokenizer")[0]["type"] == "Split"
+        self._signs = _byte_mask(set(punctuation) - set("".join(self._special)))
+        pieces = WORD_PIECES if self._drops_space else BYTE_LEVEL_PIECES
         self._latin_pieces = regex.compile(pieces).findall
         without_model = definition | {"model": model | {"vocab": {}, "merges": []}}
         self._rules = tokenizers.Tokenizer.from_str(json.dumps(without_model))
@@ -118,11 +124,17 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct word of the portion is encoded once."""
         data, text_bounds = raw_bytes(texts)
-        word_bounds = _word_bounds(data, text_bounds)
+        word_bounds = _word_bounds(data, text_bounds, self._signs)
         words = binaries(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([self._encode_word(word) for word in distinct], pa.large_binary())
-        ids, id_bounds = raw_bytes(packed.take(words.indices))
+        distinct, cached = words.dictionary.cast(pa.string()), self._cache.get
+        if self._drops_space:
+            distinct = pc.ascii_ltrim_whitespace(distinct)
+        # Most words are one piece, and are found among the remembered pieces as they stand.
+        packed = [
+            cached(word) or self._encode_word(word)
+            for word in distinct.to_numpy(zero_copy_only=False)
+        ]
+        ids, id_bounds = raw_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         return lists(ids.view(np.int32), id_bounds[np.searchsorted(word_bounds, text_bounds)] // 4)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -136,8 +148,8 @@ class Tokenizer:
     def byte_lengths(self, ids: np.ndarray) -> np.ndarray:
         return pc.binary_length(self._spellings).to_numpy()[ids]
 
-    def _encode_word(self, raw: bytes) -> bytes:
-        word, cached = raw.decode(errors="replace"), self._cache.get
+    def _encode_word(self, word: str) -> bytes:
+        cached = self._cache.get
         if not self._unusual(word):
             pieces = self._latin_pieces(word.lower() if self._lowercase else word)
             return b"".join([cached(piece) or self._encode_piece(piece) for piece in pieces])
@@ -149,27 +161,33 @@ class Tokenizer:
                 packed += [cached(piece) or self._encode_piece(piece) for piece in self._cut(part)]
         return b"".join(packed)
 
-    def _cut(self, word: str) -> list[str]:
-        """Beyond Latin-1, Unicode versions differ; the library's tables define the pieces."""
+    def _cut(self, word: str) -> list[bytes]:
+        """Beyond Latin-1, Unicode versions differ; the library's tables define the pieces.
+
+        Normalising such a piece again may change it, so as bytes it is never taken for a word.
+        """
         if self._rules.normalizer is not None:
             word = self._rules.normalizer.normalize_str(word)
         spans = self._rules.pre_tokenizer.pre_tokenize_str(word)
-        return [word[start:end] for _, (start, end) in spans]
+        return [word[start:end].encode() for _, (start, end) in spans]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data, inner = piece.encode(), self._inner
+    def _encode_piece(self, piece: str | bytes) -> bytes:
+        data, inner = piece.encode() if isinstance(piece, str) else piece, self._inner
         symbols = [inner[byte] for byte in data]
         symbols[-1] = self._final[data[-1]]
         packed = array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
         if len(data) <= CACHED_LENGTH:
             if len(self._cache) == CACHED_PIECES:
-                self._cache.clear()
+                # The pieces that came last are the rarest.
+                for _ in range(CACHED_PIECES // 4):
+                    self._cache.popitem()
             self._cache[piece] = packed
         return packed
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and where a space or line feed follows anything but white space.
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Cut between texts, where one of the ``signs`` follows a letter, and where a space or a line
+    feed follows anything but white space.
 
     No piece spans such a cut. White space beyond ASCII starts with the byte C2, E1, E2 or E3, and
     no cut is made after any character that does.
@@ -178,10 +196,15 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    cuts[1:-1] |= _byte_mask(set(ascii_letters))[data[:-1]] & signs[data[1:]]
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
 
+def _byte_mask(characters: set[str]) -> np.ndarray:
+    return np.array([chr(byte) in characters for byte in range(0x100)])
+
+
 def _steps(definition: dict, stage: str) -> list[dict]:
     """The steps of a stage, which the file gives as nothing, one step or a sequence."""
     step = definition[stage]

@@ -50,6 +50,8 @@ def test_merges_go_by_rank_then_from_the_left_and_skip_stale_pairs():
 def test_awkward_texts_and_very_long_words(name, monkeypatch):
     monkeypatch.setattr(tokenizer, "CACHED_PIECES", 100)
     assert_like_library(name, [*awkward_texts(8000), "a" * 50_001, " " * 9000 + "!?" * 9000])
+    # Only the small letter composes with a caron.
+    assert_like_library(name, ["J\u030c", "j\u030c", "it's<|endoftext|>it'S.'d"])
 
 
 @both_tokenizers
