@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratelake.llm.batches import binaries, bounds_of, lists, raw_bytes, run_bounds
+from cratelake.llm.batches import binaries, bounds_of, lists, plain_text, raw_bytes, run_bounds
 from cratelake.llm.words import Words, split_words, word_count
 from cratelake.session import parallelism
 
@@ -129,7 +129,7 @@ def _deal(
     documents: DataFrame, key: str, text: str, block_bytes: int
 ) -> tuple[DataFrame, int, int]:
     """The documents with a ``block`` that follows from their content; the blocks; the words."""
-    rows = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = documents.select(F.col(key).alias("key"), plain_text(text).alias("text"))
     n_bytes, n_words = rows.select(F.sum(F.octet_length("text")), F.sum(word_count("text"))).first()
     n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), parallelism(documents.sparkSession))
     block = F.pmod(F.xxhash64("key", "text"), F.lit(n_blocks))
