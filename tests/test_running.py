@@ -81,7 +81,10 @@ def test_every_job_is_listed_and_documented(capsys):
 
 
 def test_every_sql_file_belongs_to_a_job():
-    assert {file.stem for file in PACKAGE.rglob("*.sql")} <= find_jobs().keys()
+    # A subpackage with a command line of its own also has jobs and tests of its own.
+    separate = {file.parent for file in PACKAGE.glob("*/__main__.py")}
+    files = [file for file in PACKAGE.rglob("*.sql") if file.parent not in separate]
+    assert {file.stem for file in files} <= find_jobs().keys()
 
 
 def test_working_folders_lie_in_the_clusters_shared_folder():
