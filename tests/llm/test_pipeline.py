@@ -1,6 +1,7 @@
 """Each stage's decisions reach the pipeline's end, and every job takes odd and empty tables."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,10 @@ from tests.support import assert_same_rows, rows_of
 JOBS = find_jobs(llm)
 
 
+def test_every_sql_file_belongs_to_a_job():
+    assert {file.stem for file in Path(llm.__file__).parent.glob("*.sql")} <= JOBS.keys()
+
+
 def test_junk_copies_and_secrets_do_not_reach_the_tokens(spark, tmp_path):
     clean = {key: prose(key, 150) for key in range(60)}
     # The junk and the password are made up for the test.
