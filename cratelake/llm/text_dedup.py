@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cratelake.llm.batches import binaries, map_texts, structs
 from cratelake.llm.linking import spanning_links
+from cratelake.llm.screening import screened
 from cratelake.llm.signatures import MinHashScheme
 from cratelake.operators.components import component_labels, with_component_totals
 from cratelake.operators.joins import lookup_join
@@ -28,9 +29,6 @@ from cratelake.workspace import materialize
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 2 << 20
 
-# Rows are screened by which of this many slots their hash falls in, which bounds that broadcast.
-SCREEN_SLOTS = 1 << 22
-
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -95,7 +93,7 @@ def _grouped(
     # Stored, the candidates have a true size, by which Spark decides whether to broadcast them.
     candidates = materialize(nodes.drop("digest").join(groups, "node"), "candidates")
     texts = documents.select(_identity(key, text), F.col(text).alias("text"))
-    fetched = _screened(texts, candidates, "row.hash").join(candidates, "row")
+    fetched = screened(texts, candidates, "row.hash").join(candidates, "row")
     members = fetched.dropDuplicates(["row"]).drop("row")
     load = F.greatest(F.lit(1 / block_rows), F.octet_length("text") / BLOCK_BYTES)
     links = spanning_links(members, scheme.set_matcher, load)
@@ -106,13 +104,6 @@ def _grouped(
     return grouped.unionByName(alone).drop("digest")
 
 
-def _screened(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """The rows whose hash shares a slot with a wanted one, so that a join shuffles only those."""
-    slot = F.pmod(hashed, F.lit(SCREEN_SLOTS)).alias("slot")
-    slots = F.broadcast(wanted.select(slot).distinct())
-    return rows.select("*", slot).join(slots, "slot", "semi").drop("slot")
-
-
 def _sign(text: str, scheme: MinHashScheme) -> Column:
     def sign(texts: pa.Array) -> pa.Array:
         sets = scheme.shingle_sets(texts)
@@ -142,5 +133,5 @@ def _buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     # Near copies meet in most of their buckets. One bucket for each set of members is enough.
     distinct = materialize(shared.groupBy("roster").agg(F.min("group").alias("group")), "buckets")
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket.
-    members = _screened(entries, distinct, "group").join(distinct, "group", "semi")
+    members = screened(entries, distinct, "group").join(distinct, "group", "semi")
     return members.join(signatures, "node")

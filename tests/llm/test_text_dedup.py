@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cratelake.llm.linking import spanning_links
 from cratelake.llm.queries import near_duplicate_texts
+from cratelake.llm.screening import screened
 from cratelake.llm.signatures import MinHashScheme
 from cratelake.llm.text_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import documents, least_reachable_ids, odd_texts, prose, words_of
@@ -112,3 +113,13 @@ def test_one_whole_row_of_each_group_stays(spark):
 def test_sample_corpus_is_grouped_exactly(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(sample_dir, "documents")]
     assert_same_rows(near_duplicate_texts(spark, sample_dir), plain_groups(rows, 3, "0.85"))
+
+
+def test_a_screen_with_seven_hashes_per_word_loses_none_and_passes_few_others(spark):
+    rows = spark.range(107_000).withColumn("hash", F.xxhash64("id"))
+    is_wanted = F.col("id") < 7000
+    passed = screened(rows, rows.where(is_wanted), "hash", words=1024)
+    assert passed.columns == rows.columns
+    wanted, others = passed.select(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert wanted == 7000
+    assert others < 3500
