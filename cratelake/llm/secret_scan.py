@@ -41,6 +41,9 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 LEVELS_PER_HALVING = 8
 LEAST_P_VALUE = 2.0**-64
 
+# A text is redacted from pieces of this many code points.
+PIECE_LENGTH = 256
+
 
 def scan_secrets(
     documents: DataFrame, false_discovery_rate: float = 0.01, text: str = "text"
@@ -180,15 +183,17 @@ def _spans(
 def _text_between(text: Column, spans: Column) -> Column:
     """The text before, between and after the stretches that the ordered ``spans`` cover."""
     starts = F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
-    ends = F.concat(spans["start"], F.array(F.length(text)))
+    ends = F.concat(spans["start"], F.array(F.length(F.make_valid_utf8(text))))
     gaps = F.zip_with(
         starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size"))
     )
     real = F.filter(gaps, lambda gap, at: (gap["size"] > 0) | (at == 0) | (at == F.size(spans)))
-    # A substring would walk the text from its start for every gap; an array is indexed at once.
-    return let(
-        F.split(text, ""),
-        lambda characters: F.transform(
-            real, lambda gap: F.array_join(F.slice(characters, gap["start"] + 1, gap["size"]), "")
-        ),
-    )
+
+    def cut(pieces: Column, gap: Column) -> Column:
+        first, skipped = (gap["start"] / PIECE_LENGTH).cast("int"), gap["start"] % PIECE_LENGTH
+        covering = F.slice(pieces, first + 1, (gap["size"] / PIECE_LENGTH).cast("int") + 2)
+        return F.substring(F.array_join(covering, ""), skipped + 1, gap["size"])
+
+    # A substring would walk the text from its start for every gap; pieces are indexed at once.
+    pieces = _matches(text, f"(?s).{{1,{PIECE_LENGTH}}}")
+    return let(pieces, lambda bound: F.transform(real, lambda gap: cut(bound, gap)))

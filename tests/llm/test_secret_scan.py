@@ -133,3 +133,18 @@ def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
     assert redacted.columns == documents(spark, rows).columns
     expected = [(key, changed.get(text, text), "x") for key, text in rows]
     assert_same_rows(redacted.select("doc_id", "text", "secrets"), expected)
+
+
+def test_redaction_is_exact_wherever_a_secret_lies_in_a_long_text(spark):
+    filler = "🙂\r\né\u2028 " * 150
+    layouts = [filler[:at] + " token={0} " + filler[at:] + " token={0}" for at in range(600)]
+    rows = documents(spark, enumerate(layout.format("abcdef") for layout in layouts))
+    redacted = redact_secrets(rows, "#").select("doc_id", "text")
+    assert_same_rows(redacted, enumerate(layout.format("#") for layout in layouts))
+
+
+def test_redaction_keeps_the_end_of_a_text_that_is_no_valid_utf8(spark):
+    # The bytes are corrupted for the test.
+    broken = F.lit(b"caf\xe9 \xf0 token=abcdef end").cast("string")
+    rows = documents(spark, [(1, "")]).withColumn("text", broken)
+    assert redact_secrets(rows, "#").first()["text"] == "caf\ufffd \ufffd token=# end"
