@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratelake.llm.bpe import round_trip
-from cratelake.llm.curriculum import plan_curriculum, rotating_schedules, training_order
+from cratelake.llm.curriculum import (
+    number_stored_order,
+    plan_curriculum,
+    rotating_schedules,
+    training_order,
+)
 from cratelake.llm.quality import drop_low_quality, fit_quality_model
 from cratelake.llm.queries import SOURCE_SCHEDULES, WORD_TOKENIZER, read_table
 from cratelake.llm.secret_scan import redact_secrets
@@ -62,14 +67,17 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row, repeated or not, and decode it again. A null text has no tokens.
 
     Returns the ids as little-endian 32-bit integers, with digests of them and of the decoded text.
+    ``sequence`` counts from 0 in the training order, which is the order that ``docs`` is stored in.
     """
-    return round_trip(docs.select(COLUMNS), WORD_TOKENIZER).select(
+    ordered = number_stored_order(docs).select(*COLUMNS, "sequence")
+    return round_trip(ordered, WORD_TOKENIZER).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "lang",
         "source",
+        "sequence",
         "packed_ids",
     )
 

@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +113,28 @@ def training_order(plan: DataFrame, key: str = "doc_id") -> DataFrame:
     return taken.where(F.col("position").isNotNull()).orderBy("position", key)
 
 
+def number_stored_order(stored: DataFrame, name: str = "sequence") -> DataFrame:
+    """Add each row's place, from 0, in a Parquet table that was written sorted and is read whole.
+
+    Spark reads files largest first, so a stored training order would otherwise be lost. Places
+    follow from the files' names and row counts, and only those counts are shuffled. Rows that do
+    not come from files are stored first. Repeated rows have places of their own, and a column
+    called ``name`` is replaced.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return number_stored_order(materialize(stored, "ordered"), name)
+    file, index = origin["file_path"].alias("_file"), origin["row_index"].alias("_index")
+    rows = stored.select("*", file, index)
+    files = rows.groupBy("_file").count().withColumn("digits", F.length("_file"))
+    starts = files.select("_file", _sum_before("count", [], ["digits", "_file"]).alias("_start"))
+    # With one row per file, this is smaller than the listing that Spark plans the scan from.
+    placed = rows.join(F.broadcast(materialize(starts, "files")), "_file")
+    place = F.col("_start") + F.col("_index")
+    return placed.withColumn(name, place).drop("_file", "_index", "_start")
+
+
 def _demands(sources: DataFrame, budget: float, max_epochs: int) -> tuple[DataFrame, list[float]]:
     """Each source's ``target`` and ``rates``, the schedule scaled to integrate to that target.
 

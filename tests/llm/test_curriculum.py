@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cratelake.llm.curriculum import (
     named_schedules,
+    number_stored_order,
     plan_curriculum,
     rotating_schedules,
     training_order,
@@ -95,3 +96,13 @@ def test_the_plan_depends_on_the_seed_but_not_on_partitioning(spark):
 def test_malformed_schedules_are_refused(weights):
     with pytest.raises(ValueError):
         rotating_schedules(weights)
+
+
+def test_a_stored_order_is_recovered_from_files_that_are_read_out_of_turn(spark, tmp_path):
+    path, text = str(tmp_path / "sorted"), F.repeat(F.md5(F.col("id").cast("string")), 20)
+    rows = spark.range(0, 3000, 1, 3).withColumns({"text": text, "sequence": F.lit("x")})
+    rows.write.options(**{"maxRecordsPerFile": 700, "parquet.block.size": 4096}).parquet(path)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        numbered = rows_of(number_stored_order(spark.read.parquet(path)))
+    assert [row["id"] for row in numbered] != list(range(3000))
+    assert sorted((row["sequence"], row["id"]) for row in numbered) == [(n, n) for n in range(3000)]

@@ -44,6 +44,15 @@ def test_mixing_repeats_and_drops_documents(spark):
     assert Counter(row["source"] for row in mixed) == {"a": 150, "b": 60, "c": 30}
 
 
+def test_the_training_order_reaches_the_tokens(spark, tmp_path):
+    rows = [(key, prose(key, 5 + key % 40), "en", "abc"[key % 3]) for key in range(240)]
+    mixed, path = corpus_pipeline.mix_sources(spark, documents(spark, rows), ""), str(tmp_path)
+    mixed.write.option("maxRecordsPerFile", 25).parquet(f"{path}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{path}/mixed"), "")
+    expected = enumerate(row["doc_id"] for row in rows_of(mixed))
+    assert_same_rows(tokens.select("sequence", "doc_id"), expected)
+
+
 def test_redaction_recounts_only_the_texts_that_it_changes(spark):
     # The token is made up for the test.
     rows = documents(spark, [(1, "token=abcdef", None, None, 12), (2, "plain", None, None, None)])
