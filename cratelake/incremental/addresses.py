@@ -48,6 +48,17 @@ def current_clients(bronze: DataFrame, versions: FeedPortion, client_ids: DataFr
     return apply_changes(landed, [changes.select("client_id")], inserts=changes)
 
 
+def build_client_addresses(
+    clients: DataFrame, addresses: DataFrame, versions: DataFrame, moves: DataFrame
+) -> DataFrame:
+    """The whole gold table, from bronze and the winning feed record of each client and address."""
+    newer = without_stale(versions, clients)
+    owners = apply_changes(clients, [newer.select("client_id")], inserts=newer)
+    current = apply_changes(addresses, [moves.select("address_id")], inserts=moves)
+    active = materialize(active_clients(owners), "owners")
+    return client_addresses(active, with_numeric_position(current))
+
+
 def merge_client_addresses(
     table: BucketedTable,
     clients: DataFrame,
@@ -97,20 +108,20 @@ def gold_client_addresses_incremental(
 ) -> DataFrame:
     """Merge both feeds into the gold client addresses, which a first run builds from bronze."""
     folder = output_folder(spark, output, "client-addresses")
-    table = BucketedTable(folder, GOLD_CLIENT_ADDRESSES, ["address_id"], buckets)
+    table = BucketedTable(folder, GOLD_CLIENT_ADDRESSES, ["address_id"], buckets).opened(spark)
     clients, addresses, client_feed, address_feed = (
         load(spark, data_dir, name)
         for name in ("raw_clients", "raw_addresses", "client_feed", "address_feed")
     )
-    if not table.exists(spark):
-        table.create(client_addresses(active_clients(clients), with_numeric_position(addresses)))
-    table = table.opened(spark)
     versions = FeedPortion(client_feed, "client_id", VERSION_ORDER, table)
     moves = FeedPortion(address_feed, "address_id", SENDING_ORDER, table)
-    if news := [portion for portion in (versions, moves) if not portion.changes.isEmpty()]:
+    news = [portion for portion in (versions, moves) if not portion.changes.isEmpty()]
+    if not table.exists(spark):
+        table.create(build_client_addresses(clients, addresses, versions.changes, moves.changes))
+    elif news:
         merge_client_addresses(table, clients, addresses, versions, moves)
-        for portion in news:
-            portion.remember()
+    for portion in news:
+        portion.remember()
     return table.read(spark)
 
 

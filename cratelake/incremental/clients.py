@@ -66,13 +66,14 @@ def silver_clients_upsert(
 ) -> DataFrame:
     """Merge the client feed into the silver clients, which a first run builds from bronze."""
     folder = output_folder(spark, output, "clients")
-    table = BucketedTable(folder, MERGED_CLIENTS, ["client_id"], buckets)
+    table = BucketedTable(folder, MERGED_CLIENTS, ["client_id"], buckets).opened(spark)
     bronze = load(spark, data_dir, "raw_clients")
-    if not table.exists(spark):
-        table.create(active_clients(bronze).to(MERGED_CLIENTS))
-    table = table.opened(spark)
     portion = FeedPortion(load(spark, data_dir, "client_feed"), "client_id", VERSION_ORDER, table)
-    if touched := table.buckets_of(portion.changes):
+    if not table.exists(spark):
+        silver = active_clients(bronze).to(MERGED_CLIENTS)
+        table.create(merge_clients(silver, bronze, portion.changes))
+        portion.remember()
+    elif touched := table.buckets_of(portion.changes):
         stored, landed = table.read(spark, touched), bronze.where(table.bucket().isin(touched))
         table.replace_buckets(merge_clients(stored, landed, portion.changes), touched)
         portion.remember()

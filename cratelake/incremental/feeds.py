@@ -49,7 +49,7 @@ class FeedPortion:
         spark, path = feed.sparkSession, f"{table.path}/_records_by_{key}"
         self._memory = BucketedTable(path, feed.schema, [key], table.buckets)
         records = drop_null_keys(feed, [key]).withColumn("is_known", F.lit(False))
-        if folders.exists(spark, path):
+        if table.exists(spark) and folders.exists(spark, path):
             nearby = self._memory.read(spark, self._memory.buckets_of(records))
             known = nearby.join(records.select(key).distinct(), key, "semi")
             # As the last column, this lets a known record win against a copy of itself.

@@ -112,13 +112,13 @@ def gold_products_upsert(
 ) -> DataFrame:
     """Merge the product feed into the stored catalogue, in which known products keep their keys."""
     folder = output_folder(spark, output, "products")
-    table = BucketedTable(folder, MERGED_PRODUCTS, ["source_id"], buckets)
+    table = BucketedTable(folder, MERGED_PRODUCTS, ["source_id"], buckets).opened(spark)
+    portion = FeedPortion(load(spark, data_dir, "product_feed"), "id", SENDING_ORDER, table)
     if not table.exists(spark):
         silver = materialize(flatten_products(load(spark, data_dir, "raw_products")), "products")
-        table.create(product_catalog(silver).to(MERGED_PRODUCTS))
-    table = table.opened(spark)
-    portion = FeedPortion(load(spark, data_dir, "product_feed"), "id", SENDING_ORDER, table)
-    if touched := table.buckets_of(portion.changes.withColumnRenamed("id", "source_id")):
+        table.create(merge_products(product_catalog(silver).to(MERGED_PRODUCTS), portion.changes))
+        portion.remember()
+    elif touched := table.buckets_of(portion.changes.withColumnRenamed("id", "source_id")):
         table.replace_buckets(merge_products(table.read(spark, touched), portion.changes), touched)
         portion.remember()
     return table.read(spark)
@@ -133,16 +133,18 @@ def gold_packages_merge(
 ) -> DataFrame:
     """Merge the product feed into the stored inventory; returns the packages that it touched."""
     folder = output_folder(spark, output, "packages")
-    table = BucketedTable(folder, MERGED_PACKAGES, PACKAGE_KEY, buckets)
+    table = BucketedTable(folder, MERGED_PACKAGES, PACKAGE_KEY, buckets).opened(spark)
+    mentions = last_mentions(load(spark, data_dir, "product_feed"))
     if not table.exists(spark):
         silver = flatten_products(load(spark, data_dir, "raw_products"))
-        table.create(package_inventory(silver).to(MERGED_PACKAGES))
-    table = table.opened(spark)
-    mentions = last_mentions(load(spark, data_dir, "product_feed"))
-    mentioned = table.read(spark, table.buckets_of(mentions))
-    changes = materialize(package_changes(mentioned, mentions, stock), "changes")
-    if touched := table.buckets_of(changes):
-        table.replace_buckets(merge_packages(table.read(spark, touched), changes), touched)
+        inventory = package_inventory(silver).to(MERGED_PACKAGES)
+        changes = materialize(package_changes(inventory, mentions, stock), "changes")
+        table.create(merge_packages(inventory, changes))
+    else:
+        mentioned = table.read(spark, table.buckets_of(mentions))
+        changes = materialize(package_changes(mentioned, mentions, stock), "changes")
+        if touched := table.buckets_of(changes):
+            table.replace_buckets(merge_packages(table.read(spark, touched), changes), touched)
     return table.read(spark).where(F.col("last_seq").isNotNull()).drop("sent_at")
 
 

@@ -38,6 +38,8 @@ class BucketedTable:
 
     def opened(self, spark: SparkSession) -> "BucketedTable":
         """The table with its stored number of buckets, once any interrupted write is finished."""
+        if not self.exists(spark):
+            return self
         self._publish(spark)
         return replace(self, buckets=len(folders.partition_numbers(spark, self.path, "bucket")))
 

@@ -43,6 +43,7 @@ def test_a_merge_writes_only_what_has_changed(spark, awkward_dir, tmp_path, job)
     table = tmp_path / "table"
     once = rows_of(job(spark, awkward_dir, str(table)))
     files = data_files(table)
+    assert not (table / "_staged").exists()
     assert_same_rows(job(spark, awkward_dir, str(table)), once)
     assert data_files(table) == files
 
@@ -83,13 +84,17 @@ def test_merge_that_stops_midway_can_be_run_again(spark, awkward_dir, tmp_path,
             raise ConnectionError("made up for the test")
         mark_complete(session, folder)
 
+    if step != "table":
+        no_feed = write_data_folder(tmp_path / "unfed", raw_clients=awkward_tables()["raw_clients"])
+        clients.silver_clients_upsert(spark, no_feed, table)
     monkeypatch.setattr(folders, "mark_complete", stop_at_step)
     with pytest.raises(ConnectionError):
         clients.silver_clients_upsert(spark, awkward_dir, table)
     monkeypatch.undo()
 
+    assert folders.is_complete(spark, table) == (step != "table")
     merged_rows = spark.read.parquet(table).where("last_seq IS NOT NULL")
-    assert merged_rows.isEmpty() == (step != "_published")
+    assert merged_rows.isEmpty() == (step == "_staged")
     resumed = clients.silver_clients_upsert(spark, awkward_dir, table)
     assert_same_rows(resumed, clients.silver_clients_upsert(spark, awkward_dir))
 
