@@ -126,13 +126,13 @@ def number_stored_order(stored: DataFrame, name: str = "sequence") -> DataFrame:
     except AnalysisException:
         return number_stored_order(materialize(stored, "ordered"), name)
     file, index = origin["file_path"].alias("_file"), origin["row_index"].alias("_index")
-    rows = stored.select("*", file, index)
+    rows = stored.select(F.struct("*").alias("row"), file, index)
     files = rows.groupBy("_file").count().withColumn("digits", F.length("_file"))
     starts = files.select("_file", _sum_before("count", [], ["digits", "_file"]).alias("_start"))
     # With one row per file, this is smaller than the listing that Spark plans the scan from.
     placed = rows.join(F.broadcast(materialize(starts, "files")), "_file")
-    place = F.col("_start") + F.col("_index")
-    return placed.withColumn(name, place).drop("_file", "_index", "_start")
+    kept = [F.col("row")[own].alias(own) for own in stored.columns if own.lower() != name.lower()]
+    return placed.select(*kept, (F.col("_start") + F.col("_index")).alias(name))
 
 
 def _demands(sources: DataFrame, budget: float, max_epochs: int) -> tuple[DataFrame, list[float]]:

@@ -106,3 +106,12 @@ def test_a_stored_order_is_recovered_from_files_that_are_read_out_of_turn(spark,
         numbered = rows_of(number_stored_order(spark.read.parquet(path)))
     assert [row["id"] for row in numbered] != list(range(3000))
     assert sorted((row["sequence"], row["id"]) for row in numbered) == [(n, n) for n in range(3000)]
+
+
+def test_stored_rows_are_numbered_whatever_their_columns_are_called(spark, tmp_path):
+    names = ["_file", "_index", "_start", "_metadata", "row", "a.b"]
+    rows = spark.range(0, 9, numPartitions=3).select(*(F.col("id").alias(name) for name in names))
+    rows.withColumn("Sequence", F.lit(-1)).write.parquet(str(tmp_path / "rows"))
+    numbered = number_stored_order(spark.read.parquet(str(tmp_path / "rows")))
+    assert numbered.columns == [*names, "sequence"]
+    assert sorted(numbered.collect()) == [(place,) * 7 for place in range(9)]
