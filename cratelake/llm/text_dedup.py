@@ -67,9 +67,18 @@ def drop_near_duplicates(
     Null and wordless texts are in no group and stay. Rows that repeat a key and its text stay once.
     """
     grouped = _grouped(documents, scheme, key, text, block_rows)
-    keepers = grouped.where(F.col("row") == F.col("first")).select("row").distinct()
+    stays = (F.col("row") == F.col("first")).alias("stays")
+    counted = grouped.groupBy("row.key", "row.hash", stays).count()
+    surplus = materialize(counted.where("NOT stays OR count > 1"), "surplus").alias("surplus")
     rows = documents.select(_identity(key, text), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["row"]).join(keepers, "row", "semi").select("document.*")
+    same_key = F.col("row.key").eqNullSafe(F.col("surplus.key"))
+    same_row = same_key & (F.col("row.hash") == F.col("surplus.hash"))
+    # The surplus grows with the corpus, so it is never broadcast. The texts are shuffled once, and
+    # adaptive execution splits the partition of a row that is repeated very often.
+    kept, repeated = rows.join(surplus.hint("merge"), same_row, "anti"), surplus.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, same_row, "semi").dropDuplicates(["row"]))
+    return kept.select("document.*")
 
 
 def _identity(key: str, text: str) -> Column:

@@ -16,7 +16,7 @@ from cratelake.llm.screening import screened
 from cratelake.llm.signatures import MinHashScheme
 from cratelake.llm.text_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import documents, least_reachable_ids, odd_texts, prose, words_of
-from tests.support import assert_same_rows, frame, input_rows
+from tests.support import assert_same_rows, frame, input_rows, physical_plan
 
 
 def plain_groups(rows, n, similarity):
@@ -123,3 +123,11 @@ def test_a_screen_with_seven_hashes_per_word_loses_none_and_passes_few_others(sp
     wanted, others = passed.select(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
     assert wanted == 7000
     assert others < 3500
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    rows = [(key, prose(key % 40, 50)) for key in range(43)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    # The other exchange is that of the rows to drop.
+    assert physical_plan(kept).count("hashpartitioning") == 2
+    assert_same_rows(kept.select("doc_id", "text"), rows[:40])
