@@ -23,6 +23,13 @@ def portions(sizes: np.ndarray, limit: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit)))
 
 
+def releasing(batches: Iterator[Data]) -> Iterator[Data]:
+    """Hand back Arrow's freed memory after each batch. Idle workers would otherwise keep it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def plain_text(text: Column | str) -> Column:
     """A text as Python can take it: empty for null, and with U+FFFD for bytes that are no UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -32,7 +39,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, retu
     """Apply ``function`` to portions of whole texts, each as :func:`plain_text` gives it."""
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for portion in portions(pc.binary_length(texts).to_numpy()):
                 yield function(texts[portion])
 
@@ -51,7 +58,7 @@ def map_groups(
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-        for batch in batches:
+        for batch in releasing(batches):
             columns = [batch[key].to_numpy() for key in keys]
             for start, end in pairwise(run_bounds(*columns)):
                 yield tuple(column[start] for column in columns), batch.slice(start, end - start)
