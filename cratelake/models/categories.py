@@ -13,20 +13,21 @@ from cratelake.functions.text import empty_to_null
 from cratelake.functions.units import is_positive
 from cratelake.models.holdout import held_out_by_number, may_train
 from cratelake.operators.grouping import last_per_key
-from cratelake.operators.joins import lookup_join
+from cratelake.operators.joins import balanced_join, lookup_join
 from cratelake.sources.tables import load
 from cratelake.workspace import materialize
 
 SMOOTHING = 0.05
 
-# A term that occurs in more categories than this says little about which of them to consider.
+# Terms in at most so many categories are followed first. This decides the work, never a result.
 TELLING_BREADTH = 32
 
 
 @dataclass(frozen=True)
 class CategoryModel:
     """Log-probabilities: each category's ``prior`` and that of a term ``unseen`` in it, and the
-    ``weight`` that a seen term adds. ``terms`` has the ``breadth`` of each, in categories.
+    ``weight`` that a seen term adds. ``terms`` has the ``breadth`` of each, in categories, and its
+    ``peak`` weight.
     """
 
     categories: DataFrame
@@ -42,13 +43,17 @@ class CategoryModel:
         counts = training.select("category", term).groupBy("category", "term").count()
         counts = materialize(counts, "term-counts")
         seen, count = counts.where(F.isnotnull("term")), F.col("count")
-        terms = seen.groupBy("term").agg(F.count("*").alias("breadth"))
+        # Decimals add up to the same in any order, so reruns break ties alike.
+        weight = F.log1p(count / SMOOTHING).cast("decimal(8, 6)")
+        weights = seen.select("term", "category", weight.alias("weight"))
+        terms = weights.groupBy("term").agg(
+            F.count("*").alias("breadth"), F.max("weight").alias("peak")
+        )
         mass = F.sum(F.when(F.isnotnull("term"), count)) + SMOOTHING * terms.count()
         categories = counts.groupBy("category").agg(
             F.log(F.sum(F.when(F.isnull("term"), count))).alias("prior"),
             F.log(SMOOTHING / mass).alias("unseen"),
         )
-        weights = seen.select("term", "category", F.log1p(count / SMOOTHING).alias("weight"))
         [commonest] = categories.select(F.max(F.struct("prior", "category"))["category"]).first()
         return cls(categories, weights, terms, commonest)
 
@@ -59,7 +64,7 @@ class CategoryModel:
         """
         described = products.withColumn("terms", _terms())
         listed = described.select("terms").distinct().withColumn("term", F.explode("terms"))
-        known = F.sort_array(F.collect_list(F.struct("breadth", "term"))).alias("known")
+        known = F.sort_array(F.collect_list(F.struct("breadth", "term", "peak"))).alias("known")
         profiles = lookup_join(listed, self.terms, ["term"], "inner").groupBy("terms").agg(known)
         profiles = materialize(profiles.withColumn("profile", F.xxhash64("known")), "profiles")
         verdicts = self._likeliest(profiles.select("profile", "known").distinct())
@@ -68,24 +73,55 @@ class CategoryModel:
         return lookup_join(described, by_terms, ["terms"]).select(*products.columns, predicted)
 
     def _likeliest(self, profiles: DataFrame) -> DataFrame:
-        """Each profile's best category, among those of its telling terms and its narrowest one.
+        """Each profile's best category of all; among equals, the one whose name sorts last.
 
-        All its terms count in the score, but one that every category has brings in no candidates.
+        The first pass scores the favourite and the categories of the narrowest terms. The second
+        follows every further term that could bring in a category as good as the best so far.
         """
-        telling = F.filter("known", lambda own, at: (at == 0) | (own["breadth"] <= TELLING_BREADTH))
-        leads = profiles.select("profile", "known", F.explode(telling["term"]).alias("term"))
-        candidates = lookup_join(leads, self.weights, ["term"], "inner").drop("term", "weight")
+        profiles = materialize(self._with_favourite(profiles), "favourites")
+        telling = F.size(F.filter("known", lambda own: own["breadth"] <= TELLING_BREADTH))
+        followed = F.greatest(telling, F.lit(1))
+        first = self._categories_of(profiles, F.slice("known", 1, followed))
+        favourites = profiles.select("profile", "known.term", "favourite")
+        leaders = profiles.join(self._best(first.union(favourites)), "profile")
+
+        def may_overtake(_: Column, at: Column) -> Column:
+            return (at >= followed) & (_ceiling(at) >= F.col("score"))
+
+        leaders = leaders.withColumn("open", F.filter("known", may_overtake))
+        leaders = materialize(leaders, "leaders")
+        challengers = self._best(self._categories_of(leaders, F.col("open")))
+        finalists = leaders.select(challengers.columns).union(challengers)
+        best = last_per_key(finalists, ["profile"], ["score"])
+        return best.select("profile", F.col("category").alias("likeliest"))
+
+    def _with_favourite(self, profiles: DataFrame) -> DataFrame:
+        """Add the ``favourite``, which has the ``top_base`` and may win without sharing a term."""
+        sized = profiles.withColumn("size", F.size("known"))
+        pairs = sized.select("size").distinct().crossJoin(self.categories)
+        bases = pairs.select(
+            "size", _base(F.col("size")).alias("top_base"), F.col("category").alias("favourite")
+        )
+        return lookup_join(sized, last_per_key(bases, ["size"], ["top_base"]), ["size"])
+
+    def _categories_of(self, profiles: DataFrame, leading: Column) -> DataFrame:
+        """Each ``profile`` and its ``terms`` with every ``category`` of its ``leading`` terms."""
+        leads = profiles.select(
+            "profile", F.col("known.term").alias("terms"), F.explode(leading["term"]).alias("term")
+        )
+        return balanced_join(leads, self.weights, ["term"]).select("profile", "terms", "category")
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        """Each ``profile``'s best candidate ``category`` and its ``score`` over all its terms."""
         candidates = materialize(candidates.distinct(), "candidates")
-        base = (F.col("prior") + F.size("known") * F.col("unseen")).alias("base")
+        base = _base(F.size("terms")).alias("base")
         evidence = lookup_join(candidates, self.categories, ["category"]).select(
-            "profile", "category", base, F.explode("known.term").alias("term")
+            "profile", "category", base, F.explode("terms").alias("term")
         )
-        # Decimals add up to the same in any order, so reruns break ties alike.
-        score = F.max("base") + F.sum(F.col("weight").cast("decimal(8, 6)"))
+        score = F.max("base") + F.zeroifnull(F.sum("weight"))
         weighed = lookup_join(evidence, self.weights, ["term", "category"])
         scores = weighed.groupBy("profile", "category").agg(score.alias("score"))
-        best = last_per_key(scores, ["profile"], ["score"])
-        return best.select("profile", F.col("category").alias("likeliest"))
+        return last_per_key(scores, ["profile"], ["score"])
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +133,19 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "name", "category", "held_out", "predicted_category")
 
 
+def _base(size: Column) -> Column:
+    """A category's score for ``size`` terms, before the weights of those that it has seen."""
+    return F.col("prior") + size * F.col("unseen")
+
+
+def _ceiling(lacking: Column) -> Column:
+    """The most that a category can score without a profile's first ``lacking`` known terms."""
+    peaks = F.slice("known.peak", lacking + 1, F.size("known"))
+    exact = "decimal(18, 6)"
+    gain = F.aggregate(peaks, F.lit(0).cast(exact), lambda total, peak: (total + peak).cast(exact))
+    return F.col("top_base") + gain
+
+
 def _terms() -> Column:
     """The words of the name, the package types, and the first type with a band of its price."""
     words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -1,13 +1,14 @@
 """Each model's accuracy on held-out rows, and its behaviour with odd or no training rows."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from random import Random
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
-from cratelake.models.categories import product_category_model
+from cratelake.models.categories import SMOOTHING, product_category_model
 from cratelake.models.districts import address_district_model
 from cratelake.models.inactivity import client_inactivity_model
 from cratelake.models.weights import package_weight_model
@@ -85,6 +86,68 @@ def test_thousands_of_categories_can_all_be_predicted(spark, tmp_path):
     assert_same_rows(scored.select("id", "predicted_category"), expected)
 
 
+def likeliest_categories(labelled: list[tuple[str, str]], names: list[str]) -> list[str]:
+    """Naive Bayes that scores every category, for products that have only a name."""
+    sizes, counts = Counter(category for _, category in labelled), defaultdict(Counter)
+    for name, category in labelled:
+        counts[category].update({*name.split(), "price"})
+    vocabulary = set().union(*counts.values())
+
+    def score(category, terms):
+        unseen = math.log(SMOOTHING / (counts[category].total() + SMOOTHING * len(vocabulary)))
+        weight = sum(round(1e6 * math.log1p(counts[category][term] / SMOOTHING)) for term in terms)
+        return math.log(sizes[category]) + len(terms) * unseen + weight / 1e6
+
+    known = [{*name.split(), "price"} & vocabulary for name in names]
+    return [max((score(category, terms), category) for category in sizes)[1] for terms in known]
+
+
+def predicted_categories(spark, folder, labelled, names) -> list[str]:
+    rows = [*labelled, *((name, None) for name in names)]
+    products = [{"id": 1, "name": name, "category": category} for name, category in rows]
+    scored = product_category_model(spark, write_data_folder(folder, raw_products=products))
+    found = dict(scored.where("category IS NULL").select("name", "predicted_category").collect())
+    return [found[name] for name in names]
+
+
+def test_a_rare_word_does_not_shut_out_the_category_of_broad_words(spark, tmp_path):
+    names = [f"kind{n} shelf" if n % 2 else f"row{n // 80} column{n % 80}" for n in range(3200)]
+    labelled = [(name, f"Category {number}") for number, name in enumerate(names)] * 2
+    # The second name fits 41 categories equally well, so the last of them is taken.
+    found = predicted_categories(spark, tmp_path, labelled, ["row3 column4 kind7", "row3 kind1"])
+    assert found == ["Category 244", "Category 318"]
+
+
+def test_a_category_can_win_without_sharing_a_term(spark, tmp_path):
+    wordy = " ".join(f"word{number}" for number in range(300))
+    products = [
+        {"id": 1, "name": wordy, "price": 1.0, "category": "Wordy"},
+        *[{"id": 2, "price": 1.0, "category": "Plain"}] * 10,
+        {"id": 3, "name": "word0"},
+    ]
+    scored = product_category_model(spark, write_data_folder(tmp_path, raw_products=products))
+    assert scored.where("id = 3").first()["predicted_category"] == "Plain"
+
+
+def test_categories_are_those_found_by_scoring_every_one(spark, tmp_path, any_size):
+    random = Random(1)
+
+    def name():
+        broad = [f"broad{number}" for number in random.sample(range(20), random.randint(0, 5))]
+        return " ".join(broad + [f"rare{random.randrange(300)}"] * random.randint(0, 1))
+
+    labelled = [
+        row
+        for number in range(150)
+        for _ in range(random.randint(1, 6))
+        for row in [(name(), f"Category {number}")] * random.randint(1, 4)
+    ]
+    names = [name() for _ in range(400)]
+    found = predicted_categories(spark, tmp_path, labelled, names)
+    compared = zip(names, found, likeliest_categories(labelled, names))
+    assert [name for name, category, best in compared if category != best] == []
+
+
 def test_districts_are_mostly_right(spark, sample_dir):
     scored = address_district_model(spark, sample_dir)
     tested = rows_of(scored.where("held_out AND city_district IS NOT NULL"))
