@@ -1,7 +1,8 @@
 """Finding and redacting credentials, with Spark's own functions only.
 
 Three patterns find secrets by their form. Beyond them, every long run of key characters takes the
-battery of randomness tests, and is a secret unless the tests dismiss it as ordinary text.
+battery of randomness tests, and is a secret unless the tests dismiss it as ordinary text. A run
+that no encoding holds, such as a path with both slashes and hyphens, takes them in its long parts.
 
 A corpus has billions of such runs, so the dismissals are held to a false-discovery rate by the
 Benjamini-Hochberg procedure: of the runs dismissed, only that share may in truth be random. The
@@ -12,7 +13,6 @@ The corpus is scanned twice. The first scan shuffles only a histogram of p-value
 nothing at all.
 """
 
-from collections.abc import Callable
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +37,17 @@ KINDS = [*PATTERNS, "random"]
 # Shorter runs hold too little evidence for the tests, and too few bits for a key.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
+# The parts of a run that no encoding holds. Either pair of signs may belong to a key, so the run is
+# cut at all four, and at each pair alone. A plain part with just words joined to it is taken bare.
+PLAIN_PART = r"[A-Za-z0-9]{20,}+"
+SIGNED_PARTS = [
+    rf"(?<![A-Za-z0-9{signs}])"
+    rf"(?!(?:[a-z]{{3,19}}[{signs}])*+{PLAIN_PART}(?:[{signs}][a-z]{{3,19}})*+"
+    rf"(?![A-Za-z0-9{signs}]))"
+    rf"[A-Za-z0-9{signs}]{{20,}}"
+    for signs in ("+/", "_-")
+]
+
 # P-values are rounded up to a grid of this many levels per halving, down to the least p-value.
 LEVELS_PER_HALVING = 8
 LEAST_P_VALUE = 2.0**-64
@@ -52,7 +63,7 @@ def scan_secrets(
 
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
     (a cloud access key id), ``hex`` (a long hexadecimal string) and ``random`` (passed the tests).
-    Spans of different kinds may overlap; they are ordered by start, then by kind in that order.
+    Spans may overlap; they are ordered by start, then by kind in that order.
     Each also has the ``match_start`` of its pattern, which for ``assign`` is where the name begins.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Every row is scanned and
@@ -88,7 +99,7 @@ def dismissal_levels(documents: DataFrame, rate: float, text: str = "text") -> d
     """
     if not 0 < rate < 1:
         raise ValueError(f"The false-discovery rate must lie between 0 and 1, not {rate}.")
-    tokens = documents.select(F.explode_outer(_matches(F.col(text), CANDIDATE)).alias("token"))
+    tokens = documents.select(F.explode_outer(_candidates(F.col(text))["match"]).alias("token"))
     histogram = (
         tokens.dropna()
         .select(F.inline(F.array(_tested(F.col("token")))))
@@ -109,20 +120,18 @@ def _secrets(documents: DataFrame, text: str, rate: float) -> Column:
         F.lit(list(levels)).cast("array<string>"), F.lit(list(levels.values())).cast("array<long>")
     )
 
-    def is_random(token: Column) -> Column:
+    def is_random(candidate: Column) -> Column:
         def stands(test: Column) -> Column:
             below_bar = test["level"] < F.try_element_at(bars, test["family"])
             return F.coalesce(below_bar, test["family"].isNotNull())
 
-        return let(_tested(token), stands)
-
-    def at_least(length: int) -> Callable[[Column], Column]:
-        return lambda secret: F.length(secret) >= length
+        return let(_tested(candidate["match"]), stands)
 
     body = F.coalesce(text, F.lit(""))
-    rules = [(pattern, group, at_least(length)) for pattern, group, length in PATTERNS.values()]
-    rules.append((CANDIDATE, 0, is_random))
-    found = F.concat(*(_spans(body, kind, *rule) for kind, rule in enumerate(rules)))
+    by_form = [_pattern_spans(body, kind, *rule) for kind, rule in enumerate(PATTERNS.values())]
+    keys = _outermost(F.filter(_candidates(body), is_random))
+    by_tests = F.transform(keys, lambda key: _span(KINDS.index("random"), key, key["match"]))
+    found = F.concat(*by_form, by_tests)
     return F.transform(
         F.sort_array(found),
         lambda span: F.struct(
@@ -150,36 +159,81 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _spans(
-    text: Column, kind: int, pattern: str, group: int, accept: Callable[[Column], Column]
-) -> Column:
-    """Where the accepted secrets among the leftmost, non-overlapping matches of ``pattern`` lie.
+def _located(text: Column, pattern: str) -> Column:
+    """Each leftmost, non-overlapping ``match`` of ``pattern``, with its ``end``.
 
     Spark reports no positions of matches. They follow from the lengths of the matches and of the
     text between them.
     """
 
-    def span(match: Column, end: Column) -> Column:
-        def if_accepted(secret: Column) -> Column:
-            found = F.struct(
-                (end - F.length(secret)).alias("start"),
-                F.lit(kind).alias("kind"),
-                end.alias("end"),
-                (end - F.length(match)).alias("match_start"),
-            )
-            return F.when(accept(secret), found)
-
-        return let(F.regexp_extract(match, pattern, group) if group else match, if_accepted)
+    def placed(match: Column, end: Column) -> Column:
+        return F.struct(match.alias("match"), end.alias("end"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(matches, running(steps, add), span), F.isnotnull)
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        found = F.zip_with(matches, running(steps, add), placed)
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(_matches(text, pattern), located)
 
 
+def _start(located: Column) -> Column:
+    return located["end"] - F.length(located["match"])
+
+
+def _candidates(text: Column) -> Column:
+    """What takes the tests, located: each long run, or its parts if no encoding holds it."""
+
+    def whole_or_parts(run: Column) -> Column:
+        parts = F.concat(*(_located(run["match"], part) for part in (PLAIN_PART, *SIGNED_PARTS)))
+
+        def moved(offset: Column) -> Column:
+            return F.transform(parts, lambda part: part.withField("end", offset + part["end"]))
+
+        fits = infer_encoding(run["match"]).isNotNull()
+        return F.when(fits, F.array(run)).otherwise(let(_start(run), moved))
+
+    return F.flatten(F.transform(_located(text, CANDIDATE), whole_or_parts))
+
+
+def _outermost(located: Column) -> Column:
+    """The located matches that lie within no other."""
+
+    def outer_first(one: Column, other: Column) -> Column:
+        later = _start(one) - _start(other)
+        return F.when(later == 0, other["end"] - one["end"]).otherwise(later)
+
+    def reaching_further(ordered: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), running(ordered["end"], F.greatest))
+        return let(reached, lambda ends: F.filter(ordered, lambda own, at: own["end"] > ends[at]))
+
+    return let(F.array_sort(located, outer_first), reaching_further)
+
+
+def _span(kind: int, located: Column, secret: Column) -> Column:
+    """The span of the ``secret`` that a located match ends with."""
+    return F.struct(
+        (located["end"] - F.length(secret)).alias("start"),
+        F.lit(kind).alias("kind"),
+        located["end"].alias("end"),
+        _start(located).alias("match_start"),
+    )
+
+
+def _pattern_spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
+    """Where the secrets of at ``least`` so many characters among the matches of ``pattern`` lie."""
+
+    def span(located: Column) -> Column:
+        def if_long(secret: Column) -> Column:
+            return F.when(F.length(secret) >= least, _span(kind, located, secret))
+
+        match = located["match"]
+        return let(F.regexp_extract(match, pattern, group) if group else match, if_long)
+
+    return F.filter(F.transform(_located(text, pattern), span), F.isnotnull)
+
+
 def _text_between(text: Column, spans: Column) -> Column:
     """The text before, between and after the stretches that the ordered ``spans`` cover."""
     starts = F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))

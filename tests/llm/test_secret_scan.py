@@ -113,6 +113,48 @@ def test_random_keys_are_found_and_ordinary_runs_dismissed(spark):
     assert len(found) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("layout", "encoding"),
+    [
+        ("🙂 https://example.com/v1/web-hooks/{} é", "base62"),
+        ("https://example.com/files/monthly_report-{}_final/view", "base62"),
+        ("https://example.com/v1/web-hooks/{}/re-send", "base64url"),
+        ("signing_key-{}", "base64"),
+    ],
+)
+def test_keys_are_found_inside_runs_that_no_encoding_holds(spark, layout, encoding):
+    # The keys and addresses are made up for the test.
+    random = Random(9)
+    keys = [random_key(random, encoding, 40) for _ in range(200)]
+    scanned = scan_secrets(documents(spark, enumerate(map(layout.format, keys))))
+    start = layout.index("{")
+    covered = sum(
+        any(span["start"] <= start and start + 40 <= span["end"] for span in row["secrets"])
+        for row in rows_of(scanned)
+    )
+    assert covered >= 0.98 * len(keys)
+
+
+def test_a_key_in_an_address_gets_one_span_and_the_path_stays(spark):
+    # The keys and addresses are made up for the test.
+    plain = random_key(Random(10), "base62", 40)
+    signed = f"{plain[:10]}-{plain[11:35]}_{plain[36:]}"
+    layout = "🙂 https://example.com/v1/web-hooks/{} and https://example.com/v1/web-hooks/{}."
+    text = layout.format(plain, signed)
+    unmatched = [run for run in ORDINARY if not plain_spans(run, False)]
+    ordinary = [f"https://example.com/my-files/{run}" for run in unmatched]
+    rows = documents(spark, enumerate([text, *ordinary]))
+    spans = [span for row in rows_of(scan_secrets(rows)) for span in row["secrets"]]
+    assert [text[span["start"] : span["end"]] for span in spans] == [plain, signed]
+    redacted = redact_secrets(rows, "#").select("doc_id", "text")
+    assert_same_rows(redacted, enumerate([layout.format("#", "#"), *ordinary]))
+
+
+def test_parts_of_runs_count_in_their_families(spark):
+    rows = documents(spark, [(1, "my-files/internationalizations")] * 50)
+    assert list(dismissal_levels(rows, 0.01)) == ["base62/8"]
+
+
 def test_each_family_has_its_own_bar(spark):
     random = Random(7)
     keys = [(number, random_key(random, "base62", 64)) for number in range(20)]
