@@ -12,7 +12,7 @@ from cratelake.llm.embedding_dedup import find_embedding_duplicates
 from cratelake.llm.language_id import fit_language_filters, identify_languages
 from cratelake.llm.ngram_model import score_documents
 from cratelake.llm.quality import ACCEPT_FROM, TRAINING_ROWS, fit_quality_model, quality_score
-from cratelake.llm.secret_scan import PATTERNS, scan_secrets
+from cratelake.llm.secret_scan import KINDS, PATTERNS, scan_secrets
 from cratelake.llm.signatures import MinHashScheme
 from cratelake.llm.text_dedup import find_near_duplicates
 from cratelake.llm.token_counts import count_tokens, sentences
@@ -73,28 +73,32 @@ def secret_spans(
 ) -> DataFrame:
     """Where each document holds credentials, by their patterns and by their randomness.
 
-    ``base_sha256`` digests the spans of the secrets that the patterns found, and ``matches_sha256``
-    those of their whole matches, which include the name that a value is assigned to.
+    A span covers its pattern's whole match, so that of an assignment begins with the name.
+    ``base_sha256`` digests the spans that the patterns found; ``matches_sha256`` is its alias.
     """
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.filter("matches", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
     def whole_match(span: Column) -> Column:
-        start, kind, end = span["match_start"], span["kind"], span["end"]
-        return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
-
-    matches = F.sort_array(F.transform(of_kinds(*PATTERNS), whole_match))
-    return scan_secrets(read_table(spark, data_dir, "documents"), false_discovery_rate).select(
+        return F.struct(
+            span["match_start"].alias("start"),
+            F.array_position(F.lit(KINDS), span["kind"]).alias("order"),
+            *(span[name].alias(name) for name in ("kind", "end")),
+        )
+
+    scanned = scan_secrets(read_table(spark, data_dir, "documents"), false_discovery_rate)
+    digest = F.sha2(listed(of_kinds(*PATTERNS)), 256)
+    return scanned.withColumn("matches", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        F.sha2(listed(matches), 256).alias("matches_sha256"),
+        digest.alias("base_sha256"),
+        listed(F.col("matches")).alias("spans"),
+        digest.alias("matches_sha256"),
     )
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cratelake.llm.queries import secret_spans
+from cratelake.llm.queries import read_table, secret_spans
 from cratelake.llm.randomness import ENCODINGS, infer_encoding, randomness_p_value
 from cratelake.llm.secret_scan import dismissal_levels, redact_secrets, scan_secrets
 from tests.llm.corpora import documents, odd_texts, write_tables
@@ -50,9 +50,9 @@ def plain_spans(text, whole_matches):
 
 
 def plain_report(key, text):
-    secrets, matches = plain_spans(text, False), plain_spans(text, True)
-    digests = [sha256(listed.encode()).hexdigest() for listed in (secrets, matches)]
-    return key, *(secrets.count(kind) for kind, *_ in FORMS), *digests, secrets
+    matches = plain_spans(text, True)
+    digest = sha256(matches.encode()).hexdigest()
+    return key, *(matches.count(kind) for kind, *_ in FORMS), digest, digest, matches
 
 
 def assert_reports_patterns(spark, data_dir):
@@ -62,6 +62,18 @@ def assert_reports_patterns(spark, data_dir):
     ]
     rows = input_rows(data_dir, "documents")
     assert_same_rows(found, [plain_report(row["doc_id"], row["text"]) for row in rows])
+    for row in rows_of(scan_secrets(read_table(spark, data_dir, "documents"))):
+        values = (span for span in row["secrets"] if span["kind"] != "random")
+        listed = ",".join("{kind}:{start}:{end}".format_map(span) for span in values)
+        assert listed == plain_spans(row["text"], False)
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"🙂 Token = 'AKIA{'Q' * 16}' secret=short passwd:{'f' * 24}"
+    spans = "assign:2:31,access:11:31,assign:46:77,hex:53:77"
+    report = secret_spans(spark, write_tables(tmp_path, documents=[(1, text)]))
+    assert report.first()[:6] == (1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans)
 
 
 def test_patterns_are_located_in_code_points(spark, tmp_path):
