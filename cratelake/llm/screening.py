@@ -18,10 +18,11 @@ def screened(
     rows: DataFrame, wanted: DataFrame, hashed: str, words: int = SCREEN_WORDS
 ) -> DataFrame:
     """All ``rows`` whose 64-bit hash, in the column ``hashed``, is ``wanted``, and a few others."""
-    word = F.pmod(hashed, F.lit(words)).alias("_word")
+    word = F.pmod(hashed, F.lit(words))
     places = (F.shiftrightunsigned(hashed, 58 - 6 * probe) % 64 for probe in range(BITS_PER_HASH))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
-    screen = F.broadcast(wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
-    matched = rows.select("*", word).join(screen, "_word")
-    return matched.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
+    screen = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    # Were this an inner join, Spark would move a later semi join ahead of it and shuffle all rows.
+    return rows.join(screen, passes, "semi")

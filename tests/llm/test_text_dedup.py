@@ -1,5 +1,6 @@
 """Groups of near duplicates equal those of a comparison of all pairs of shingle sets."""
 
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -14,7 +15,7 @@ from cratelake.llm.linking import spanning_links
 from cratelake.llm.queries import near_duplicate_texts
 from cratelake.llm.screening import screened
 from cratelake.llm.signatures import MinHashScheme
-from cratelake.llm.text_dedup import drop_near_duplicates, find_near_duplicates
+from cratelake.llm.text_dedup import _buckets, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import documents, least_reachable_ids, odd_texts, prose, words_of
 from tests.support import assert_same_rows, frame, input_rows, physical_plan
 
@@ -125,6 +126,17 @@ def test_a_screen_with_seven_hashes_per_word_loses_none_and_passes_few_others(sp
     assert others < 3500
 
 
+def test_index_keys_are_screened_before_they_are_shuffled_to_their_buckets(spark, as_if_large):
+    scheme = MinHashScheme()
+    sets = [np.arange(50, dtype=np.uint64) + 50 * (node % 40) for node in range(43)]
+    signatures = [row.tobytes() for row in scheme.signatures(sets)]
+    members = _buckets(frame(spark, enumerate(signatures), "node long, signature binary"), scheme)
+    steps = re.findall("hashpartitioning|BroadcastHashJoin|MapInArrow", physical_plan(members))
+    assert steps[steps.index("MapInArrow") - 1] == "BroadcastHashJoin"
+    buckets = members.groupBy("group").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert_same_rows(buckets.drop("group"), [(0, 40, 2), (1, 41, 2), (2, 42, 2)])
+
+
 def test_dropping_copies_shuffles_the_texts_once(spark):
     rows = [(key, prose(key % 40, 50)) for key in range(43)]
     kept = drop_near_duplicates(documents(spark, rows))
