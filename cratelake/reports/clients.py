area_coverage_rollup: count ids from one sort, not from sets per level

Symptom: Tasks held several times their input in memory, so large address tables spilled to disk.
Evidence: Grouping sets made eight keys of each address row; 972,388 addresses left 5.5 million entries in two hash aggregates, whose tasks peaked at 122 and 101 MB.
Fix: Sort each id's rows by area once and count the rows that are the id's first in an area. Dominant ids are cut to one row per district beforehand. Results are unchanged.
Effect: at 1 GB of input CPU 501 -> 387 s, shuffle 2.26 -> 1.39 GB, spill 1.04 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 914 -> 269 MB; at 6 GB of input CPU 2174 -> 1054 s, shuffle 13.73 -> 8.53 GB, spill 6.76 -> 0.00 GB, read 1.54 -> 1.98 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 1283 -> 279 MB; with hot keys, at 1 GB of input CPU 484 -> 284 s, shuffle 2.27 -> 1.33 GB, spill 0.55 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 881 -> 244 MB.

@@ -1,12 +1,13 @@
 """Reports on clients and addresses. As in silver, a client is active if any of its rows is."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratelake.operators.grouping import rollup_level
 from cratelake.operators.joins import lookup_join
 from cratelake.operators.ranking import paginate
 from cratelake.operators.rows import drop_null_keys, literal_rows
+from cratelake.operators.skew import HotKeys, hot_keys, with_slice_count
 from cratelake.sources.tables import load
 from cratelake.views import active_client_ids, client_key_usage
 from cratelake.workspace import materialize
@@ -17,31 +18,40 @@ AREA = ("country", "state", "city_district")
 def area_coverage(clients: DataFrame, addresses: DataFrame) -> DataFrame:
     """Exact distinct addresses and active clients per district (level 3) up to overall (level 0).
 
-    An address is unserved if one of its rows has a client that is not active. Ids are first made
-    distinct per area, in a shuffle that the ids themselves spread, however large an area is.
+    An address is unserved if one of its rows has a client that is not active. The rows of each id
+    are sorted by area, in a shuffle that the ids themselves spread, however large an area is. An
+    area then counts the rows that are their id's first in it, and so keeps no set of ids.
     """
     owned = drop_null_keys(addresses, ["client_id"]).select("client_id", "address_id", *AREA)
     active = active_client_ids(clients).withColumn("active_id", F.col("client_id"))
-    # Each row names an address and perhaps an active client; the two are counted side by side.
-    ids = F.posexplode(F.array("address_id", "active_id")).alias("kind", "id")
-    levels = [["kind", "id", *AREA[:depth]] for depth in range(len(AREA) + 1)]
-    distinct_ids = (
-        lookup_join(owned, active, ["client_id"])
-        .select(*AREA, ids, F.isnull("active_id").alias("unserved"))
-        .groupingSets(levels, *levels[-1])
-        .agg(rollup_level(AREA).alias("level"), F.bool_or("unserved").alias("unserved"))
+    # Each row names up to three kinds of id, which are counted side by side.
+    ids = {
+        "address_count": F.col("address_id"),
+        "active_client_count": F.col("active_id"),
+        "unserved_address_count": F.when(F.isnull("active_id"), F.col("address_id")),
+    }
+    known, kind, level = F.isnotnull("id"), F.col("kind"), rollup_level(AREA)
+    [hot] = hot_keys([owned.select(F.explode(F.array("client_id", "address_id")))])
+    mentions = (
+        lookup_join(owned, active, ["client_id"], hot=hot)
+        .select(*AREA, F.posexplode(F.array(*ids.values())).alias("kind", "id"))
+        # An address without an id counts for nothing, but its area is still reported.
+        .where(known | (kind == 0))
+    )
+    is_new = known & (F.col("new_from") <= level)
+    counts = (F.count_if(is_new & (kind == number)).alias(name) for number, name in enumerate(ids))
+    areas = (
+        _without_hot_repeats(mentions, hot)
+        .withColumn("new_from", _widest_new_level())
+        .rollup(*AREA)
+        .agg(level.alias("level"), *counts)
     )
     # Keeps the overall row when there is nothing to count.
     overall = literal_rows(addresses.sparkSession, [(0,)], "level int")
-    known, is_address = F.isnotnull("id"), F.col("kind") == 0
     return (
-        distinct_ids.unionByName(overall, allowMissingColumns=True)
+        areas.unionByName(overall, allowMissingColumns=True)
         .groupBy("level", *AREA)
-        .agg(
-            F.count_if(known & is_address).alias("address_count"),
-            F.count_if(known & ~is_address).alias("active_client_count"),
-            F.count_if(known & F.col("unserved")).alias("unserved_address_count"),
-        )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ids))
     )
 
 
@@ -98,3 +108,20 @@ def client_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clients_and_addresses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "raw_clients"), load(spark, data_dir, "raw_addresses")
+
+
+def _without_hot_repeats(mentions: DataFrame, hot: HotKeys) -> DataFrame:
+    """Reduce each id that has too many rows for one task to one row per kind and district."""
+    if hot is None:
+        return mentions
+    sized, is_hot = with_slice_count(mentions, ["id"], hot, "slices"), F.col("slices") > 1
+    return sized.where(~is_hot).union(sized.where(is_hot).distinct()).drop("slices")
+
+
+def _widest_new_level() -> Column:
+    """The level of the widest area in which a row is the first of its id; null for a repeat."""
+    by_area = Window.partitionBy("id", "kind").orderBy(*AREA)
+    widest = F.when(F.row_number().over(by_area) == 1, 0)
+    for level, name in enumerate(AREA, start=1):
+        widest = widest.when(~F.lag(name).over(by_area).eqNullSafe(F.col(name)), level)
+    return widest

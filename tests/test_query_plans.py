@@ -9,6 +9,7 @@ from cratelake.plans.gold import client_addresses, package_inventory
 from cratelake.plans.silver import active_clients, flatten_products
 from cratelake.quality.quarantine import check_addresses
 from cratelake.quality.reconciliation import key_issues
+from cratelake.reports.clients import area_coverage
 from cratelake.reports.products import package_usage, shipping_totals
 from cratelake.sources.tables import load
 from cratelake.views import with_numeric_position
@@ -63,3 +64,11 @@ def test_key_check_needs_one_shuffle_and_no_join(bronze):
     plan = physical_plan(key_issues(bronze("clients"), bronze("addresses")))
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
+
+
+def test_area_subtotals_keep_no_ids(bronze, any_size):
+    plan = physical_plan(area_coverage(bronze("clients"), bronze("addresses")))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    subtotals = [keys for keys in groupings if "spark_grouping_id" in keys]
+    assert subtotals
+    assert not any(re.search(r"\b(address_|client_|active_)?id#", keys) for keys in subtotals)

@@ -143,6 +143,37 @@ def test_area_coverage(run):
     assert_same_rows(found, expected)
 
 
+def test_area_coverage_of_repeated_ids_and_nameless_areas(run, any_size):
+    clients = rows("client_id status", ("a", "active"), ("a", "active"), (None, "active"))
+    addresses = rows(
+        "client_id address_id country state city_district",
+        *[("a", "1", None, None, None)] * 4,
+        ("a", "1", None, "", None),
+        ("b", "1", None, "", "Port"),
+        ("b", "1", "", "", "Port"),
+        ("a", "a", "", "", "Port"),
+        *[("c", "2", "", "", "Port")] * 2,
+        *[("b", None, "PT", "West", "Hill")] * 3,
+    )
+    expected = [
+        (3, None, None, None, 1, 1, 0),
+        (3, None, "", None, 1, 1, 0),
+        (3, None, "", "Port", 1, 0, 1),
+        (3, "", "", "Port", 3, 1, 2),
+        (3, "PT", "West", "Hill", 0, 0, 0),
+        (2, None, None, None, 1, 1, 0),
+        (2, None, "", None, 1, 1, 1),
+        (2, "", "", None, 3, 1, 2),
+        (2, "PT", "West", None, 0, 0, 0),
+        (1, None, None, None, 1, 1, 1),
+        (1, "", None, None, 3, 1, 2),
+        (1, "PT", None, None, 0, 0, 0),
+        (0, None, None, None, 3, 1, 2),
+    ]
+    found = run(area_coverage_rollup, raw_clients=clients, raw_addresses=addresses)
+    assert_same_rows(found, expected)
+
+
 def test_signup_cohorts(run):
     clients = rows(
         "client_id created_at status",
