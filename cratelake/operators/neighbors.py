@@ -4,23 +4,38 @@ A fixed grid would compare all pairs in a crowded cell. Here every point first l
 has to look, from the points next to it on a space-filling curve, and then searches a grid whose
 cells suit that distance. Crowded places are searched in small cells and empty ones in large cells,
 so the number of comparisons grows with the number of points rather than with its square.
+
+The search makes many rows of each point, so it comes after the shuffle: a task gets whole tiles of
+the map, each with a margin of the points around it. Only tiles that are too crowded for one task
+are spread over many, by shuffling their cells.
 """
 
+import math
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratelake.functions.geo import cartesian_m, distance_m
 from cratelake.operators.joins import lookup_join
+from cratelake.operators.skew import by_group_size
 from cratelake.session import parallelism
 from cratelake.workspace import materialize
 
 AXES = ("x", "y", "z")
 
 # The cells of each grid level are 2^LEVEL_BITS times narrower than those of the level before. Every
-# level in use costs a shuffled copy of the points, which is far dearer than a comparison.
+# level in use costs a copy of the points, which is far dearer than a comparison.
 LEVEL_BITS = 3
 FINEST_LEVEL = 7
 
+# A tile is so many radii wide. Narrower ones have more margin, and wider ones are sooner crowded.
+TILE_RADII = 16
+
+# A task holds the searchers of its tiles in memory, so there is a task for every so many points.
+POINTS_PER_TASK = 50_000
+
 # Added to every reach, so that floating-point error cannot hide a neighbour at its very edge.
 SLACK_M = 1e-6
 
@@ -42,46 +57,95 @@ def nearest_neighbors(points: DataFrame, k: int, radius_m: float) -> DataFrame:
     """
     if k < 1 or radius_m <= 0:
         raise ValueError(f"Cannot look for {k} neighbours within {radius_m} metres.")
-    distinct = points.select("lat", "lon").distinct()
-    bounded = materialize(_with_reach(distinct, k, radius_m), "reach")
+    distinct = materialize(points.select("lat", "lon").distinct(), "points")
+    tasks = max(parallelism(points.sparkSession), math.ceil(distinct.count() / POINTS_PER_TASK))
+    return by_group_size(
+        _in_tiles(distinct, radius_m),
+        ["tile"],
+        small=lambda tiles: _search_tiles(tiles.repartitionById(tasks, "tile"), k, radius_m),
+        large=lambda tiles: _search_crowds(tiles, k, radius_m),
+    )
+
+
+def _in_tiles(points: DataFrame, radius_m: float) -> DataFrame:
+    """Each point in the ``tile`` that it is ``inside``, and in every other within the radius.
+
+    Tiles whose numbers happen to be equal are simply one tile.
+    """
+    margin = radius_m + SLACK_M
+
+    def tile(steps: Sequence[int]) -> Column:
+        moved = (F.col(axis) + step * margin for axis, step in zip(AXES, steps))
+        return F.hash(*(F.floor(metres / (TILE_RADII * margin)) for metres in moved))
+
+    touched = F.array_distinct(F.array(*map(tile, product((-1, 1), repeat=len(AXES)))))
+    placed = _with_axes(points).withColumn("tile", F.explode(touched))
+    return placed.select("tile", "lat", "lon", (F.col("tile") == tile((0, 0, 0))).alias("inside"))
+
+
+def _search_tiles(tiles: DataFrame, k: int, radius_m: float) -> DataFrame:
+    """Search tiles that are each in one task. With the tile in every key, no step shuffles."""
+    bounded = _with_reach(tiles.where("inside"), "tile", k, radius_m)
+    searchers = _searchers(bounded, radius_m, ["tile"]).hint("shuffle_hash")
+    # Residents only stream past the searchers, so a level that none searches costs just a lookup.
+    # From south to north, one after another looks up the same cells, which is much faster.
+    levels = list(range(FINEST_LEVEL + 1))
+    residents = _residents(tiles.sortWithinPartitions("lat", "lon"), levels, radius_m, ["tile"])
+    met = lookup_join(residents, searchers, ["tile", "cell"], "inner", hot=None)
+    return _nearest(met, k, radius_m, ["tile"])
+
+
+def _search_crowds(tiles: DataFrame, k: int, radius_m: float) -> DataFrame:
+    """Search tiles of any size together, in ranges of the curve and then cell by cell."""
+    points = tiles.groupBy("lat", "lon").agg(F.bool_or("inside").alias("inside"))
+    bounded = materialize(_with_reach(_in_ranges(points), "range", k, radius_m), "reach")
     levels = bounded.agg(F.collect_set("level")).first()[0] or [0]
 
     # Spark would judge a broadcast by a side's size before the points were copied to their cells.
-    searchers = _searchers(bounded, radius_m).hint("merge")
+    searchers = _searchers(bounded.where("inside"), radius_m).hint("merge")
     # A cell may have many residents but has few searchers: a crowd searches in finer cells.
     met = lookup_join(_residents(bounded, levels, radius_m), searchers, ["cell"], "inner")
+    return _nearest(met, k, radius_m)
+
+
+def _nearest(met: DataFrame, k: int, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` nearest of the residents that each searcher met."""
     lat, lon, other_lat, other_lon = map(F.col, ("lat", "lon", "neighbor_lat", "neighbor_lon"))
     in_reach = _chord([F.col(f"neighbor_{axis}") for axis in AXES]) <= F.col("reach")
-    candidates = (
-        met.where(in_reach & ((lat != other_lat) | (lon != other_lon)))
-        .withColumn("distance_m", distance_m(lat, lon, other_lat, other_lon))
-        .where(F.col("distance_m") <= radius_m)
-    )
-    # Spark applies the rank filter in each task before the shuffle as well.
-    nearest_first = Window.partitionBy(lat, lon).orderBy("distance_m", other_lat, other_lon)
+    candidates = met.where(in_reach & ((lat != other_lat) | (lon != other_lon)))
+    # Where this needs a shuffle, Spark applies the rank filter in each task before it as well.
+    nearest_first = Window.partitionBy(lat, lon, *keys).orderBy("distance_m", other_lat, other_lon)
     return (
-        candidates.withColumn("neighbor_rank", F.row_number().over(nearest_first))
-        .where(F.col("neighbor_rank") <= k)
+        candidates.withColumn("distance_m", distance_m(lat, lon, other_lat, other_lon))
+        .withColumn("neighbor_rank", F.row_number().over(nearest_first))
+        .where((F.col("neighbor_rank") <= k) & (F.col("distance_m") <= radius_m))
         .select(lat, lon, "neighbor_rank", other_lat, other_lon, "distance_m")
     )
 
 
-def _with_reach(points: DataFrame, k: int, radius_m: float) -> DataFrame:
+def _in_ranges(points: DataFrame) -> DataFrame:
+    """Give each task one ``range`` of the curve, with about as many points as any other."""
+    tasks = parallelism(points.sparkSession)
+    ranges = _with_curve(points).repartitionByRange(tasks, "curve").drop("curve")
+    return ranges.withColumn("range", F.spark_partition_id()).repartitionById(tasks, "range")
+
+
+def _with_reach(points: DataFrame, group: str, k: int, radius_m: float) -> DataFrame:
     """Add a straight-line ``reach`` that holds the point's neighbours, and its grid ``level``.
 
     The k-th nearest of any other points bounds the true k-th nearest. The curve only makes that
-    bound tight, so the borders between its ranges cost a little work and no correctness.
+    bound tight, so the borders of a ``group`` cost a little work and no correctness.
     """
-    tasks = parallelism(points.sparkSession)
-    ranges = _with_curve(points).repartitionByRange(tasks, "curve")
-    numbered = ranges.withColumn("range", F.spark_partition_id())
-    ranged = _with_axes(numbered.repartitionById(tasks, "range"))
-    along = Window.partitionBy("range").orderBy("curve", "lat", "lon")
+    placed = _with_axes(_with_curve(points))
+    along = Window.partitionBy(group).orderBy("curve", "lat", "lon")
     steps = [step for step in range(-k, k + 1) if step]
     chords = [_chord([F.lag(axis, step).over(along) for axis in AXES]) for step in steps]
-    capped = F.sort_array(F.array(*(F.least(chord, F.lit(float(radius_m))) for chord in chords)))
+    radius = F.lit(float(radius_m))
+    kth = F.sort_array(F.array(*(F.coalesce(chord, radius) for chord in chords)))[k - 1]
+    # Capped last, the reach cannot be null, so a join need not compute it again to check for that.
+    reach = F.least(kth, radius) + SLACK_M
     level = F.floor(F.log2(radius_m / F.col("reach")) / LEVEL_BITS).cast("int")
-    return ranged.select("lat", "lon", (capped[k - 1] + SLACK_M).alias("reach")).withColumn(
+    return placed.select(*points.columns, reach.alias("reach")).withColumn(
         "level", F.greatest(F.least(level, F.lit(FINEST_LEVEL)), F.lit(0))
     )
 
@@ -98,19 +162,21 @@ def _with_curve(points: DataFrame) -> DataFrame:
         doubled = {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)) for name in bits}
         spread = spread.withColumns({name: doubled[name].bitwiseAND(mask) for name in bits})
     curve = F.shiftleft("lat_bits", 1).bitwiseOR(F.col("lon_bits"))
-    return spread.select("lat", "lon", curve.alias("curve"))
+    return spread.select(*points.columns, curve.alias("curve"))
 
 
-def _residents(points: DataFrame, levels: list[int], radius_m: float) -> DataFrame:
+def _residents(
+    points: DataFrame, levels: list[int], radius_m: float, keys: Sequence[str] = ()
+) -> DataFrame:
     """Each point in its own cell, on every level that is searched."""
     placed = _with_axes(points).withColumn("level", F.explode(F.lit(levels)))
     width = _cell_width(radius_m)
     cell = F.xxhash64("level", *(F.floor(F.col(axis) / width) for axis in AXES))
     position = [F.col(name).alias(f"neighbor_{name}") for name in ("lat", "lon", *AXES)]
-    return placed.select(cell.alias("cell"), *position)
+    return placed.select(*keys, cell.alias("cell"), *position)
 
 
-def _searchers(points: DataFrame, radius_m: float) -> DataFrame:
+def _searchers(points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
     """Each point in the cells that its reach touches, on its own level: one or two per axis."""
     searching = _with_axes(points)
     width, reach = _cell_width(radius_m), F.col("reach")
@@ -118,7 +184,7 @@ def _searchers(points: DataFrame, radius_m: float) -> DataFrame:
         first, last = F.floor((F.col(axis) - reach) / width), F.floor((F.col(axis) + reach) / width)
         searching = searching.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
     cell = F.xxhash64("level", *(f"cell_{axis}" for axis in AXES))
-    return searching.select(cell.alias("cell"), "lat", "lon", *AXES, "reach")
+    return searching.select(*keys, cell.alias("cell"), "lat", "lon", *AXES, "reach")
 
 
 def _with_axes(points: DataFrame) -> DataFrame:

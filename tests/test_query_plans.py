@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cratelake.cleaning.measurements import assembled_sizes, metric_packages
+from cratelake.delivery.stops import nearest_stops
+from cratelake.operators.neighbors import nearest_neighbors
 from cratelake.plans.gold import client_addresses, package_inventory
 from cratelake.plans.silver import active_clients, flatten_products
 from cratelake.quality.quarantine import check_addresses
@@ -72,3 +74,15 @@ def test_area_subtotals_keep_no_ids(bronze, any_size):
     subtotals = [keys for keys in groupings if "spark_grouping_id" in keys]
     assert subtotals
     assert not any(re.search(r"\b(address_|client_|active_)?id#", keys) for keys in subtotals)
+
+
+def test_stops_are_shuffled_only_to_their_tiles(spark, sample_dir):
+    shuffles = re.findall("Exchange (.*)", physical_plan(nearest_stops(spark, sample_dir)))
+    assert len(shuffles) == 2
+    assert all(re.findall(r"(\w+)#", shuffle) == ["tile"] for shuffle in shuffles)
+
+
+def test_more_stops_are_searched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cratelake.operators.neighbors.POINTS_PER_TASK", 10)
+    points = spark.range(300).selectExpr("id / 10 AS lat", "id / 5 AS lon")
+    assert nearest_neighbors(points, 3, 250.0).rdd.getNumPartitions() == 30

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cratelake.operators.components import link_members, with_component_totals
 from cratelake.operators.neighbors import nearest_neighbors
 from cratelake.operators.similarity import join_within_two_edits
-from tests.support import assert_same_rows, frame, tuples_of
+from cratelake.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.support import assert_same_rows, frame, session_settings, tuples_of
 
 
 def component_of_each(nodes, edges) -> dict[int, set[int]]:
@@ -28,6 +29,16 @@ def great_circle_m(first, second) -> float:
     return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(half)))
 
 
+def nearest_of_all(points, k, radius_m) -> list[tuple]:
+    expected = []
+    for point in points:
+        others = sorted((great_circle_m(point, other), other) for other in points if other != point)
+        for rank, (metres, other) in enumerate(others[:k], start=1):
+            if metres <= radius_m:
+                expected.append((*point, rank, *other, metres))
+    return expected
+
+
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for count, letter in enumerate(first, start=1):
@@ -79,16 +90,30 @@ def test_neighbors_at_any_density_and_over_the_edges_of_the_map(spark, k, radius
         *((90 - random.random() / 500, random.uniform(-180, 180)) for _ in range(30)),
         *[(5.0, 5.0), (-5.0, -175.0), (20.0, 20.0), (20.0, 20.0003)],
     ]
-    expected = []
-    for point in points:
-        others = sorted((great_circle_m(point, other), other) for other in points if other != point)
-        for rank, (metres, other) in enumerate(others[:k], start=1):
-            if metres <= radius_m:
-                expected.append((*point, rank, *other, metres))
+    expected = nearest_of_all(points, k, radius_m)
     rows = frame(spark, points + points[:9], "lat double, lon double")
     assert_same_rows(nearest_neighbors(rows, k, radius_m), expected)
 
 
+@pytest.mark.parametrize("crowded_from", ["2", "32", "50000"])
+def test_neighbors_across_the_borders_of_crowded_and_other_tiles(spark, crowded_from):
+    random = Random(5)
+    # Tiles of any size meet on the equator and on the prime meridian. The road crosses several.
+    crowd = [(random.gauss(0, 0.001), random.gauss(0, 0.001)) for _ in range(80)]
+    road = [(random.gauss(0, 0.0001), (step + random.random() / 9) / 530) for step in range(90)]
+    rows = frame(spark, crowd + road + road, "lat double, lon double")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: crowded_from}):
+        assert_same_rows(nearest_neighbors(rows, 3, 250.0), nearest_of_all(crowd + road, 3, 250.0))
+
+
+def test_missing_and_repeated_positions_are_no_neighbors(spark, any_size):
+    points = [(40.0, -3.0), (40.001, -3.0), (50.0, 8.0)]
+    missing = [(None, None), (40.0, None), (None, -3.0)]
+    rows = frame(spark, 4 * (points + missing), "lat double, lon double")
+    assert_same_rows(nearest_neighbors(rows, 3, 250.0), nearest_of_all(points, 3, 250.0))
+    assert_same_rows(nearest_neighbors(rows.limit(0), 3, 250.0), [])
+
+
 @pytest.mark.parametrize("crowded_third", [0, 5, 200])
 def test_every_pair_within_two_edits_is_found_at_any_length(spark, monkeypatch, crowded_third):
     monkeypatch.setattr("cratelake.operators.similarity.CROWDED_THIRD", crowded_third)
