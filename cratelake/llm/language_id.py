document_languages: hash n-grams once per distinct context

Symptom: Identifying languages took 341 CPU seconds per GB, 308 of them in Python.
Evidence: Scoring took 118 task seconds and counting 52, only 15 of them in the JVM. Both built every n-gram of every distinct word, although words share nearly all of them.
Fix: Find the distinct four-character contexts of a portion first, and count and probe only their n-grams. CJK contexts seldom recur and are taken as they come. Filters and scores are unchanged.
Effect: at 0.6 GB of input CPU 413 -> 266 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2817 -> 1204 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 65 -> 19 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 304 -> 186 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,6 +4,9 @@ Each language has a Bloom filter of its typical n-grams. The filters are stored
 one bit per language, so the AND of an n-gram's few slots is the mask of all languages that contain
 it. A text's masks are counted bit by bit. Fuller filters also answer yes by chance more often, so
 each count is corrected for its filter's false-positive rate before the highest wins.
+
+The n-grams that end at a character follow from its context: itself and the few characters before
+it. Words share most contexts, so n-grams are hashed and looked up once per distinct context.
 """
 
 from collections.abc import Iterator
@@ -12,11 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratelake.llm.batches import (
     bounds_of,
+    lists,
     map_texts,
     owners_of,
     per_worker,
@@ -30,6 +35,10 @@ from cratelake.workspace import materialize
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 PROBES = 3
+BOUNDARY = ord(" ")
+
+# The scripts of East Asia begin here. With thousands of letters, their contexts seldom recur.
+FIRST_CJK = 0x2E80
 
 # The filters are broadcast, and refused if together they would take more than this.
 MAX_FILTER_BYTES = 256 << 20
@@ -55,12 +64,15 @@ class LanguageFilters:
 
     def _popcounts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of n-grams, and for each language (rows) how many its filter holds."""
-        hashes, owners = _ngrams(words.vocabulary)
-        slots, bounds = _slots(hashes, self.masks.shape[1]), bounds_of(words.sizes)
+        contexts, codes, lengths = _contexts(words.vocabulary)
+        hashes, owners = _ngrams(contexts)
+        slots = _slots(hashes, self.masks.shape[1])
+        word_starts, bounds = bounds_of(lengths)[:-1], bounds_of(words.sizes)
 
         def per_text(ngram_owners: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(ngram_owners, minlength=len(words.vocabulary))
-            return np.diff(bounds_of(per_word[words.codes])[bounds])
+            per_context = np.bincount(ngram_owners, minlength=contexts.shape[1])
+            per_word = np.add.reduceat(per_context.take(codes), word_starts)
+            return np.diff(bounds_of(per_word.take(words.codes))[bounds])
 
         hits = np.zeros((len(self.languages), len(words.sizes)))
         for byte, masks in enumerate(self.masks):
@@ -147,33 +159,59 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for portion in portions(pc.binary_length(texts).to_numpy()):
                 words = split_words(pc.utf8_lower(texts[portion]))
-                hashes, owners = _ngrams(words.vocabulary)
-                uses = np.bincount(words.codes, minlength=len(words.vocabulary))[owners]
+                contexts, codes, lengths = _contexts(words.vocabulary)
+                hashes, owners = _ngrams(contexts)
+                word_uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+                uses = np.bincount(codes, word_uses[owners_of(lengths)])[owners]
                 ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
                 counts = np.bincount(ngrams.indices.to_numpy(), uses).astype(np.int64)
                 names = pa.repeat(language, len(counts))
                 yield pa.record_batch({"language": names, "ngram": ngrams.dictionary, "n": counts})
 
 
-def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the n-grams of distinct words, and the word of each.
+def _contexts(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts as columns of code points, each character's column, and each word's length.
 
-    An n-gram is a run of letters. At either end it may have a boundary, which is any non-letter.
+    A word includes the space after it. Every non-letter is a boundary. Equal contexts share a
+    column, except those with CJK letters, where finding the equal ones costs more than it saves.
+    """
+    lengths = pc.utf8_length(vocabulary).to_numpy() + 1
+    listed = lists(vocabulary, np.array([0, len(vocabulary)]))
+    [spelled] = pc.binary_join(listed, pa.scalar(" ", vocabulary.type)).to_pylist()
+    points = np.frombuffer(f"{' ' * (LONGEST_NGRAM - 1)}{spelled} ".encode("utf-32-le"), "<u4")
+    symbols = np.where(np.strings.isalpha(points.view("<U1")), points, BOUNDARY)
+    contexts = sliding_window_view(symbols, LONGEST_NGRAM)[: lengths.sum()].T
+
+    is_shared = contexts.max(axis=0) < FIRST_CJK
+    # With its symbols as the digits, each shared context has a number of its own.
+    numbers = np.zeros(np.count_nonzero(is_shared), np.int64)
+    for digits in contexts:
+        numbers *= FIRST_CJK
+        numbers += digits[is_shared]
+    shared, unshared = pa.array(numbers).dictionary_encode(), np.flatnonzero(~is_shared)
+    codes = np.empty(len(is_shared), np.int64)
+    codes[is_shared] = shared.indices.to_numpy()
+    codes[unshared] = len(shared.dictionary) + np.arange(len(unshared))
+
+    examples = np.empty(len(shared.dictionary) + len(unshared), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return np.stack([row[examples] for row in contexts]), codes, lengths
+
+
+def _ngrams(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the n-grams that contexts end with, and the context of each.
+
+    An n-gram is a run of letters. At either end it may have a boundary.
     """
-    spelled = " ".join(["", *vocabulary.to_pylist(), ""])
-    points = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
-    is_letter = np.strings.isalpha(points.view("<U1"))
-    symbols = np.where(is_letter, points, ord(" ")).astype(np.uint64)
-    # A word owns the space after it, so its own are the n-grams whose last symbol it owns.
-    owners = np.concatenate([[0], owners_of(pc.utf8_length(vocabulary).to_numpy() + 1)])
-    found, hashes, is_ngram = [(symbols[is_letter], owners[is_letter])], symbols, is_letter
-    for last in range(1, LONGEST_NGRAM):
-        hashes = hashes[:-1] * np.uint64(GOLDEN) + symbols[last:]
-        if last == 1:
-            is_ngram = is_letter[:-1] | is_letter[1:]
-        else:
-            is_ngram = is_ngram[:-1] & is_letter[last - 1 : -1]
-        found.append((hashes[is_ngram], owners[last:][is_ngram]))
+    backwards = contexts[::-1]
+    is_letter = backwards != BOUNDARY
+    hashes, owners = backwards[0].astype(np.uint64), np.flatnonzero(is_letter[0])
+    found, is_ngram = [(hashes[owners], owners)], is_letter[0] | is_letter[1]
+    for back in range(1, LONGEST_NGRAM):
+        hashes += backwards[back] * np.uint64(pow(GOLDEN, back, 2**64))
+        owners = np.flatnonzero(is_ngram)
+        found.append((hashes[owners], owners))
+        is_ngram &= is_letter[back]
     hashes, owners = map(np.concatenate, zip(*found))
     return hashes, owners
 
@@ -182,4 +220,7 @@ def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
     """One row of slots for each probe, by double hashing."""
     mixed = scramble(hashes)
     first, step = mixed.astype(np.uint32), (mixed >> 32).astype(np.uint32) | 1
-    return np.stack([(first + np.uint32(probe) * step) % slots for probe in range(PROBES)])
+    probed = np.outer(np.arange(PROBES, dtype=np.uint32), step)
+    probed += first
+    probed %= slots
+    return probed

@@ -1,5 +1,8 @@
 """Languages are told apart on documents that the filters have not seen."""
 
+from collections import Counter
+from functools import reduce
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -7,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from cratelake.llm import language_id
-from cratelake.llm.language_id import fit_language_filters, identify_languages
+from cratelake.llm.language_id import LanguageFilters, fit_language_filters, identify_languages
 from cratelake.llm.queries import document_languages
+from cratelake.llm.words import GOLDEN
 from tests.llm.corpora import documents, odd_texts, prose
 from tests.support import assert_same_rows, input_rows, rows_of
 
@@ -19,6 +23,14 @@ def invented(seed, language, words=60):
     return prose(seed, words, " ".join(letters))
 
 
+def ngram_hashes(text):
+    """The hash of every n-gram of a text, one occurrence after another."""
+    spelled = "".join(sign if sign.isalpha() else " " for sign in f" {text.lower()} ")
+    runs = [spelled[at : at + n] for n in range(1, 5) for at in range(len(spelled) - n + 1)]
+    ngrams = [run for run in runs if run.strip() and " " not in run[1:-1]]
+    return [reduce(lambda a, b: (a * GOLDEN + b) % 2**64, map(ord, ngram)) for ngram in ngrams]
+
+
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     languages = {row["doc_id"]: row["lang"] for row in input_rows(sample_dir, "documents")}
     found = rows_of(document_languages(spark, sample_dir))
@@ -68,3 +80,42 @@ def test_filters_too_large_to_broadcast_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_FILTER_BYTES", 1024)
     with pytest.raises(ValueError, match="hold 8 languages"):
         fit_language_filters(documents(spark, [(n, "a", str(n)) for n in range(9)]), slots=1024)
+
+
+# The texts are made up for the test: blank, repeated and garbled ones, in several scripts.
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [""],
+        [" \t\n", "12 ?!"],
+        ["漢字漢字漢字"],
+        ["", "A", *["the other  theme, l'été x1y\x00z "] * 2, "ab漢字ab 漢字 𠀀a😀ab ⷞⷞⷞⷞ мир"],
+    ],
+)
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+def test_every_occurrence_of_an_ngram_is_counted_and_scored(texts, text_type):
+    batch = pa.record_batch({"language": ["xx"] * len(texts), "text": pa.array(texts, text_type)})
+    [counted] = language_id._count_ngrams(iter([batch]))
+    counts = {row["ngram"] % 2**64: row["n"] for row in counted.to_pylist()}
+    assert counts == Counter(ngram for text in texts for ngram in ngram_hashes(text))
+
+    masks = np.random.default_rng(1).integers(0, 2, (1, 1000), np.uint8)
+    verdicts = LanguageFilters(["xx"], masks, np.zeros(1)).identify(batch["text"])
+    for text, verdict in zip(texts, verdicts.to_pylist(), strict=True):
+        slots = language_id._slots(np.array(ngram_hashes(text), np.uint64), 1000)
+        held = masks[0][slots].all(axis=0)
+        assert verdict["score"] == held.sum() / max(len(held), 1)
+
+
+def test_words_share_the_lookups_of_their_ngrams(monkeypatch):
+    looked_up, slots_of = [], language_id._slots
+
+    def recording(hashes, slots):
+        looked_up.extend(hashes)
+        return slots_of(hashes, slots)
+
+    monkeypatch.setattr(language_id, "_slots", recording)
+    words = ["".join(letters) for letters in product("abc", repeat=7)]
+    filters = LanguageFilters(["xx"], np.ones((1, 64), np.uint8), np.zeros(1))
+    assert filters.identify(pa.array([" ".join(words)]))[0]["score"].as_py() == 1
+    assert 0 < len(looked_up) < len(words)
